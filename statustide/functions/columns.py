@@ -48,3 +48,8 @@ def clear_majority(value: ColumnOrName, count: ColumnOrName) -> Column:
     value = as_column(value)
     last_of_leaders = F.max(F.when(value.isNotNull(), F.struct(count, value.alias("value"))))["value"]
     return F.when(most_frequent(value, count) == last_of_leaders, last_of_leaders)
+
+
+def log_count(count: ColumnOrName) -> Column:
+    """ln(1 + count), where a null or negative count is taken as 0."""
+    return F.log1p(F.greatest(count, F.lit(0)))

@@ -1,0 +1,119 @@
+"""Hashtags to suggest for a status, and to recommend to an author."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from statustide.functions.columns import distinct_texts, with_total_marker
+from statustide.functions.text import remove_hashtags, tokenize
+from statustide.models.holdout import read_split_statuses
+from statustide.operators.joins import lookup
+from statustide.operators.ordered import sum_before, with_running
+from statustide.operators.ranking import top_k
+from statustide.operators.stored import store
+
+# Added to the divisor of every share, so that what was seen only a few times says little.
+SMOOTHING = 10
+FAVOURITES_PER_AUTHOR = 5
+RELATED_PER_HASHTAG = 50
+_PLACES_PER_CHUNK = 10_000
+
+
+def _best_first(value: str) -> Column:
+    return F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), F.struct("rank", value))))[value]
+
+
+def suggest_hashtags(statuses: DataFrame, k: int = 3, candidates: int = 100) -> DataFrame:
+    """For each held-out status, ``k`` of the leading training hashtags, and whether it used one (``hit``).
+
+    Each word votes for the hashtags by their shares of its training uses. The marker word, which every
+    status has, votes by plain popularity. Hashtags written in the text are hidden from the model.
+    """
+    words = with_total_marker(F.array_distinct(tokenize(remove_hashtags("text"))))
+    posts = store(
+        statuses.select("status_id", "held_out", distinct_texts("hashtags").alias("hashtags"), words.alias("words"))
+    ).rows
+    uses = posts.where("NOT held_out").select(F.explode("hashtags").alias("hashtag"), "words")
+    leading = uses.groupBy("hashtag").count().orderBy(F.desc("count"), "hashtag").limit(candidates)
+    pairs = uses.join(F.broadcast(leading), "hashtag", "semi").select("hashtag", F.explode("words").alias("word"))
+    vote = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + SMOOTHING)
+    model = store(pairs.groupBy("word", "hashtag").count().select("word", "hashtag", vote.alias("vote")))
+
+    asked = posts.where("held_out")
+    votes = lookup(asked.select("status_id", F.explode("words").alias("word")), model, ["word"], "left")
+    scores = votes.groupBy("status_id", "hashtag").agg(F.round(F.sum("vote"), 9).alias("score"))
+    chosen = top_k(scores, ["status_id"], [F.desc_nulls_last("score"), "hashtag"], k)
+    return (
+        chosen.groupBy("status_id")
+        .agg(_best_first("hashtag").alias("suggestions"))
+        .join(asked, "status_id")
+        .selectExpr("status_id", "suggestions", "IF(size(hashtags) > 0, arrays_overlap(hashtags, suggestions), NULL) AS hit")
+    )
+
+
+def hashtag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest three hashtags from its words for each status of the archive's last day."""
+    return suggest_hashtags(read_split_statuses(spark, data_dir))
+
+
+def _score_by_taste(known: DataFrame) -> DataFrame:
+    """Score hashtags for an author by how many of the authors who share one of their favourites use them.
+
+    Going through a few favourites keeps the work linear, even for an account that uses every hashtag.
+    """
+    order = [F.desc("statuses"), F.xxhash64("author_id", "hashtag")]
+    leading = top_k(known, ["author_id"], order, FAVOURITES_PER_AUTHOR)
+    favourites = store(leading.select("author_id", F.col("hashtag").alias("favourite")))
+    shared = lookup(known, favourites, ["author_id"]).groupBy("favourite", "hashtag").count()
+    fans = F.max("count").over(Window.partitionBy("favourite"))
+    related = top_k(shared, ["favourite"], [F.desc("count"), "hashtag"], RELATED_PER_HASHTAG).select(
+        "favourite", "hashtag", fans.alias("fans"), (F.col("count") / (fans + SMOOTHING)).alias("score")
+    )
+    return lookup(favourites.rows, store(related), ["favourite"], size="fans").select("author_id", "hashtag", "score")
+
+
+def _offer_popular(known: DataFrame, authors: DataFrame, k: int) -> DataFrame:
+    """Offer each author enough of the most popular hashtags, with their ``place``, to include ``k`` new ones."""
+    by_authors = [-F.col("count"), "hashtag"]
+    chart = store(with_running(known.groupBy("hashtag").count(), [], by_authors, place=sum_before(F.lit(1))))
+    last = F.col("known") + k - 1
+    chunks = authors.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_CHUNK))))
+    places = chunks.repartition("author_id", "first").select(
+        "author_id", F.explode(F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_CHUNK - 1))).alias("place")
+    )
+    return lookup(places, chart.select("place", "hashtag"), ["place"])
+
+
+def recommend_hashtags(statuses: DataFrame, k: int = 10) -> DataFrame:
+    """For each author with a training hashtag, ``k`` new ones, and whether they went on to use one (``hit``).
+
+    Hashtags of like-minded authors come first; the most popular unused ones fill the list.
+    """
+    tagged = statuses.where("author_id IS NOT NULL").withColumn("hashtag", F.explode(distinct_texts("hashtags")))
+    uses = store(
+        tagged.groupBy("author_id", "hashtag").agg(
+            F.count_if(~F.col("held_out")).alias("statuses"), F.bool_or("held_out").alias("used_later")
+        )
+    ).rows
+    known = uses.where("statuses > 0")
+    authors = known.groupBy("author_id").agg(F.count("*").alias("known"))
+
+    offers = _score_by_taste(known).unionByName(_offer_popular(known, authors, k), allowMissingColumns=True)
+    unused = (
+        offers.unionByName(uses, allowMissingColumns=True)
+        .groupBy("author_id", "hashtag")
+        .agg(
+            F.round(F.sum("score"), 9).alias("score"),
+            *(F.max(name).alias(name) for name in ("place", "statuses", "used_later")),
+        )
+        .where("zeroifnull(statuses) = 0 AND (score IS NOT NULL OR place IS NOT NULL)")
+    )
+    chosen = top_k(unused, ["author_id"], [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "hashtag"], k)
+    lists = chosen.groupBy("author_id").agg(_best_first("hashtag").alias("list"), F.bool_or("used_later").alias("hit"))
+    return authors.join(lists, "author_id", "left").selectExpr(
+        "author_id", "known", "coalesce(list, array()) AS recommendations", "hit IS TRUE AS hit"
+    )
+
+
+def author_hashtag_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend ten hashtags that an author hasn't used yet, from what similar authors use."""
+    return recommend_hashtags(read_split_statuses(spark, data_dir))

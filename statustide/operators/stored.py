@@ -4,18 +4,23 @@ A written table is computed once however many plans read it, cuts the lineage of
 of any executor, and has a measured size on which a broadcast can be decided.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from statustide import files
 from statustide.functions.columns import ColumnOrName
 
+_temporary: ContextVar[list[files.OwnFolder] | None] = ContextVar("temporary_tables", default=None)
+
 
 @dataclass(frozen=True)
 class Stored:
-    """A Parquet table, an upper bound of its bytes, and the aggregates measured while writing it."""
+    """A Parquet table, an upper bound of its bytes, and aggregates measured on it."""
 
     rows: DataFrame
     size: int
@@ -39,7 +44,7 @@ class Stored:
 def store(
     rows: DataFrame, path: str | None = None, replacing: Stored | None = None, **metrics: Column
 ) -> Stored:
-    """Write ``rows`` and read them back, computing the aggregates in ``metrics`` in the same pass.
+    """Write ``rows`` and read them back, along with the aggregates in ``metrics``.
 
     ``path`` must be new. Without one, the table lies under ``spark.checkpoint.dir`` until the application
     ends. ``replacing`` is a loop's previous state, which is released once its successor is written.
@@ -47,18 +52,32 @@ def store(
     spark = rows.sparkSession
     scratch = None if path else files.OwnFolder(spark, files.shared_root(spark), "intermediate")
     path = path or scratch.path
-    observation = Observation()
-    if metrics:
-        rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    if scratch and _temporary.get() is not None:
+        _temporary.get().append(scratch)
     rows.write.parquet(path)
     if scratch:
         scratch.remove_at_exit()
     if replacing:
         replacing.release()
     written = spark.read.schema(rows.schema).parquet(path)
-    return Stored(written, files.usage(spark, path).size, observation.get if metrics else {}, scratch)
+    # An Observation would save this scan, but it leaves the session unserializable, which breaks MLlib models.
+    measured = dict(zip(metrics, written.agg(*metrics.values()).first())) if metrics else {}
+    return Stored(written, files.usage(spark, path).size, measured, scratch)
 
 
 def open_stored(spark: SparkSession, path: str) -> Stored:
     """A table that an earlier run stored at ``path``."""
     return Stored(spark.read.parquet(path), files.usage(spark, path).size)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Free the intermediate tables stored inside the block when it ends, as a long-running job must."""
+    folders: list[files.OwnFolder] = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -1,15 +1,43 @@
-"""The graph of who mentions whom. Pass each status once; self-mentions and null ids are ignored."""
+"""Who mentions whom. Self-mentions and null ids are ignored; the graph analyses take each status once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statustide.functions.columns import distinct_ids
+from statustide.functions.columns import distinct_ids, most_frequent
+from statustide.functions.time import utc_date
 from statustide.operators.graph.adjacency import both_directions
 from statustide.operators.graph.contraction import connected_components
 from statustide.operators.graph.cores import core_numbers
 from statustide.operators.graph.pagerank import pagerank
+from statustide.operators.ranking import top_k
 from statustide.operators.stored import store
-from statustide.sources.archive import read_unique_statuses
+from statustide.sources.archive import read_statuses, read_unique_statuses
+
+
+def rank_mentioned_accounts(statuses: DataFrame, k: int = 20) -> DataFrame:
+    """Each day's ``k`` accounts mentioned by most authors, under the screen name most often used for them."""
+    # Every named mention gives a row, and every distinct id one without a name, which counts the status.
+    named = "filter(zip_with(mention_ids, mentions, (id, name) -> (id AS id, name AS name)), m -> m.name IS NOT NULL)"
+    unnamed = "transform(array_distinct(mention_ids), id -> (id AS id, STRING(NULL) AS name))"
+    rows = statuses.selectExpr("event_time", "author_id", f"inline(concat({named}, {unnamed}))").where("id != author_id")
+    tallies = rows.groupBy(
+        utc_date("event_time").alias("day"),
+        F.col("id").alias("account_id"),
+        "name",
+        F.when(F.col("name").isNull(), F.col("author_id")).alias("mentioner"),
+    ).count()
+    accounts = tallies.groupBy("day", "account_id").agg(
+        most_frequent("name", "count").alias("screen_name"),
+        F.count("mentioner").alias("authors"),
+        F.sum(F.when(F.col("name").isNull(), F.col("count"))).alias("statuses"),
+    )
+    leaders = top_k(accounts, ["day"], [F.desc("authors"), F.desc("statuses"), "account_id"], k)
+    return leaders.select("day", "rank", "account_id", "screen_name", "authors", "statuses")
+
+
+def top_mentioned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's twenty accounts mentioned by the most different authors, across changes of screen name."""
+    return rank_mentioned_accounts(read_statuses(spark, data_dir))
 
 
 def _account_pairs(statuses: DataFrame) -> DataFrame:

@@ -18,9 +18,10 @@ from statustide.sinks.versioned import VersionedTable
 from statustide.sinks.writers import to_console, to_parquet, to_table
 from statustide.sources.messages import decode_statuses, valid_statuses
 from statustide.sources.tables import read_stop_words
-from statustide.sources.topics import BrokerTopic, Topic, recorded_topic
+from statustide.sources.topics import Topic, recorded_topic
 from statustide.streaming.runner import run_streams
 
+# How many records a trigger takes from a broker unless the operator says otherwise.
 RECORDS_PER_TRIGGER = 1000
 
 
@@ -76,11 +77,6 @@ FEATURES = {
 }
 
 
-def live_topic(servers: str, topic: str, records_per_trigger: int | None = RECORDS_PER_TRIGGER) -> BrokerTopic:
-    """A broker topic as the live job reads it: from its earliest records, a limited number per trigger."""
-    return BrokerTopic(servers, topic, "earliest", records_per_trigger)
-
-
 def run_live_features(
     spark: SparkSession,
     topic: Topic,
