@@ -88,5 +88,7 @@ def term_frequencies(words: ColumnOrName) -> Column:
 
 def app_name(source: ColumnOrName) -> Column:
     """The posting app: the label of an HTML link, or the source itself, with ``&amp;`` decoded."""
-    label = F.regexp_replace(source, r"(?s)\A<a [^>]*>(.*)</a>\z", "$1")
+    source = as_column(source)
+    is_link = source.startswith("<a ") & source.endswith("</a>")
+    label = F.when(is_link, F.regexp_extract(source, r"(?s)>(.*)</a>\z", 1)).otherwise(source)
     return F.replace(label, F.lit("&amp;"), F.lit("&"))

@@ -34,7 +34,9 @@ def _transitions(edges: DataFrame, pool: str, damping: float) -> Stored:
 
     onward = F.struct(F.lit(pool).alias("target"), (damping * F.col("share")).alias("share"))
     routes = F.array(F.struct("target", "share"), F.when(F.col("outflow") == 0, onward))
-    return store(links.select("source", F.inline(routes)).where("target IS NOT NULL"))
+    # An empty loop keeps the pool in every step, even if no vertex lacks outgoing edges.
+    loop = edges.sparkSession.range(1).select(F.lit(pool), F.lit(pool), F.lit(0.0))
+    return store(links.select("source", F.inline(routes)).where("target IS NOT NULL").union(loop))
 
 
 def pagerank(edges: Stored, steps: int = 20, damping: float = 0.85) -> DataFrame:

@@ -3,7 +3,7 @@ SELECT msg_partition, msg_offset, msg_time,
        message ->> '$.payload.StatusId' AS status_id,
        message ->> '$.payload.UserId' AS user_id
 FROM (
-    SELECT *, CASE WHEN json_valid(try(decode(msg_value))) THEN decode(msg_value)::JSON END AS message
+    SELECT *, try(decode(msg_value)::JSON) AS message
     FROM deletion_topic
 )
 WHERE status_id IS NOT NULL

@@ -1,6 +1,6 @@
 -- Every record of the status log, with its payload if it has a payload object.
 SELECT *, CASE WHEN json_type(message, '$.payload') = 'OBJECT' THEN message -> '$.payload' END AS payload
 FROM (
-    SELECT *, CASE WHEN json_valid(try(decode(msg_value))) THEN decode(msg_value)::JSON END AS message
+    SELECT *, try(decode(msg_value)::JSON) AS message
     FROM status_topic
 )
