@@ -1,15 +1,22 @@
-"""Run the streaming jobs and the queries from the command line."""
+"""Run the streaming jobs, the batch jobs and the queries from the command line."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from statustide.catalog import all_queries
+from statustide.functions.engagement import PROFILES, Thresholds
 from statustide.functions.languages import LANGUAGE_NAMES
 from statustide.functions.text import english_stop_words
-from statustide.plans.features import Windows
+from statustide.models.popularity import run_favorites_training, run_virality_training
+from statustide.models.sentiment import run_sentiment_training
+from statustide.plans.engagement.backfill import run_backfill
+from statustide.plans.features import HOURLY, Windows
+from statustide.plans.maintenance.current_statuses import run_upsert
+from statustide.plans.maintenance.deletions import run_purge, run_retraction
 from statustide.session import build_session
 from statustide.sources.archive import read_captures
 from statustide.sources.messages import decode_statuses
@@ -27,13 +34,15 @@ def _run_live(
     topic: Topic,
     directory: str,
     stop_words: list[str],
+    thresholds: Thresholds,
+    mode: str,
     console: bool,
     checkpoint_dir: str | None,
     trigger_interval: str | None,
-    windows: Windows = Windows(),
+    windows: Windows = HOURLY,
 ) -> None:
     """Deliver the six live feature streams side by side."""
-    options = LiveOptions(windows, stop_words=stop_words)
+    options = LiveOptions(windows, thresholds, stop_words, mode)
     run_live_features(spark, topic, directory, options, tuple(FEATURES), console, checkpoint_dir, trigger_interval)
 
 
@@ -44,15 +53,15 @@ def _run_publisher(
     feature: str,
     destination: BrokerTopic | None,
     trigger_interval: str | None,
-    windows: Windows = Windows(),
+    windows: Windows = HOURLY,
 ) -> None:
     """Publish the changed rows of a windowed feature as keyed JSON messages."""
     flat = decode_statuses(topic.stream(spark), FEATURES[feature].columns)
     run_publisher(topic, FEATURES[feature].derive(flat, LiveOptions(windows)), directory, destination, trigger_interval)
 
 
-# A job's command offers the options for exactly the parameters that its function takes.
-JOBS: dict[str, Callable] = {
+# A streaming job's command offers the options for exactly the parameters that its function takes.
+STREAMING_JOBS: dict[str, Callable] = {
     "live": _run_live,
     "report": run_report,
     "update-feed": run_update_feed,
@@ -73,6 +82,17 @@ JOBS: dict[str, Callable] = {
     "stories": stories.run_story_detection,
 }
 
+# A batch job takes the session, a data folder and its own directory.
+BATCH_JOBS: dict[str, Callable] = {
+    "backfill": run_backfill,
+    "upsert": run_upsert,
+    "purge": run_purge,
+    "retract": run_retraction,
+    "train-sentiment": run_sentiment_training,
+    "train-virality": run_virality_training,
+    "train-favorites": run_favorites_training,
+}
+
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
@@ -94,12 +114,16 @@ def _add_job_options(parser: ArgumentParser, parameters: Mapping[str, inspect.Pa
         parser.add_argument("--slide", default=parameters["windows"].default.slide, metavar="DURATION")
     if "watermark" in parameters:
         parser.add_argument("--watermark", metavar="DURATION", help="drop later statuses and free their state")
+    if "thresholds" in parameters:
+        parser.add_argument("--thresholds", choices=PROFILES, default="live")
+    if "mode" in parameters:
+        parser.add_argument("--mode", choices=["complete", "update", "append"], default="complete", help="of windows")
     if "console" in parameters:
         parser.add_argument("--console", action="store_true", help="print rows instead of storing them")
     if "checkpoint_dir" in parameters:
         parser.add_argument("--checkpoint-dir", help="default: DIRECTORY/checkpoint")
     if "feature" in parameters:
-        windowed = [name for name, feature in FEATURES.items() if feature.mode == "complete"]
+        windowed = [name for name, feature in FEATURES.items() if feature.keys]
         parser.add_argument("--feature", choices=windowed, default="engagement")
     if "destination" in parameters:
         parser.add_argument("--to", nargs=2, metavar=("SERVERS", "TOPIC"), help="default: DIRECTORY/output")
@@ -119,8 +143,12 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the tables")
     query.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
-    for name, job in JOBS.items():
+    for name, job in STREAMING_JOBS.items():
         _add_job_options(commands.add_parser(name, help=_summary(job)), inspect.signature(job).parameters)
+    for name, job in BATCH_JOBS.items():
+        batch = commands.add_parser(name, help=_summary(job))
+        batch.add_argument("--data", required=True, help="folder of the tables")
+        batch.add_argument("--directory", required=True, help="shared folder for the job's outputs")
     parser.set_defaults(broker_limit=None)
     commands.choices["live"].set_defaults(starting_offsets="earliest", broker_limit=RECORDS_PER_TRIGGER)
     return parser
@@ -132,11 +160,12 @@ def choose_topic(options: Namespace) -> Topic:
         limit = options.records_per_trigger or options.broker_limit
         return BrokerTopic(options.servers, options.topic, options.starting_offsets, limit)
     if options.records_per_trigger:
-        return BatchedReplay(options.replay, f"{options.directory}/replay", by_record_count(options.records_per_trigger))
+        batching = by_record_count(options.records_per_trigger)
+        return BatchedReplay(options.replay, f"{options.directory}/replay", batching)
     return Backlog(options.replay)
 
 
-def _run_job(spark: SparkSession, options: Namespace) -> None:
+def _run_streaming_job(spark: SparkSession, options: Namespace) -> None:
     def deletions() -> Topic:
         if options.servers:
             return BrokerTopic(options.servers, options.deletions, options.starting_offsets)
@@ -148,11 +177,12 @@ def _run_job(spark: SparkSession, options: Namespace) -> None:
         "deletions": deletions,
         "destination": lambda: BrokerTopic(*options.to) if options.to else None,
         "windows": lambda: Windows(options.window, options.watermark, options.slide),
+        "thresholds": lambda: PROFILES[options.thresholds],
         "captures": lambda: read_captures(spark, options.data),
         "stop_words": lambda: read_stop_words(spark, options.data) if options.data else english_stop_words(),
         "languages": lambda: read_language_names(spark, options.data) if options.data else LANGUAGE_NAMES,
     }
-    job = JOBS[options.command]
+    job = STREAMING_JOBS[options.command]
     wanted = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in wanted}
     job(**given | {name: derive() for name, derive in derived.items() if name in wanted})
@@ -165,10 +195,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:32}{_summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("statustide").setLevel(logging.INFO)
     spark = build_session(f"statustide {options.command}")
     spark.sparkContext.setLogLevel(options.log_level)
-    if options.command != "query":
-        _run_job(spark, options)
+    if options.command in STREAMING_JOBS:
+        _run_streaming_job(spark, options)
+    elif options.command in BATCH_JOBS:
+        BATCH_JOBS[options.command](spark, options.data, options.directory)
     elif options.output:
         all_queries()[options.name](spark, options.data).write.parquet(options.output)
     else:

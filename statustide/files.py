@@ -1,11 +1,14 @@
 """Folders on the storage that all executors share, reached through Hadoop's file system API."""
 
+import logging
 import tempfile
 import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Usage(NamedTuple):
     """What lies under a path."""
@@ -80,7 +83,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared root, for the outputs and checkpoints of one job run."""
-    return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    logger.info("writing to %s", path)
+    return path
 
 
 class OwnFolder:

@@ -50,6 +50,11 @@ def clear_majority(value: ColumnOrName, count: ColumnOrName) -> Column:
     return F.when(most_frequent(value, count) == last_of_leaders, last_of_leaders)
 
 
+def in_rank_order(value: str) -> Column:
+    """Aggregate the few rows that ``top_k`` leaves of a group into the list of their non-null values."""
+    return F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), F.struct("rank", value))))[value]
+
+
 def log_count(count: ColumnOrName) -> Column:
     """ln(1 + count), where a null or negative count is taken as 0."""
     return F.log1p(F.greatest(count, F.lit(0)))

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statustide.files import work_folder
-from statustide.functions.columns import distinct_texts
-from statustide.functions.text import content_words, english_stop_words, remove_hashtags
+from statustide.functions.text import english_stop_words, topical_terms
 from statustide.operators.joins import lookup
 from statustide.operators.neighbours import nearest_vectors
-from statustide.operators.stored import store
+from statustide.operators.stored import Stored, store
 from statustide.plans.text.terms import fit_vocabulary
 from statustide.sources.archive import read_unique_statuses
 
@@ -25,28 +24,35 @@ CONTEXT_WORDS = 1024
 CONTEXT_REACH = 5
 
 
-def _association_rows(statuses: DataFrame, least: int) -> DataFrame:
-    """Per ``term`` of ``least`` or more ``occurrences``: its context ``slots`` and their positive PMI ``weights``.
-
-    A word's context is the words within reach of it; a hashtag's is all words of its status.
-    """
-    tags = F.transform(distinct_texts("hashtags"), lambda hashtag: F.concat(F.lit("#"), F.lower(hashtag)))
-    words = content_words(remove_hashtags("text"), english_stop_words())
-    posts = store(statuses.select(words.alias("words"), F.array_distinct(tags).alias("tags"))).rows
-    counts = posts.selectExpr("explode(concat(words, tags)) AS word").groupBy("word").agg(F.count("*").alias("occurrences"))
-    is_word = ~F.col("word").startswith("#")
-    terms = store(counts.where(F.col("occurrences") >= least), words=F.sum(F.when(is_word, F.col("occurrences"))))
-    contexts = fit_vocabulary(terms.rows.where(is_word), CONTEXT_WORDS).select(
-        "word", "slot", (F.col("occurrences") / terms.metrics["words"]).alias("by_chance")
-    )
-
+def _contexts(posts: DataFrame) -> DataFrame:
+    """Each ``term`` with every ``word`` around it: those within reach of a word, and all of a hashtag's status."""
     before = f"slice(words, greatest(1, at + 1 - {CONTEXT_REACH}), least(at, {CONTEXT_REACH}))"
     after = f"slice(words, at + 2, {CONTEXT_REACH})"
-    near_words = posts.selectExpr(f"inline(transform(words, (term, at) -> (term AS term, concat({before}, {after}) AS near)))")
+    placed = posts.selectExpr("words", "posexplode(words) AS (at, term)")
+    near_words = placed.selectExpr("term", f"concat({before}, {after}) AS near")
     near_tags = posts.selectExpr("explode(tags) AS term", "words AS near")
-    pairs = lookup(near_words.unionByName(near_tags).selectExpr("term", "explode(near) AS word"), contexts, ["word"])
+    return near_words.unionByName(near_tags).selectExpr("term", "explode(near) AS word")
+
+
+def _count_terms(posts: DataFrame, least: int) -> tuple[Stored, Stored]:
+    """The terms of ``least`` or more ``occurrences``, and the context words with their share ``by_chance``."""
+    uses = posts.selectExpr("explode(concat(words, tags)) AS word")
+    counts = uses.groupBy("word").agg(F.count("*").alias("occurrences")).where(F.col("occurrences") >= least)
+    is_word = ~F.col("word").startswith("#")
+    terms = store(counts, words=F.sum(F.when(is_word, F.col("occurrences"))))
+    by_chance = (F.col("occurrences") / terms.metrics["words"]).alias("by_chance")
+    return terms, fit_vocabulary(terms.rows.where(is_word), CONTEXT_WORDS).select("word", "slot", by_chance)
+
+
+def _association_rows(statuses: DataFrame, least: int) -> DataFrame:
+    """Per ``term`` and its ``occurrences``: its context ``slots`` and their positive PMI ``weights``."""
+    words, tags = topical_terms("text", "hashtags", english_stop_words())
+    posts = store(statuses.select(words.alias("words"), tags.alias("tags"))).rows
+    terms, context_words = _count_terms(posts, least)
+    # A term's list has at most one cell per context word, however frequent the term is.
     rows = (
-        pairs.groupBy("term", "slot", "by_chance")
+        lookup(_contexts(posts), context_words, ["word"])
+        .groupBy("term", "slot", "by_chance")
         .count()
         .groupBy("term")
         .agg(F.collect_list(F.struct("slot", "count", "by_chance")).alias("cells"), F.sum("count").alias("total"))
@@ -54,7 +60,10 @@ def _association_rows(statuses: DataFrame, least: int) -> DataFrame:
         .where("size(cells) > 0")
     )
     return rows.join(terms.rows.withColumnRenamed("word", "term"), "term").selectExpr(
-        "term", "occurrences", "cells.slot AS slots", "transform(cells, cell -> ln(cell.count / total / cell.by_chance)) AS weights"
+        "term",
+        "occurrences",
+        "cells.slot AS slots",
+        "transform(cells, cell -> ln(cell.count / total / cell.by_chance)) AS weights",
     )
 
 
@@ -102,9 +111,9 @@ def with_related_terms(embeddings: DataFrame, k: int = 5) -> DataFrame:
     """Add each term's ``related`` terms, closest first, and their cosine ``similarities``."""
     sparse = embeddings.selectExpr(
         "term AS item",
-        "array_compact(transform(vector, (value, slot) -> IF(value != 0, slot, NULL))) AS slots",
+        "array_compact(transform(vector, (value, slot) -> IF(value != 0, slot, NULL))) AS features",
         "CAST(filter(vector, value -> value != 0) AS ARRAY<DOUBLE>) AS weights",
-    ).where("size(slots) > 0")
+    ).where("size(features) > 0")
     closest = (
         nearest_vectors(sparse, k)
         .groupBy(F.col("item").alias("term"))

@@ -41,7 +41,13 @@ def posting_features(statuses: DataFrame, *keep: str) -> DataFrame:
     return statuses.select(*keep, *signals, tags.alias("tags"))
 
 
-def _fit_and_score(statuses: DataFrame, learner: Estimator, score: Column, directory: str) -> DataFrame:
+def _score(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    scored = model.transform(examples)
+    is_classifier = "probability" in scored.columns
+    return scored.withColumn("score", vector_to_array("probability")[1] if is_classifier else F.col("prediction"))
+
+
+def _fit_and_score(statuses: DataFrame, learner: Estimator, directory: str) -> DataFrame:
     """Fit ``label`` on the rows not held out, save the pipeline, and give every row its ``score``."""
     trains = F.col("label").isNotNull() & ~F.col("held_out")
     examples = store(posting_features(statuses, "status_id", "label", "held_out"), training=F.count_if(trains))
@@ -51,7 +57,13 @@ def _fit_and_score(statuses: DataFrame, learner: Estimator, score: Column, direc
     pipeline = Pipeline(stages=[term_hasher("tags", "tag_vector", HASHTAG_SLOTS), assembler, learner])
     model = pipeline.fit(examples.rows.where(trains))
     model.save(f"{directory}/model")
-    return model.transform(examples.rows).withColumn("score", score)
+    return _score(model, examples.rows)
+
+
+def score_new_statuses(statuses: DataFrame, directory: str, *keep: str) -> DataFrame:
+    """Apply the model saved in ``directory`` to a table or stream: its ``score`` beside the columns in ``keep``."""
+    model = PipelineModel.load(f"{directory}/model")
+    return _score(model, posting_features(statuses, *keep)).select(*keep, "score")
 
 
 def predict_virality(statuses: DataFrame, directory: str, thresholds: Thresholds = LIVE) -> DataFrame:
@@ -61,7 +73,7 @@ def predict_virality(statuses: DataFrame, directory: str, thresholds: Thresholds
     """
     originals = statuses.where(~F.col("retweet")).withColumn("label", thresholds.viral().cast("double"))
     learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
-    scored = _fit_and_score(originals, learner, vector_to_array("probability")[1], directory)
+    scored = _fit_and_score(originals, learner, directory)
 
     judged = scored.where("held_out").select("score", "label").dropna()
     area = None if judged.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(judged)
@@ -69,9 +81,14 @@ def predict_virality(statuses: DataFrame, directory: str, thresholds: Thresholds
     return scored.selectExpr("status_id", "label = 1 AS viral", "held_out", "score AS probability")
 
 
+def run_virality_training(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
+    """Fit the virality model to the archive, and save it with its report in a new directory."""
+    return predict_virality(read_split_statuses(spark, data_dir), directory)
+
+
 def viral_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict whether each original status of the archive goes viral."""
-    return predict_virality(read_split_statuses(spark, data_dir), work_folder(spark, "virality"))
+    return run_virality_training(spark, data_dir, work_folder(spark, "virality"))
 
 
 def predict_favorites(statuses: DataFrame, directory: str) -> DataFrame:
@@ -80,10 +97,17 @@ def predict_favorites(statuses: DataFrame, directory: str) -> DataFrame:
     The model is kept in ``directory``.
     """
     originals = statuses.where("NOT retweet AND favorite_count >= 0").withColumn("label", F.log1p("favorite_count"))
-    scored = _fit_and_score(originals, LinearRegression(solver="normal", regParam=0.01), F.col("prediction"), directory)
-    return scored.selectExpr("status_id", "label AS actual", "held_out", "score AS expected", "label - score AS surprise")
+    scored = _fit_and_score(originals, LinearRegression(solver="normal", regParam=0.01), directory)
+    return scored.selectExpr(
+        "status_id", "label AS actual", "held_out", "score AS expected", "label - score AS surprise"
+    )
+
+
+def run_favorites_training(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
+    """Fit the model of expected favorites to the archive, and save it in a new directory."""
+    return predict_favorites(read_split_statuses(spark, data_dir), directory)
 
 
 def expected_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model how many favorites a status should earn, to find those that did far better or worse."""
-    return predict_favorites(read_split_statuses(spark, data_dir), work_folder(spark, "favorites"))
+    return run_favorites_training(spark, data_dir, work_folder(spark, "favorites"))

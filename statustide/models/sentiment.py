@@ -56,7 +56,8 @@ def predict_sentiment(statuses: DataFrame, model: PipelineModel | None) -> DataF
     if model is None:
         return statuses.selectExpr("*", "STRING(NULL) AS predicted", "DOUBLE(NULL) AS confidence")
     scored = model.transform(statuses.withColumn("words", tokenize("text")))
-    return scored.select(*statuses.columns, "predicted", F.array_max(vector_to_array("probability")).alias("confidence"))
+    confidence = F.array_max(vector_to_array("probability"))
+    return scored.select(*statuses.columns, "predicted", confidence.alias("confidence"))
 
 
 def classify_sentiment(labelled: DataFrame, directory: str) -> DataFrame:
@@ -76,6 +77,11 @@ def classify_sentiment(labelled: DataFrame, directory: str) -> DataFrame:
     return predictions.rows
 
 
+def run_sentiment_training(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
+    """Fit the sentiment model to the hand ratings, and save it with its report in a new directory."""
+    return classify_sentiment(read_labelled_statuses(spark, data_dir), directory)
+
+
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentiment from the hand ratings and label the whole archive."""
-    return classify_sentiment(read_labelled_statuses(spark, data_dir), work_folder(spark, "sentiment"))
+    return run_sentiment_training(spark, data_dir, work_folder(spark, "sentiment"))

@@ -18,6 +18,9 @@ from statustide.sources.tables import read_stop_words
 # Every pass sends the topics to all tasks, so the vocabulary is bounded to its most frequent words.
 VOCABULARY_SIZE = 2**16
 
+# Online learning: twenty mini-batches of a fifth of the documents each, which makes four passes over all.
+_SCHEDULE = {"maxIter": 20, "subsamplingRate": 0.2, "learningOffset": 1.0, "optimizeDocConcentration": False}
+
 
 def discover_topics(
     statuses: DataFrame, stop_words: Collection[str], directory: str, topics: int = 12, k: int = 10, seed: int = 1
@@ -28,21 +31,22 @@ def discover_topics(
     """
     spark = statuses.sparkSession
     has_words = F.size("words") > 0
-    worded = store(statuses.select("status_id", content_words("text", stop_words).alias("words")), count=F.count_if(has_words))
+    tokenized = statuses.select("status_id", content_words("text", stop_words).alias("words"))
+    worded = store(tokenized, count=F.count_if(has_words))
     if not worded.metrics["count"]:
         return spark.createDataFrame([], "topic int, rank int, word string, weight double")
     documents = worded.rows.where(has_words)
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(documents)
-    vectors = counter.transform(documents)
-    learner = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.2, learningOffset=1.0, optimizeDocConcentration=False)
-    model = learner.fit(vectors)
+    vectors = store(counter.transform(documents).drop("words"), replacing=worded).rows
+    model = LDA(k=topics, seed=seed, **_SCHEDULE).fit(vectors)
     shares = model.transform(vectors).select("status_id", vector_to_array("topicDistribution").alias("shares"))
     shares.write.parquet(f"{directory}/shares")
 
     words = counter.vocabulary
     vocabulary = spark.createDataFrame(pa.table({"slot": range(len(words)), "word": words}))
     leading = model.describeTopics(k).selectExpr("topic", "termWeights", "posexplode(termIndices) AS (index, slot)")
-    return leading.join(vocabulary, "slot").selectExpr("topic", "index + 1 AS rank", "word", "termWeights[index] AS weight")
+    named = leading.join(vocabulary, "slot")
+    return named.selectExpr("topic", "index + 1 AS rank", "word", "termWeights[index] AS weight")
 
 
 def status_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from statustide.operators.joins import HotKeys, fits_broadcast
 from statustide.operators.stored import Stored
+from statustide.session import session_settings
+
+# Stored bytes of edges per task: enough to be worth a task's start, and few enough to fit its memory.
+LEAST_TASK_BYTES = 2**18
+MOST_TASK_BYTES = 2**26
 
 # Takes one row per ``vertex`` and returns it once for each of its edges, with the receiver as ``vertex``.
 Send = Callable[[DataFrame], DataFrame]
@@ -19,6 +24,18 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
+def _step_settings(edges: Stored) -> dict[str, str]:
+    """Every step moves the same, known amount of data: size the shuffles once instead of planning each anew."""
+    cores = edges.rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(2, min(cores, edges.size // LEAST_TASK_BYTES), edges.size // MOST_TASK_BYTES)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        # Lets all steps share one compiled class.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+
+
 @contextmanager
 def message_passing(edges: Stored) -> Iterator[Send]:
     """Provide the function that sends values along ``edges``.
@@ -26,18 +43,21 @@ def message_passing(edges: Stored) -> Iterator[Send]:
     Few edges are broadcast. Many are partitioned by source and cached, with the edges of hubs salted over
     several partitions, so that each step shuffles the vertex values but never the edges.
     """
-    if fits_broadcast(edges):
-        hubs, laid_out = HotKeys(["source"], {}), F.broadcast(edges.rows)
-    else:
-        hubs = HotKeys.find(edges.rows.groupBy("source").count(), ["source"], "count")
-        laid_out = hubs.scatter(edges.rows).repartition(*hubs.join_keys).sortWithinPartitions(*hubs.join_keys)
-        laid_out.persist()
-
-    def send(values: DataFrame) -> DataFrame:
-        senders = hubs.replicate(values.withColumnRenamed("vertex", "source"))
-        return senders.join(laid_out, hubs.join_keys).withColumnRenamed("target", "vertex")
-
-    try:
-        yield send
-    finally:
-        laid_out.unpersist()
+    few = fits_broadcast(edges)
+    hubs = HotKeys(["source"], {}) if few else HotKeys.find(edges.rows.groupBy("source").count(), ["source"], "count")
+
+    with session_settings(edges.rows.sparkSession, _step_settings(edges)):
+        if few:
+            laid_out = F.broadcast(edges.rows)
+        else:
+            laid_out = hubs.scatter(edges.rows).repartition(*hubs.join_keys).sortWithinPartitions(*hubs.join_keys)
+            laid_out.persist()
+
+        def send(values: DataFrame) -> DataFrame:
+            senders = hubs.replicate(values.withColumnRenamed("vertex", "source"))
+            return senders.join(laid_out, hubs.join_keys).withColumnRenamed("target", "vertex")
+
+        try:
+            yield send
+        finally:
+            laid_out.unpersist()

@@ -3,113 +3,142 @@
 Vectors are sorted by a locality-sensitive signature, so that alike ones lie close together, and each run of
 the sorted order is compared in one matrix product. Several independent orders make up for unlucky cuts, as
 in an LSH forest (Bawa et al., WWW 2005). Runs have a fixed length, so even a mass of equal vectors is spread
-evenly.
+evenly. The functions that run inside tasks are nested, so executors need no copy of this package.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pandas.util import hash_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statustide.operators.joins import lookup
 from statustide.operators.ranking import top_k
-from statustide.operators.stored import store
+from statustide.operators.stored import Stored, store
 
 ORDERS = 6
 SIGNATURE_LENGTH = 5
 RUN_LENGTH = 256
-SKETCH_SLOTS = 2**14
+FEATURES_PER_ROW = 500
 
 
-def _signature(order: Column) -> Column:
-    """Slots drawn in proportion to their cubed weight, by random numbers that all vectors share."""
+def _with_signatures(vectors: DataFrame, orders: int) -> DataFrame:
+    """Add ``draws``: features drawn in proportion to their cubed weight, by random numbers that all vectors share."""
 
-    def draw(level: Column) -> Column:
-        def waiting_time(slot: Column, weight: Column) -> Column:
-            uniform = (F.hash(slot, weight > 0, order, level) + (2**31 + 0.5)) / 2**32
-            return F.struct((-F.ln(uniform) / F.abs(weight * weight * weight)).alias("time"), slot.alias("slot"))
-
-        return F.array_min(F.zip_with("slots", "weights", waiting_time))["slot"]
-
-    return F.transform(F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH)), draw)
-
-
-def nearest_vectors(vectors: DataFrame, k: int, orders: int = ORDERS, run_length: int = RUN_LENGTH) -> DataFrame:
-    """Up to ``k`` rows of ``item``, ``neighbour``, positive ``cosine`` and ``rank`` for each vector.
-
-    A vector is a string ``item`` with its distinct ``slots`` and their non-zero ``weights``.
-    """
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["weights"].value_lengths().to_numpy()
+            starts = np.cumsum(lengths) - lengths
+            weights = batch["weights"].flatten().to_numpy()
+            features = batch["features"].flatten().dictionary_encode()
+            hashes = hash_array(features.dictionary.to_numpy(zero_copy_only=False))
+            chances, rates = hashes[features.indices.to_numpy()] + (weights > 0), np.abs(weights) ** 3
+            draws = []
+            for _ in range(orders * SIGNATURE_LENGTH):
+                chances = hash_array(chances + np.uint64(1))
+                waits = -np.log((chances + 0.5) / 2.0**64) / rates
+                is_first = waits == np.repeat(np.minimum.reduceat(waits, starts), lengths)
+                draws.append(np.maximum.reduceat(chances * is_first, starts).astype(np.int32))
+            yield batch.append_column("draws", pa.array(list(np.column_stack(draws))))
+
+    return vectors.mapInArrow(draw, vectors.withColumn("draws", F.lit(None).cast("array<int>")).schema)
+
+
+def _best_in_runs(ordered: DataFrame, k: int, run_length: int) -> DataFrame:
+    """Each vector's ``k`` closest among the ``run_length`` that lie around it."""
+
+    def compare(run: pa.RecordBatch) -> pa.RecordBatch:
+        rows = np.repeat(np.arange(run.num_rows), run["weights"].value_lengths().to_numpy())
+        weights = run["weights"].flatten().to_numpy()
+        weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+        features = run["features"].flatten().dictionary_encode().indices.to_numpy()
+        shared = np.bincount(features)[features] > 1
+        distinct, columns = np.unique(features[shared], return_inverse=True)
+        matrix = np.zeros((run.num_rows, len(distinct)))
+        matrix[rows[shared], columns] = weights[shared]
 
-    def compare_run(run: pa.RecordBatch) -> pa.RecordBatch:
-        slots, columns = np.unique(run["slots"].flatten().to_numpy(), return_inverse=True)
-        rows = np.repeat(np.arange(run.num_rows), run["slots"].value_lengths().to_numpy())
-        matrix = np.zeros((run.num_rows, len(slots)), np.float32)
-        matrix[rows, columns] = run["weights"].flatten().to_numpy()
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
         identity = run["item"].dictionary_encode().indices.to_numpy()
-        cosines = np.where(identity[:, None] == identity, 0, matrix @ matrix.T)
+        cosines = np.where(identity[:, None] == identity, 0, np.minimum(matrix @ matrix.T, 1))
         best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
         items, places = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
         neighbours = best[items, places]
-        found = [run["item"].take(items), run["item"].take(neighbours), cosines[items, neighbours].astype(float)]
+        found = [run["item"].take(items), run["item"].take(neighbours), cosines[items, neighbours]]
         return pa.record_batch(found, names=["item", "neighbour", "cosine"])
 
     def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, run_length):
                 # The last run reaches back, so that it is as long as the others.
-                yield compare_run(batch.slice(max(0, min(start, batch.num_rows - run_length)), run_length))
-
-    signatures = F.transform(F.sequence(F.lit(1), F.lit(orders)), _signature)
-    signed = store(vectors.withColumn("signatures", signatures)).rows
-    placement = ["order", "signature", F.xxhash64("item", "order")]
-    found = (
-        signed.select("item", "slots", "weights", F.posexplode("signatures").alias("order", "signature"))
-        .repartitionByRange(*placement)
-        .sortWithinPartitions(*placement)
-        .select("item", "slots", "weights")
-        .mapInArrow(compare_runs, "item string, neighbour string, cosine double")
+                yield compare(batch.slice(max(0, min(start, batch.num_rows - run_length)), run_length))
+
+    return ordered.mapInArrow(compare_runs, "item string, neighbour string, cosine double")
+
+
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs, ["item"], [F.desc("cosine"), "neighbour"], k)
+
+
+def nearest_vectors(vectors: DataFrame, k: int, orders: int = ORDERS, run_length: int = RUN_LENGTH) -> DataFrame:
+    """Up to ``k`` rows of ``item``, ``neighbour``, exact positive ``cosine`` and ``rank`` for each vector.
+
+    A vector is a string ``item`` with one or more distinct ``features`` and their non-zero ``weights``.
+    """
+    signed = store(_with_signatures(vectors.select("item", "features", "weights"), orders), vectors=F.count("*"))
+    copies = signed.rows.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))))
+    signature = F.slice("draws", F.col("order") * SIGNATURE_LENGTH + 1, SIGNATURE_LENGTH)
+    placed = copies.withColumns({"signature": signature, "tie": F.xxhash64("item", "order")})
+    placement = ["order", "signature", "tie"]
+    # A task gets several whole runs, so that few runs are cut short at its edges.
+    runs = signed.metrics["vectors"] * orders // run_length
+    tasks = max(1, min(runs // 8, vectors.sparkSession.sparkContext.defaultParallelism), runs // 2000)
+    ordered = placed.repartitionByRange(tasks, *placement).sortWithinPartitions(*placement)
+    found = _best_in_runs(ordered.select("item", "features", "weights"), k, run_length)
+    return _closest(found.groupBy("item", "neighbour").agg(F.max("cosine").alias("cosine")), k)
+
+
+def _cosines_from_rows(pairs: Stored, rows: DataFrame) -> DataFrame:
+    """The cosines of ``pairs`` by a join of single features, which goes through the ``shorter`` vector of each."""
+    products = lookup(rows.withColumnRenamed("item", "shorter"), pairs, ["shorter"], size="length").join(
+        rows.selectExpr("item AS longer", "feature", "weight AS other_weight"), ["longer", "feature"]
     )
-    distinct = found.groupBy("item", "neighbour").agg(F.max("cosine").alias("cosine"))
-    return top_k(distinct, ["item"], [F.desc("cosine"), "neighbour"], k)
+    cosine = F.sum(F.col("weight") * F.col("other_weight")) / F.max("norms")
+    return products.groupBy("item", "neighbour").agg(F.least(cosine, F.lit(1.0)).alias("cosine"))
 
 
 def nearest_by_features(weights: DataFrame, k: int, least_weight: float = 0) -> DataFrame:
     """Like ``nearest_vectors``, for vectors of any length: rows of ``item``, ``feature`` and positive ``weight``.
 
-    Items whose weights add up to less than ``least_weight`` take no part. The search runs on vectors hashed
-    to a bounded length; the cosines of its finds are then computed exactly from all rows.
+    Items whose weights add up to less than ``least_weight`` take no part. A vector too long for one row is
+    searched for by its heaviest features, and its cosines are then computed exactly from all of them.
     """
-    rows = store(weights).rows
-    slots = rows.groupBy("item", F.pmod(F.hash("feature"), F.lit(SKETCH_SLOTS)).alias("slot")).agg(
-        F.sum("weight").cast("double").alias("weight"),
-        F.sum(F.col("weight") ** 2).alias("squares"),
-        F.count("*").alias("features"),
+    rows = store(weights.selectExpr("item", "feature", "DOUBLE(weight) AS weight")).rows
+    sizes = rows.groupBy("item").agg(
+        F.sum("weight").alias("total"), F.count("*").alias("length"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
     )
-    sketches = store(
-        slots.groupBy("item")
-        .agg(
-            F.collect_list(F.struct("slot", "weight")).alias("entries"),
-            F.sqrt(F.sum("squares")).alias("norm"),
-            F.sum("features").alias("features"),
-            F.sum("weight").alias("total"),
-        )
-        .where(F.col("total") >= least_weight)
-    ).rows
-    found = nearest_vectors(sketches.selectExpr("item", "entries.slot AS slots", "entries.weight AS weights"), k)
+    heaviest = top_k(rows, ["item"], [F.desc("weight"), "feature"], FEATURES_PER_ROW)
+    entries = heaviest.groupBy("item").agg(F.collect_list(F.struct("feature", "weight")).alias("entries"))
+    vectors = store(entries.join(sizes.where(F.col("total") >= least_weight), "item"), longest=F.max("length"))
+    found = nearest_vectors(vectors.rows.selectExpr("item", "entries.feature features", "entries.weight weights"), k)
+    if (vectors.metrics["longest"] or 0) <= FEATURES_PER_ROW:
+        return found
+
     # An item meets a fixed number of others, so no neighbour can be a hot key in these joins.
+    described = "struct(length, item AS name, norm)"
     pairs = store(
-        found.join(sketches.selectExpr("item AS neighbour", "norm AS neighbour_norm"), "neighbour")
-        .join(sketches.select("item", "norm", "features"), "item")
-        .selectExpr("item", "neighbour", "features", "norm * neighbour_norm AS norms")
-    )
-    theirs = rows.selectExpr("item AS neighbour", "feature", "DOUBLE(weight) AS neighbour_weight")
-    exact = (
-        lookup(rows, pairs, ["item"], size="features")
-        .join(theirs, ["neighbour", "feature"])
-        .groupBy("item", "neighbour")
-        .agg((F.sum(F.col("weight") * F.col("neighbour_weight")) / F.max("norms")).alias("cosine"))
+        found.join(vectors.rows.selectExpr("item", f"{described} AS own"), "item")
+        .join(vectors.rows.selectExpr("item AS neighbour", f"{described} AS other"), "neighbour")
+        .selectExpr(
+            "item",
+            "neighbour",
+            "cosine",
+            "least(own, other).name AS shorter",
+            "greatest(own, other).name AS longer",
+            "least(own.length, other.length) AS length",
+            "own.norm * other.norm AS norms",
+            f"greatest(own.length, other.length) <= {FEATURES_PER_ROW} AS is_whole",
+        )
     )
-    return top_k(exact, ["item"], [F.desc("cosine"), "neighbour"], k)
+    whole = pairs.rows.where("is_whole").select("item", "neighbour", "cosine")
+    return _closest(whole.unionByName(_cosines_from_rows(pairs.where(~F.col("is_whole")), rows)), k)

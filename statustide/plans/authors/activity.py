@@ -91,9 +91,8 @@ def measure_bursts(statuses: DataFrame, span_millis: int = HOUR_SECONDS * 1000)
     )
     posting_time = F.when(F.col("posted") > 0, F.col("at"))
     swept = with_running(moments, ["author_id"], ["at"], open=sum_before("change"), last=max_before(posting_time))
-    posts = store(
-        swept.where("posted > 0").selectExpr("author_id", "at", "posted", "open + change AS in_span", "at - last AS gap")
-    ).rows
+    measured = swept.selectExpr("author_id", "at", "posted", "open + change AS in_span", "at - last AS gap")
+    posts = store(measured.where("posted > 0")).rows
 
     peaks = posts.groupBy("author_id").agg(
         F.sum("posted").alias("statuses"),

@@ -1,6 +1,7 @@
 WITH changes AS (
     SELECT *, to_json((screen_name, location, verified))::VARCHAR AS profile,
-           profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY author_id ORDER BY created_at, capture_id) AS changed
+           lag(profile) OVER (PARTITION BY author_id ORDER BY created_at, capture_id) AS previous,
+           profile IS DISTINCT FROM previous AS changed
     FROM archive_statuses
     WHERE author_id IS NOT NULL
 ), numbered AS (

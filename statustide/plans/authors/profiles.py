@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from statustide.functions.engagement import LIVE, Thresholds
 from statustide.functions.time import utc_date
 from statustide.operators.ordered import max_before, min_after, sum_after, sum_before, with_running
+from statustide.operators.stored import store
 from statustide.sources.archive import read_statuses
 
 _POSTING_ORDER = ["created_at", "capture_id"]
@@ -25,7 +26,7 @@ def version_profiles(statuses: DataFrame) -> DataFrame:
         previous=max_before(F.struct(*_POSTING_ORDER, "profile")),
         later_posts=sum_after(one),
     )
-    changes = compared.where(~F.col("profile").eqNullSafe(F.col("previous.profile"))).drop("previous")
+    changes = store(compared.where(~F.col("profile").eqNullSafe(F.col("previous.profile"))).drop("previous")).rows
     versions = with_running(
         changes,
         ["author_id"],

@@ -53,8 +53,13 @@ def write_backfill(statuses: DataFrame, table: PartitionedTable, window_hours: S
     table.add(engagement_by_window_size(statuses, window_hours).withColumn("start_date", utc_date("window_start")))
 
 
-def engagement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill hourly, daily and weekly engagement from the archive into a partitioned table."""
-    table = backfill_table(spark, work_folder(spark, "engagement-backfill"))
+def run_backfill(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
+    """Write the archive's engagement into a partitioned table; a rerun replaces only what it covers."""
+    table = backfill_table(spark, directory)
     write_backfill(read_statuses(spark, data_dir), table)
     return table.read().select(*_WINDOW_COLUMNS, *MEASURE_DECIMALS)
+
+
+def engagement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill hourly, daily and weekly engagement from the archive into a partitioned table."""
+    return run_backfill(spark, data_dir, work_folder(spark, "engagement-backfill"))

@@ -11,7 +11,9 @@ METRICS = {"favorites": "favorite_count", "retweets": "retweet_count", "follower
 PERCENTILES = (50, 90, 95, 99)
 
 
-def estimate_quantiles(statuses: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 5000) -> DataFrame:
+def estimate_quantiles(
+    statuses: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 5000
+) -> DataFrame:
     """Per language, metric and percentile, an occurring value whose rank is off by at most 1/``accuracy``."""
     fractions = [percentile / 100 for percentile in percentiles]
     summaries = (

@@ -1,4 +1,4 @@
-"""What hashtags occur with: other hashtags, words and audiences."""
+"""What hashtags occur with: other hashtags, and words."""
 
 from collections.abc import Collection
 
@@ -63,7 +63,7 @@ def mine_hashtag_sets(statuses: DataFrame, least: int = 3, one_in: int = 10_000)
     tagged = baskets.metrics["statuses"]
     if tagged < least:
         return statuses.sparkSession.createDataFrame([], "hashtags array<string>, statuses bigint, support double")
-    # FP-growth takes a fraction and rounds the count up; aiming half a status lower makes that exact.
+    # FP-growth turns a fraction into the next whole count; aiming half a status lower makes that exact.
     least_count = max(least, -(-tagged // one_in))
     miner = FPGrowth(
         itemsCol="hashtags",

@@ -1,5 +1,6 @@
 WITH uses AS (
-    SELECT capture_id, author_id, event_time, date_trunc('hour', event_time) AS event_hour, spelling, lower(spelling) AS tag
+    SELECT capture_id, author_id, event_time, date_trunc('hour', event_time) AS event_hour,
+           spelling, lower(spelling) AS tag
     FROM archive_statuses, unnest(tags) written(spelling)
 ), spellings AS (
     SELECT tag, spelling FROM uses GROUP BY tag, spelling

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statustide.functions.columns import let
-from statustide.functions.time import HOUR_SECONDS, period_number
-from statustide.operators.ordered import max_before, with_running
+from statustide.functions.time import HOUR_SECONDS, period_number, period_start
+from statustide.operators.ordered import exact_median, max_before, with_running
 from statustide.operators.stored import store
 from statustide.sources.messages import POSITION, decode_as_written, json_type, parse_statuses, written_text
 from statustide.sources.schema import STATUS
@@ -57,7 +57,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_offsets(records: DataFrame) -> DataFrame:
     """Per log partition: its offset range, the gaps in it, repeated values and its share of all records."""
-    offsets = with_running(records.select(*POSITION), ["msg_partition"], ["msg_offset"], before=max_before("msg_offset"))
+    positions = records.select(*POSITION)
+    offsets = with_running(positions, ["msg_partition"], ["msg_offset"], before=max_before("msg_offset"))
     gap = F.coalesce(F.col("msg_offset") - F.col("before") - 1, F.lit(0))
     ranges = offsets.groupBy("msg_partition").agg(
         F.count("*").alias("records"),
@@ -117,3 +118,25 @@ def count_late_statuses(statuses: DataFrame, delay_minutes: Sequence[int] = CAND
 def watermark_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many statuses each candidate watermark delay would lose, to choose one from real arrivals."""
     return count_late_statuses(parse_statuses(read_log(spark, data_dir), "created_at"))
+
+
+def measure_arrival_lag(statuses: DataFrame, late_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """Per hour of arrival: the median and greatest lag behind posting in seconds, and the early and late statuses.
+
+    An ``early`` status arrives before it is posted, which points at a producer's clock.
+    """
+    lag = (F.unix_seconds("msg_time") - F.unix_seconds("event_time")).alias("lag")
+    lags = store(statuses.groupBy(period_start("msg_time").alias("arrival_hour"), lag).count()).rows
+    hours = lags.groupBy("arrival_hour").agg(
+        F.sum("count").alias("statuses"),
+        F.sum(F.when(F.col("lag") < 0, F.col("count")).otherwise(0)).alias("early"),
+        F.sum(F.when(F.col("lag") > late_seconds, F.col("count")).otherwise(0)).alias("late"),
+        F.max("lag").alias("greatest_lag"),
+    )
+    medians = exact_median(lags, ["arrival_hour"], "lag", weight="count")
+    return hours.join(medians.withColumnRenamed("median", "median_lag"), "arrival_hour")
+
+
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how far the log lags behind posting, to tell an outage from stray late statuses."""
+    return measure_arrival_lag(parse_statuses(read_log(spark, data_dir), "created_at"))

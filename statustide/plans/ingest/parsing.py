@@ -5,17 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statustide.functions.time import parse_offset_timestamp, part_of_day, seconds_from_epoch_text
-from statustide.sources.messages import (
-    POSITION,
-    decode,
-    decode_as_written,
-    json_type,
-    parse_notices,
-    parse_statuses,
-    written_text,
-)
+from statustide.sources.messages import POSITION, decode, decode_as_written, json_type, parse_statuses, written_text
 from statustide.sources.schema import STATUS, TEXT, prune
-from statustide.sources.tables import read_log
+from statustide.sources.tables import read_log, read_notices
 
 _ENVELOPE_PATHS = {
     "id": "Id",
@@ -89,7 +81,7 @@ def list_deletions(notices: DataFrame) -> DataFrame:
 
 def deletion_notice_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the statuses that the deletion log names, keeping every digit of their ids."""
-    return list_deletions(parse_notices(read_log(spark, data_dir, "deletion_topic")))
+    return list_deletions(read_notices(spark, data_dir))
 
 
 def recover_posting_seconds(records: DataFrame) -> DataFrame:

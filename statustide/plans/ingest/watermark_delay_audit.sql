@@ -1,6 +1,7 @@
 WITH arrivals AS (
     SELECT window_end,
-           max(event_time) OVER (ORDER BY epoch_us(msg_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
+           max(event_time) OVER (ORDER BY epoch_us(msg_time)
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
     FROM topic_statuses
 ), judged AS (
     SELECT delay_minutes, window_end, window_end <= frontier - to_minutes(delay_minutes) AS is_lost

@@ -43,9 +43,15 @@ def merge_arrivals(table: KeyedTable, arrivals: DataFrame) -> None:
     )
 
 
-def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current-status table from the archive, merge the status log into it, and return it."""
-    table = current_status_table(spark, work_folder(spark, "current-statuses"))
-    load_archive(table, read_statuses(spark, data_dir))
+def run_upsert(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
+    """Merge the status log into the current-status table, which the first run fills from the archive."""
+    table = current_status_table(spark, directory)
+    if table.version < 0:
+        load_archive(table, read_statuses(spark, data_dir))
     merge_arrivals(table, parse_statuses(read_log(spark, data_dir), *_CONTENT))
     return table.read().select(*_CONTENT, "version.seen_at", "action")
+
+
+def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the current-status table from the archive, merge the status log into it, and return it."""
+    return run_upsert(spark, data_dir, work_folder(spark, "current-statuses"))

@@ -10,8 +10,7 @@ from statustide.operators.joins import lookup
 from statustide.operators.stored import store
 from statustide.sinks.versioned import KeyedTable, VersionedTable
 from statustide.sources.archive import ARCHIVE, read_statuses
-from statustide.sources.messages import parse_notices
-from statustide.sources.tables import read_log, read_table
+from statustide.sources.tables import read_notices, read_table
 
 
 def _deleted_captures(captures: DataFrame, notices: DataFrame) -> DataFrame:
@@ -34,10 +33,14 @@ def purge_archive(archive: DataFrame, notices: DataFrame, directory: str) -> Dat
     return store(remaining, f"{directory}/archive").rows
 
 
+def run_purge(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
+    """Copy the archive, with all its columns and without its deleted statuses, into a new directory."""
+    return purge_archive(read_table(spark, data_dir, ARCHIVE), read_notices(spark, data_dir), directory)
+
+
 def archive_apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every capture of a deleted status from a stored copy of the archive."""
-    notices = parse_notices(read_log(spark, data_dir, "deletion_topic"))
-    purged = purge_archive(read_table(spark, data_dir, ARCHIVE), notices, work_folder(spark, "purged-archive"))
+    purged = run_purge(spark, data_dir, work_folder(spark, "purged-archive"))
     return purged.selectExpr("capture_id", "status_id", "author.id AS author_id", "created_at", "text")
 
 
@@ -78,10 +81,15 @@ class DailyHashtagCounts:
         )
 
 
+def run_retraction(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
+    """Subtract newly deleted statuses from the daily hashtag counts, which the first run creates."""
+    statuses, table = read_statuses(spark, data_dir), DailyHashtagCounts(spark, directory)
+    if table.counts.version < 0:
+        table.create(statuses)
+    table.retract(statuses, read_notices(spark, data_dir))
+    return table.counts.read()
+
+
 def hashtag_count_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's daily hashtag counts, correct them for the deletion log, and return them."""
-    statuses = read_statuses(spark, data_dir)
-    table = DailyHashtagCounts(spark, work_folder(spark, "daily-hashtags"))
-    table.create(statuses)
-    table.retract(statuses, parse_notices(read_log(spark, data_dir, "deletion_topic")))
-    return table.counts.read()
+    return run_retraction(spark, data_dir, work_folder(spark, "daily-hashtags"))

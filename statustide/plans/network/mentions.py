@@ -19,13 +19,9 @@ def rank_mentioned_accounts(statuses: DataFrame, k: int = 20) -> DataFrame:
     # Every named mention gives a row, and every distinct id one without a name, which counts the status.
     named = "filter(zip_with(mention_ids, mentions, (id, name) -> (id AS id, name AS name)), m -> m.name IS NOT NULL)"
     unnamed = "transform(array_distinct(mention_ids), id -> (id AS id, STRING(NULL) AS name))"
-    rows = statuses.selectExpr("event_time", "author_id", f"inline(concat({named}, {unnamed}))").where("id != author_id")
-    tallies = rows.groupBy(
-        utc_date("event_time").alias("day"),
-        F.col("id").alias("account_id"),
-        "name",
-        F.when(F.col("name").isNull(), F.col("author_id")).alias("mentioner"),
-    ).count()
+    rows = statuses.selectExpr("event_time", "author_id", f"inline(concat({named}, {unnamed})) AS (account_id, name)")
+    day, mentioner = utc_date("event_time").alias("day"), F.expr("IF(name IS NULL, author_id, NULL)").alias("mentioner")
+    tallies = rows.where("account_id != author_id").groupBy(day, "account_id", "name", mentioner).count()
     accounts = tallies.groupBy("day", "account_id").agg(
         most_frequent("name", "count").alias("screen_name"),
         F.count("mentioner").alias("authors"),
@@ -76,7 +72,8 @@ def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_accounts(statuses: DataFrame, steps: int = 20) -> DataFrame:
     """Each account's PageRank ``score``, with edges weighted by statuses, and its distinct ``mentioners``."""
-    edges = store(link_mentions(statuses).selectExpr("source_id AS source", "target_id AS target", "statuses AS weight"))
+    links = link_mentions(statuses)
+    edges = store(links.selectExpr("source_id AS source", "target_id AS target", "statuses AS weight"))
     incoming = edges.rows.groupBy(F.col("target").alias("vertex")).count()
     ranked = pagerank(edges, steps).join(incoming, "vertex", "left")
     return ranked.selectExpr("vertex AS account_id", "score", "zeroifnull(count) AS mentioners")

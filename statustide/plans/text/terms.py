@@ -101,8 +101,8 @@ def measure_collisions(occurrences: DataFrame, sizes: Sequence[int] = CANDIDATE_
     """For each vector size, how many of the counted words share their hashed slot with another."""
     hashed = occurrences.withColumn("words", F.array("word"))
     for size in sizes:
-        hashed = term_hasher(vector=f"vector_{size}", size=size).transform(hashed)
-    placements = (F.struct(F.lit(size).alias("vector_size"), slots(f"vector_{size}")[0].alias("slot")) for size in sizes)
+        hashed = term_hasher(vector=f"of_{size}", size=size).transform(hashed)
+    placements = (F.struct(F.lit(size).alias("vector_size"), slots(f"of_{size}")[0].alias("slot")) for size in sizes)
     filled = (
         hashed.select("occurrences", F.inline(F.array(*placements)))
         .groupBy("vector_size", "slot")

@@ -5,23 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where neither the cluster nor the caller has chosen a value. No result depends on them.
-PREFERRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Word counts and seen ids outgrow the executors' heaps; RocksDB keeps them on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which neither the cluster nor the caller has chosen a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def build_session(name: str = "statustide", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; master, memory and ``spark.checkpoint.dir`` come from the cluster."""
+    """Start or join a session that shows times in UTC, unless it was told otherwise.
+
+    Master, memory and ``spark.checkpoint.dir`` come from the cluster. The library runs on any other session too.
+    """
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in unless_chosen(spark, {"spark.sql.session.timeZone": "UTC"}).items():
+        spark.conf.set(key, value)
     return spark
 
 

@@ -80,9 +80,10 @@ class VersionedTable:
         return self._scan([version.path for version in versions])
 
     def _commit(self, rows: DataFrame, number: int | None, is_snapshot: bool) -> None:
-        last = self.version
-        if number is None or number > last:
-            self._write(rows, last + 1 if number is None else number, is_snapshot)
+        if number is None:
+            self._write(rows, self.version + 1, is_snapshot)
+        elif not files.glob(self.spark, f"{self.path}/{number:012d}-*/{_MARKER}"):
+            self._write(rows, number, is_snapshot)
         else:
             # A stream's state advances only as its batch is computed, so a repeated batch still has to run.
             rows.write.format("noop").mode("append").save()

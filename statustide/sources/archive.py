@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statustide.operators.ranking import first_per_key
-from statustide.sources.messages import valid_statuses
-from statustide.sources.tables import read_table, spread_small_table, table_path
+from statustide.sources.messages import parse_statuses, valid_statuses
+from statustide.sources.schema import CAPTURE
+from statustide.sources.tables import read_log, spread_small_table, table_path
 
 ARCHIVE = "status_archive"
 
@@ -39,7 +40,7 @@ _FLAT_COLUMNS = (
 
 def read_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive row, valid or not. ``parent_id`` is null unless the status is a reply."""
-    return read_table(spark, data_dir, ARCHIVE).selectExpr(*_FLAT_COLUMNS)
+    return spark.read.schema(CAPTURE).parquet(table_path(data_dir, ARCHIVE)).selectExpr(*_FLAT_COLUMNS)
 
 
 def read_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +61,10 @@ def first_captures(statuses: DataFrame) -> DataFrame:
 def read_unique_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid capture of each archived status."""
     return first_captures(read_statuses(spark, data_dir))
+
+
+def read_sightings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The flat ``columns`` of the archive's and the status log's valid statuses, with ``seen_at`` and ``is_live``."""
+    archived = read_statuses(spark, data_dir).selectExpr(*columns, "captured_at AS seen_at", "false AS is_live")
+    live = parse_statuses(read_log(spark, data_dir), *columns)
+    return archived.unionByName(live.selectExpr(*columns, "msg_time AS seen_at", "true AS is_live"))

@@ -1,4 +1,4 @@
-"""The fixed schemas of the topics' records and messages. Nothing is inferred; keys match case-sensitively."""
+"""The fixed schemas of records, messages and archive rows. Nothing is inferred; JSON keys match case-sensitively."""
 
 from collections.abc import Iterable
 
@@ -100,6 +100,35 @@ STATUS = _struct(
 # Ids have up to 19 digits and come as numbers or strings; only text keeps both forms exact.
 DELETION_NOTICE = _struct(StatusId=TEXT, UserId=TEXT)
 
+# The columns of an archive row that the analyses read.
+CAPTURE = _struct(
+    capture_id=LONG,
+    captured_at=TimestampType(),
+    status_id=TEXT,
+    created_at=LONG,
+    text=TEXT,
+    source=TEXT,
+    lang=TEXT,
+    retweet=FLAG,
+    favorite_count=INT,
+    retweet_count=INT,
+    in_reply_to_status_id=TEXT,
+    author=_struct(
+        id=TEXT,
+        screen_name=TEXT,
+        location=TEXT,
+        followers_count=INT,
+        friends_count=INT,
+        statuses_count=INT,
+        utc_offset=INT,
+        verified=FLAG,
+    ),
+    hashtags=ArrayType(_struct(text=TEXT)),
+    mentions=ArrayType(_struct(id=TEXT, screen_name=TEXT)),
+    geo_location=_struct(latitude=FloatType(), longitude=FloatType()),
+    place=_struct(country_code=TEXT),
+)
+
 
 def envelope(payload: DataType) -> StructType:
     """The schema of a message that carries ``payload``."""

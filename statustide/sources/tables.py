@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from statustide import files
-from statustide.sources.messages import POSITION
+from statustide.sources.messages import POSITION, parse_notices
 from statustide.sources.schema import RECORD
 
 LOOKUP_ROW_LIMIT = 100_000
@@ -21,13 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_small_table(rows: DataFrame, path: str, *identity: str) -> DataFrame:
-    """Deal the rows read from ``path`` out to all cores if its files alone would leave some idle.
+    """Deal the rows read from ``path`` out to all cores if its files alone would leave most of them idle.
 
-    This pays before costly per-row work. A table with a split for every core is never shuffled.
+    This pays before costly per-row work. A table large enough to occupy the cluster is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     stored = files.usage(rows.sparkSession, path)
-    if max(stored.files, stored.size // _SPLIT_BYTES) >= cores:
+    if 2 * max(stored.files, stored.size // _SPLIT_BYTES) >= cores:
         return rows
     return rows.repartition(cores, *identity)
 
@@ -38,6 +38,11 @@ def read_log(spark: SparkSession, data_dir: str, name: str = "status_topic") ->
     return spread_small_table(spark.read.schema(RECORD).parquet(path), path, *POSITION)
 
 
+def read_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed notices of the recorded deletion log."""
+    return parse_notices(read_log(spark, data_dir, "deletion_topic"))
+
+
 def _read_lookup(spark: SparkSession, data_dir: str, name: str, schema: str) -> list[Row]:
     rows = spark.read.schema(schema).parquet(table_path(data_dir, name)).take(LOOKUP_ROW_LIMIT + 1)
     if len(rows) > LOOKUP_ROW_LIMIT:

@@ -1,12 +1,13 @@
 """The six live feature streams, together in one job or each on its own."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from statustide import files
 from statustide.functions.engagement import ENGAGEMENT_INPUTS, LIVE, Thresholds
@@ -14,7 +15,7 @@ from statustide.functions.text import english_stop_words
 from statustide.functions.vectors import slot_values, slots
 from statustide.plans import features
 from statustide.plans.features import HOURLY, Windows
-from statustide.sinks.versioned import VersionedTable
+from statustide.sinks.versioned import KeyedTable
 from statustide.sinks.writers import to_console, to_parquet, to_table
 from statustide.sources.messages import decode_statuses, valid_statuses
 from statustide.sources.tables import read_stop_words
@@ -27,19 +28,29 @@ RECORDS_PER_TRIGGER = 1000
 
 @dataclass(frozen=True)
 class LiveOptions:
-    """How the features are computed. Without ``stop_words``, locations lose Spark's English ones."""
+    """How the features are computed. Without ``stop_words``, locations lose Spark's English ones.
+
+    ``mode`` is how windowed features are delivered. ``complete`` rewrites the whole result at every trigger
+    and counts every late status, so its cost grows for as long as the job runs. ``update`` upserts the changed
+    rows and ``append`` writes each window once; both free the state of closed windows.
+    """
 
     windows: Windows = HOURLY
     thresholds: Thresholds = LIVE
     stop_words: Collection[str] | None = None
+    mode: str = "complete"
 
 
 class Feature(NamedTuple):
-    """A feature stream: its output mode, the flat columns that it reads, and how it derives from them."""
+    """A feature stream: the flat columns that it reads, how it derives from them, and its keys if it is windowed."""
 
-    mode: str
     columns: tuple[str, ...]
     derive: Callable[[DataFrame, LiveOptions], DataFrame]
+    keys: tuple[str, ...] = ()
+
+    def mode(self, options: LiveOptions) -> str:
+        """The output mode; a feature with a row per message is always appended."""
+        return options.mode if self.keys else "append"
 
 
 def _locations(flat: DataFrame, options: LiveOptions) -> DataFrame:
@@ -49,34 +60,62 @@ def _locations(flat: DataFrame, options: LiveOptions) -> DataFrame:
 
 _VALIDITY = ("text", "created_at")
 FEATURES = {
-    "term_frequency": Feature(
-        "append", (*_VALIDITY, "status_id"), lambda flat, _: features.term_vectors(valid_statuses(flat))
-    ),
+    "term_frequency": Feature((*_VALIDITY, "status_id"), lambda flat, _: features.term_vectors(valid_statuses(flat))),
     "engagement": Feature(
-        "complete",
         (*_VALIDITY, "lang", *ENGAGEMENT_INPUTS),
         lambda flat, options: features.engagement(valid_statuses(flat), options.windows, options.thresholds),
+        keys=("window_start", "lang"),
     ),
     "hashtags": Feature(
-        "complete",
         (*_VALIDITY, "lang", "hashtags"),
         lambda flat, options: features.hashtag_counts(valid_statuses(flat), options.windows),
+        keys=("window_start", "lang", "hashtag"),
     ),
     "words": Feature(
-        "complete",
         (*_VALIDITY, "lang"),
         lambda flat, options: features.word_counts(valid_statuses(flat), options.windows),
+        keys=("window_start", "lang", "word_token"),
     ),
     "mentions": Feature(
-        "complete",
         (*_VALIDITY, "lang", "mentions"),
         lambda flat, options: features.mention_counts(valid_statuses(flat), options.windows),
+        keys=("window_start", "lang", "mention"),
     ),
     # A profile's location counts even if the status that carries it is invalid.
-    "location": Feature("append", ("location",), _locations),
+    "location": Feature(("location",), _locations),
 }
 
 
+def derive_features(
+    spark: SparkSession, topic: Topic, directory: str, names: Sequence[str], options: LiveOptions
+) -> tuple[dict[str, DataFrame], dict[str, DataStreamWriter]]:
+    """The streams of the features ``names``, and the output, if any, that has to run ahead of them.
+
+    For several features that output fetches and parses the topic once, into ``directory/parsed``, from where
+    each feature streams only its own columns.
+    """
+    columns = sorted({column for name in names for column in FEATURES[name].columns})
+    flat = decode_statuses(topic.stream(spark), columns).select(*columns)
+    outputs = {}
+    if len(names) > 1:
+        parsed = f"{directory}/parsed"
+        files.make_folder(spark, parsed)
+        outputs["parsed"] = to_parquet(flat, parsed)
+        flat = spark.readStream.schema(flat.schema).parquet(parsed)
+    return {name: FEATURES[name].derive(flat, options) for name in names}, outputs
+
+
+def _deliver(
+    rows: DataFrame, mode: str, keys: Sequence[str], path: str
+) -> tuple[DataStreamWriter, Callable[[], DataFrame]]:
+    """The writer that stores a feature at ``path``, and the function that reads it back."""
+    spark = rows.sparkSession
+    if mode == "append":
+        return to_parquet(rows, path), lambda: spark.read.schema(rows.schema).parquet(path)
+    table = KeyedTable(spark, path, keys)
+    return to_table(rows, mode, table), table.read
+
+
 def run_live_features(
     spark: SparkSession,
     topic: Topic,
@@ -86,32 +125,25 @@ def run_live_features(
     console: bool = False,
     checkpoint_dir: str | None = None,
     trigger_interval: str | None = None,
-) -> dict[str, VersionedTable]:
-    """Deliver the features ``names`` as tables under ``directory/output``, or print them if ``console``.
+) -> dict[str, DataFrame]:
+    """Deliver the live feature streams side by side.
 
-    For several features the topic is fetched and parsed once, into ``directory/parsed``, from where each
-    feature streams only its own columns.
+    The features ``names`` are stored under ``directory/output`` and their content is returned, or they are
+    only printed if ``console``.
     """
-    columns = sorted({column for name in names for column in FEATURES[name].columns})
-    flat = decode_statuses(topic.stream(spark), columns).select(*columns)
-    outputs, tables = {}, {}
-    if len(names) > 1:
-        parsed = f"{directory}/parsed"
-        files.make_folder(spark, parsed)
-        outputs["parsed"] = to_parquet(flat, parsed)
-        flat = spark.readStream.schema(flat.schema).parquet(parsed)
-    for name in names:
-        rows, mode = FEATURES[name].derive(flat, options), FEATURES[name].mode
+    streams, outputs = derive_features(spark, topic, directory, names, options)
+    readers = {}
+    for name, rows in streams.items():
+        mode = FEATURES[name].mode(options)
         if console:
             outputs[f"{name}-console"] = to_console(rows, mode)
         else:
-            tables[name] = VersionedTable(spark, f"{directory}/output/{name}")
-            outputs[name] = to_table(rows, mode, tables[name])
+            outputs[name], readers[name] = _deliver(rows, mode, FEATURES[name].keys, f"{directory}/output/{name}")
     run_streams(spark, [topic], outputs, checkpoint_dir or f"{directory}/checkpoint", trigger_interval)
-    return tables
+    return {name: read() for name, read in readers.items()}
 
 
-def summarise_outputs(tables: dict[str, VersionedTable]) -> DataFrame:
+def summarise_outputs(delivered: Mapping[str, DataFrame], options: LiveOptions = LiveOptions()) -> DataFrame:
     """Per delivered feature: its output mode, its rows, and the ``total`` of what it counts."""
     counted = {
         "term_frequency": F.aggregate(slot_values("features"), F.lit(0.0), lambda total, count: total + count),
@@ -122,24 +154,24 @@ def summarise_outputs(tables: dict[str, VersionedTable]) -> DataFrame:
         "location": F.size("ngrams"),
     }
     summaries = (
-        table.read().agg(
+        rows.agg(
             F.lit(name).alias("feature"),
-            F.lit(FEATURES[name].mode).alias("output_mode"),
+            F.lit(FEATURES[name].mode(options)).alias("output_mode"),
             F.count("*").alias("row_count"),
             F.zeroifnull(F.sum(counted[name].cast("bigint"))).alias("total"),
         )
-        for name, table in tables.items()
+        for name, rows in delivered.items()
     )
     return reduce(DataFrame.unionByName, summaries)
 
 
-def _replay(spark: SparkSession, data_dir: str, *names: str) -> dict[str, VersionedTable]:
+def _replay(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     options = LiveOptions(stop_words=read_stop_words(spark, data_dir) if "location" in names else None)
     return run_live_features(spark, recorded_topic(data_dir), files.work_folder(spark, "live"), options, names)
 
 
 def _replay_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _replay(spark, data_dir, name)[name].read()
+    return _replay(spark, data_dir, name)[name]
 
 
 def live_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from statustide.files import work_folder
@@ -62,7 +61,7 @@ def run_report(
         "csv": to_csv(closed, f"{directory}/output", _FOLDERS),
         **_emit_changes(rows, change_feed(spark, directory), console),
     }
-    run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval)
+    run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval, small_state=True)
     return read_csv(spark, f"{directory}/output", closed.schema, _FOLDERS)
 
 
@@ -78,7 +77,8 @@ def run_update_feed(
     """Emit the report's changed rows only. Closed windows keep no state, and their late statuses are dropped."""
     feed = change_feed(spark, directory)
     outputs = _emit_changes(labelled_engagement(topic.stream(spark), windows, languages), feed, console)
-    run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval, NO_EMPTY_BATCHES)
+    checkpoint_dir = f"{directory}/checkpoint"
+    run_streams(spark, [topic], outputs, checkpoint_dir, trigger_interval, NO_EMPTY_BATCHES, small_state=True)
     return feed
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from statustide.files import work_folder
 from statustide.functions.engagement import ENGAGEMENT_INPUTS
-from statustide.plans.features import HOURLY, Windows, engagement, hashtag_counts, mention_counts, word_counts
+from statustide.plans.features import HOURLY, Windows, engagement
 from statustide.sinks.versioned import VersionedTable
 from statustide.sinks.writers import encode_messages, last_emitted, read_csv, to_broker, to_change_log, to_csv
 from statustide.sources.messages import parse_statuses
 from statustide.sources.topics import BrokerTopic, Topic, recorded_topic
+from statustide.streaming.live.features import LiveOptions, derive_features
 from statustide.streaming.runner import NO_EMPTY_BATCHES, run_streams
 
 
@@ -22,13 +23,8 @@ def run_csv_export(
 
     Returns the content of the three folders. A restart writes no row twice.
     """
-    records = topic.stream(spark)
-    counts = {
-        "hashtags": hashtag_counts(parse_statuses(records, "lang", "hashtags"), windows),
-        "words": word_counts(parse_statuses(records, "lang"), windows),
-        "mentions": mention_counts(parse_statuses(records, "lang", "mentions"), windows),
-    }
-    outputs = {name: to_csv(rows, f"{directory}/output/{name}") for name, rows in counts.items()}
+    counts, outputs = derive_features(spark, topic, directory, ("hashtags", "words", "mentions"), LiveOptions(windows))
+    outputs |= {name: to_csv(rows, f"{directory}/output/{name}") for name, rows in counts.items()}
     run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval)
     return {name: read_csv(spark, f"{directory}/output/{name}", rows.schema) for name, rows in counts.items()}
 

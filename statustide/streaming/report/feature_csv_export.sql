@@ -1,5 +1,6 @@
 WITH uses AS (
-    SELECT 'hashtags' AS feature, event_time, window_start, window_end, lang, unnest(hashtags) AS item FROM topic_statuses
+    SELECT 'hashtags' AS feature, event_time, window_start, window_end, lang, unnest(hashtags) AS item
+    FROM topic_statuses
     UNION ALL
     SELECT 'words', event_time, window_start, window_end, lang, unnest(words) FROM topic_statuses
     UNION ALL

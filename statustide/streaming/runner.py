@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from statustide import files
-from statustide.session import session_settings
+from statustide.session import session_settings, unless_chosen
 from statustide.sinks.versioned import KeyedTable
 from statustide.sinks.writers import to_table
 from statustide.sources.topics import Topic
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # For outputs that emit nothing when only the watermark moves: the next batch of records frees their state.
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-_JOB_SETTINGS = {
-    # No job chains stateful operators. Saying so makes Spark judge lateness by a batch's own watermark
-    # instead of the one before, so a closed window can never be reopened.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+# No job chains stateful operators. Saying so makes Spark judge lateness by a batch's own watermark instead of
+# the one before, so a closed window can never be reopened.
+_OWN_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+# State per word, account or status outgrows the executors' heaps; RocksDB keeps it on their disks.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_LOCAL_DISK_SETTINGS = {
-    # On a local disk the default manager starts several processes for every rename of a checkpoint file.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
+
+# On a mounted file system the default manager starts several processes for every rename of a checkpoint file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
 
@@ -34,22 +40,27 @@ def run_streams(
     checkpoint_dir: str,
     trigger_interval: str | None = None,
     settings: Mapping[str, str] | None = None,
+    small_state: bool = False,
 ) -> None:
     """Run ``outputs``, which read ``topics``, each with a checkpoint under its name in ``checkpoint_dir``.
 
     Returns once a replay is processed to its end, or once an output on a broker topic is stopped. If any
     output fails, all are stopped and the failure is raised. An output that reads what another one writes
-    must come after it.
+    must come after it. State is kept in RocksDB unless it is a ``small_state`` or the session names a store.
     """
-    on_local_disk = _LOCAL_DISK_SETTINGS if files.is_local(spark, checkpoint_dir) else {}
+    preferred = {
+        **({} if small_state else _STATE_ON_DISK),
+        **(_PLAIN_RENAMES if files.is_local(spark, checkpoint_dir) else {}),
+    }
     queries: list[StreamingQuery] = []
     try:
         # A stream copies the session's settings when it starts.
-        with session_settings(spark, {**_JOB_SETTINGS, **on_local_disk, **(settings or {})}):
+        with session_settings(spark, {**unless_chosen(spark, preferred), **_OWN_WATERMARK, **(settings or {})}):
             for name, writer in outputs.items():
                 if trigger_interval:
                     writer = writer.trigger(processingTime=trigger_interval)
-                queries.append(writer.start(checkpointLocation=f"{checkpoint_dir}/{name}"))
+                checkpoint = f"{checkpoint_dir}/{name}"
+                queries.append(writer.start(queryName=checkpoint, checkpointLocation=checkpoint))
         if any(topic.endless for topic in topics):
             _await_first_end(queries)
         else:
@@ -73,11 +84,16 @@ def _replay(spark: SparkSession, topics: Sequence[Topic], queries: Sequence[Stre
 
 
 def keep_current(
-    topic: Topic, rows: DataFrame, keys: Sequence[str], directory: str, trigger_interval: str | None = None
+    topic: Topic,
+    rows: DataFrame,
+    keys: Sequence[str],
+    directory: str,
+    trigger_interval: str | None = None,
+    small_state: bool = False,
 ) -> KeyedTable:
     """Run a streaming aggregate, and upsert the rows that each batch changes into ``directory/output``."""
     spark = rows.sparkSession
     table = KeyedTable(spark, f"{directory}/output", keys)
     outputs = {"upserts": to_table(rows, "update", table)}
-    run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval, NO_EMPTY_BATCHES)
+    run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval, NO_EMPTY_BATCHES, small_state)
     return table

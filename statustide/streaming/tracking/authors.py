@@ -104,7 +104,7 @@ def run_author_estimates(
 ) -> KeyedTable:
     """Keep the estimates of distinct authors current in ``directory/output``."""
     estimates = estimate_authors(parse_statuses(topic.stream(spark), "lang", "author_id"), windows)
-    return keep_current(topic, estimates, ["window_start", "lang"], directory, trigger_interval)
+    return keep_current(topic, estimates, ["window_start", "lang"], directory, trigger_interval, small_state=True)
 
 
 def approx_hourly_authors(spark: SparkSession, data_dir: str) -> DataFrame:

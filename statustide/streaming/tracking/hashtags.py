@@ -25,8 +25,8 @@ def _uses(statuses: DataFrame) -> DataFrame:
 
 def sliding_counts(statuses: DataFrame, windows: Windows = PAST_HOUR, thresholds: Thresholds = LIVE) -> DataFrame:
     """Per window and hashtag, the statuses that have it and how many of these are influenced."""
-    influenced = F.count_if(thresholds.influenced() == 1)
-    return windows.aggregate(_uses(statuses), ["hashtag"], F.count("*").alias("statuses"), influenced.alias("influenced"))
+    influenced = F.count_if(thresholds.influenced() == 1).alias("influenced")
+    return windows.aggregate(_uses(statuses), ["hashtag"], F.count("*").alias("statuses"), influenced)
 
 
 def run_sliding_hashtags(
@@ -82,9 +82,8 @@ def new_hashtags(statuses: DataFrame, known: DataFrame) -> DataFrame:
     totals = _uses(statuses).groupBy("hashtag").agg(
         F.count("*").alias("statuses"), F.min(F.struct("created_at", *POSITION, "author_id")).alias("first")
     )
-    return totals.join(known.withColumn("is_known", F.lit(True)), "hashtag", "left").where("is_known IS NULL").selectExpr(
-        "hashtag", "statuses", "first.created_at AS first_at", "first.author_id AS first_user_id"
-    )
+    unknown = totals.join(known.withColumn("is_known", F.lit(True)), "hashtag", "left").where("is_known IS NULL")
+    return unknown.selectExpr("hashtag", "statuses", "first.created_at AS first_at", "first.author_id AS first_user_id")
 
 
 def run_new_hashtags(

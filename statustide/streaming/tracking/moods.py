@@ -32,7 +32,7 @@ def run_mood_counts(
     """Keep mood counts current in ``directory/output`` with the model saved in ``model_dir``, if there is one."""
     model = load_sentiment(model_dir) if model_dir else None
     counts = count_moods(parse_statuses(topic.stream(spark), "lang"), model, windows)
-    return keep_current(topic, counts, ["window_start", "lang"], directory, trigger_interval)
+    return keep_current(topic, counts, ["window_start", "lang"], directory, trigger_interval, small_state=True)
 
 
 def stream_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def run_redelivery_filter(
     """Append each status once to ``directory/output``; seen ids are remembered for good, across restarts."""
     passed = first_deliveries(parse_statuses(topic.stream(spark), "status_id", *_PASSED_COLUMNS))
     table = VersionedTable(spark, f"{directory}/output")
-    run_streams(spark, [topic], {"passed": to_table(passed, "update", table)}, f"{directory}/checkpoint", trigger_interval)
+    outputs = {"passed": to_table(passed, "update", table)}
+    run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval)
     return table
 
 

@@ -3,7 +3,7 @@
 A status is a vector of its content words and hashtags. Terms weigh by their rarity, and more while they
 surge (He et al., "Bursty Feature Representation for Clustering Text Streams", SDM 2007). A story is the
 centroid of its statuses. Statuses that are led by the same surging term propose a story, which breaks unless
-it resembles a running one. Every status then joins the closest story, if one is close enough.
+it resembles a running one. Every status then joins the closest story that has broken, if one is close enough.
 
 All times are arrival times, which late or wrongly dated statuses cannot disturb.
 """
@@ -11,12 +11,12 @@ All times are arrival times, which late or wrongly dated statuses cannot disturb
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statustide.files import work_folder
-from statustide.functions.columns import distinct_texts, with_total_marker
-from statustide.functions.text import content_words, remove_hashtags
+from statustide.functions.columns import with_total_marker
+from statustide.functions.text import topical_terms
 from statustide.functions.time import HOUR_SECONDS, period_number
 from statustide.operators.joins import lookup
 from statustide.operators.ranking import first_per_key, top_k
@@ -35,10 +35,16 @@ STORY_SCHEMA = (
 
 @dataclass(frozen=True)
 class StoryRules:
-    """When a term surges, when a status belongs to a story, and how stories age."""
+    """When a term surges, when a status belongs to a story, and how stories age.
+
+    A surge takes ``least_authors`` within an hour, ``surge_factor`` times the term's share of the
+    ``memory_hours`` before, and a likelihood-ratio statistic of ``least_evidence``; chance reaches 25 less
+    than once in a million.
+    """
 
     least_authors: int = 8
     surge_factor: float = 5.0
+    least_evidence: float = 25.0
     memory_hours: int = 24
     least_similarity: float = 0.35
     centroid_terms: int = 12
@@ -46,23 +52,31 @@ class StoryRules:
 
 
 def _status_terms(statuses: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    tags = F.transform(distinct_texts("hashtags"), lambda hashtag: F.concat(F.lit("#"), F.lower(hashtag)))
-    terms = with_total_marker(F.array_union(content_words(remove_hashtags("text"), stop_words), tags))
+    terms = with_total_marker(F.array_union(*topical_terms("text", "hashtags", stop_words)))
     hour = period_number("msg_time", HOUR_SECONDS).alias("hour")
-    return statuses.select(*POSITION, "msg_time", "author_id", hour, F.explode(terms).alias("term"))
+    return statuses.select(*POSITION, "msg_time", "author_id", hour, F.explode_outer(terms).alias("term"))
 
 
 def _weigh_terms(usage: DataFrame, first_hour: int, rules: StoryRules) -> DataFrame:
     """Each term's ``weight`` per hour. Use is counted in authors, so one account cannot make a term surge."""
     memory = Window.partitionBy("term").orderBy("hour").rangeBetween(-rules.memory_hours, -1)
-    timeline = usage.withColumn("before", F.zeroifnull(F.sum("authors").over(memory))).where(F.col("hour") >= first_hour)
-    # One row per hour that the batch spans.
-    totals = F.broadcast(timeline.where("term IS NULL").selectExpr("hour", "authors AS all_now", "before AS all_before"))
+    remembered = usage.withColumn("before", F.zeroifnull(F.sum("authors").over(memory)))
+    timeline = remembered.where(F.col("hour") >= first_hour)
+    totals = timeline.where("term IS NULL").selectExpr("hour", "authors AS all_now", "before AS all_before")
+
+    usual_share = F.expr("(before + authors) / (all_before + all_now + 1)")
+
+    def deviance(authors: str, of_all: str) -> Column:
+        return F.zeroifnull(2 * F.col(authors) * F.ln(F.try_divide(authors, usual_share * F.col(of_all))))
+
     lift = F.expr("try_divide(authors, all_now) / ((before + 1) / (all_before + 1))")
-    surges = (F.col("authors") >= rules.least_authors) & (lift >= rules.surge_factor)
+    evidence = deviance("authors", "all_now") + deviance("before", "all_before")
+    is_widespread = F.col("authors") >= rules.least_authors
+    surges = is_widespread & (lift >= rules.surge_factor) & (evidence >= rules.least_evidence)
     rarity = F.expr("ln((all_before + all_now + 2) / (before + authors + 1))")
     weight = rarity * F.when(surges, 1 + F.ln(lift)).otherwise(1.0)
-    weighed = timeline.where("term IS NOT NULL").join(totals, "hour")
+    # The totals have one row per hour that the batch spans.
+    weighed = timeline.where("term IS NOT NULL").join(F.broadcast(totals), "hour")
     return weighed.select("term", "hour", weight.alias("weight"), surges.alias("surges"))
 
 
@@ -79,16 +93,18 @@ def _vectorize(terms: DataFrame, weights: Stored) -> DataFrame:
 
 
 def _centroids(weights: DataFrame, key: str, rules: StoryRules) -> DataFrame:
-    sums = weights.groupBy(key, "term").agg(F.sum("weight").alias("weight"))
+    """Per ``key``, its heaviest summed terms as ``centroid``, and their earliest use as ``broke_at``."""
+    sums = weights.groupBy(key, "term").agg(F.sum("weight").alias("weight"), F.min("msg_time").alias("since"))
     heaviest = top_k(sums, [key], [F.desc("weight"), "term"], rules.centroid_terms)
-    return heaviest.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("weight", "term")), False).alias("centroid"))
+    centroid = F.sort_array(F.collect_list(F.struct("weight", "term")), asc=False)
+    return heaviest.groupBy(key).agg(centroid.alias("centroid"), F.min("since").alias("broke_at"))
 
 
 def _open_stories(vectors: DataFrame, running: DataFrame, batch: int, rules: StoryRules) -> DataFrame:
     """The running stories, and the proposals whose lead term does not define one of them or a heavier proposal."""
     proposals = _centroids(vectors.where("lead IS NOT NULL"), "lead", rules)
     named = proposals.withColumn("story_id", F.concat_ws("/", F.lit(batch), "lead"))
-    stories = store(named.unionByName(running.select("story_id", "centroid"), allowMissingColumns=True)).rows
+    stories = store(named.unionByName(running, allowMissingColumns=True)).rows
     defining = stories.selectExpr("*", "inline(filter(centroid, entry -> 2 * entry.weight >= centroid[0].weight))")
     standing = F.struct(F.isnull("lead"), F.col("centroid")[0]["weight"], "story_id")
     owners = defining.groupBy(F.col("term").alias("lead")).agg(F.max_by("story_id", standing).alias("owner"))
@@ -97,12 +113,12 @@ def _open_stories(vectors: DataFrame, running: DataFrame, batch: int, rules: Sto
 
 def _assign(vectors: DataFrame, stories: DataFrame, rules: StoryRules) -> DataFrame:
     """Each status that is close enough to a story, with the closest one and their ``similarity``."""
-    entries = stories.selectExpr(
-        "story_id", "sqrt(aggregate(centroid.weight, 0D, (sum, weight) -> sum + weight * weight)) AS norm", "inline(centroid)"
-    )
-    index = store(entries.selectExpr("term", "story_id", "weight / norm AS story_weight"))
+    norm = F.sqrt(F.aggregate("centroid.weight", F.lit(0.0), lambda squares, weight: squares + weight * weight))
+    entries = stories.select("story_id", "broke_at", norm.alias("norm"), F.inline("centroid"))
+    index = store(entries.selectExpr("term", "story_id", "broke_at", "weight / norm AS story_weight"))
     close = (
         lookup(vectors, index, ["term"])
+        .where("msg_time >= broke_at")
         .groupBy(*POSITION, "msg_time", "story_id")
         .agg(F.sum(F.col("weight") * F.col("story_weight")).alias("similarity"))
         .where(F.col("similarity") >= rules.least_similarity)
@@ -138,29 +154,24 @@ class StoryTracker:
 
             weights = store(_weigh_terms(self.usage.read(batch), first_hour, self.rules))
             vectors = store(_vectorize(terms.rows, weights)).rows
-            running = self.stories.read(batch - 1).where(period_number("last_seen", HOUR_SECONDS) >= oldest_hour)
+            is_running = period_number("last_seen", HOUR_SECONDS) >= oldest_hour
+            running = store(self.stories.read(batch - 1).where(is_running)).rows
             self.members.add(_assign(vectors, _open_stories(vectors, running, batch, self.rules), self.rules), batch)
             self.stories.add(self._grow(running, self.members.read_added_since(batch - 1), vectors), batch)
 
     def _grow(self, running: DataFrame, members: DataFrame, vectors: DataFrame) -> DataFrame:
-        faded = running.selectExpr("story_id", "inline(centroid)").withColumn(
-            "weight", F.col("weight") * self.rules.centroid_decay
-        )
-        added = members.join(vectors, list(POSITION)).select("story_id", "weight", "term")
-        growth = members.groupBy("story_id").agg(
-            F.min("msg_time").alias("first"), F.max("msg_time").alias("last"), F.count("*").alias("joined")
-        )
-        return (
-            growth.join(running.drop("centroid"), "story_id", "left")
-            .join(_centroids(faded.unionByName(added), "story_id", self.rules), "story_id")
-            .selectExpr(
-                "story_id",
-                "coalesce(broke_at, first) AS broke_at",
-                "greatest(last_seen, last) AS last_seen",
-                "zeroifnull(statuses) + joined AS statuses",
-                "centroid",
-            )
+        """The new rows of the stories that ``members`` joined."""
+        earlier = running.selectExpr("story_id", "broke_at AS msg_time", "inline(centroid)")
+        faded = earlier.withColumn("weight", F.col("weight") * self.rules.centroid_decay)
+        added = members.select(*POSITION, "story_id").join(vectors, list(POSITION)).select(*faded.columns)
+        sizes = (
+            members.selectExpr("story_id", "msg_time AS last_seen", "1L AS statuses", "true AS grew")
+            .unionByName(running.selectExpr("story_id", "last_seen", "statuses", "false AS grew"))
+            .groupBy("story_id")
+            .agg(F.sum("statuses").alias("statuses"), *(F.max(name).alias(name) for name in ("last_seen", "grew")))
         )
+        centroids = _centroids(faded.unionByName(added), "story_id", self.rules)
+        return sizes.where("grew").join(centroids, "story_id").select(*running.columns)
 
 
 def run_story_detection(

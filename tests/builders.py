@@ -96,9 +96,10 @@ def write_tables(folder: Path, archive=(), topic=(), deletions=(), ratings=()) -
     write_log(folder / "deletion_topic.parquet", deletions)
     captures = [{"capture_id": number, "status_id": str(number), **row} for number, row in enumerate(archive)]
     rating_schema = pa.schema(dict.fromkeys(["status_id", "annotator", "sentiment"], _TEXT))
+    rated = [dict(zip(rating_schema.names, row)) for row in ratings]
     tables = {
         "status_archive": pa.Table.from_pylist(captures, _ARCHIVE),
-        "sentiment_labels": pa.Table.from_pylist([dict(zip(rating_schema.names, row)) for row in ratings], rating_schema),
+        "sentiment_labels": pa.Table.from_pylist(rated, rating_schema),
         "language_names": pa.table({"lang": ["en", "es", "cy"], "language_name": ["English", "Spanish", "Welsh"]}),
         "stop_words": pa.table({"word": ["the", "of", "a"]}),
     }

@@ -5,7 +5,9 @@ import random
 
 from tests.builders import at, millis, record
 
-WORDS = ["the", "of", "Tide", "tide", "moon", "salt", "reef", "naïve", "日本", "😀", "@crab_cove", "#Tide", "x_http://a.b/c"]
+WORDS = "the of Tide tide moon salt reef naïve 日本 😀 @crab_cove #Tide x_http://a.b/c".split()
+OPENINGS = ["", "", "", "RT @crab: ", "RT @Crab: ", "RT @eel_2: ", "RT @: "]
+SIGNUPS = ["2020-08-31T21:38:22.000+0800", "2020-08-31T13:38:22.000Z", "2021-02-30T01:00:00.000-0330"]
 SEPARATORS = [" ", " ", " ", "  ", "\n", ", ", " ", '" ', "\\"]
 HASHTAGS = ["tide", "tide", "Tide", "TIDE", "moon", "reef", "Émail", "émail", "～", "😀", "", None, ' a,"b"\r\n', "\\N"]
 LANGUAGES = ["en", "en", "en", "es", "EN", "xx", "", None]
@@ -20,13 +22,15 @@ COORDINATES = [0.0, 0.5, -0.5, -0.25, 90.0, -180.0, 181.0, float("nan"), None]
 def _posting_time(pick: random.Random) -> int | None:
     if pick.random() < 0.08:
         return pick.choice([None, 0, -1, -1500, -90_000_000, 1_699_000_000])
-    return millis(pick.choice([0, 1, 2, 7, 13, 25, 26, 28, 29, 49, 50])) + pick.choice([0, -1, 1000, 1_800_000, 1_801_000])
+    hour = pick.choice([0, 1, 2, 7, 13, 25, 26, 28, 29, 49, 50])
+    return millis(hour) + pick.choice([0, -1, 1000, 1_800_000, 1_801_000])
 
 
 def _text(pick: random.Random) -> str | None:
     if pick.random() < 0.1:
         return pick.choice([None, "", " ", "  lone  "])
-    return "".join(pick.choice(WORDS) + pick.choice(SEPARATORS) for _ in range(pick.randint(1, 9)))
+    words = (pick.choice(WORDS) + pick.choice(SEPARATORS) for _ in range(pick.randint(1, 9)))
+    return pick.choice(OPENINGS) + "".join(words)
 
 
 def _entities(pick: random.Random, make) -> list | None:
@@ -79,7 +83,7 @@ def _payload(pick: random.Random) -> dict:
         "Id": _json_id(pick, pick.choice(ACCOUNTS)),
         "ScreenName": pick.choice(["crab", "Crab", None]),
         "Location": pick.choice(LOCATIONS),
-        "CreatedAt": pick.choice(["2020-08-31T21:38:22.000+0800", "2020-08-31T13:38:22.000Z", "2021-02-30T01:00:00.000-0330"]),
+        "CreatedAt": pick.choice(SIGNUPS),
         "Verified": pick.choice(FLAGS + ["true"]),
         **{name: count() for name in ("FollowersCount", "FriendsCount", "StatusesCount")},
     }
@@ -106,7 +110,8 @@ def _log(pick: random.Random, payloads: list[dict]) -> list[dict]:
     records = []
     for payload, offset in zip(payloads, offsets):
         whole = json.dumps({"payload": payload}, ensure_ascii=pick.random() < 0.5).encode()
-        broken = [None, b"", whole[: pick.randrange(len(whole))], whole + b"}", b"\xff" + whole, b"[]", b"{}", b'{"payload":{}}']
+        cut_off = whole[: pick.randrange(len(whole))]
+        broken = [None, b"", cut_off, whole + b"}", b"\xff" + whole, b"[]", b"{}", b'{"payload":{}}']
         value = pick.choice(broken) if pick.random() < 0.12 else whole
         records.append(record(value, pick.randrange(52), msg_offset=offset, msg_partition=pick.choice([0, 0, 1, 5])))
     return records
