@@ -50,6 +50,8 @@ def _best_in_runs(ordered: DataFrame, k: int, run_length: int) -> DataFrame:
     """Each vector's ``k`` closest among the ``run_length`` that lie around it."""
 
     def compare(run: pa.RecordBatch) -> pa.RecordBatch:
+        # A run that reaches from one order into the next may hold a vector twice.
+        run = run.take(np.unique(run["item"].dictionary_encode().indices.to_numpy(), return_index=True)[1])
         rows = np.repeat(np.arange(run.num_rows), run["weights"].value_lengths().to_numpy())
         weights = run["weights"].flatten().to_numpy()
         weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
@@ -59,8 +61,8 @@ def _best_in_runs(ordered: DataFrame, k: int, run_length: int) -> DataFrame:
         matrix = np.zeros((run.num_rows, len(distinct)))
         matrix[rows[shared], columns] = weights[shared]
 
-        identity = run["item"].dictionary_encode().indices.to_numpy()
-        cosines = np.where(identity[:, None] == identity, 0, np.minimum(matrix @ matrix.T, 1))
+        cosines = np.minimum(matrix @ matrix.T, 1)
+        np.fill_diagonal(cosines, 0)
         best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
         items, places = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
         neighbours = best[items, places]

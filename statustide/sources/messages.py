@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from statustide.functions.time import event_time
 from statustide.sources.schema import DELETION_NOTICE, FLAG, STATUS, TEXT, envelope, prune
@@ -43,12 +43,14 @@ _STRICT_JSON = {
 
 
 def _parse(records: DataFrame, text: Column, message: StructType) -> DataFrame:
-    # Spark's parser stops at the first closing brace and skips over what it cannot read. The frame shows
-    # whether it reached the true end, and the few messages that it stumbled on get a strict syntax check.
-    frame = StructType().add("message", message).add("complete", FLAG).add("suspect", TEXT)
-    framed = F.concat(F.lit('{"message":'), text, F.lit(',"complete":true}'))
+    # Spark's parser stops at the first closing brace and skips over what it cannot read. A frame around the
+    # text shows whether it is exactly one value, and the few that the parser stumbled on get a syntax check.
+    frame = StructType().add("values", ArrayType(message)).add("complete", FLAG).add("suspect", TEXT)
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    value = F.get("_frame.values", 0)
     well_formed = (
-        F.col("_frame.message").isNotNull()
+        value.isNotNull()
+        & (F.size("_frame.values") == 1)
         & F.col("_frame.complete").isNotNull()
         & (F.col("_frame.suspect").isNull() | F.json_object_keys("_frame.suspect").isNotNull())
     )
@@ -57,7 +59,7 @@ def _parse(records: DataFrame, text: Column, message: StructType) -> DataFrame:
     return parsed.select(
         *records.columns,
         well_formed.alias("well_formed"),
-        F.when(well_formed, F.col("_frame.message")[message.names[0]]).alias("payload"),
+        F.when(well_formed, value[message.names[0]]).alias("payload"),
     )
 
 

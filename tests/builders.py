@@ -8,6 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from statustide.sources.topics import Backlog
+
 START = datetime(2023, 11, 4, tzinfo=timezone.utc)
 
 _TEXT, _INT, _LONG, _FLAG, _TIME = pa.string(), pa.int32(), pa.int64(), pa.bool_(), pa.timestamp("us", "UTC")
@@ -62,9 +64,19 @@ def record(value: dict | bytes | None, arrival: float = 0, **fields) -> dict:
     return {"msg_partition": 0, "topic": "test", "msg_time": at(arrival), "msg_value": encoded, **fields}
 
 
-def message(posted: float = 0, arrival: float | None = None, **payload) -> dict:
+def message(
+    posted: float = 0, arrival: float | None = None, author_id: str = "1", tags: Iterable[str | None] = (), **payload
+) -> dict:
     """A topic record with a valid status, which by default arrives when it is posted."""
-    status = {"CreatedAt": millis(posted), "Id": "1", "Text": "hello", "Lang": "en", **payload}
+    status = {
+        "CreatedAt": millis(posted),
+        "Id": "1",
+        "Text": "hello",
+        "Lang": "en",
+        "User": {"Id": author_id},
+        "HashtagEntities": [{"Text": tag} for tag in tags],
+        **payload,
+    }
     return record(status, posted if arrival is None else arrival)
 
 
@@ -90,6 +102,27 @@ def write_log(path: Path, records: Iterable[dict], first_offset: int = 0) -> str
     return str(path)
 
 
+class GrowingLog:
+    """A recorded log in a folder, to which a test adds files between the runs of a job."""
+
+    def __init__(self, folder: Path) -> None:
+        self.folder, self.records = folder, 0
+
+    def append(self, *records: dict) -> Backlog:
+        """Add records, and return the whole log as a topic."""
+        write_log(self.folder / f"{self.records}.parquet", records, self.records)
+        self.records += len(records)
+        return Backlog(str(self.folder))
+
+
+def forget_last_commit(directory: str) -> None:
+    """Leave a job's checkpoints as a crash right after the last write would, so that its batch runs again."""
+    for commits in Path(directory).glob("checkpoint/*/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def write_tables(folder: Path, archive=(), topic=(), deletions=(), ratings=()) -> str:
     """Write a whole data folder."""
     write_log(folder / "status_topic.parquet", topic)

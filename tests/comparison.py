@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with DuckDB's answer over the same tables."""
+"""Reading small results, and comparing a DataFrame with DuckDB's answer over the same tables."""
 
 import math
 from pathlib import Path
@@ -12,6 +12,16 @@ from statustide.equivalent_sql import with_shared_relations
 TABLES = ("status_topic", "status_archive", "deletion_topic", "sentiment_labels", "language_names", "stop_words")
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small result in ascending order, nulls first; timestamps come with their zone."""
+    found = _tuples(result.select(*columns or "*").toArrow())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
 def duck(data_dir: str, statement: str) -> pa.Table:
     """Run a self-contained statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -23,8 +33,7 @@ def duck(data_dir: str, statement: str) -> pa.Table:
 
 def duck_rows(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a statement that may use the library's shared relations."""
-    table = duck(data_dir, with_shared_relations(statement))
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return _tuples(duck(data_dir, with_shared_relations(statement)))
 
 
 def _kind(arrow_type: pa.DataType) -> str:
@@ -35,8 +44,8 @@ def _kind(arrow_type: pa.DataType) -> str:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = (column.cast("int64") if pa.types.is_timestamp(column.type) else column for column in table.columns)
-    rows = zip(*(column.to_pylist() for column in columns))
-    return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
+    found = zip(*(column.to_pylist() for column in columns))
+    return sorted(found, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 
 def _same(left: object, right: object) -> bool:

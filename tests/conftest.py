@@ -1,10 +1,13 @@
+"""The session, the data folders, and fixtures that change how small inputs are planned."""
+
 import os
 
 import pytest
 
-from statustide.operators import baskets, joins, set_similarity
+from statustide.models import recommendations
+from statustide.operators import baskets, joins, neighbours, set_similarity
 from statustide.session import build_session, session_settings
-from tests.builders import write_tables
+from tests.builders import GrowingLog, write_tables
 from tests.odd_data import make_odd_tables
 
 
@@ -38,12 +41,38 @@ def odd_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **make_odd_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def make_data(tmp_path_factory):
+    """Write the given tables, and empty ones for the rest, to a new data folder."""
+    return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), **tables)
+
+
+@pytest.fixture
+def directory(tmp_path):
+    """A new folder for a job's outputs."""
+    return str(tmp_path / "job")
+
+
+@pytest.fixture
+def log(spark, tmp_path):
+    """A recorded log to append to, with few state partitions for the streams that read it."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield GrowingLog(tmp_path / "log")
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: no broadcasts, many blocks, salted keys and tiles."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(baskets, "ITEMS_PER_LANE", 2)
     monkeypatch.setattr(set_similarity, "SETS_PER_TILE", 3)
+    monkeypatch.setattr(neighbours, "FEATURES_PER_ROW", 4)
+    monkeypatch.setattr(recommendations, "PLACES_PER_TASK", 4)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
