@@ -13,7 +13,7 @@ from statustide.operators.joins import fits_broadcast, lookup
 from statustide.operators.stored import Stored, store
 
 HOPS_PER_LEVEL = 4
-LEAST_MODULARITY_GAIN = 0.01
+LEAST_RELATIVE_GAIN = 0.01
 
 
 def _between_leaders(edges: DataFrame, leaders: Stored) -> DataFrame:
@@ -66,12 +66,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, vertices: Stored) -> DataFrame:
-    """Let each vertex join the neighbour that raises modularity most, provided that one is the stronger."""
+    """Let each vertex join the neighbour that raises modularity most significantly, if that one is the stronger.
+
+    Dividing the gain by its spread under chance keeps a hub from swallowing everything that touches it
+    (Noack and Rotta, "Multi-level Algorithms for Modularity Clustering", SEA 2009).
+    """
     for end in ("source", "target"):
         of_end = vertices.select(F.col("vertex").alias(end), F.col("strength").alias(f"{end}_strength"), "degree")
         links = lookup(links, of_end, [end], size="degree").drop("degree")
     by_chance = F.col("source_strength") * F.col("target_strength") / vertices.metrics["total"]
-    gain = F.when(F.col("source") == F.col("target"), 0.0).otherwise(F.col("weight") - by_chance)
+    gain = F.when(F.col("source") == F.col("target"), 0.0).otherwise((F.col("weight") - by_chance) / F.sqrt(by_chance))
     moves = (gain > 0) & F.expr("(target_strength, target) > (source_strength, source)")
     choice = F.when(moves, F.col("target")).otherwise(F.col("source"))
     return links.groupBy(F.col("source").alias("vertex")).agg(
@@ -83,7 +87,7 @@ def modularity_communities(edges: Stored) -> DataFrame:
     """Divide a graph into communities, with the columns of ``connected_components``.
 
     ``edges`` lists every edge, with its ``weight``, once in each direction. Merging stops once a level adds
-    less than ``LEAST_MODULARITY_GAIN``; a level that loses modularity is undone.
+    no more than ``LEAST_RELATIVE_GAIN`` of the modularity; a level that loses some is undone.
     """
     total = F.sum("strength")
     modularity = F.sum("inside") / total - F.sum(F.col("strength") ** 2) / total**2
@@ -99,7 +103,7 @@ def modularity_communities(edges: Stored) -> DataFrame:
         gained, reached = vertices.metrics["modularity"] - reached, vertices.metrics["modularity"]
         if not levels:
             unmerged = vertices.select("vertex", F.col("vertex").alias("leader"))
-        if gained < LEAST_MODULARITY_GAIN:
+        if gained <= LEAST_RELATIVE_GAIN * abs(reached):
             return _name_groups((levels[:-1] if gained < 0 else levels) or [unmerged])
         levels.append(store(_choose_leaders(graph.rows, vertices)))
         merged = _between_leaders(graph.rows, levels[-1]).groupBy("source", "target")

@@ -55,9 +55,10 @@ class HotKeys:
         return [*self.keys, SALT] if self.salts else list(self.keys)
 
     def _salt_count(self) -> Column:
-        key = F.xxhash64(*self.keys)
-        hashes, counts = F.lit(list(self.salts)).cast("array<bigint>"), F.lit(list(self.salts.values()))
-        return F.when(key.isin(*self.salts), F.map_from_arrays(hashes, counts)[key]).otherwise(1)
+        # As SQL text, a thousand numbers reach the JVM in one call instead of a thousand.
+        key = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
+        hashes, counts = ", ".join(f"{value}L" for value in self.salts), ", ".join(map(str, self.salts.values()))
+        return F.expr(f"IF({key} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key}], 1)")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt of its key. It depends on content alone, so a retried task repeats it."""

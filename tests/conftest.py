@@ -59,10 +59,16 @@ def directory(tmp_path):
 
 
 @pytest.fixture
-def log(spark, tmp_path):
-    """A recorded log to append to, with few state partitions for the streams that read it."""
+def few_partitions(spark):
+    """Spare streams over a handful of records the cost of many state partitions."""
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield GrowingLog(tmp_path / "log")
+        yield
+
+
+@pytest.fixture
+def log(few_partitions, tmp_path):
+    """A recorded log to append to."""
+    return GrowingLog(tmp_path / "log")
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state returns what DuckDB computes."""
+"""Every query whose result SQL can state returns what DuckDB computes, and every query copes with no rows."""
 
 import pytest
 
@@ -19,3 +19,12 @@ def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_data, as_if_large,
     expected = duck(odd_data, equivalent_sql(query))
     assert expected.num_rows > 0
     assert_same_table(query(spark, odd_data), expected)
+
+
+@pytest.mark.parametrize("query", list(all_queries().values()))
+def test_on_empty_tables(spark, no_data, few_partitions, query):
+    result = query(spark, no_data)
+    if has_equivalent_sql(query):
+        assert_same_table(result, duck(no_data, equivalent_sql(query)))
+    else:
+        assert not any(any(row[1:]) for row in result.collect())
