@@ -74,7 +74,9 @@ def with_running(
         name: run.merge(run.over(run.value, piece, order), F.col(f"_carried_{name}"))
         for name, run in columns.items()
     }
-    return join_null_safe(blocks, crossing, piece, "left").withColumns(merged).drop("_block", *carried)
+    # Each block was stored as one file. It gets a task of its own, where hashing would pile some up.
+    apart = blocks.repartitionById(max(1, len(blocks.inputFiles())), "_block")
+    return join_null_safe(apart, crossing, piece, "left").withColumns(merged).drop("_block", *carried)
 
 
 def exact_median(

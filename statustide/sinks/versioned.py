@@ -139,12 +139,15 @@ class KeyedTable(VersionedTable):
         rows = self._scan([version.path for version in versions[:1]])
         if len(versions) > 1:
             changes = self._scan([version.path for version in versions[1:]])
-            # Folder names begin with the version number, so the greatest path holds the newest row.
-            located = changes.withColumn("_file", F.col("_metadata.file_path"))
-            newest = first_per_key(located, self.keys, [F.desc("_file")]).drop("_file")
+            newest = changes if len(versions) == 2 else self._newest(changes)
             rows = join_null_safe(rows, changes.select(*self.keys), self.keys, "anti").unionByName(newest)
         return rows if self.deleted is None else rows.where(~self.deleted)
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        # Folder names begin with the version number, so the greatest path holds the newest row.
+        located = changes.withColumn("_file", F.col("_metadata.file_path"))
+        return first_per_key(located, self.keys, [F.desc("_file")]).drop("_file")
+
 
 class PartitionedTable(VersionedTable):
     """A table in partition folders, in which added rows replace every partition that they touch."""

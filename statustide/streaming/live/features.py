@@ -20,7 +20,7 @@ from statustide.sinks.writers import to_console, to_parquet, to_table
 from statustide.sources.messages import decode_statuses, valid_statuses
 from statustide.sources.tables import read_stop_words
 from statustide.sources.topics import Topic, recorded_topic
-from statustide.streaming.runner import run_streams
+from statustide.streaming.runner import parse_once, run_streams
 
 # How many records a trigger takes from a broker unless the operator says otherwise.
 RECORDS_PER_TRIGGER = 1000
@@ -89,19 +89,10 @@ FEATURES = {
 def derive_features(
     spark: SparkSession, topic: Topic, directory: str, names: Sequence[str], options: LiveOptions
 ) -> tuple[dict[str, DataFrame], dict[str, DataStreamWriter]]:
-    """The streams of the features ``names``, and the output, if any, that has to run ahead of them.
-
-    For several features that output fetches and parses the topic once, into ``directory/parsed``, from where
-    each feature streams only its own columns.
-    """
+    """The streams of the features ``names``, and the output, if any, that has to run ahead of them."""
     columns = sorted({column for name in names for column in FEATURES[name].columns})
     flat = decode_statuses(topic.stream(spark), columns).select(*columns)
-    outputs = {}
-    if len(names) > 1:
-        parsed = f"{directory}/parsed"
-        files.make_folder(spark, parsed)
-        outputs["parsed"] = to_parquet(flat, parsed)
-        flat = spark.readStream.schema(flat.schema).parquet(parsed)
+    flat, outputs = parse_once(flat, directory) if len(names) > 1 else (flat, {})
     return {name: FEATURES[name].derive(flat, options) for name in names}, outputs
 
 

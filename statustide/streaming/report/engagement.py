@@ -16,19 +16,24 @@ from statustide.sinks.writers import last_emitted, read_csv, to_change_log, to_c
 from statustide.sources.messages import parse_statuses
 from statustide.sources.tables import read_language_names, table_path
 from statustide.sources.topics import BatchedReplay, Topic, by_arrival_date, last_date_apart, recorded_topic
-from statustide.streaming.runner import NO_EMPTY_BATCHES, run_streams
+from statustide.streaming.runner import NO_EMPTY_BATCHES, parse_once, run_streams
 
 _FOLDERS = ("date", "parts_of_day")
 
 
+def parse_for_report(records: DataFrame) -> DataFrame:
+    """The valid statuses among topic records, with just the columns that the report reads."""
+    return parse_statuses(records, "lang", *ENGAGEMENT_INPUTS).select("event_time", "text", "lang", *ENGAGEMENT_INPUTS)
+
+
 def labelled_engagement(
-    records: DataFrame,
+    statuses: DataFrame,
     windows: Windows = HOURLY,
     languages: Mapping[str, str] = LANGUAGE_NAMES,
     thresholds: Thresholds = REPORT,
 ) -> DataFrame:
-    """The engagement measures of topic records, with each window's ``date`` and the ``language``'s name."""
-    measures = engagement(parse_statuses(records, "lang", *ENGAGEMENT_INPUTS), windows, thresholds)
+    """The engagement measures, with each window's ``date`` and the ``language``'s name."""
+    measures = engagement(statuses, windows, thresholds)
     return measures.withColumns({"date": utc_date("window_start"), "language": language_name("lang", languages)})
 
 
@@ -55,12 +60,11 @@ def run_report(
     The folders lie under ``directory/output``. A second output sends the rows that each batch changed to
     the ``change_feed``, or prints them if ``console``. Open windows and the watermark survive a restart.
     """
-    rows = labelled_engagement(topic.stream(spark), windows, languages)
+    statuses, outputs = parse_once(parse_for_report(topic.stream(spark)), directory)
+    rows = labelled_engagement(statuses, windows, languages)
     closed = rows.withColumn("parts_of_day", part_of_day("window_start"))
-    outputs = {
-        "csv": to_csv(closed, f"{directory}/output", _FOLDERS),
-        **_emit_changes(rows, change_feed(spark, directory), console),
-    }
+    outputs["csv"] = to_csv(closed, f"{directory}/output", _FOLDERS)
+    outputs |= _emit_changes(rows, change_feed(spark, directory), console)
     run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval, small_state=True)
     return read_csv(spark, f"{directory}/output", closed.schema, _FOLDERS)
 
@@ -76,8 +80,8 @@ def run_update_feed(
 ) -> VersionedTable:
     """Emit the report's changed rows only. Closed windows keep no state, and their late statuses are dropped."""
     feed = change_feed(spark, directory)
-    outputs = _emit_changes(labelled_engagement(topic.stream(spark), windows, languages), feed, console)
-    checkpoint_dir = f"{directory}/checkpoint"
+    rows = labelled_engagement(parse_for_report(topic.stream(spark)), windows, languages)
+    outputs, checkpoint_dir = _emit_changes(rows, feed, console), f"{directory}/checkpoint"
     run_streams(spark, [topic], outputs, checkpoint_dir, trigger_interval, NO_EMPTY_BATCHES, small_state=True)
     return feed
 

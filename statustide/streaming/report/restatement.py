@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statustide.functions.engagement import MEASURE_DECIMALS
 from statustide.operators.joins import join_null_safe
 from statustide.sources.tables import read_log
-from statustide.streaming.report.engagement import engagement_update_feed, labelled_engagement
+from statustide.streaming.report.engagement import engagement_update_feed, labelled_engagement, parse_for_report
 
 _KEYS = ("window_start", "lang")
 _COUNTS = [name for name, decimals in MEASURE_DECIMALS.items() if decimals is None]
@@ -20,7 +20,8 @@ def restate(reported: DataFrame, records: DataFrame) -> DataFrame:
     """
     told = reported.select(*_KEYS, F.struct(*_COUNTS).alias("told"))
     missed = {f"missed_{name}": F.zeroifnull(name) - F.zeroifnull(f"told.{name}") for name in _COUNTS}
-    compared = join_null_safe(labelled_engagement(records), told, _KEYS, "left").withColumns(missed)
+    recomputed = labelled_engagement(parse_for_report(records))
+    compared = join_null_safe(recomputed, told, _KEYS, "left").withColumns(missed)
     differs = F.exists(F.array(*missed), lambda amount: amount != 0)
     return compared.where(differs).select(*_KEYS, F.isnotnull("told").alias("was_reported"), *missed)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from statustide import files
 from statustide.session import session_settings, unless_chosen
 from statustide.sinks.versioned import KeyedTable
-from statustide.sinks.writers import to_table
+from statustide.sinks.writers import to_parquet, to_table
 from statustide.sources.topics import Topic
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -83,6 +83,16 @@ def _replay(spark: SparkSession, topics: Sequence[Topic], queries: Sequence[Stre
         arrivals = [topic.advance(spark) for topic in topics]
 
 
+def parse_once(flat: DataFrame, directory: str) -> tuple[DataFrame, dict[str, DataStreamWriter]]:
+    """Share a parsed stream between outputs, each of which would otherwise fetch and parse the topic itself.
+
+    Returns the stream for them to read, and the output that feeds it through ``directory/parsed``.
+    """
+    spark, path = flat.sparkSession, f"{directory}/parsed"
+    files.make_folder(spark, path)
+    return spark.readStream.schema(flat.schema).parquet(path), {"parsed": to_parquet(flat, path)}
+
+
 def keep_current(
     topic: Topic,
     rows: DataFrame,

@@ -3,12 +3,13 @@
 A status is a vector of its content words and hashtags. Terms weigh by their rarity, and more while they
 surge (He et al., "Bursty Feature Representation for Clustering Text Streams", SDM 2007). A story is the
 centroid of its statuses. Statuses that are led by the same surging term propose a story, which breaks unless
-it resembles a running one. Every status then joins the closest story that has broken, if one is close enough.
+that term already belongs to another. Every status then joins the closest of the stories that its terms belong
+to, if that one is close enough.
 
 All times are arrival times, which late or wrongly dated statuses cannot disturb.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,14 +52,21 @@ class StoryRules:
     centroid_decay: float = 0.8
 
 
-def _status_terms(statuses: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    terms = with_total_marker(F.array_union(*topical_terms("text", "hashtags", stop_words)))
+def _with_terms(statuses: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    terms = F.array_union(*topical_terms("text", "hashtags", stop_words)).alias("terms")
     hour = period_number("msg_time", HOUR_SECONDS).alias("hour")
-    return statuses.select(*POSITION, "msg_time", "author_id", hour, F.explode_outer(terms).alias("term"))
+    return statuses.select(*POSITION, "msg_time", "author_id", hour, terms)
+
+
+def _add_usage(usage: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add the ``authors`` of each term and hour; the null term counts all. One account cannot make a term surge."""
+    marked = posts.where("author_id IS NOT NULL").withColumn("term", F.explode(with_total_marker("terms")))
+    arrivals = marked.select("term", "hour", "author_id").distinct().selectExpr("term", "hour", "1L AS authors")
+    return usage.unionByName(arrivals).groupBy("term", "hour").agg(F.sum("authors").alias("authors"))
 
 
 def _weigh_terms(usage: DataFrame, first_hour: int, rules: StoryRules) -> DataFrame:
-    """Each term's ``weight`` per hour. Use is counted in authors, so one account cannot make a term surge."""
+    """Each term's ``weight`` in each hour from ``first_hour`` on, and whether it ``surges`` then."""
     memory = Window.partitionBy("term").orderBy("hour").rangeBetween(-rules.memory_hours, -1)
     remembered = usage.withColumn("before", F.zeroifnull(F.sum("authors").over(memory)))
     timeline = remembered.where(F.col("hour") >= first_hour)
@@ -80,18 +88,25 @@ def _weigh_terms(usage: DataFrame, first_hour: int, rules: StoryRules) -> DataFr
     return weighed.select("term", "hour", weight.alias("weight"), surges.alias("surges"))
 
 
-def _vectorize(terms: DataFrame, weights: Stored) -> DataFrame:
-    """The terms of each status with unit-length weights, and its heaviest surging term as ``lead``."""
-    status = Window.partitionBy(*POSITION)
-    return lookup(terms, weights, ["term", "hour"]).select(
-        *POSITION,
-        "msg_time",
-        "term",
-        (F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(status))).alias("weight"),
-        F.max(F.when(F.col("surges"), F.struct("weight", "term"))).over(status)["term"].alias("lead"),
+def _vectorize(posts: DataFrame, weights: Stored) -> DataFrame:
+    """Each status's ``vector`` of weighted terms, its ``norm``, and its heaviest surging term as ``lead``."""
+    terms = posts.select(*POSITION, "msg_time", "hour", F.explode("terms").alias("term"))
+    return (
+        lookup(terms, weights, ["term", "hour"])
+        .groupBy(*POSITION, "msg_time")
+        .agg(
+            F.collect_list(F.struct("term", "weight")).alias("vector"),
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
+            F.max(F.when(F.col("surges"), F.struct("weight", "term")))["term"].alias("lead"),
+        )
     )
 
 
+def _unit_weights(vectors: DataFrame, key: str) -> DataFrame:
+    entries = vectors.select(key, "msg_time", "norm", F.inline("vector"))
+    return entries.selectExpr(key, "msg_time", "term", "weight / norm AS weight")
+
+
 def _centroids(weights: DataFrame, key: str, rules: StoryRules) -> DataFrame:
     """Per ``key``, its heaviest summed terms as ``centroid``, and their earliest use as ``broke_at``."""
     sums = weights.groupBy(key, "term").agg(F.sum("weight").alias("weight"), F.min("msg_time").alias("since"))
@@ -100,28 +115,40 @@ def _centroids(weights: DataFrame, key: str, rules: StoryRules) -> DataFrame:
     return heaviest.groupBy(key).agg(centroid.alias("centroid"), F.min("since").alias("broke_at"))
 
 
-def _open_stories(vectors: DataFrame, running: DataFrame, batch: int, rules: StoryRules) -> DataFrame:
-    """The running stories, and the proposals whose lead term does not define one of them or a heavier proposal."""
-    proposals = _centroids(vectors.where("lead IS NOT NULL"), "lead", rules)
+def _index_stories(vectors: DataFrame, running: DataFrame, batch: int, rules: StoryRules) -> DataFrame:
+    """The one ``story`` that owns each ``term``, among those whose centroid it helps to define.
+
+    Running stories come first, then heavier ones. A proposal that does not own its lead term is withdrawn.
+    """
+    proposals = _centroids(_unit_weights(vectors.where("lead IS NOT NULL"), "lead"), "lead", rules)
     named = proposals.withColumn("story_id", F.concat_ws("/", F.lit(batch), "lead"))
-    stories = store(named.unionByName(running, allowMissingColumns=True)).rows
-    defining = stories.selectExpr("*", "inline(filter(centroid, entry -> 2 * entry.weight >= centroid[0].weight))")
+    defining = F.filter("centroid", lambda entry: 2 * entry["weight"] >= F.col("centroid")[0]["weight"])["term"]
+    claims = named.unionByName(running, allowMissingColumns=True).withColumn("term", F.explode(defining))
     standing = F.struct(F.isnull("lead"), F.col("centroid")[0]["weight"], "story_id")
-    owners = defining.groupBy(F.col("term").alias("lead")).agg(F.max_by("story_id", standing).alias("owner"))
-    return stories.join(owners, "lead", "left").where("lead IS NULL OR owner = story_id")
+    story = F.struct("story_id", "lead", "broke_at", "centroid")
+    owners = claims.groupBy("term").agg(F.max_by(story, standing).alias("story"))
+    owns_lead = F.bool_or(F.expr("coalesce(story.lead, term) = term")).over(Window.partitionBy("story.story_id"))
+    return owners.withColumn("stands", owns_lead).where("stands").drop("stands")
+
+
+def _assign(vectors: DataFrame, index: Stored, rules: StoryRules) -> DataFrame:
+    """Each status that is close enough to a story, with its ``vector``, the closest story and their ``similarity``.
+
+    A status meets only the owners of its terms, so the work does not grow with the number of stories.
+    """
 
+    def over_centroid(part: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate("centroid", F.lit(0.0), lambda total, entry: total + part(entry["term"], entry["weight"]))
 
-def _assign(vectors: DataFrame, stories: DataFrame, rules: StoryRules) -> DataFrame:
-    """Each status that is close enough to a story, with the closest one and their ``similarity``."""
-    norm = F.sqrt(F.aggregate("centroid.weight", F.lit(0.0), lambda squares, weight: squares + weight * weight))
-    entries = stories.select("story_id", "broke_at", norm.alias("norm"), F.inline("centroid"))
-    index = store(entries.selectExpr("term", "story_id", "broke_at", "weight / norm AS story_weight"))
+    product = over_centroid(lambda term, weight: weight * F.zeroifnull(F.try_element_at("weight_of", term)))
+    centroid_norm = F.sqrt(over_centroid(lambda _, weight: weight * weight))
     close = (
-        lookup(vectors, index, ["term"])
-        .where("msg_time >= broke_at")
-        .groupBy(*POSITION, "msg_time", "story_id")
-        .agg(F.sum(F.col("weight") * F.col("story_weight")).alias("similarity"))
+        lookup(vectors.withColumn("term", F.explode("vector.term")), index, ["term"])
+        .where("story.broke_at <= msg_time")
+        .withColumns({"centroid": F.col("story.centroid"), "weight_of": F.map_from_entries("vector")})
+        .withColumn("similarity", product / centroid_norm / F.col("norm"))
         .where(F.col("similarity") >= rules.least_similarity)
+        .select(*POSITION, "msg_time", "story.story_id", "similarity", "vector", "norm")
     )
     return first_per_key(close, POSITION, [F.desc("similarity"), "story_id"])
 
@@ -144,33 +171,32 @@ class StoryTracker:
     def absorb(self, statuses: DataFrame, batch: int) -> None:
         """Take in one batch. It builds on the state before it, so a retry comes to the same result."""
         with temporary_tables():
-            terms = store(_status_terms(statuses, self.stop_words), first_hour=F.min("hour"))
-            if (first_hour := terms.metrics["first_hour"]) is None:
+            posts = store(_with_terms(statuses, self.stop_words), first_hour=F.min("hour"))
+            if (first_hour := posts.metrics["first_hour"]) is None:
                 return
             oldest_hour = first_hour - self.rules.memory_hours
-            arrivals = terms.rows.groupBy("term", "hour").agg(F.count_distinct("author_id").alias("authors"))
-            usage = self.usage.read(batch - 1).where(F.col("hour") >= oldest_hour).unionByName(arrivals)
-            self.usage.replace(usage.groupBy("term", "hour").agg(F.sum("authors").alias("authors")), batch)
+            remembered = self.usage.read(batch - 1).where(F.col("hour") >= oldest_hour)
+            self.usage.replace(_add_usage(remembered, posts.rows), batch)
 
             weights = store(_weigh_terms(self.usage.read(batch), first_hour, self.rules))
-            vectors = store(_vectorize(terms.rows, weights)).rows
+            vectors = store(_vectorize(posts.rows, weights)).rows
             is_running = period_number("last_seen", HOUR_SECONDS) >= oldest_hour
             running = store(self.stories.read(batch - 1).where(is_running)).rows
-            self.members.add(_assign(vectors, _open_stories(vectors, running, batch, self.rules), self.rules), batch)
-            self.stories.add(self._grow(running, self.members.read_added_since(batch - 1), vectors), batch)
+            index = store(_index_stories(vectors, running, batch, self.rules))
+            self.members.add(_assign(vectors, index, self.rules), batch)
+            self.stories.add(self._grow(running, self.members.read_added_since(batch - 1)), batch)
 
-    def _grow(self, running: DataFrame, members: DataFrame, vectors: DataFrame) -> DataFrame:
+    def _grow(self, running: DataFrame, members: DataFrame) -> DataFrame:
         """The new rows of the stories that ``members`` joined."""
         earlier = running.selectExpr("story_id", "broke_at AS msg_time", "inline(centroid)")
         faded = earlier.withColumn("weight", F.col("weight") * self.rules.centroid_decay)
-        added = members.select(*POSITION, "story_id").join(vectors, list(POSITION)).select(*faded.columns)
         sizes = (
             members.selectExpr("story_id", "msg_time AS last_seen", "1L AS statuses", "true AS grew")
             .unionByName(running.selectExpr("story_id", "last_seen", "statuses", "false AS grew"))
             .groupBy("story_id")
             .agg(F.sum("statuses").alias("statuses"), *(F.max(name).alias(name) for name in ("last_seen", "grew")))
         )
-        centroids = _centroids(faded.unionByName(added), "story_id", self.rules)
+        centroids = _centroids(faded.unionByName(_unit_weights(members, "story_id")), "story_id", self.rules)
         return sizes.where("grew").join(centroids, "story_id").select(*running.columns)
 
 
