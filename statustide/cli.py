@@ -104,6 +104,7 @@ def _add_job_options(parser: ArgumentParser, parameters: Mapping[str, inspect.Pa
     source.add_argument("--replay", metavar="PATH", help="a recorded log to replay instead")
     parser.add_argument("--topic", default="statuses", help="the Kafka topic (default: %(default)s)")
     parser.add_argument("--starting-offsets", default="latest", help="where a first start reads from")
+    parser.add_argument("--drain", action="store_true", help="end after the records that the broker has now")
     parser.add_argument("--records-per-trigger", type=int, metavar="N", help="limit of records per batch")
     parser.add_argument("--trigger-interval", metavar="DURATION", help="such as '30 seconds'")
     parser.add_argument("--directory", required=True, help="shared folder for outputs and checkpoints")
@@ -158,7 +159,7 @@ def choose_topic(options: Namespace) -> Topic:
     """The broker topic or replay that the options of a job describe."""
     if options.servers:
         limit = options.records_per_trigger or options.broker_limit
-        return BrokerTopic(options.servers, options.topic, options.starting_offsets, limit)
+        return BrokerTopic(options.servers, options.topic, options.starting_offsets, limit, options.drain)
     if options.records_per_trigger:
         batching = by_record_count(options.records_per_trigger)
         return BatchedReplay(options.replay, f"{options.directory}/replay", batching)
@@ -168,7 +169,7 @@ def choose_topic(options: Namespace) -> Topic:
 def _run_streaming_job(spark: SparkSession, options: Namespace) -> None:
     def deletions() -> Topic:
         if options.servers:
-            return BrokerTopic(options.servers, options.deletions, options.starting_offsets)
+            return BrokerTopic(options.servers, options.deletions, options.starting_offsets, drain=options.drain)
         return Backlog(options.deletions)
 
     derived = {

@@ -1,25 +1,101 @@
-"""Topics of the statuses in one language, by latent Dirichlet allocation."""
+"""Topics of the statuses in one language.
 
-from collections.abc import Collection
+A status is too short to mix topics, and most of its words belong to none. So each status is taken to have one
+topic, and each of its words to come from that topic or from the background of all statuses (Zhao et al., ECIR
+2011). The model is fitted by expectation-maximization: every pass reads all statuses and sums expected counts.
+"""
 
+from collections.abc import Callable, Collection, Iterator
+from typing import NamedTuple
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statustide.files import work_folder
 from statustide.functions.text import content_words
 from statustide.operators.stored import store
+from statustide.plans.text.terms import fit_vocabulary, vectorize
 from statustide.sources.archive import read_unique_statuses
 from statustide.sources.tables import read_stop_words
 
-# Every pass sends the topics to all tasks, so the vocabulary is bounded to its most frequent words.
+# Every pass sends the model to all tasks, so its size is fixed. Rarer words are left to the background.
 VOCABULARY_SIZE = 2**16
+BACKGROUND_SHARE = 0.7
+PASSES = 12
+
+
+class Topics(NamedTuple):
+    """Each topic's share of the statuses, its probability of each word, and that of the background."""
+
+    sizes: np.ndarray
+    words: np.ndarray
+    background: np.ndarray
+
+    @property
+    def blended(self) -> np.ndarray:
+        """The probability of each word in a status of each topic."""
+        return (1 - BACKGROUND_SHARE) * self.words + BACKGROUND_SHARE * self.background
+
+
+def _share_out(model: Topics) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """The function by which a task finds how likely each topic (row) is for each of its statuses (column)."""
+    log_sizes, log_words = np.log(model.sizes)[:, None], np.log(model.blended)
+
+    def shares(batch: pa.RecordBatch) -> np.ndarray:
+        statuses = batch["slots"].value_parent_indices().to_numpy()
+        slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "counts"))
+        fits = log_sizes + [np.bincount(statuses, counts * topic[slots], batch.num_rows) for topic in log_words]
+        odds = np.exp(fits - fits.max(axis=0))
+        return odds / odds.sum(axis=0)
+
+    return shares
+
+
+def _improve(model: Topics, vectors: DataFrame) -> Topics:
+    """One pass: share out every status among the topics, and derive the topics anew from what they got."""
+    share_out, (topics, size) = _share_out(model), model.words.shape
+    columns = [f"topic_{number}" for number in range(topics)]
+
+    def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One slot more than the vocabulary has counts the statuses themselves.
+        sums = np.zeros((topics, size + 1))
+        for batch in batches:
+            shares, statuses = share_out(batch), batch["slots"].value_parent_indices().to_numpy()
+            slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "counts"))
+            sums[:, :size] += [np.bincount(slots, counts * topic[statuses], size) for topic in shares]
+            sums[:, size] += shares.sum(axis=1)
+        yield pa.record_batch([np.arange(size + 1), *sums], names=["slot", *columns])
+
+    partial = vectors.mapInArrow(expected_counts, ", ".join(["slot long", *(f"{name} double" for name in columns)]))
+    summed = partial.groupBy("slot").sum(*columns).toArrow().sort_by("slot")
+    sums = np.array([column.to_numpy() for column in summed.columns[1:]])
+    # A topic keeps the part of a count that the background does not explain, plus one word to rule none out.
+    words = sums[:, :size] * (1 - BACKGROUND_SHARE) * model.words / model.blended + model.background
+    sizes = sums[:, size] + 1
+    return Topics(sizes / sizes.sum(), words / words.sum(axis=1, keepdims=True), model.background)
+
+
+def fit_topics(vectors: DataFrame, occurrences: np.ndarray, topics: int, seed: int) -> Topics:
+    """Fit ``topics`` to rows of vocabulary ``slots`` and ``counts``, given each slot's ``occurrences``."""
+    background = occurrences / occurrences.sum()
+    words = background * np.random.default_rng(seed).exponential(size=(topics, len(background)))
+    model = Topics(np.full(topics, 1 / topics), words / words.sum(axis=1, keepdims=True), background)
+    for _ in range(PASSES):
+        model = _improve(model, vectors.select("slots", "counts"))
+    return model
+
+
+def topic_shares(vectors: DataFrame, model: Topics) -> DataFrame:
+    """Each ``status_id`` with its ``shares`` of the topics, which add up to 1."""
+    share_out = _share_out(model)
+
+    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["status_id"]).append_column("shares", pa.array(list(share_out(batch).T)))
 
-# Online learning: twenty mini-batches of a fifth of the documents each, which makes four passes over all.
-_SCHEDULE = {"maxIter": 20, "subsamplingRate": 0.2, "learningOffset": 1.0, "optimizeDocConcentration": False}
+    return vectors.mapInArrow(attach, "status_id string, shares array<double>")
 
 
 def discover_topics(
@@ -29,24 +105,22 @@ def discover_topics(
 
     The topic ``shares`` of every status that has a content word are written to ``directory/shares``.
     """
-    spark = statuses.sparkSession
-    has_words = F.size("words") > 0
-    tokenized = statuses.select("status_id", content_words("text", stop_words).alias("words"))
-    worded = store(tokenized, count=F.count_if(has_words))
-    if not worded.metrics["count"]:
-        return spark.createDataFrame([], "topic int, rank int, word string, weight double")
-    documents = worded.rows.where(has_words)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(documents)
-    vectors = store(counter.transform(documents).drop("words"), replacing=worded).rows
-    model = LDA(k=topics, seed=seed, **_SCHEDULE).fit(vectors)
-    shares = model.transform(vectors).select("status_id", vector_to_array("topicDistribution").alias("shares"))
-    shares.write.parquet(f"{directory}/shares")
-
-    words = counter.vocabulary
-    vocabulary = spark.createDataFrame(pa.table({"slot": range(len(words)), "word": words}))
-    leading = model.describeTopics(k).selectExpr("topic", "termWeights", "posexplode(termIndices) AS (index, slot)")
-    named = leading.join(vocabulary, "slot")
-    return named.selectExpr("topic", "index + 1 AS rank", "word", "termWeights[index] AS weight")
+    tokenized = store(statuses.select("status_id", content_words("text", stop_words).alias("words")))
+    documents = tokenized.rows.where(F.size("words") > 0)
+    counts = documents.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
+    vocabulary = fit_vocabulary(counts, VOCABULARY_SIZE)
+    leading = []
+    if vocabulary.metrics["words"]:
+        vectors = store(vectorize(documents, "status_id", vocabulary), replacing=tokenized).rows
+        listed = vocabulary.rows.toArrow().sort_by("slot")
+        model = fit_topics(vectors, listed["occurrences"].to_numpy(), topics, seed)
+        topic_shares(vectors, model).write.parquet(f"{directory}/shares")
+        leading = [
+            (topic, rank, listed["word"][slot].as_py(), float(weights[slot]))
+            for topic, weights in enumerate(model.words)
+            for rank, slot in enumerate(np.argsort(-weights, kind="stable")[:k], start=1)
+        ]
+    return statuses.sparkSession.createDataFrame(leading, "topic int, rank int, word string, weight double")
 
 
 def status_topics(spark: SparkSession, data_dir: str) -> DataFrame:

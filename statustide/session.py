@@ -17,7 +17,11 @@ def build_session(name: str = "statustide", settings: Mapping[str, str] | None =
     Master, memory and ``spark.checkpoint.dir`` come from the cluster. The library runs on any other session too.
     """
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in unless_chosen(spark, {"spark.sql.session.timeZone": "UTC"}).items():
+    defaults = {"spark.sql.session.timeZone": "UTC"}
+    if spark.sparkContext.master.startswith("local"):
+        # A stream opens a state store for every shuffle partition; one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in unless_chosen(spark, defaults).items():
         spark.conf.set(key, value)
     return spark
 

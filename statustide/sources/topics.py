@@ -20,9 +20,13 @@ Batching = Callable[[DataFrame], DataFrame]
 
 
 class Topic(ABC):
-    """A source of records with the columns of ``schema.RECORD``."""
+    """A source of records with the columns of ``schema.RECORD``.
+
+    A job on an ``endless`` topic runs until it is stopped, unless it is to ``drain`` what is there at its start.
+    """
 
     endless = False
+    drain = False
 
     @abstractmethod
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -44,6 +48,7 @@ class BrokerTopic(Topic):
     topic: str
     starting_offsets: str = "latest"
     records_per_trigger: int | None = None
+    drain: bool = False
 
     endless = True
 

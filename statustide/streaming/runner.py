@@ -44,7 +44,7 @@ def run_streams(
 ) -> None:
     """Run ``outputs``, which read ``topics``, each with a checkpoint under its name in ``checkpoint_dir``.
 
-    Returns once a replay is processed to its end, or once an output on a broker topic is stopped. If any
+    Returns once a replay has ended, a broker topic is drained, or an output on one is stopped. If any
     output fails, all are stopped and the failure is raised. An output that reads what another one writes
     must come after it. State is kept in RocksDB unless it is a ``small_state`` or the session names a store.
     """
@@ -52,15 +52,17 @@ def run_streams(
         **({} if small_state else _STATE_ON_DISK),
         **(_PLAIN_RENAMES if files.is_local(spark, checkpoint_dir) else {}),
     }
+    drain = all(topic.drain for topic in topics)
+    trigger = {"availableNow": True} if drain else {"processingTime": trigger_interval or "0 seconds"}
     queries: list[StreamingQuery] = []
     try:
         # A stream copies the session's settings when it starts.
         with session_settings(spark, {**unless_chosen(spark, preferred), **_OWN_WATERMARK, **(settings or {})}):
             for name, writer in outputs.items():
-                if trigger_interval:
-                    writer = writer.trigger(processingTime=trigger_interval)
                 checkpoint = f"{checkpoint_dir}/{name}"
-                queries.append(writer.start(queryName=checkpoint, checkpointLocation=checkpoint))
+                queries.append(writer.trigger(**trigger).start(queryName=checkpoint, checkpointLocation=checkpoint))
+                if drain:
+                    queries[-1].awaitTermination()
         if any(topic.endless for topic in topics):
             _await_first_end(queries)
         else:

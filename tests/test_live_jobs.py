@@ -59,7 +59,18 @@ class EndlessLog(Backlog):
     endless = True
 
 
-@pytest.mark.parametrize("kind", [Backlog, EndlessLog])
+class DrainedLog(EndlessLog):
+    drain = True
+
+
+def test_draining_an_endless_topic_delivers_everything_and_ends(spark, log, directory):
+    topic = DrainedLog(log.append(message(User={"Location": "the Port of Salt"})).path)
+    delivered = run_live_features(spark, topic, directory, names=["words", "location"])
+    assert rows(delivered["words"], "word_token", "count_words") == [("hello", 1)]
+    assert rows(delivered["location"]) == [(["port salt"],)]
+
+
+@pytest.mark.parametrize("kind", [Backlog, EndlessLog, DrainedLog])
 def test_a_failing_output_fails_the_job_and_stops_the_others(spark, log, directory, kind):
     topic = kind(log.append(message()).path)
     records = topic.stream(spark)
