@@ -38,7 +38,10 @@ def segment_authors(statuses: DataFrame, directory: str, segments: int = 8, seed
     )
     points = authors.rows.withColumn("point", array_to_vector(F.array(*standardized)))
     if authors.metrics["count"]:
-        learner = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.02)
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        learner = KMeans(
+            featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.02, solver="row"
+        )
         assigned = learner.fit(points).transform(points)
     else:
         assigned = points.withColumn("segment", F.lit(0))

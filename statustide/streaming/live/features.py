@@ -101,6 +101,8 @@ def _deliver(
 ) -> tuple[DataStreamWriter, Callable[[], DataFrame]]:
     """The writer that stores a feature at ``path``, and the function that reads it back."""
     spark = rows.sparkSession
+    if files.exists(spark, path) and files.exists(spark, f"{path}/_spark_metadata") != (mode == "append"):
+        raise ValueError(f"{path} was not written in {mode} mode; start the job in a new directory")
     if mode == "append":
         return to_parquet(rows, path), lambda: spark.read.schema(rows.schema).parquet(path)
     table = KeyedTable(spark, path, keys)

@@ -66,9 +66,10 @@ def match_deletions(statuses: DataFrame, notices: DataFrame, salts: int, disorde
         "user_id",
         f"explode(sequence(0, {salts - 1:d})) AS notice_salt",
     ).withWatermark("notice_time", disorder)
+    # Spark adds 24 hours as a calendar day of the session's zone, which may last 23 or 25; two halves are exact.
     matches = F.expr(
-        "status_id = id AND salt = notice_salt"
-        " AND notice_time >= msg_time - INTERVAL 1 HOUR AND notice_time <= msg_time + INTERVAL 24 HOURS"
+        "status_id = id AND salt = notice_salt AND notice_time >= msg_time - INTERVAL 1 HOUR"
+        " AND notice_time <= msg_time + INTERVAL 12 HOURS + INTERVAL 12 HOURS"
     )
     return posted.join(deleted, matches).select(
         *POSITION,

@@ -96,7 +96,7 @@ def _payload(pick: random.Random) -> dict:
         "FavoriteCount": count(),
         "RetweetCount": count(),
         "User": pick.choice([user] * 20 + [None, "gone"]),
-        "HashtagEntities": _entities(pick, lambda: {"Text": pick.choice(HASHTAGS)}),
+        "HashtagEntities": _entities(pick, lambda: {"Text": pick.choice([*HASHTAGS, "Moon", "kelp"])}),
         "UserMentionEntities": _entities(
             pick, lambda: {"Id": _json_id(pick, pick.choice(ACCOUNTS)), "ScreenName": pick.choice(HASHTAGS)}
         ),

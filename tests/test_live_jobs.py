@@ -55,6 +55,13 @@ def test_the_mode_decides_about_late_statuses_and_open_windows(spark, log, direc
     assert rows(delivered, "window_start", "count_tweet") == [(at(hour), count) for hour, count in expected.items()]
 
 
+def test_a_restart_cannot_mix_appended_and_rewritten_windows(spark, log, directory):
+    topic = log.append(message())
+    run_live_features(spark, topic, directory, names=["words"])
+    with pytest.raises(ValueError, match="not written in append mode"):
+        run_live_features(spark, topic, directory, LiveOptions(mode="append"), ["words"])
+
+
 class EndlessLog(Backlog):
     endless = True
 

@@ -13,7 +13,7 @@ from statustide.models import popularity, sentiment
 from statustide.models.countries import location_country_classifier
 from statustide.models.embeddings import word_embeddings
 from statustide.models.recommendations import PRIOR_PEERS, author_hashtag_recommendations
-from statustide.models.segments import segment_authors
+from statustide.models.segments import author_segments, segment_authors
 from statustide.models.suggestions import hashtag_suggestions
 from statustide.models.topics import discover_topics, status_topics
 from statustide.models.volume import volume_forecast
@@ -21,8 +21,7 @@ from statustide.plans.authors.similarity import similar_authors
 from statustide.sources.archive import read_unique_statuses
 from statustide.sources.messages import parse_statuses
 from statustide.sources.tables import read_log
-from statustide.sources.topics import recorded_topic
-from statustide.streaming.tracking.moods import count_moods, run_mood_counts
+from statustide.streaming.tracking.moods import count_moods, stream_sentiment_counts
 from tests import brute_force
 from tests.builders import at, capture
 from tests.comparison import assert_same_table, duck_rows, rows
@@ -67,7 +66,7 @@ def test_sentiment_labels_need_a_majority_and_held_out_ones_teach_nothing(spark,
 
 def test_streamed_moods_equal_those_of_the_same_model_on_a_table(spark, odd_data, directory):
     model = sentiment.train_sentiment(sentiment.read_labelled_statuses(spark, odd_data), directory)
-    streamed = run_mood_counts(spark, recorded_topic(odd_data), directory, directory).read()
+    streamed = stream_sentiment_counts(spark, odd_data)
     assert_same_table(streamed, count_moods(parse_statuses(read_log(spark, odd_data)), model))
     assert streamed.where("statuses != negative + neutral + positive").isEmpty()
 
@@ -196,6 +195,17 @@ def test_segments_are_compact(spark, request, directory, data):
     assert dict(rows(spark.read.parquet(f"{directory}/centres"), "segment", "authors")) == Counter(segments)
 
 
+def test_segments_of_fewer_authors_than_segments(spark, make_data):
+    busy = {"id": "busy", "followers_count": 7, "friends_count": -5}
+    archive = [
+        *[capture(author=busy, retweet=True, favorite_count=10), capture(author=busy, retweet=None, favorite_count=99)],
+        *[capture(author_id="a"), capture(author_id="b"), capture(author=None)],
+    ]
+    first, second, third = rows(author_segments(spark, make_data(archive=archive)))
+    assert first[1:] == second[1:] and first[1] == pytest.approx([np.log(2), 0, 0, 0, 0])
+    assert third[1] == pytest.approx([np.log(3), np.log(8), 0, 0.5, 1]) and third[2] != first[2]
+
+
 def test_topics_are_varied_and_coherent(spark, large_data):
     documents = duck_rows(large_data, f"SELECT filtered FROM ({UNIQUE_CONTENT}) WHERE lang = 'en' AND filtered != []")
     having = defaultdict(set)

@@ -1,12 +1,13 @@
 """Stateful tracking: results do not depend on batch boundaries, restarts or a batch that runs twice."""
 
 import random
+from datetime import timedelta
 
 from statustide.sources.archive import read_captures
 from statustide.streaming.tracking import authors, hashtags, statuses
-from statustide.streaming.tracking.stories import run_story_detection
+from statustide.streaming.tracking.stories import run_story_detection, stream_story_detection
 from tests.builders import GrowingLog, at, capture, forget_last_commit, message, millis, record
-from tests.comparison import rows
+from tests.comparison import duck_rows, rows
 
 
 def run_with_crashes(job, log: GrowingLog, directory: str, *batches: list[dict]):
@@ -137,3 +138,23 @@ def test_a_story_breaks_when_a_crowd_takes_it_up_and_grows_later(spark, log, dir
     [(*story, terms)] = rows(tracker.stories.read(), "broke_at", "last_seen", "statuses", "centroid.term")
     assert story == [at(11.5), at(13.5), 23]
     assert set(terms[:2]) == {"whale", "stranded"}
+
+
+def test_every_hashtag_burst_of_the_sample_log_becomes_a_story_within_its_hour(spark, large_data):
+    bursts = duck_rows(
+        large_data,
+        """
+        WITH hours AS (
+            SELECT '#' || lower(tag) AS term, date_trunc('hour', msg_time AT TIME ZONE 'UTC') AS hour,
+                   count(DISTINCT author_id) AS authors
+            FROM topic_statuses, unnest(tags) written(tag) GROUP BY term, hour
+            QUALIFY authors >= 20 AND authors >= sum(authors) OVER (PARTITION BY term) / 10
+        )
+        SELECT term, min(hour) AT TIME ZONE 'UTC' FROM hours GROUP BY term
+        """,
+    )
+    stories = rows(stream_story_detection(spark, large_data), "terms", "broke_at")
+    broke_at = {terms[0]: time for terms, time in stories}
+    assert 0 < len(bursts) <= len(stories) <= 3 * len(bursts)
+    for term, hour in bursts:
+        assert abs(broke_at[term] - hour) < timedelta(hours=1)
