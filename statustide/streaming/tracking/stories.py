@@ -28,6 +28,7 @@ from statustide.sources.tables import read_stop_words, table_path
 from statustide.sources.topics import BatchedReplay, Topic, by_arrival_date
 from statustide.streaming.runner import run_streams
 
+USAGE_SCHEMA = "term string, hour bigint, author_id string, authors bigint"
 STORY_SCHEMA = (
     "story_id string, broke_at timestamp, last_seen timestamp, statuses bigint,"
     " centroid array<struct<weight double, term string>>"
@@ -58,17 +59,25 @@ def _with_terms(statuses: DataFrame, stop_words: Collection[str]) -> DataFrame:
     return statuses.select(*POSITION, "msg_time", "author_id", hour, terms)
 
 
-def _add_usage(usage: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add the ``authors`` of each term and hour; the null term counts all. One account cannot make a term surge."""
+def _add_usage(usage: DataFrame, posts: DataFrame, open_hour: int) -> DataFrame:
+    """Add the ``authors`` of each term and hour; the null term counts all. One account cannot make a term surge.
+
+    The ``open_hour`` keeps a row per author, so that its next batch does not count them again.
+    """
     marked = posts.where("author_id IS NOT NULL").withColumn("term", F.explode(with_total_marker("terms")))
-    arrivals = marked.select("term", "hour", "author_id").distinct().selectExpr("term", "hour", "1L AS authors")
-    return usage.unionByName(arrivals).groupBy("term", "hour").agg(F.sum("authors").alias("authors"))
+    return (
+        usage.unionByName(marked.selectExpr("term", "hour", "author_id", "1L AS authors"))
+        .distinct()
+        .groupBy("term", "hour", F.when(F.col("hour") >= open_hour, F.col("author_id")).alias("author_id"))
+        .agg(F.sum("authors").alias("authors"))
+    )
 
 
 def _weigh_terms(usage: DataFrame, first_hour: int, rules: StoryRules) -> DataFrame:
     """Each term's ``weight`` in each hour from ``first_hour`` on, and whether it ``surges`` then."""
     memory = Window.partitionBy("term").orderBy("hour").rangeBetween(-rules.memory_hours, -1)
-    remembered = usage.withColumn("before", F.zeroifnull(F.sum("authors").over(memory)))
+    hourly = usage.groupBy("term", "hour").agg(F.sum("authors").alias("authors"))
+    remembered = hourly.withColumn("before", F.zeroifnull(F.sum("authors").over(memory)))
     timeline = remembered.where(F.col("hour") >= first_hour)
     totals = timeline.where("term IS NULL").selectExpr("hour", "authors AS all_now", "before AS all_before")
 
@@ -164,19 +173,19 @@ class StoryTracker:
         self, spark: SparkSession, directory: str, stop_words: Collection[str], rules: StoryRules = StoryRules()
     ) -> None:
         self.stop_words, self.rules = stop_words, rules
-        self.usage = VersionedTable(spark, f"{directory}/usage", "term string, hour bigint, authors bigint")
+        self.usage = VersionedTable(spark, f"{directory}/usage", USAGE_SCHEMA)
         self.members = VersionedTable(spark, f"{directory}/members")
         self.stories = KeyedTable(spark, f"{directory}/stories", ["story_id"], STORY_SCHEMA)
 
     def absorb(self, statuses: DataFrame, batch: int) -> None:
         """Take in one batch. It builds on the state before it, so a retry comes to the same result."""
         with temporary_tables():
-            posts = store(_with_terms(statuses, self.stop_words), first_hour=F.min("hour"))
+            posts = store(_with_terms(statuses, self.stop_words), first_hour=F.min("hour"), last_hour=F.max("hour"))
             if (first_hour := posts.metrics["first_hour"]) is None:
                 return
             oldest_hour = first_hour - self.rules.memory_hours
             remembered = self.usage.read(batch - 1).where(F.col("hour") >= oldest_hour)
-            self.usage.replace(_add_usage(remembered, posts.rows), batch)
+            self.usage.replace(_add_usage(remembered, posts.rows, posts.metrics["last_hour"]), batch)
 
             weights = store(_weigh_terms(self.usage.read(batch), first_hour, self.rules))
             vectors = store(_vectorize(posts.rows, weights)).rows

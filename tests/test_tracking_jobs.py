@@ -126,18 +126,19 @@ def test_a_story_breaks_when_a_crowd_takes_it_up_and_grows_later(spark, log, dir
     def news(hour, crowd):
         return [message(hour, author_id=f"w{n}", Text=f"whale stranded {pick.choice(chatter)}") for n in range(crowd)]
 
-    spam = [message(10, author_id="bot", Text="buy pearls")] * 100
+    spam = [message(11.9, author_id="bot", Text="buy pearls")] * 100
     tracker = run_with_crashes(
         lambda topic: run_story_detection(spark, topic, directory, []),
         log,
         directory,
         small_talk(range(12)) + spam + news(11.5, 20),
-        small_talk([12, 13]) + news(13.5, 3) + [message(13, Text="日本"), message(13, User=None)],
+        spam + small_talk([12, 13]) + news(13.5, 3) + [message(13, Text="日本"), message(13, User=None)],
     )
     assert rows(tracker.stories.read(as_of=0), "broke_at", "statuses") == [(at(11.5), 20)]
     [(*story, terms)] = rows(tracker.stories.read(), "broke_at", "last_seen", "statuses", "centroid.term")
     assert story == [at(11.5), at(13.5), 23]
     assert set(terms[:2]) == {"whale", "stranded"}
+    assert rows(tracker.usage.read().where("term = 'pearls'"), "authors") == [(1,)]
 
 
 def test_every_hashtag_burst_of_the_sample_log_becomes_a_story_within_its_hour(spark, large_data):
