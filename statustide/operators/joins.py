@@ -1,6 +1,7 @@
 """Equi-joins whose large side may be dominated by a few keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statustide.operators.stored import Stored
-from statustide.session import shuffle_partitions
+from statustide.session import session_settings, shuffle_partitions
 
 BROADCAST_BYTES = 10 * 2**20
 ROWS_PER_SALT = 100_000
@@ -73,18 +74,35 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
 
-def lookup(
-    facts: DataFrame, table: Stored, keys: Sequence[str], how: str = "inner", size: str | None = None
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", size: str | None = None
 ) -> DataFrame:
-    """Join ``facts``, however skewed, to a table with few rows per key; null keys match each other.
+    """Join ``facts``, however skewed, to a table of any size with few rows per key; null keys match each other.
 
-    A small table is broadcast. Otherwise the hot keys are salted: ``size`` names a column of the table that
-    tells about how many facts each key has, and without one the facts are counted first.
+    The hot keys are salted: ``size`` names a column of the table that tells about how many facts each key has,
+    and without one the facts are counted first.
     """
+    hot = HotKeys.find(table, keys, size) if size else HotKeys.find(facts.groupBy(*keys).count(), keys, "count")
+    return join_null_safe(hot.scatter(facts), hot.replicate(table), hot.join_keys, how).drop(SALT)
+
+
+def lookup(
+    facts: DataFrame, table: Stored, keys: Sequence[str], how: str = "inner", size: str | None = None
+) -> DataFrame:
+    """Like ``salted_join``, but a table of measured small size is broadcast."""
     if fits_broadcast(table):
         return join_null_safe(facts, F.broadcast(table.rows), keys, how)
-    if size:
-        hot = HotKeys.find(table.rows, keys, size)
-    else:
-        hot = HotKeys.find(facts.groupBy(*keys).count(), keys, "count")
-    return join_null_safe(hot.scatter(facts), hot.replicate(table.rows), hot.join_keys, how).drop(SALT)
+    return salted_join(facts, table.rows, keys, how, size)
+
+
+@contextmanager
+def laid_out(table: Stored, key: str) -> Iterator[DataFrame]:
+    """Keep a table partitioned and sorted by ``key`` on the executors, so that no batch of a stream shuffles it."""
+    spark = table.rows.sparkSession
+    # Only a plan that is fixed in advance can promise its partitioning to the joins that read it.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = table.rows.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key).persist()
+    try:
+        yield rows.hint("merge")
+    finally:
+        rows.unpersist()
