@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from statustide.llm import gru
 from statustide.llm.rows import with_fields
 from statustide.llm.texts import chunks, lists_by_owner, map_texts, owners_of, split_words, struct_of
-from statustide.operators.joins import lookup
+from statustide.operators.joins import salted_join
 from statustide.operators.stored import Stored, store
 
 SMOOTHING = 0.5
@@ -203,7 +203,7 @@ def score_documents(
     partial = store(partial.withColumn("row", F.monotonically_increasing_id())).rows
 
     uncommon = partial.select("row", F.explode("uncommon").alias("token"))
-    seen = lookup(uncommon, model.counts.where(F.col("count") > 0), ["token"], size="uses")
+    seen = salted_join(uncommon, model.counts.rows.where("count > 0"), ["token"], size="uses")
     gain = F.sum(F.log10(1 + F.col("count") / SMOOTHING))
     gains = seen.groupBy("row").agg(F.count("*").alias("found"), gain.alias("gain"))
     completed = partial.withColumn("uncommon", F.size("uncommon")).join(gains, "row", "left")
