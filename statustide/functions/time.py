@@ -25,6 +25,9 @@ EPOCH_TEXT_RANGE = (-(2**63) * 1000 - 999, (2**63 - 1) * 1000 + 999)
 # A timestamp holds 64 bits of microseconds; this leaves room for windows around the extremes.
 _LAST_TIMESTAMP_MILLIS = 9 * 10**15
 
+# How long before and after it was seen a status can believably have been posted.
+_BELIEVABLE_LAG_MILLIS = (-1000 * DAY_SECONDS, 1000 * 3650 * DAY_SECONDS)
+
 
 def whole_thousands(number: ColumnOrName) -> Column:
     """Divide by 1000 and truncate toward zero: milliseconds to seconds, microseconds to milliseconds."""
@@ -32,9 +35,24 @@ def whole_thousands(number: ColumnOrName) -> Column:
 
 
 def event_time(epoch_millis: ColumnOrName) -> Column:
-    """The instant truncated toward zero to seconds; null if no timestamp can hold it."""
-    representable = as_column(epoch_millis).between(-_LAST_TIMESTAMP_MILLIS, _LAST_TIMESTAMP_MILLIS)
-    return F.timestamp_seconds(F.when(representable, whole_thousands(epoch_millis)))
+    """The instant truncated toward zero to seconds.
+
+    A number too large for any timestamp is read as nanoseconds, so every status has a time and counts in every output.
+    """
+    number = as_column(epoch_millis)
+    in_millis = number.between(-_LAST_TIMESTAMP_MILLIS, _LAST_TIMESTAMP_MILLIS)
+    return F.timestamp_seconds(F.call_function("div", number, F.when(in_millis, 10**3).otherwise(10**9)))
+
+
+def is_misdated(epoch_millis: ColumnOrName, seen_at: ColumnOrName) -> Column:
+    """Whether a posting time lies over ten years before, or over a day after, the instant its status was seen."""
+    least_lag, greatest_lag = _BELIEVABLE_LAG_MILLIS
+    return ~as_column(epoch_millis).between(F.unix_millis(seen_at) - greatest_lag, F.unix_millis(seen_at) - least_lag)
+
+
+def believable_millis(epoch_millis: ColumnOrName, seen_at: ColumnOrName) -> Column:
+    """The posting time, or for a misdated status the time at which it was seen, in epoch milliseconds."""
+    return F.when(is_misdated(epoch_millis, seen_at), F.unix_millis(seen_at)).otherwise(as_column(epoch_millis))
 
 
 def seconds_from_epoch_text(text: ColumnOrName) -> Column:

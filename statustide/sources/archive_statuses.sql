@@ -4,7 +4,10 @@ SELECT capture_id, captured_at, status_id, created_at, text, source, lang, retwe
        author.id AS author_id, author.screen_name, author.location, author.followers_count,
        author.friends_count, author.statuses_count, author.utc_offset, author.verified,
        mentions AS mention_entities, geo_location.latitude, geo_location.longitude, place.country_code,
-       make_timestamp(created_at // 1000 * 1000000) AS event_time,
+       make_timestamp(created_at // if(abs(created_at::HUGEINT) <= 9e15, 1000, 1000000000) * 1000000) AS event_time,
+       epoch_us(captured_at) // 1000 AS seen_millis,
+       created_at NOT BETWEEN seen_millis - 3650 * 86400000::BIGINT AND seen_millis + 86400000 AS misdated,
+       if(misdated, seen_millis, created_at) AS believable_at,
        coalesce(list_distinct([h.text FOR h IN hashtags IF h.text <> '']), []) AS tags,
        [w FOR w IN string_split_regex(lower(text), '(@[A-Za-z0-9]+)|([^A-Za-z])|(\w+://\S+)') IF w <> ''] AS words,
        CASE WHEN text = '' THEN 1 WHEN rtrim(text, ' ') = '' THEN 0

@@ -1,5 +1,6 @@
 """Decoding of topic records into statuses and deletion notices, for tables and streams alike."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from statustide.functions.time import event_time
-from statustide.sources.schema import DELETION_NOTICE, FLAG, STATUS, TEXT, envelope, prune
+from statustide.sources.schema import DELETION_NOTICE, STATUS, TEXT, envelope, prune
 
 # What identifies a record within its topic.
 POSITION = ("msg_partition", "msg_offset")
@@ -43,15 +44,17 @@ _STRICT_JSON = {
 
 
 def _parse(records: DataFrame, text: Column, message: StructType) -> DataFrame:
-    # Spark's parser stops at the first closing brace and skips over what it cannot read. A frame around the
-    # text shows whether it is exactly one value, and the few that the parser stumbled on get a syntax check.
-    frame = StructType().add("values", ArrayType(message)).add("complete", FLAG).add("suspect", TEXT)
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    value = F.get("_frame.values", 0)
+    # Spark's parser stops at the first closing brace and skips over what it cannot read. So the text is parsed as
+    # the middle of a list, between two seals that no message can guess: only exactly one value leaves them in place.
+    # The few texts that the parser stumbled on get a syntax check.
+    seal = secrets.token_hex(8)
+    frame = StructType().add("values", ArrayType(StructType([*message]).add("seal", TEXT))).add("suspect", TEXT)
+    framed = F.concat(F.lit(f'{{"values":[{{"seal":"{seal}"}},'), text, F.lit(f',{{"seal":"{seal}"}}]}}'))
+    opening, value, closing = (F.get("_frame.values", place) for place in range(3))
     well_formed = (
         value.isNotNull()
-        & (F.size("_frame.values") == 1)
-        & F.col("_frame.complete").isNotNull()
+        & opening["seal"].eqNullSafe(seal)
+        & closing["seal"].eqNullSafe(seal)
         & (F.col("_frame.suspect").isNull() | F.json_object_keys("_frame.suspect").isNotNull())
     )
     # Later filters would be pushed below a plain projection and parse again; they cannot pass a generator.
@@ -112,7 +115,10 @@ def decode_as_written(records: DataFrame, field: str | None = None) -> DataFrame
     """
     # Read as text, "12" and 12 look alike. A space after every quote is mere padding outside strings,
     # and inside them it marks each key and each string value with a leading space.
-    marked = F.replace(_message_text(), F.lit('"'), F.lit('" '))
+    # A quote written as a Unicode escape needs the mark too; escaped backslashes are first put out of the way.
+    marked = _message_text()
+    for written, replacement in ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', '" ')):
+        marked = F.replace(marked, F.lit(written), F.lit(replacement))
     members = StructType().add(f" {field}", TEXT) if field else MapType(TEXT, TEXT)
     decoded = _parse(records, marked, StructType().add(" payload", members))
     return decoded.withColumn("payload", F.col("payload")[f" {field}"]) if field else decoded

@@ -1,6 +1,9 @@
 -- The valid statuses of the status log, with what the scalar rules derive from each.
 SELECT * EXCLUDE (msg_value, message, payload),
-       make_timestamp(created_at // 1000 * 1000000) AS event_time,
+       make_timestamp(created_at // if(abs(created_at::HUGEINT) <= 9e15, 1000, 1000000000) * 1000000) AS event_time,
+       epoch_us(msg_time) // 1000 AS seen_millis,
+       created_at NOT BETWEEN seen_millis - 3650 * 86400000::BIGINT AND seen_millis + 86400000 AS misdated,
+       if(misdated, seen_millis, created_at) AS believable_at,
        time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
        window_start + INTERVAL 1 HOUR AS window_end,
        coalesce(list_distinct([h FOR h IN hashtags IF h <> '']), []) AS tags,

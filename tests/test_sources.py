@@ -76,6 +76,11 @@ def test_each_kind_of_unusable_message_is_told_apart(spark, make_data):
             valid + b"}",
             valid + valid,
             valid + b',"more":1',
+            valid + b"," + valid,
+            valid + b'],"x":[1',
+            valid + b'],"complete":true}',
+            valid + b',{"seal":"guess"}]}',
+            b'{}],"values":[{},' + valid,
             valid.replace(b'"', b"'"),
             valid.replace(b'""', b'"\xff"'),
             b"[" + valid + b"]",
@@ -93,6 +98,7 @@ def test_each_kind_of_unusable_message_is_told_apart(spark, make_data):
 
 def test_deletion_ids_keep_every_digit(spark, make_data):
     notices = [record({"StatusId": 2**63 + 1, "UserId": "9007199254740993"}), record({"UserId": 1}), record(b"{")]
+    notices.append(record(b'{"payload":{"StatusId":1}}],"x":[1'))
     parsed = read_notices(spark, make_data(deletions=notices))
     assert rows(parsed, "status_id", "user_id") == [("9223372036854775809", "9007199254740993")]
 
@@ -113,6 +119,18 @@ def test_quoted_and_bare_numbers_are_told_apart(spark, make_data):
     ]
 
 
+def test_keys_keep_their_escaped_quotes_and_backslashes(spark, make_data):
+    data = make_data(topic=[record(rb'{"payload":{"a\u0022 b":1,"c\\u0022":1,"d\\":1}}')])
+    assert rows(schema_drift_report(spark, data), "field") == [('a" b',), ("c\\u0022",), ("d\\",)]
+
+
+def test_a_list_with_a_mistyped_element_is_null_and_a_fractional_id_is_normalised(spark, make_data):
+    value = b'{"payload":{"Id":1e3,"HashtagEntities":[{"Text":"a"},"tide"],"Text":"","CreatedAt":1}}'
+    assert rows(sort_records(read_log(spark, make_data(topic=[record(value)]))), "status_id", "hashtags") == [
+        ("1000.0", None)
+    ]
+
+
 def test_an_oversized_lookup_table_is_refused(spark, no_data, monkeypatch):
     monkeypatch.setattr(tables, "LOOKUP_ROW_LIMIT", 2)
     with pytest.raises(ValueError, match="at most 2 rows"):
