@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statustide.functions.time import event_time, utc_date
+from statustide.functions.time import believable_millis, event_time, is_misdated, utc_date
 from statustide.sources.archive import read_sightings
 
 
-def follow_cohorts(statuses: DataFrame) -> DataFrame:
-    """Per ``cohort``, the date of its authors' first status, how many of them post ``days_later``, and their share."""
-    day = utc_date(event_time("created_at")).alias("day")
-    active_days = statuses.select("author_id", day).dropna().distinct()
+def follow_cohorts(sightings: DataFrame) -> DataFrame:
+    """Per ``cohort``, the date of its authors' first status, how many of them post ``days_later``, and their share.
+
+    The ``misdated`` statuses of a row count on the day on which they were seen.
+    """
+    day = utc_date(event_time(believable_millis("created_at", "seen_at"))).alias("day")
+    misdated = F.count_if(is_misdated("created_at", "seen_at")).alias("misdated")
+    active_days = sightings.where("author_id IS NOT NULL").groupBy("author_id", day).agg(misdated)
     # Both windows run over one row per day, however busy an author or large a cohort is.
     dated = active_days.withColumn("cohort", F.min("day").over(Window.partitionBy("author_id")))
     returns = dated.groupBy("cohort", F.datediff("day", "cohort").alias("days_later")).agg(
-        F.count("*").alias("authors")
+        F.count("*").alias("authors"), F.sum("misdated").alias("misdated")
     )
     return returns.withColumn("share", F.col("authors") / F.max("authors").over(Window.partitionBy("cohort")))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statustide.functions.columns import distinct_ids, distinct_texts
+from statustide.functions.time import believable_millis, is_misdated
 from statustide.sources.archive import read_statuses
 
 
@@ -12,17 +13,20 @@ def trace_adoption(statuses: DataFrame) -> DataFrame:
 
     An account is exposed when another mentions it in a status with a hashtag that it has not used until then.
     It adopts the hashtag if it uses it later; ``average_delay`` is how long that took, in milliseconds.
+    Its ``misdated`` statuses are taken to have been posted when they were captured.
     """
     involved = F.array_union(F.array("author_id"), distinct_ids("mention_ids"))
     contacts = (
         statuses.where("author_id IS NOT NULL")
+        .withColumn("posted_at", believable_millis("created_at", "captured_at"))
         .withColumn("hashtag", F.explode(distinct_texts("hashtags")))
         .withColumn("account_id", F.explode(involved))
     )
     # Uses and exposures meet in one aggregation, so no hashtag's statuses are joined with each other.
     accounts = contacts.groupBy("hashtag", "account_id").agg(
-        F.min(F.expr("IF(account_id = author_id, created_at, NULL)")).alias("used_at"),
-        F.min(F.expr("IF(account_id != author_id, created_at, NULL)")).alias("exposed_at"),
+        F.min(F.expr("IF(account_id = author_id, posted_at, NULL)")).alias("used_at"),
+        F.min(F.expr("IF(account_id != author_id, posted_at, NULL)")).alias("exposed_at"),
+        F.count_if(F.expr("account_id = author_id") & is_misdated("created_at", "captured_at")).alias("misdated"),
     )
     adopts = F.col("exposed_at") < F.col("used_at")
     exposed = F.count_if(adopts | F.col("used_at").isNull())
@@ -32,6 +36,7 @@ def trace_adoption(statuses: DataFrame) -> DataFrame:
         F.count_if(adopts).alias("adopters"),
         F.try_divide(F.count_if(adopts), exposed).alias("adoption_rate"),
         F.avg(F.when(adopts, F.try_subtract("used_at", "exposed_at"))).alias("average_delay"),
+        F.sum("misdated").alias("misdated"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statustide.functions.columns import let
-from statustide.functions.time import HOUR_SECONDS, period_number, period_start
+from statustide.functions.time import HOUR_SECONDS, is_misdated, period_number, period_start
 from statustide.operators.ordered import exact_median, max_before, with_running
 from statustide.operators.stored import store
 from statustide.sources.messages import POSITION, decode_as_written, json_type, parse_statuses, written_text
@@ -123,18 +123,21 @@ def watermark_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_arrival_lag(statuses: DataFrame, late_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Per hour of arrival: the median and greatest lag behind posting in seconds, and the early and late statuses.
 
-    An ``early`` status arrives before it is posted, which points at a producer's clock.
+    An ``early`` status arrives before it is posted, which points at a producer's clock. A ``misdated`` one has
+    no lag and is only counted.
     """
-    lag = (F.unix_seconds("msg_time") - F.unix_seconds("event_time")).alias("lag")
+    behind = F.unix_seconds("msg_time") - F.unix_seconds("event_time")
+    lag = F.when(~is_misdated("created_at", "msg_time"), behind).alias("lag")
     lags = store(statuses.groupBy(period_start("msg_time").alias("arrival_hour"), lag).count()).rows
     hours = lags.groupBy("arrival_hour").agg(
         F.sum("count").alias("statuses"),
         F.sum(F.when(F.col("lag") < 0, F.col("count")).otherwise(0)).alias("early"),
         F.sum(F.when(F.col("lag") > late_seconds, F.col("count")).otherwise(0)).alias("late"),
+        F.sum(F.when(F.col("lag").isNull(), F.col("count")).otherwise(0)).alias("misdated"),
         F.max("lag").alias("greatest_lag"),
     )
     medians = exact_median(lags, ["arrival_hour"], "lag", weight="count")
-    return hours.join(medians.withColumnRenamed("median", "median_lag"), "arrival_hour")
+    return hours.join(medians.withColumnRenamed("median", "median_lag"), "arrival_hour", "left")
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:

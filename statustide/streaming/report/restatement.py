@@ -9,21 +9,20 @@ from statustide.sources.tables import read_log
 from statustide.streaming.report.engagement import engagement_update_feed, labelled_engagement, parse_for_report
 
 _KEYS = ("window_start", "lang")
-_COUNTS = [name for name, decimals in MEASURE_DECIMALS.items() if decimals is None]
 
 
 def restate(reported: DataFrame, records: DataFrame) -> DataFrame:
-    """The windows whose counts in the whole log ``records`` differ from the ``reported`` ones.
+    """The rows of a recount of the whole log ``records`` that differ from the ``reported`` ones in any measure.
 
-    Each count comes as the amount to add, ``missed_<count>``. ``was_reported`` is false for a window that
-    the report lacks altogether.
+    Each has all eleven measures and takes the place of its window's row. ``was_reported`` is false for a window that
+    the report lacks altogether, and ``missed_count_tweet`` is what the report's count fell short by.
     """
-    told = reported.select(*_KEYS, F.struct(*_COUNTS).alias("told"))
-    missed = {f"missed_{name}": F.zeroifnull(name) - F.zeroifnull(f"told.{name}") for name in _COUNTS}
-    recomputed = labelled_engagement(parse_for_report(records))
-    compared = join_null_safe(recomputed, told, _KEYS, "left").withColumns(missed)
-    differs = F.exists(F.array(*missed), lambda amount: amount != 0)
-    return compared.where(differs).select(*_KEYS, F.isnotnull("told").alias("was_reported"), *missed)
+    measures = F.struct(*MEASURE_DECIMALS)
+    told = reported.select(*_KEYS, measures.alias("told"))
+    compared = join_null_safe(labelled_engagement(parse_for_report(records)), told, _KEYS, "left")
+    missed = (F.col("count_tweet") - F.zeroifnull("told.count_tweet")).alias("missed_count_tweet")
+    differing = compared.where(~measures.eqNullSafe(F.col("told")))
+    return differing.select(*_KEYS, F.isnotnull("told").alias("was_reported"), missed, *MEASURE_DECIMALS)
 
 
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
