@@ -19,7 +19,6 @@ from statustide.plans.maintenance.current_statuses import run_upsert
 from statustide.plans.maintenance.deletions import run_purge, run_retraction
 from statustide.session import build_session
 from statustide.sources.archive import read_captures
-from statustide.sources.messages import decode_statuses
 from statustide.sources.tables import read_language_names, read_stop_words
 from statustide.sources.topics import Backlog, BatchedReplay, BrokerTopic, Topic, by_record_count
 from statustide.streaming.live.features import FEATURES, RECORDS_PER_TRIGGER, LiveOptions, run_live_features
@@ -36,13 +35,14 @@ def _run_live(
     stop_words: list[str],
     thresholds: Thresholds,
     mode: str,
+    remove_stop_words: bool,
     console: bool,
     checkpoint_dir: str | None,
     trigger_interval: str | None,
     windows: Windows = HOURLY,
 ) -> None:
     """Deliver the six live feature streams side by side."""
-    options = LiveOptions(windows, thresholds, stop_words, mode)
+    options = LiveOptions(windows, thresholds, stop_words, mode, remove_stop_words)
     run_live_features(spark, topic, directory, options, tuple(FEATURES), console, checkpoint_dir, trigger_interval)
 
 
@@ -56,8 +56,8 @@ def _run_publisher(
     windows: Windows = HOURLY,
 ) -> None:
     """Publish the changed rows of a windowed feature as keyed JSON messages."""
-    flat = decode_statuses(topic.stream(spark), FEATURES[feature].columns)
-    run_publisher(topic, FEATURES[feature].derive(flat, LiveOptions(windows)), directory, destination, trigger_interval)
+    rows = FEATURES[feature].stream(spark, topic, LiveOptions(windows))
+    run_publisher(topic, rows, directory, destination, trigger_interval)
 
 
 # A streaming job's command offers the options for exactly the parameters that its function takes.
@@ -119,6 +119,10 @@ def _add_job_options(parser: ArgumentParser, parameters: Mapping[str, inspect.Pa
         parser.add_argument("--thresholds", choices=PROFILES, default="live")
     if "mode" in parameters:
         parser.add_argument("--mode", choices=["complete", "update", "append"], default="complete", help="of windows")
+    if "remove_stop_words" in parameters:
+        parser.add_argument("--remove-stop-words", action="store_true", help="from word counts and term vectors")
+    if "strict" in parameters:
+        parser.add_argument("--strict", action="store_true", help="fail on a language code without a name")
     if "console" in parameters:
         parser.add_argument("--console", action="store_true", help="print rows instead of storing them")
     if "checkpoint_dir" in parameters:

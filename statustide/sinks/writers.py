@@ -22,9 +22,15 @@ _CSV_DIALECT = {
 _JSON_IN_UTC = {"timeZone": "UTC"}
 
 
-def to_console(rows: DataFrame, mode: str) -> DataStreamWriter:
-    """Print the first rows of each batch in full. Spark gathers a batch to print it: for debugging only."""
-    return rows.writeStream.outputMode(mode).format("console").option("truncate", False)
+def to_console(rows: DataFrame, mode: str, shown: int = 20) -> DataStreamWriter:
+    """Print up to ``shown`` rows of each batch in full. The batch is computed on the executors and stays there."""
+
+    def show(batch: DataFrame, number: int) -> None:
+        print(f"Batch {number}")
+        # A bare limit would skip partitions, whose state then never advances. Picking the least rows reads all.
+        batch.orderBy(F.monotonically_increasing_id()).show(shown, truncate=False)
+
+    return rows.writeStream.outputMode(mode).foreachBatch(show)
 
 
 def to_table(rows: DataFrame, mode: str, table: VersionedTable) -> DataStreamWriter:

@@ -20,7 +20,7 @@ from statustide.sinks.writers import to_console, to_parquet, to_table
 from statustide.sources.messages import decode_statuses, valid_statuses
 from statustide.sources.tables import read_stop_words
 from statustide.sources.topics import Topic, recorded_topic
-from statustide.streaming.runner import parse_once, run_streams
+from statustide.streaming.runner import run_streams
 
 # How many records a trigger takes from a broker unless the operator says otherwise.
 RECORDS_PER_TRIGGER = 1000
@@ -28,7 +28,10 @@ RECORDS_PER_TRIGGER = 1000
 
 @dataclass(frozen=True)
 class LiveOptions:
-    """How the features are computed. Without ``stop_words``, locations lose Spark's English ones.
+    """How the features are computed.
+
+    Locations lose the ``stop_words``, by default Spark's English ones. Word counts and term vectors keep them
+    unless told to ``remove_stop_words``.
 
     ``mode`` is how windowed features are delivered. ``complete`` rewrites the whole result at every trigger
     and counts every late status, so its cost grows for as long as the job runs. ``update`` upserts the changed
@@ -39,6 +42,13 @@ class LiveOptions:
     thresholds: Thresholds = LIVE
     stop_words: Collection[str] | None = None
     mode: str = "complete"
+    remove_stop_words: bool = False
+
+    def words_to_drop(self, always: bool = False) -> Collection[str]:
+        """The stop words, if they are to be removed from texts or are wanted ``always``."""
+        if not (always or self.remove_stop_words):
+            return ()
+        return english_stop_words() if self.stop_words is None else self.stop_words
 
 
 class Feature(NamedTuple):
@@ -52,15 +62,17 @@ class Feature(NamedTuple):
         """The output mode; a feature with a row per message is always appended."""
         return options.mode if self.keys else "append"
 
-
-def _locations(flat: DataFrame, options: LiveOptions) -> DataFrame:
-    stop_words = english_stop_words() if options.stop_words is None else options.stop_words
-    return features.location_bigrams(flat, stop_words)
+    def stream(self, spark: SparkSession, topic: Topic, options: LiveOptions) -> DataFrame:
+        """The feature of a topic, whose messages are parsed only as far as it needs."""
+        return self.derive(decode_statuses(topic.stream(spark), self.columns).select(*self.columns), options)
 
 
 _VALIDITY = ("text", "created_at")
 FEATURES = {
-    "term_frequency": Feature((*_VALIDITY, "status_id"), lambda flat, _: features.term_vectors(valid_statuses(flat))),
+    "term_frequency": Feature(
+        (*_VALIDITY, "status_id"),
+        lambda flat, options: features.term_vectors(valid_statuses(flat), options.words_to_drop()),
+    ),
     "engagement": Feature(
         (*_VALIDITY, "lang", *ENGAGEMENT_INPUTS),
         lambda flat, options: features.engagement(valid_statuses(flat), options.windows, options.thresholds),
@@ -73,7 +85,7 @@ FEATURES = {
     ),
     "words": Feature(
         (*_VALIDITY, "lang"),
-        lambda flat, options: features.word_counts(valid_statuses(flat), options.windows),
+        lambda flat, options: features.word_counts(valid_statuses(flat), options.windows, options.words_to_drop()),
         keys=("window_start", "lang", "word_token"),
     ),
     "mentions": Feature(
@@ -82,20 +94,12 @@ FEATURES = {
         keys=("window_start", "lang", "mention"),
     ),
     # A profile's location counts even if the status that carries it is invalid.
-    "location": Feature(("location",), _locations),
+    "location": Feature(
+        ("location",), lambda flat, options: features.location_bigrams(flat, options.words_to_drop(always=True))
+    ),
 }
 
 
-def derive_features(
-    spark: SparkSession, topic: Topic, directory: str, names: Sequence[str], options: LiveOptions
-) -> tuple[dict[str, DataFrame], dict[str, DataStreamWriter]]:
-    """The streams of the features ``names``, and the output, if any, that has to run ahead of them."""
-    columns = sorted({column for name in names for column in FEATURES[name].columns})
-    flat = decode_statuses(topic.stream(spark), columns).select(*columns)
-    flat, outputs = parse_once(flat, directory) if len(names) > 1 else (flat, {})
-    return {name: FEATURES[name].derive(flat, options) for name in names}, outputs
-
-
 def _deliver(
     rows: DataFrame, mode: str, keys: Sequence[str], path: str
 ) -> tuple[DataStreamWriter, Callable[[], DataFrame]]:
@@ -124,10 +128,9 @@ def run_live_features(
     The features ``names`` are stored under ``directory/output`` and their content is returned, or they are
     only printed if ``console``.
     """
-    streams, outputs = derive_features(spark, topic, directory, names, options)
-    readers = {}
-    for name, rows in streams.items():
-        mode = FEATURES[name].mode(options)
+    outputs, readers = {}, {}
+    for name in names:
+        rows, mode = FEATURES[name].stream(spark, topic, options), FEATURES[name].mode(options)
         if console:
             outputs[f"{name}-console"] = to_console(rows, mode)
         else:

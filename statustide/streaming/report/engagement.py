@@ -16,7 +16,7 @@ from statustide.sinks.writers import last_emitted, read_csv, to_change_log, to_c
 from statustide.sources.messages import parse_statuses
 from statustide.sources.tables import read_language_names, table_path
 from statustide.sources.topics import BatchedReplay, Topic, by_arrival_date, last_date_apart, recorded_topic
-from statustide.streaming.runner import NO_EMPTY_BATCHES, parse_once, run_streams
+from statustide.streaming.runner import NO_EMPTY_BATCHES, run_streams
 
 _FOLDERS = ("date", "parts_of_day")
 
@@ -31,10 +31,14 @@ def labelled_engagement(
     windows: Windows = HOURLY,
     languages: Mapping[str, str] = LANGUAGE_NAMES,
     thresholds: Thresholds = REPORT,
+    strict: bool = False,
 ) -> DataFrame:
-    """The engagement measures, with each window's ``date`` and the ``language``'s name."""
-    measures = engagement(statuses, windows, thresholds)
-    return measures.withColumns({"date": utc_date("window_start"), "language": language_name("lang", languages)})
+    """The engagement measures, with each window's ``date`` and the ``language``'s name.
+
+    If ``strict``, a language code without a name fails the job.
+    """
+    labels = {"date": utc_date("window_start"), "language": language_name("lang", languages, strict)}
+    return engagement(statuses, windows, thresholds).withColumns(labels)
 
 
 def change_feed(spark: SparkSession, directory: str) -> VersionedTable:
@@ -54,16 +58,16 @@ def run_report(
     languages: Mapping[str, str] = LANGUAGE_NAMES,
     console: bool = False,
     trigger_interval: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Append each closed window once to CSV folders by date and part of day, and return their content.
 
     The folders lie under ``directory/output``. A second output sends the rows that each batch changed to
     the ``change_feed``, or prints them if ``console``. Open windows and the watermark survive a restart.
     """
-    statuses, outputs = parse_once(parse_for_report(topic.stream(spark)), directory)
-    rows = labelled_engagement(statuses, windows, languages)
+    rows = labelled_engagement(parse_for_report(topic.stream(spark)), windows, languages, strict=strict)
     closed = rows.withColumn("parts_of_day", part_of_day("window_start"))
-    outputs["csv"] = to_csv(closed, f"{directory}/output", _FOLDERS)
+    outputs = {"csv": to_csv(closed, f"{directory}/output", _FOLDERS)}
     outputs |= _emit_changes(rows, change_feed(spark, directory), console)
     run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval, small_state=True)
     return read_csv(spark, f"{directory}/output", closed.schema, _FOLDERS)
@@ -77,10 +81,11 @@ def run_update_feed(
     languages: Mapping[str, str] = LANGUAGE_NAMES,
     console: bool = False,
     trigger_interval: str | None = None,
+    strict: bool = False,
 ) -> VersionedTable:
     """Emit the report's changed rows only. Closed windows keep no state, and their late statuses are dropped."""
     feed = change_feed(spark, directory)
-    rows = labelled_engagement(parse_for_report(topic.stream(spark)), windows, languages)
+    rows = labelled_engagement(parse_for_report(topic.stream(spark)), windows, languages, strict=strict)
     outputs, checkpoint_dir = _emit_changes(rows, feed, console), f"{directory}/checkpoint"
     run_streams(spark, [topic], outputs, checkpoint_dir, trigger_interval, NO_EMPTY_BATCHES, small_state=True)
     return feed

@@ -12,7 +12,7 @@ from statustide.sinks.versioned import VersionedTable
 from statustide.sinks.writers import encode_messages, last_emitted, read_csv, to_broker, to_change_log, to_csv
 from statustide.sources.messages import parse_statuses
 from statustide.sources.topics import BrokerTopic, Topic, recorded_topic
-from statustide.streaming.live.features import LiveOptions, derive_features
+from statustide.streaming.live.features import FEATURES, LiveOptions
 from statustide.streaming.runner import NO_EMPTY_BATCHES, run_streams
 
 
@@ -23,8 +23,9 @@ def run_csv_export(
 
     Returns the content of the three folders. A restart writes no row twice.
     """
-    counts, outputs = derive_features(spark, topic, directory, ("hashtags", "words", "mentions"), LiveOptions(windows))
-    outputs |= {name: to_csv(rows, f"{directory}/output/{name}") for name, rows in counts.items()}
+    options = LiveOptions(windows)
+    counts = {name: FEATURES[name].stream(spark, topic, options) for name in ("hashtags", "words", "mentions")}
+    outputs = {name: to_csv(rows, f"{directory}/output/{name}") for name, rows in counts.items()}
     run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval)
     return {name: read_csv(spark, f"{directory}/output/{name}", rows.schema) for name, rows in counts.items()}
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from statustide import files
 from statustide.session import session_settings, unless_chosen
 from statustide.sinks.versioned import KeyedTable
-from statustide.sinks.writers import to_parquet, to_table
+from statustide.sinks.writers import to_table
 from statustide.sources.topics import Topic
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -44,9 +44,10 @@ def run_streams(
 ) -> None:
     """Run ``outputs``, which read ``topics``, each with a checkpoint under its name in ``checkpoint_dir``.
 
-    Returns once a replay has ended, a broker topic is drained, or an output on one is stopped. If any
-    output fails, all are stopped and the failure is raised. An output that reads what another one writes
-    must come after it. State is kept in RocksDB unless it is a ``small_state`` or the session names a store.
+    Each output takes its own batches from the topic, so a limit per trigger holds for each and a slow one delays no
+    other. Returns once a replay has ended, a broker topic is drained, or an output on one is stopped. If any output
+    fails, all are stopped and the failure is raised. State is kept in RocksDB unless it is a ``small_state`` or the
+    session names a store.
     """
     preferred = {
         **({} if small_state else _STATE_ON_DISK),
@@ -61,9 +62,9 @@ def run_streams(
             for name, writer in outputs.items():
                 checkpoint = f"{checkpoint_dir}/{name}"
                 queries.append(writer.trigger(**trigger).start(queryName=checkpoint, checkpointLocation=checkpoint))
-                if drain:
-                    queries[-1].awaitTermination()
-        if any(topic.endless for topic in topics):
+        if drain:
+            _await_all_ends(queries)
+        elif any(topic.endless for topic in topics):
             _await_first_end(queries)
         else:
             _replay(spark, topics, queries)
@@ -77,6 +78,11 @@ def _await_first_end(queries: Sequence[StreamingQuery]) -> None:
         continue
 
 
+def _await_all_ends(queries: Sequence[StreamingQuery]) -> None:
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+
+
 def _replay(spark: SparkSession, topics: Sequence[Topic], queries: Sequence[StreamingQuery]) -> None:
     arrivals = [True]
     while any(arrivals):
@@ -85,16 +91,6 @@ def _replay(spark: SparkSession, topics: Sequence[Topic], queries: Sequence[Stre
         arrivals = [topic.advance(spark) for topic in topics]
 
 
-def parse_once(flat: DataFrame, directory: str) -> tuple[DataFrame, dict[str, DataStreamWriter]]:
-    """Share a parsed stream between outputs, each of which would otherwise fetch and parse the topic itself.
-
-    Returns the stream for them to read, and the output that feeds it through ``directory/parsed``.
-    """
-    spark, path = flat.sparkSession, f"{directory}/parsed"
-    files.make_folder(spark, path)
-    return spark.readStream.schema(flat.schema).parquet(path), {"parsed": to_parquet(flat, path)}
-
-
 def keep_current(
     topic: Topic,
     rows: DataFrame,

@@ -60,6 +60,14 @@ def test_the_live_job_starts_from_the_earliest_offsets_and_the_report_from_the_l
     assert arguments_of("report", "--topic other")["topic"] == BrokerTopic(BROKER, "other", "latest", None)
 
 
+@pytest.mark.parametrize(
+    "name, option", [("live", "remove_stop_words"), ("report", "strict"), ("update-feed", "strict")]
+)
+def test_options_that_are_off_unless_asked_for(arguments_of, name, option):
+    assert not arguments_of(name, "")[option]
+    assert arguments_of(name, f"--{option.replace('_', '-')}")[option]
+
+
 def test_a_replay_with_a_limit_per_trigger(spark, log, directory):
     topic = log.append(message(0), message(1), message(2))
     run(f"update-feed --replay {topic.path} --directory {directory} --window '1 day' --records-per-trigger 2")

@@ -11,11 +11,17 @@ from statustide.sinks.writers import to_parquet
 from statustide.sources.messages import decode_statuses
 from statustide.sources.tables import read_log, table_path
 from statustide.sources.topics import Backlog, BatchedReplay, by_record_count
-from statustide.streaming.live.features import FEATURES, LiveOptions, live_term_frequency, run_live_features
+from statustide.streaming.live.features import (
+    FEATURES,
+    LiveOptions,
+    live_term_frequency,
+    run_live_features,
+    summarise_outputs,
+)
 from statustide.streaming.live.landing import landed_statuses, quarantined_records, run_landing
 from statustide.streaming.runner import keep_current, run_streams
 from tests import brute_force
-from tests.builders import at, forget_last_commit, message, record
+from tests.builders import at, forget_last_commit, message, millis, record
 from tests.comparison import assert_same_table, duck_rows, rows
 
 
@@ -62,6 +68,24 @@ def test_a_restart_cannot_mix_appended_and_rewritten_windows(spark, log, directo
         run_live_features(spark, topic, directory, LiveOptions(mode="append"), ["words"])
 
 
+@pytest.mark.parametrize("remove_stop_words, total", [(False, 4), (True, 2)])
+def test_vectors_and_word_counts_agree_even_on_a_time_in_nanoseconds(spark, log, directory, remove_stop_words, total):
+    topic = log.append(message(Text="the tide"), message(Text="the moon", CreatedAt=millis(0) * 10**6))
+    options = LiveOptions(remove_stop_words=remove_stop_words)
+    delivered = run_live_features(spark, topic, directory, options, ["term_frequency", "words"])
+    assert rows(summarise_outputs(delivered), "total") == [(total,), (total,)]
+    assert set(rows(delivered["words"], "window_start")) == {(at(0),)}
+
+
+def test_printing_a_few_rows_advances_the_state_of_all(spark, log, directory, capsys):
+    words = " ".join(first + second for first in "abcdefgh" for second in "abcdefgh")
+    for _ in range(2):
+        run_live_features(spark, log.append(message(Text=words)), directory, names=["words"], console=True)
+    assert capsys.readouterr().out.count("|en  |") == 2 * 20
+    state = spark.read.format("statestore").load(f"{directory}/checkpoint/words-console")
+    assert rows(state, "value.count") == [(2,)] * 64
+
+
 class EndlessLog(Backlog):
     endless = True
 

@@ -1,10 +1,18 @@
 """The report, the CSV export and the publisher: closed windows, late statuses and restarts."""
 
 import json
+import os
 from pathlib import Path
+from unittest.mock import Mock
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from statustide.plans.features import hashtag_counts
+from statustide.sinks.writers import last_emitted, to_broker
 from statustide.sources.messages import parse_statuses
+from statustide.sources.schema import RECORD
+from statustide.sources.topics import Backlog
 from statustide.streaming.report.engagement import change_feed, run_report, run_update_feed
 from statustide.streaming.report.export import feature_topic_publish, run_csv_export, run_publisher
 from tests.builders import at, forget_last_commit, message
@@ -36,6 +44,38 @@ def test_the_report_writes_each_closed_hour_once(spark, log, directory):
     assert changes == [(at(7), 2), (at(8), 1), (at(8), 2), (at(9), 1), (at(10), 1)]
 
 
+class DrainedFileByFile(Backlog):
+    endless = drain = True
+
+    def stream(self, spark):
+        return spark.readStream.schema(RECORD).option("maxFilesPerTrigger", 1).parquet(self.path)
+
+
+def test_a_limit_per_trigger_reaches_both_outputs_so_they_agree_on_late_statuses(spark, log, directory):
+    for number, hour in enumerate((0, 5, 0.5)):
+        path = log.append(message(hour)).path
+        os.utime(f"{path}/{number}.parquet", (number, number))
+    report = run_report(spark, DrainedFileByFile(path), directory)
+    assert all(Path(directory, "checkpoint", output, "sources/0/2").exists() for output in ("csv", "changes"))
+    feed = last_emitted(change_feed(spark, directory).read(), ["window_start"])
+    assert rows(report, "window_start", "count_tweet") == rows(feed, "window_start", "count_tweet")[:1] == [(at(0), 1)]
+
+
+def test_a_strict_report_fails_on_an_unknown_language(spark, log, directory):
+    with pytest.raises(StreamingQueryException, match=r"no name for language code \[xx\]"):
+        run_report(spark, log.append(message(Lang="xx")), directory, strict=True)
+
+
+def test_changed_rows_are_addressed_to_the_broker_topic():
+    messages = Mock()
+    to_broker(messages, "broker.example:9092", "features")
+    assert [(call.args, call.kwargs) for call in messages.writeStream.mock_calls] == [
+        (("update",), {}),
+        (("kafka",), {}),
+        ((), {"kafka.bootstrap.servers": "broker.example:9092", "topic": "features"}),
+    ]
+
+
 def test_the_update_feed_keeps_no_state_for_closed_hours(spark, log, directory):
     for hours in ([0, 1, 5], [5.5, 0.5]):
         feed = run_update_feed(spark, log.append(*map(message, hours)), directory)
