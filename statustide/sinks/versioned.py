@@ -3,9 +3,14 @@
 Plain Parquet cannot be updated in place. Each change is therefore written to a folder of its own, and
 counts only once a marker file follows it. An interrupted change leaves the earlier table readable, and a
 change that is delivered twice under one number is applied once. A table has one writer at a time.
+
+A folder's name tells its number and the number that it builds on, so the listing is the table's manifest. It stays
+short because recent folders are merged once they outweigh the largest among them: the count of folders, and how
+often a row is rewritten, grow only with the logarithm of the number of changes.
 """
 
 import re
+from collections import deque
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -18,105 +23,152 @@ from statustide import files
 from statustide.operators.joins import join_null_safe
 from statustide.operators.ranking import first_per_key
 
-CHANGES_PER_SNAPSHOT = 32
-SNAPSHOTS_KEPT = 3
+FOLDERS_PER_MERGE = 8
+REWRITES_BEFORE_REMOVAL = 2
 
+_NOTHING = -1
 _MARKER = "_COMMITTED"
-_FOLDER = re.compile(rf"(?P<path>.*/(?P<number>\d+)-(?P<kind>changes|snapshot)-\w+)/{_MARKER}")
+_FOLDER = re.compile(rf"(?P<path>.*/(?P<number>\d+)-(?:snapshot|after(?P<base>\d+))-\w+)/{_MARKER}")
 
 
 class _Version(NamedTuple):
+    """A folder that holds the changes after ``base`` up to ``number``."""
+
     number: int
-    is_snapshot: bool
+    base: int
     path: str
 
 
 class VersionedTable:
-    """A table that is replaced as a whole or grows by added rows."""
+    """A table that is replaced as a whole or grows by added rows.
+
+    The states before and after the last change can always be read, and earlier ones until they are merged.
+    """
+
+    _merge_growth = 4
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self._written: list[tuple[_Version, files.OwnFolder]] = []
+        self._own: dict[_Version, files.OwnFolder] = {}
+        self._superseded: deque[list[files.OwnFolder]] = deque()
 
     @property
     def version(self) -> int:
         """The number of the last finished change; -1 before the first."""
-        return max((version.number for version in self._versions()), default=-1)
+        return max((version.number for version in self._list()), default=_NOTHING)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after the change numbered ``as_of``, by default the last."""
-        return self._resolve(self._versions(as_of))
+        return self._resolve(self._chain(as_of))
 
     def read_added_since(self, number: int) -> DataFrame:
         """The rows that the changes after the one numbered ``number`` have added."""
-        return self._scan([version.path for version in self._versions() if version.number > number])
+        return self._scan([version.path for version in self._chain(since=number)])
+
+    def outdated_folders(self) -> list[str]:
+        """The folders that neither of the last two states needs. A writer frees only those that it wrote itself."""
+        needed = {*self._chain(), *self._chain(self.version - 1)}
+        return [version.path for version in self._list() if version not in needed]
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, number, is_snapshot=True)
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add ``rows``; only they are written."""
+        """Add ``rows``; only they are written, and now and then a merge of recent additions."""
         self._commit(rows, number, is_snapshot=False)
 
-    def _versions(self, as_of: int | None = None) -> list[_Version]:
-        """The last snapshot, if there is one, and the changes since."""
-        current: list[_Version] = []
-        for found in map(_FOLDER.fullmatch, files.glob(self.spark, f"{self.path}/*/{_MARKER}")):
-            version = _Version(int(found["number"]), found["kind"] == "snapshot", found["path"])
-            if as_of is None or version.number <= as_of:
-                if version.is_snapshot:
-                    current.clear()
-                current.append(version)
-        return current
+    def add_and_forget(self, rows: DataFrame, number: int, needed: Column) -> None:
+        """Add the ``needed`` ones of ``rows``. Stored rows that no longer are go once they make up half the table."""
+        if self.version != _NOTHING:
+            stored = self.read(number - 1)
+            kept, total = stored.agg(F.count_if(needed), F.count("*")).first()
+            if 2 * kept <= total:
+                self.replace(stored.unionByName(rows).where(needed), number)
+                return
+        self.add(rows.where(needed), number)
+
+    def _list(self) -> list[_Version]:
+        markers = files.glob(self.spark, f"{self.path}/*/{_MARKER}")
+        if not all(found := [_FOLDER.fullmatch(marker) for marker in markers]):
+            raise ValueError(f"{self.path} holds folders of another layout; start the job in a new directory")
+        return [_Version(int(name["number"]), int(name["base"] or _NOTHING), name["path"]) for name in found]
+
+    def _chain(self, as_of: int | None = None, since: int = _NOTHING) -> list[_Version]:
+        """The fewest folders, oldest first, that lead from the state ``since`` to the state ``as_of``."""
+        listed = self._list()
+        states = {_NOTHING, *(state for version in listed for state in version[:2])}
+        state = max(number for number in states if as_of is None or number <= max(as_of, _NOTHING))
+        start, chain = max(number for number in states if number <= since), []
+        while state > start:
+            fitting = [version for version in listed if version.number == state and version.base >= start]
+            if not fitting:
+                raise FileNotFoundError(f"change {state} of {self.path} is no longer stored on its own")
+            chain.append(min(fitting))
+            state = chain[-1].base
+        return chain[::-1]
 
     def _scan(self, paths: Sequence[str], **options: str) -> DataFrame:
         if self.schema is None and not paths:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.options(**options).parquet(*paths)
+        rows = reader.options(**options).parquet(*paths)
+        # Known to be empty, a table drops out of the plans that join it.
+        return rows if paths else rows.limit(0)
 
-    def _resolve(self, versions: list[_Version]) -> DataFrame:
+    def _combine(self, versions: list[_Version]) -> DataFrame:
+        """The rows of one folder that has the effect of all these."""
         return self._scan([version.path for version in versions])
 
+    def _resolve(self, versions: list[_Version]) -> DataFrame:
+        return self._combine(versions)
+
     def _commit(self, rows: DataFrame, number: int | None, is_snapshot: bool) -> None:
-        if number is None:
-            self._write(rows, self.version + 1, is_snapshot)
-        elif not files.glob(self.spark, f"{self.path}/{number:012d}-*/{_MARKER}"):
-            self._write(rows, number, is_snapshot)
-        else:
+        chain = self._chain()
+        last = chain[-1].number if chain else _NOTHING
+        if number is not None and number <= last:
             # A stream's state advances only as its batch is computed, so a repeated batch still has to run.
             rows.write.format("noop").mode("append").save()
-
-    def _write(self, rows: DataFrame, number: int, is_snapshot: bool) -> None:
-        kind = "snapshot" if is_snapshot else "changes"
+            return
+        self._write(rows, last + 1 if number is None else number, _NOTHING if is_snapshot else last)
+        if not is_snapshot and len(chain) >= FOLDERS_PER_MERGE:
+            self._merge_recent(chain)
+
+    def _merge_recent(self, chain: list[_Version]) -> None:
+        sizes = [files.usage(self.spark, version.path).size for version in chain]
+        for first in range(len(chain) - FOLDERS_PER_MERGE + 1):
+            if sum(sizes[first:]) >= self._merge_growth * max(sizes[first:]):
+                rows = self._combine(chain[first:]) if first else self._resolve(chain)
+                self._write(rows, chain[-1].number, chain[first].base)
+                return
+
+    def _write(self, rows: DataFrame, number: int, base: int) -> None:
+        kind = "snapshot" if base == _NOTHING else f"after{base}"
         folder = files.OwnFolder(self.spark, self.path, f"{number:012d}-{kind}")
         self._write_files(rows, folder.path)
         files.touch(self.spark, f"{folder.path}/{_MARKER}")
         self.schema = self.schema or rows.schema
-        self._written.append((_Version(number, is_snapshot, folder.path), folder))
-        if is_snapshot:
-            self._drop_outdated()
+        # Superseded folders outlive a few more rewrites, since readers may still be using them.
+        if covered := [version for version in self._own if base < version.number <= number]:
+            self._superseded.append([self._own.pop(version) for version in covered])
+        self._own[_Version(number, base, folder.path)] = folder
+        if len(self._superseded) > REWRITES_BEFORE_REMOVAL:
+            for outdated in self._superseded.popleft():
+                outdated.remove()
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
-    def _drop_outdated(self) -> None:
-        """Free what this writer itself wrote before its last few snapshots, which readers may still use."""
-        snapshots = [index for index, (version, _) in enumerate(self._written) if version.is_snapshot]
-        if len(snapshots) >= SNAPSHOTS_KEPT:
-            for _, folder in self._written[: snapshots[-SNAPSHOTS_KEPT]]:
-                folder.remove()
-            del self._written[: snapshots[-SNAPSHOTS_KEPT]]
-
 
 class KeyedTable(VersionedTable):
     """A table with one row per key, in which an added row takes the place of the stored one.
 
-    A row that meets the condition ``deleted`` removes its key. Changes are folded into a new snapshot now
-    and then, so an upsert costs about the size of its rows and not that of the table.
+    The rows of one change must have distinct keys, and one that meets the condition ``deleted`` removes its key.
+    The whole table is rewritten only once the changes since its snapshot are as large as that snapshot.
     """
 
+    _merge_growth = 2
+
     def __init__(
         self,
         spark: SparkSession,
@@ -128,19 +180,16 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, schema)
         self.keys, self.deleted = keys, deleted
 
-    def add(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace ``rows``, which must have distinct keys."""
-        super().add(rows, number)
-        versions = self._versions()
-        if len(versions) > CHANGES_PER_SNAPSHOT:
-            self._write(self._resolve(versions), versions[-1].number, is_snapshot=True)
-
-    def _resolve(self, versions: list[_Version]) -> DataFrame:
+    def _combine(self, versions: list[_Version]) -> DataFrame:
         rows = self._scan([version.path for version in versions[:1]])
         if len(versions) > 1:
             changes = self._scan([version.path for version in versions[1:]])
             newest = changes if len(versions) == 2 else self._newest(changes)
             rows = join_null_safe(rows, changes.select(*self.keys), self.keys, "anti").unionByName(newest)
+        return rows
+
+    def _resolve(self, versions: list[_Version]) -> DataFrame:
+        rows = self._combine(versions)
         return rows if self.deleted is None else rows.where(~self.deleted)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
@@ -161,7 +210,7 @@ class PartitionedTable(VersionedTable):
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy(*self.partition_by).parquet(path)
 
-    def _resolve(self, versions: list[_Version]) -> DataFrame:
+    def _combine(self, versions: list[_Version]) -> DataFrame:
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         replaced: set[str] = set()
         parts = []

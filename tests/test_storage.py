@@ -84,7 +84,7 @@ def test_an_interrupted_change_leaves_the_earlier_table(spark, directory, monkey
 
 
 def test_upserts_and_deletes_survive_compaction(spark, directory, monkeypatch):
-    monkeypatch.setattr(versioned, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(versioned, "FOLDERS_PER_MERGE", 2)
     table = KeyedTable(spark, directory, ["key"], deleted=F.col("value") < 0)
     table.add(entries(spark, (0, "kept"), (0, "gone"), (0, None)))
     table.add(entries(spark, (-1, "gone")))
@@ -94,6 +94,36 @@ def test_upserts_and_deletes_survive_compaction(spark, directory, monkeypatch):
     assert not list(Path(directory).glob(f"{0:012d}-*"))
 
 
+def test_folders_stay_few_over_many_changes_and_a_restart(spark, directory, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_MERGE", 4)
+    for numbers in (range(25), range(25, 50)):
+        table = VersionedTable(spark, directory, "id long")
+        for number in numbers:
+            table.add(spark.range(number, number + 1, numPartitions=1), number)
+    assert len(list(Path(directory).iterdir())) < 35
+    assert len(list(Path(directory).iterdir())) - len(table.outdated_folders()) < 12
+    assert rows(table.read()) == [(number,) for number in range(50)]
+    assert (table.read(48).count(), rows(table.read_added_since(48))) == (49, [(49,)])
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, directory, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_MERGE", 3)
+    table = KeyedTable(spark, directory, ["key"], deleted=F.col("value") < 0)
+    table.add(spark.range(50_000).selectExpr("0 AS value", "STRING(id) AS key"))
+    for key in range(8):
+        table.add(entries(spark, (-1, str(key))))
+    assert len(list(Path(directory).glob("*-snapshot-*"))) == 1
+    assert table.read().count() == 50_000 - 8
+
+
+def test_rows_are_forgotten_once_they_are_half_the_table(spark, directory):
+    table, sizes = VersionedTable(spark, directory, "id long"), []
+    for number in range(5):
+        table.add_and_forget(spark.range(number, number + 1), number, F.col("id") > number - 3)
+        sizes.append(table.read().count())
+    assert sizes == [1, 2, 3, 4, 3]
+
+
 def test_a_writer_frees_only_its_own_snapshots(spark, directory):
     VersionedTable(spark, directory).replace(entries(spark, (0, "from an earlier run")))
     table = VersionedTable(spark, directory)
