@@ -1,13 +1,14 @@
 """Following accounts through the stream: their profiles, sessions, number and sudden fame."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statustide.files import work_folder
 from statustide.functions.columns import distinct_ids
 from statustide.functions.sketches import distinct_sketch
-from statustide.functions.time import period_start
-from statustide.operators.stored import store
+from statustide.functions.time import period_number, period_start
+from statustide.operators.joins import laid_out, lookup
+from statustide.operators.stored import store, temporary_tables
 from statustide.plans.features import HOURLY_OPEN, Windows
 from statustide.sinks.versioned import KeyedTable, VersionedTable
 from statustide.sinks.writers import to_table
@@ -17,6 +18,7 @@ from statustide.sources.topics import Topic, recorded_topic
 from statustide.streaming.runner import keep_current, run_streams
 
 SESSION_GAP_SECONDS = 1800
+SESSION_SCHEMA = "user_id string, first_time timestamp, last_time timestamp, statuses bigint, retweets bigint"
 _PROFILE_FIELDS = ("screen_name", "location", "followers_count", "friends_count", "statuses_count", "verified")
 
 # Each task merges its own rows into sessions first, so a busy account shuffles sessions and not statuses.
@@ -64,6 +66,33 @@ def posting_sessions(statuses: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     )
 
 
+def session_changes(statuses: DataFrame, sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The sessions that new ``statuses`` start or extend; one that is merged into another comes with no statuses."""
+    # Statuses within one period of the gap's length share a session. Folding them first leaves even the busiest
+    # author two rows an hour, so a window over one author is safe.
+    periods = statuses.where("author_id IS NOT NULL").groupBy("author_id", period_number("event_time", gap_seconds))
+    folded = periods.agg(F.min("event_time"), F.max("event_time"), F.count("*"), F.count_if("retweet"))
+    pieces = store(folded.toDF("user_id", "period", "first_time", "last_time", "statuses", "retweets"))
+    stored = lookup(sessions, pieces.select("user_id"), ["user_id"], "semi")
+
+    in_order = Window.partitionBy("user_id").orderBy("first_time", "period")
+    reached = F.max(F.unix_seconds("last_time")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.unix_seconds("first_time") - reached <= gap_seconds
+    absorbed = F.when(F.isnull("period") & (F.col("first_time") > F.col("start")), F.col("first_time"))
+    merged = (
+        pieces.rows.unionByName(stored, allowMissingColumns=True)
+        .withColumn("start", F.when(continues, None).otherwise(F.col("first_time")))
+        .withColumn("start", F.max("start").over(in_order))
+        .groupBy("user_id", "start")
+        .agg(F.max("last_time"), F.sum("statuses"), F.sum("retweets"), F.count("period"), F.collect_list(absorbed))
+        .toDF("user_id", "start", "last_time", "statuses", "retweets", "new_pieces", "absorbed")
+    )
+    affected = F.explode(F.array_append("absorbed", F.col("start")))
+    keyed = merged.where("new_pieces > 0").withColumn("first_time", affected)
+    remaining = "IF(first_time = start, statuses, 0) AS statuses"
+    return keyed.selectExpr("user_id", "first_time", "last_time", remaining, "retweets")
+
+
 def run_sessions(
     spark: SparkSession,
     topic: Topic,
@@ -73,13 +102,22 @@ def run_sessions(
 ) -> VersionedTable:
     """Keep the posting sessions in ``directory/output``.
 
-    Without a ``watermark`` all sessions stay open, and a late status may join two of them. With one, each
-    session is appended when it closes and its state is freed.
+    Without a ``watermark`` all sessions stay open, and a late status may join two of them; each batch upserts
+    only the sessions that it changes. With one, each session is appended when it closes and its state is freed.
     """
-    statuses = parse_statuses(topic.stream(spark), "author_id", "retweet")
-    sessions = posting_sessions(statuses.withWatermark("event_time", watermark) if watermark else statuses)
-    table = VersionedTable(spark, f"{directory}/output")
-    outputs = {"sessions": to_table(sessions, "append" if watermark else "complete", table)}
+
+    def upsert(arrived: DataFrame, batch: int) -> None:
+        with temporary_tables():
+            table.add(session_changes(arrived, table.read(batch - 1)), batch)
+
+    path, statuses = f"{directory}/output", parse_statuses(topic.stream(spark), "author_id", "retweet")
+    if watermark:
+        table = VersionedTable(spark, path)
+        writer = to_table(posting_sessions(statuses.withWatermark("event_time", watermark)), "append", table)
+    else:
+        table = KeyedTable(spark, path, ["user_id", "first_time"], SESSION_SCHEMA, deleted=F.col("statuses") == 0)
+        writer = statuses.select("author_id", "event_time", "retweet").writeStream.foreachBatch(upsert)
+    outputs = {"sessions": writer}
     run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval, _MERGE_BEFORE_SHUFFLE)
     return table
 
@@ -143,9 +181,9 @@ def run_mention_alerts(
     trigger_interval: str | None = None,
 ) -> KeyedTable:
     """Keep the alerts in ``directory/output``, judged against the archive's ``captures`` as of the start."""
-    usual = store(usual_mentions(captures)).rows
-    alerts = mention_alerts(parse_statuses(topic.stream(spark), "mention_ids"), usual, watermark)
-    return keep_current(topic, alerts, ["window_start", "account_id"], directory, trigger_interval)
+    with laid_out(store(usual_mentions(captures)), "account_id") as usual:
+        alerts = mention_alerts(parse_statuses(topic.stream(spark), "mention_ids"), usual, watermark)
+        return keep_current(topic, alerts, ["window_start", "account_id"], directory, trigger_interval)
 
 
 def stream_mention_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from statustide.files import work_folder
 from statustide.functions.columns import distinct_texts
 from statustide.functions.engagement import LIVE, Thresholds
+from statustide.operators.joins import laid_out
 from statustide.operators.ranking import top_k
 from statustide.operators.stored import store
 from statustide.plans.features import Windows
@@ -90,9 +91,9 @@ def run_new_hashtags(
     spark: SparkSession, topic: Topic, captures: DataFrame, directory: str, trigger_interval: str | None = None
 ) -> KeyedTable:
     """Keep the hashtags that none of the archive's ``captures`` has current in ``directory/output``."""
-    known = store(_uses(captures).select("hashtag").distinct()).rows
-    newcomers = new_hashtags(parse_statuses(topic.stream(spark), "hashtags", "author_id"), known)
-    return keep_current(topic, newcomers, ["hashtag"], directory, trigger_interval)
+    with laid_out(store(_uses(captures).select("hashtag").distinct()), "hashtag") as known:
+        newcomers = new_hashtags(parse_statuses(topic.stream(spark), "hashtags", "author_id"), known)
+        return keep_current(topic, newcomers, ["hashtag"], directory, trigger_interval)
 
 
 def stream_new_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

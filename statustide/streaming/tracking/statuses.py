@@ -1,45 +1,55 @@
 """Following single statuses through the stream: their redeliveries and their deletion."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statustide.files import work_folder
-from statustide.functions.time import whole_thousands
+from statustide.functions.time import DAY_SECONDS, HOUR_SECONDS, whole_thousands
+from statustide.operators.joins import fits_broadcast, lookup
+from statustide.operators.ranking import first_per_key
+from statustide.operators.stored import Stored, store, temporary_tables
 from statustide.sinks.versioned import VersionedTable
-from statustide.sinks.writers import to_parquet, to_table
 from statustide.sources.messages import POSITION, parse_notices, parse_statuses
 from statustide.sources.topics import Topic, recorded_topic
-from statustide.streaming.runner import NO_EMPTY_BATCHES, run_streams
+from statustide.streaming.runner import run_streams
+
+_PLACE = "msg_partition bigint, msg_offset bigint"
+PASSED_SCHEMA = f"{_PLACE}, id string, created_at bigint, lang string, favorite_count int"
+WAITING_SCHEMA = f"{_PLACE}, micros bigint, id string, account string, is_notice boolean"
+MATCH_SCHEMA = f"{_PLACE}, notice_partition bigint, notice_offset bigint, id string, delay_ms bigint, by_author boolean"
 
 _PASSED_COLUMNS = ("created_at", "lang", "favorite_count")
+_LEAST_DELAY_MICROS, _GREATEST_DELAY_MICROS = -HOUR_SECONDS * 10**6, DAY_SECONDS * 10**6
 
 
-def first_deliveries(statuses: DataFrame) -> DataFrame:
-    """Pass on the first record of each status id, and every record without one. Write it in update mode.
+def first_deliveries(statuses: DataFrame, passed: DataFrame) -> DataFrame:
+    """Of a batch, every record without an ``id``, and the earliest record of each id that has not ``passed`` before.
 
-    ``dropDuplicates`` would keep an arbitrary record of a batch and shuffle all copies of a status to one
-    task. A minimum picks the earliest and shrinks the copies before the shuffle. Since it starts with the
-    time of the batch, a winner from an earlier batch stays the winner and is known to have passed already.
+    Copies of a status shrink before the shuffle. Of the earlier rows only the ids within the batch's range are
+    read, and they are not shuffled unless the batch is too large to broadcast.
     """
-    arrival = F.struct("batch_time", "msg_time", *POSITION, *_PASSED_COLUMNS)
-    own_key = F.when(F.col("status_id").isNull(), F.concat_ws("/", *POSITION))
-    return (
-        statuses.withColumn("batch_time", F.current_timestamp())
-        .groupBy("status_id", own_key.alias("own_key"))
-        .agg(F.min(arrival).alias("first"))
-        .where(F.col("first.batch_time") == F.current_timestamp())
-        .selectExpr("status_id AS id", "first.*")
-        .select(*POSITION, "id", *_PASSED_COLUMNS)
-    )
+    keyed = statuses.withColumn("own_key", F.when(F.isnull("id"), F.struct(*POSITION)))
+    firsts = store(first_per_key(keyed, ["id", "own_key"], ["msg_time", *POSITION]), low=F.min("id"), high=F.max("id"))
+    ids = firsts.rows.select("id")
+    in_range = passed.select("id").where(F.col("id").between(firsts.metrics["low"], firsts.metrics["high"]))
+    seen = in_range.join(F.broadcast(ids) if fits_broadcast(firsts) else ids, "id", "semi")
+    unseen = firsts.rows.where("id IS NOT NULL").join(seen, "id", "anti")
+    return unseen.unionByName(firsts.rows.where("id IS NULL")).select(*passed.columns)
 
 
 def run_redelivery_filter(
     spark: SparkSession, topic: Topic, directory: str, trigger_interval: str | None = None
 ) -> VersionedTable:
-    """Append each status once to ``directory/output``; seen ids are remembered for good, across restarts."""
-    passed = first_deliveries(parse_statuses(topic.stream(spark), "status_id", *_PASSED_COLUMNS))
-    table = VersionedTable(spark, f"{directory}/output")
-    outputs = {"passed": to_table(passed, "update", table)}
+    """Append each status once to ``directory/output``. That table is all that the job remembers."""
+    table = VersionedTable(spark, f"{directory}/output", PASSED_SCHEMA)
+
+    def pass_on(arrived: DataFrame, batch: int) -> None:
+        with temporary_tables():
+            table.add(first_deliveries(arrived, table.read(batch - 1)).sortWithinPartitions("id"), batch)
+
+    statuses = parse_statuses(topic.stream(spark), "status_id", *_PASSED_COLUMNS)
+    records = statuses.selectExpr(*POSITION, "msg_time", "status_id AS id", *_PASSED_COLUMNS)
+    outputs = {"passed": records.writeStream.foreachBatch(pass_on)}
     run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval)
     return table
 
@@ -49,52 +59,72 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_redelivery_filter(spark, recorded_topic(data_dir), work_folder(spark, "first-deliveries")).read()
 
 
-def match_deletions(statuses: DataFrame, notices: DataFrame, salts: int, disorder: str = "1 hour") -> DataFrame:
+def match_deletions(arrived: Stored, waiting: DataFrame) -> DataFrame:
     """Pair each status record with every notice for it that arrives from an hour before to a day after it.
 
-    Records are forgotten once nothing can match them, allowing for ``disorder`` in arrival times. The
-    records of one status are spread over ``salts`` state partitions, and each notice goes to all of these.
+    Both tables hold statuses and notices. Only the pairs that the ``arrived`` records complete are returned. A small
+    batch is broadcast; otherwise an id is salted in proportion to its records, and only if it is hot.
     """
-    posted = statuses.select(
-        *POSITION, "msg_time", "status_id", "author_id", F.pmod(F.hash(*POSITION), F.lit(salts)).alias("salt")
-    ).withWatermark("msg_time", disorder)
-    deleted = notices.selectExpr(
-        "msg_partition AS notice_partition",
-        "msg_offset AS notice_offset",
-        "msg_time AS notice_time",
-        "status_id AS id",
-        "user_id",
-        f"explode(sequence(0, {salts - 1:d})) AS notice_salt",
-    ).withWatermark("notice_time", disorder)
-    # Spark adds 24 hours as a calendar day of the session's zone, which may last 23 or 25; two halves are exact.
-    matches = F.expr(
-        "status_id = id AND salt = notice_salt AND notice_time >= msg_time - INTERVAL 1 HOUR"
-        " AND notice_time <= msg_time + INTERVAL 12 HOURS + INTERVAL 12 HOURS"
-    )
-    return posted.join(deleted, matches).select(
-        *POSITION,
-        "notice_partition",
-        "notice_offset",
+    record = F.struct(*POSITION, "micros", "account")
+    is_notice = F.col("is_notice")
+    statuses = arrived.rows.unionByName(waiting).where(~is_notice).select("id", record.alias("status"))
+    by_notice = lookup(statuses, arrived.where(is_notice).select("id", record.alias("notice")), ["id"])
+    early_notices = waiting.where(is_notice).select("id", record.alias("notice"))
+    new_statuses = arrived.rows.where(~is_notice).select("id", record.alias("status"))
+    awaited = store(early_notices.join(new_statuses.select("id").distinct(), "id", "semi"))
+    pairs = by_notice.unionByName(lookup(new_statuses, awaited, ["id"]))
+
+    delay = F.col("notice.micros") - F.col("status.micros")
+    return pairs.where(delay.between(_LEAST_DELAY_MICROS, _GREATEST_DELAY_MICROS)).select(
+        "status.msg_partition",
+        "status.msg_offset",
+        F.col("notice.msg_partition").alias("notice_partition"),
+        F.col("notice.msg_offset").alias("notice_offset"),
         "id",
-        whole_thousands(F.unix_micros("notice_time") - F.unix_micros("msg_time")).alias("delay_ms"),
-        (F.col("user_id") == F.col("author_id")).alias("by_author"),
+        whole_thousands(delay).alias("delay_ms"),
+        (F.col("notice.account") == F.col("status.account")).alias("by_author"),
     )
 
 
+def _can_still_match(records: DataFrame, disorder_seconds: int) -> Column:
+    """Whether the other stream has yet to move past a record. That is so for as long as its progress is unknown."""
+    progress = dict(records.groupBy("is_notice").agg(F.max("micros") - disorder_seconds * 10**6).collect())
+    awaits_status = F.col("micros") - _LEAST_DELAY_MICROS >= progress.get(False)
+    awaits_notice = F.col("micros") + _GREATEST_DELAY_MICROS >= progress.get(True)
+    return F.coalesce(F.when(F.col("is_notice"), awaits_status).otherwise(awaits_notice), F.lit(True))
+
+
 def run_deletion_match(
     spark: SparkSession,
     topic: Topic,
     deletions: Topic,
     directory: str,
-    salts: int = 8,
+    disorder_seconds: int = HOUR_SECONDS,
     trigger_interval: str | None = None,
 ) -> DataFrame:
-    """Append each match once to ``directory/output`` and return them. Keep ``salts`` across restarts."""
-    statuses = parse_statuses(topic.stream(spark), "status_id", "author_id")
-    matches = match_deletions(statuses, parse_notices(deletions.stream(spark)), salts)
-    outputs = {"matches": to_parquet(matches, f"{directory}/output")}
-    run_streams(spark, [topic, deletions], outputs, f"{directory}/checkpoint", trigger_interval, NO_EMPTY_BATCHES)
-    return spark.read.schema(matches.schema).parquet(f"{directory}/output")
+    """Append each match once to ``directory/output`` and return them.
+
+    Each record waits, stored once, in ``directory/waiting``. It is forgotten when nothing can match it any more,
+    allowing for ``disorder_seconds`` in the arrival times.
+    """
+    waiting = VersionedTable(spark, f"{directory}/waiting", WAITING_SCHEMA)
+    matches = VersionedTable(spark, f"{directory}/output", MATCH_SCHEMA)
+
+    def match(records: DataFrame, batch: int) -> None:
+        with temporary_tables():
+            arrived, earlier = store(records), waiting.read(batch - 1)
+            matches.add(match_deletions(arrived, earlier), batch)
+            needed = _can_still_match(earlier.unionByName(arrived.rows), disorder_seconds)
+            waiting.add_and_forget(arrived.rows, batch, needed)
+
+    shared = (*POSITION, "unix_micros(msg_time) AS micros", "status_id AS id")
+    statuses = parse_statuses(topic.stream(spark), "status_id", "author_id").where("status_id IS NOT NULL")
+    both = statuses.selectExpr(*shared, "author_id AS account", "false AS is_notice").union(
+        parse_notices(deletions.stream(spark)).selectExpr(*shared, "user_id", "true")
+    )
+    outputs = {"matches": both.writeStream.foreachBatch(match)}
+    run_streams(spark, [topic, deletions], outputs, f"{directory}/checkpoint", trigger_interval)
+    return matches.read()
 
 
 def stream_deletion_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,23 @@ A status is a vector of its content words and hashtags. Terms weigh by their rar
 surge (He et al., "Bursty Feature Representation for Clustering Text Streams", SDM 2007). A story is the
 centroid of its statuses. Statuses that are led by the same surging term propose a story, which breaks unless
 that term already belongs to another. Every status then joins the closest of the stories that its terms belong
-to, if that one is close enough.
+to, if that one is close enough. Statuses that join none wait until their hour ends, and are offered again when one
+of their terms surges, so a story keeps the statuses that made it break however short the triggers are.
 
 All times are arrival times, which late or wrongly dated statuses cannot disturb.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statustide.files import work_folder
-from statustide.functions.columns import with_total_marker
+from statustide.functions.columns import in_rank_order, with_total_marker
 from statustide.functions.text import topical_terms
 from statustide.functions.time import HOUR_SECONDS, period_number
-from statustide.operators.joins import lookup
+from statustide.operators.joins import join_null_safe, lookup
 from statustide.operators.ranking import first_per_key, top_k
 from statustide.operators.stored import Stored, store, temporary_tables
 from statustide.sinks.versioned import KeyedTable, VersionedTable
@@ -28,10 +29,17 @@ from statustide.sources.tables import read_stop_words, table_path
 from statustide.sources.topics import BatchedReplay, Topic, by_arrival_date
 from statustide.streaming.runner import run_streams
 
-USAGE_SCHEMA = "term string, hour bigint, author_id string, authors bigint"
+_ARRIVAL = "msg_partition bigint, msg_offset bigint, msg_time timestamp"
+POST_SCHEMA = f"{_ARRIVAL}, author_id string, hour bigint, terms array<string>"
+USAGE_SCHEMA = "term string, hour bigint, authors bigint"
+MEMBER_SCHEMA = (
+    f"{_ARRIVAL}, story_id string, broke_at timestamp, similarity double,"
+    " vector array<struct<term string, weight double>>"
+)
+CENTROID_SCHEMA = "story_id string, term string, weight double"
 STORY_SCHEMA = (
-    "story_id string, broke_at timestamp, last_seen timestamp, statuses bigint,"
-    " centroid array<struct<weight double, term string>>"
+    "story_id string, broke_at timestamp, last_seen timestamp, statuses bigint, norm double, heaviest double,"
+    " terms array<string>"
 )
 
 
@@ -41,7 +49,8 @@ class StoryRules:
 
     A surge takes ``least_authors`` within an hour, ``surge_factor`` times the term's share of the
     ``memory_hours`` before, and a likelihood-ratio statistic of ``least_evidence``; chance reaches 25 less
-    than once in a million.
+    than once in a million. In a centroid, a status counts ``recency_gain`` more for each hour since the story
+    broke. A story is shown by its ``shown_terms`` heaviest terms, but compared by all.
     """
 
     least_authors: int = 8
@@ -49,8 +58,8 @@ class StoryRules:
     least_evidence: float = 25.0
     memory_hours: int = 24
     least_similarity: float = 0.35
-    centroid_terms: int = 12
-    centroid_decay: float = 0.8
+    recency_gain: float = 0.25
+    shown_terms: int = 12
 
 
 def _with_terms(statuses: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -59,18 +68,17 @@ def _with_terms(statuses: DataFrame, stop_words: Collection[str]) -> DataFrame:
     return statuses.select(*POSITION, "msg_time", "author_id", hour, terms)
 
 
-def _add_usage(usage: DataFrame, posts: DataFrame, open_hour: int) -> DataFrame:
-    """Add the ``authors`` of each term and hour; the null term counts all. One account cannot make a term surge.
+def _uses(posts: DataFrame) -> DataFrame:
+    """A row for each ``term`` of each post; the null term stands for any."""
+    return posts.withColumn("term", F.explode(with_total_marker("terms")))
 
-    The ``open_hour`` keeps a row per author, so that its next batch does not count them again.
-    """
-    marked = posts.where("author_id IS NOT NULL").withColumn("term", F.explode(with_total_marker("terms")))
-    return (
-        usage.unionByName(marked.selectExpr("term", "hour", "author_id", "1L AS authors"))
-        .distinct()
-        .groupBy("term", "hour", F.when(F.col("hour") >= open_hour, F.col("author_id")).alias("author_id"))
-        .agg(F.sum("authors").alias("authors"))
-    )
+
+def _new_authors(posts: Stored, earlier: DataFrame) -> DataFrame:
+    """Per term and hour, the ``authors`` whom no ``earlier`` post has counted. One account cannot make a term surge."""
+    signed = posts.where(F.isnotnull("author_id"))
+    again = earlier.join(signed.rows.select("author_id").distinct(), "author_id", "semi")
+    counted, arrived = (_uses(rows).select("term", "hour", "author_id") for rows in (again, signed.rows))
+    return arrived.subtract(counted).groupBy("term", "hour").agg(F.count("*").alias("authors"))
 
 
 def _weigh_terms(usage: DataFrame, first_hour: int, rules: StoryRules) -> DataFrame:
@@ -98,7 +106,7 @@ def _weigh_terms(usage: DataFrame, first_hour: int, rules: StoryRules) -> DataFr
 
 
 def _vectorize(posts: DataFrame, weights: Stored) -> DataFrame:
-    """Each status's ``vector`` of weighted terms, its ``norm``, and its heaviest surging term as ``lead``."""
+    """Each status's unit ``vector`` of weighted terms, and its heaviest surging term as ``lead``."""
     terms = posts.select(*POSITION, "msg_time", "hour", F.explode("terms").alias("term"))
     return (
         lookup(terms, weights, ["term", "hour"])
@@ -108,105 +116,129 @@ def _vectorize(posts: DataFrame, weights: Stored) -> DataFrame:
             F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
             F.max(F.when(F.col("surges"), F.struct("weight", "term")))["term"].alias("lead"),
         )
+        .withColumn("vector", F.expr("transform(vector, entry -> struct(entry.term term, entry.weight / norm weight))"))
+        .drop("norm")
     )
 
 
-def _unit_weights(vectors: DataFrame, key: str) -> DataFrame:
-    entries = vectors.select(key, "msg_time", "norm", F.inline("vector"))
-    return entries.selectExpr(key, "msg_time", "term", "weight / norm AS weight")
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("story_id", "term").agg(F.sum("weight").alias("weight"))
 
 
-def _centroids(weights: DataFrame, key: str, rules: StoryRules) -> DataFrame:
-    """Per ``key``, its heaviest summed terms as ``centroid``, and their earliest use as ``broke_at``."""
-    sums = weights.groupBy(key, "term").agg(F.sum("weight").alias("weight"), F.min("msg_time").alias("since"))
-    heaviest = top_k(sums, [key], [F.desc("weight"), "term"], rules.centroid_terms)
-    centroid = F.sort_array(F.collect_list(F.struct("weight", "term")), asc=False)
-    return heaviest.groupBy(key).agg(centroid.alias("centroid"), F.min("since").alias("broke_at"))
+def _extent() -> list[Column]:
+    """Aggregate the rows of a centroid to its ``norm`` and its ``heaviest`` weight."""
+    return [F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.max("weight").alias("heaviest")]
 
 
-def _index_stories(vectors: DataFrame, running: DataFrame, batch: int, rules: StoryRules) -> DataFrame:
+def _propose(vectors: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+    """A story for each lead term, and the centroids of the statuses that these terms lead."""
+    led = vectors.where("lead IS NOT NULL").select("lead", "msg_time", F.inline("vector"))
+    summed = led.groupBy(F.concat_ws("/", F.lit(batch), "lead").alias("story_id"), "lead", "term")
+    centroids = store(summed.agg(F.sum("weight").alias("weight"), F.min("msg_time").alias("since"))).rows
+    stories = centroids.groupBy("story_id", "lead").agg(F.min("since").alias("broke_at"), *_extent())
+    return stories, centroids.select("story_id", "term", "weight")
+
+
+def _index_stories(stories: DataFrame, centroids: DataFrame) -> DataFrame:
     """The one ``story`` that owns each ``term``, among those whose centroid it helps to define.
 
     Running stories come first, then heavier ones. A proposal that does not own its lead term is withdrawn.
     """
-    proposals = _centroids(_unit_weights(vectors.where("lead IS NOT NULL"), "lead"), "lead", rules)
-    named = proposals.withColumn("story_id", F.concat_ws("/", F.lit(batch), "lead"))
-    defining = F.filter("centroid", lambda entry: 2 * entry["weight"] >= F.col("centroid")[0]["weight"])["term"]
-    claims = named.unionByName(running, allowMissingColumns=True).withColumn("term", F.explode(defining))
-    standing = F.struct(F.isnull("lead"), F.col("centroid")[0]["weight"], "story_id")
-    story = F.struct("story_id", "lead", "broke_at", "centroid")
+    claims = centroids.join(stories, "story_id").where("2 * weight >= heaviest")
+    standing = F.struct(F.isnull("lead"), "heaviest", "story_id")
+    story = F.struct("story_id", "lead", "broke_at", "norm")
     owners = claims.groupBy("term").agg(F.max_by(story, standing).alias("story"))
     owns_lead = F.bool_or(F.expr("coalesce(story.lead, term) = term")).over(Window.partitionBy("story.story_id"))
     return owners.withColumn("stands", owns_lead).where("stands").drop("stands")
 
 
-def _assign(vectors: DataFrame, index: Stored, rules: StoryRules) -> DataFrame:
+def _assign(vectors: DataFrame, index: Stored, centroids: DataFrame, rules: StoryRules) -> DataFrame:
     """Each status that is close enough to a story, with its ``vector``, the closest story and their ``similarity``.
 
     A status meets only the owners of its terms, so the work does not grow with the number of stories.
     """
-
-    def over_centroid(part: Callable[[Column, Column], Column]) -> Column:
-        return F.aggregate("centroid", F.lit(0.0), lambda total, entry: total + part(entry["term"], entry["weight"]))
-
-    product = over_centroid(lambda term, weight: weight * F.zeroifnull(F.try_element_at("weight_of", term)))
-    centroid_norm = F.sqrt(over_centroid(lambda _, weight: weight * weight))
-    close = (
-        lookup(vectors.withColumn("term", F.explode("vector.term")), index, ["term"])
-        .where("story.broke_at <= msg_time")
-        .withColumns({"centroid": F.col("story.centroid"), "weight_of": F.map_from_entries("vector")})
-        .withColumn("similarity", product / centroid_norm / F.col("norm"))
-        .where(F.col("similarity") >= rules.least_similarity)
-        .select(*POSITION, "msg_time", "story.story_id", "similarity", "vector", "norm")
-    )
-    return first_per_key(close, POSITION, [F.desc("similarity"), "story_id"])
+    owners = lookup(vectors.withColumn("term", F.explode("vector.term")), index, ["term"])
+    met = owners.where("story.broke_at <= msg_time").select(*POSITION, "msg_time", "vector", "story.*").distinct()
+    entries = met.select("*", F.inline("vector")).withColumnRenamed("weight", "own_weight")
+    similarity = F.sum(F.col("own_weight") * F.col("weight") / F.col("norm")).alias("similarity")
+    scored = entries.join(centroids, ["story_id", "term"]).groupBy(*met.columns).agg(similarity)
+    closest = first_per_key(scored, POSITION, [F.desc("similarity"), "story_id"])
+    close = closest.where(F.col("similarity") >= rules.least_similarity)
+    return close.select(*POSITION, "msg_time", "story_id", "broke_at", "similarity", "vector")
 
 
 class StoryTracker:
-    """The tables of story detection: recent term ``usage``, the ``members`` of stories, and the ``stories``.
+    """The tables of story detection. A batch adds to each only the rows that it brings or changes.
 
-    A story's row appears with the batch in which it breaks. It takes no more statuses once it has been
+    ``open_posts`` are the statuses of the hour under way, ``usage`` adds up to the recent authors of each term and
+    hour, ``members`` says which story a status joined, and ``centroids`` has a row for every term of every story.
+    A row of ``stories`` appears with the batch in which it breaks. A story takes no more statuses once it has been
     silent for the length of the memory.
     """
 
-    def __init__(
-        self, spark: SparkSession, directory: str, stop_words: Collection[str], rules: StoryRules = StoryRules()
-    ) -> None:
-        self.stop_words, self.rules = stop_words, rules
+    def __init__(self, spark: SparkSession, directory: str, rules: StoryRules = StoryRules()) -> None:
+        self.rules = rules
+        self.open_posts = VersionedTable(spark, f"{directory}/open_posts", POST_SCHEMA)
         self.usage = VersionedTable(spark, f"{directory}/usage", USAGE_SCHEMA)
-        self.members = VersionedTable(spark, f"{directory}/members")
+        self.members = VersionedTable(spark, f"{directory}/members", MEMBER_SCHEMA)
+        self.centroids = KeyedTable(spark, f"{directory}/centroids", ["story_id", "term"], CENTROID_SCHEMA)
         self.stories = KeyedTable(spark, f"{directory}/stories", ["story_id"], STORY_SCHEMA)
 
-    def absorb(self, statuses: DataFrame, batch: int) -> None:
-        """Take in one batch. It builds on the state before it, so a retry comes to the same result."""
+    def absorb(self, posts: DataFrame, batch: int) -> None:
+        """Take in one batch of posts. It builds on the state before it, so a retry comes to the same result."""
         with temporary_tables():
-            posts = store(_with_terms(statuses, self.stop_words), first_hour=F.min("hour"), last_hour=F.max("hour"))
-            if (first_hour := posts.metrics["first_hour"]) is None:
+            arrived = store(posts, first_hour=F.min("hour"), last_hour=F.max("hour"))
+            if (first_hour := arrived.metrics["first_hour"]) is None:
                 return
-            oldest_hour = first_hour - self.rules.memory_hours
-            remembered = self.usage.read(batch - 1).where(F.col("hour") >= oldest_hour)
-            self.usage.replace(_add_usage(remembered, posts.rows, posts.metrics["last_hour"]), batch)
+            oldest_hour, hour = first_hour - self.rules.memory_hours, F.col("hour")
+            earlier = self.open_posts.read(batch - 1).where(hour >= first_hour)
+            self.usage.add_and_forget(_new_authors(arrived, earlier), batch, hour >= oldest_hour)
+            self.open_posts.add_and_forget(arrived.rows, batch, hour >= arrived.metrics["last_hour"])
+            vectors = self._offer(arrived.rows, earlier, first_hour, batch)
 
-            weights = store(_weigh_terms(self.usage.read(batch), first_hour, self.rules))
-            vectors = store(_vectorize(posts.rows, weights)).rows
             is_running = period_number("last_seen", HOUR_SECONDS) >= oldest_hour
-            running = store(self.stories.read(batch - 1).where(is_running)).rows
-            index = store(_index_stories(vectors, running, batch, self.rules))
-            self.members.add(_assign(vectors, index, self.rules), batch)
-            self.stories.add(self._grow(running, self.members.read_added_since(batch - 1)), batch)
-
-    def _grow(self, running: DataFrame, members: DataFrame) -> DataFrame:
-        """The new rows of the stories that ``members`` joined."""
-        earlier = running.selectExpr("story_id", "broke_at AS msg_time", "inline(centroid)")
-        faded = earlier.withColumn("weight", F.col("weight") * self.rules.centroid_decay)
+            running, known = self.stories.read(batch - 1).where(is_running), self.centroids.read(batch - 1)
+            proposals, proposed = _propose(vectors, batch)
+            centroids = known.unionByName(proposed)
+            index = store(_index_stories(proposals.unionByName(running, allowMissingColumns=True), centroids))
+            self.members.add(_assign(vectors, index, centroids, self.rules), batch)
+            self._grow(running, known, self.members.read_added_since(batch - 1), batch)
+
+    def _offer(self, posts: DataFrame, earlier: DataFrame, first_hour: int, batch: int) -> DataFrame:
+        """The vectors of the new posts, and of the ``earlier`` ones without a story in which a term now surges."""
+
+        def weigh(offered: DataFrame) -> Stored:
+            usage = join_null_safe(self.usage.read(batch), _uses(offered).select("term").distinct(), ["term"], "semi")
+            return store(_weigh_terms(usage, first_hour, self.rules))
+
+        weights = weigh(posts)
+        if not earlier.isEmpty():
+            stirred = lookup(_uses(earlier), weights.where(F.col("surges")), ["term", "hour"], "semi").drop("term")
+            since = F.timestamp_seconds(F.lit(first_hour * HOUR_SECONDS))
+            assigned = self.members.read(batch - 1).where(F.col("msg_time") >= since)
+            posts = store(posts.unionByName(stirred.distinct().join(assigned, list(POSITION), "anti"))).rows
+            weights = weigh(posts)
+        return store(_vectorize(posts, weights)).rows
+
+    def _grow(self, running: DataFrame, known: DataFrame, members: DataFrame, batch: int) -> None:
+        """Write the changed terms and the new rows of the stories that ``members`` joined."""
+        hours = (F.unix_seconds("msg_time") - F.unix_seconds("broke_at")) / HOUR_SECONDS
+        weighted = F.col("weight") * (1 + self.rules.recency_gain * hours)
+        gains = members.select("*", F.inline("vector")).select("story_id", "term", weighted.alias("weight"))
+        touched = known.join(gains.select("story_id", "term").distinct(), ["story_id", "term"], "semi")
+        self.centroids.add(_summed(gains.unionByName(touched)), batch)
+
         sizes = (
-            members.selectExpr("story_id", "msg_time AS last_seen", "1L AS statuses", "true AS grew")
-            .unionByName(running.selectExpr("story_id", "last_seen", "statuses", "false AS grew"))
-            .groupBy("story_id")
+            members.selectExpr("story_id", "broke_at", "msg_time AS last_seen", "1L AS statuses", "true AS grew")
+            .unionByName(running.selectExpr("story_id", "broke_at", "last_seen", "statuses", "false AS grew"))
+            .groupBy("story_id", "broke_at")
             .agg(F.sum("statuses").alias("statuses"), *(F.max(name).alias(name) for name in ("last_seen", "grew")))
         )
-        centroids = _centroids(faded.unionByName(_unit_weights(members, "story_id")), "story_id", self.rules)
-        return sizes.where("grew").join(centroids, "story_id").select(*running.columns)
+        grown = self.centroids.read(batch).join(members.select("story_id").distinct(), "story_id", "semi")
+        leading = top_k(grown, ["story_id"], [F.desc("weight"), "term"], self.rules.shown_terms)
+        shown = leading.groupBy("story_id").agg(in_rank_order("term").alias("terms"))
+        described = grown.groupBy("story_id").agg(*_extent()).join(shown, "story_id")
+        self.stories.add(sizes.where("grew").join(described, "story_id").select(*running.columns), batch)
 
 
 def run_story_detection(
@@ -218,9 +250,9 @@ def run_story_detection(
     trigger_interval: str | None = None,
 ) -> StoryTracker:
     """Keep the stories of ``topic`` and their members current under ``directory/output``."""
-    tracker = StoryTracker(spark, f"{directory}/output", stop_words, rules)
-    statuses = parse_statuses(topic.stream(spark), "author_id", "hashtags")
-    outputs = {"stories": statuses.writeStream.foreachBatch(tracker.absorb)}
+    tracker = StoryTracker(spark, f"{directory}/output", rules)
+    posts = _with_terms(parse_statuses(topic.stream(spark), "author_id", "hashtags"), stop_words)
+    outputs = {"stories": posts.writeStream.foreachBatch(tracker.absorb)}
     run_streams(spark, [topic], outputs, f"{directory}/checkpoint", trigger_interval)
     return tracker
 
@@ -230,4 +262,4 @@ def stream_story_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     directory = work_folder(spark, "stories")
     replay = BatchedReplay(table_path(data_dir, "status_topic"), f"{directory}/replay", by_arrival_date)
     stories = run_story_detection(spark, replay, directory, read_stop_words(spark, data_dir)).stories.read()
-    return stories.selectExpr("story_id", "broke_at", "last_seen", "statuses", "centroid.term AS terms")
+    return stories.select("story_id", "broke_at", "last_seen", "statuses", "terms")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statustide.operators.graph.adjacency import message_passing
+from statustide.operators.joins import laid_out
 from statustide.operators.stored import store
 from statustide.plans import features
 from statustide.plans.hashtags.trends import top_hashtags_daily
@@ -66,3 +67,10 @@ def test_a_step_of_message_passing_does_not_shuffle_the_edges(spark, as_if_large
         plan = plan_of(send(spark.range(3).select(F.col("id").cast("string").alias("vertex"))))
     assert "InMemoryTableScan" in plan
     assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_a_table_that_is_laid_out_is_not_shuffled_again(spark, plan_of):
+    with laid_out(store(spark.range(100)), "id") as static:
+        plan = plan_of(spark.range(1000).select((F.col("id") % 7).alias("id")).join(static, "id"))
+    assert "InMemoryTableScan" in plan
+    assert plan.count("ENSURE_REQUIREMENTS") == 1

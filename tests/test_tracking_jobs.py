@@ -2,7 +2,9 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
+from statustide.sinks.versioned import VersionedTable
 from statustide.sources.archive import read_captures
 from statustide.streaming.tracking import authors, hashtags, statuses
 from statustide.streaming.tracking.stories import run_story_detection, stream_story_detection
@@ -29,6 +31,14 @@ def test_only_the_first_delivery_passes(spark, log, directory):
     assert rows(table.read(), "msg_offset", "id") == [(1, "7"), (3, None), (5, "8"), (6, None)]
 
 
+def test_a_redelivery_is_dropped_whatever_the_clocks_say(spark, log, directory):
+    for arrival in (100, 0):
+        topic = log.append(message(0, arrival, Id="7"), message(Id=None))
+        table = statuses.run_redelivery_filter(spark, topic, directory)
+    assert rows(table.read(), "msg_offset", "id") == [(0, "7"), (1, None), (3, None)]
+    assert not list(Path(directory).glob("checkpoint/*/state"))
+
+
 def test_deletions_match_across_batches_up_to_both_bounds(spark, log, tmp_path, directory):
     deletions = GrowingLog(tmp_path / "deletions")
 
@@ -41,8 +51,8 @@ def test_deletions_match_across_batches_up_to_both_bounds(spark, log, tmp_path,
     run([("2", 2), ("3", 100)], [("1", 24), ("1", 24.001), ("4", 100)])
     matches = run([("5", 101)], [("3", 101)])
     assert rows(matches, "id", "delay_ms") == [("1", 86_400_000), ("2", -3_600_000), ("3", 3_600_000)]
-    kept = spark.read.format("statestore").option("joinSide", "left").load(f"{directory}/checkpoint/matches")
-    assert rows(kept, "value.status_id") == [("3",), ("5",)]
+    kept = VersionedTable(spark, f"{directory}/waiting").read()
+    assert rows(kept, "is_notice", "id") == [(False, "3"), (False, "5"), (True, "3"), (True, "4")]
 
 
 def test_a_late_status_never_overwrites_a_newer_profile(spark, log, directory):
@@ -68,6 +78,7 @@ def test_a_late_status_joins_two_sessions(spark, log, directory):
         [message(0.5, Retweet=True)],
     )
     assert rows(table.read(), "statuses", "retweets") == [(1, 0), (3, 1)]
+    assert rows(table.read_added_since(0), "first_time", "statuses") == [(at(0), 3), (at(1), 0)]
 
 
 def test_with_a_watermark_sessions_are_appended_as_they_close(spark, log, directory):
@@ -114,17 +125,29 @@ def test_an_alert_is_raised_by_the_batch_that_completes_it(spark, log, make_data
     assert rows(table.read()) == [(at(0), "known", 3, 1.0), (at(0), "new", 3, 0.0)]
 
 
+# The chatter and the news are made up for the tests.
+CHATTER = [first + second for first in ("ba", "do", "ki", "lu", "me") for second in ("n", "sh", "r", "x")]
+
+
+def small_talk(hours):
+    pick, posts = random.Random(1), ((hour, str(author)) for hour in hours for author in range(50))
+    return [message(hour, author_id=author, Text=" ".join(pick.sample(CHATTER, 4))) for hour, author in posts]
+
+
+def test_a_story_keeps_the_statuses_of_earlier_triggers_and_all_their_terms(spark, log, directory):
+    news = [message(11.1 + n / 50, author_id=f"w{n}", Text=f"whale stranded {CHATTER[n]}") for n in range(20)]
+    for batch in (small_talk(range(12)) + news[:7], news[7:]):
+        tracker = run_story_detection(spark, log.append(*batch), directory, [])
+    assert rows(tracker.stories.read(), "broke_at", "statuses") == [(at(11.1), 20)]
+    assert tracker.centroids.read().count() == 22
+    assert rows(tracker.usage.read_added_since(0).select("hour").distinct()) == [(millis(11) // 3_600_000,)]
+
+
 def test_a_story_breaks_when_a_crowd_takes_it_up_and_grows_later(spark, log, directory):
-    # The chatter and the news are made up for the test.
     pick = random.Random(1)
-    chatter = [first + second for first in ("ba", "do", "ki", "lu", "me") for second in ("n", "sh", "r", "x")]
-
-    def small_talk(hours):
-        posts = ((hour, str(author)) for hour in hours for author in range(50))
-        return [message(hour, author_id=author, Text=" ".join(pick.sample(chatter, 4))) for hour, author in posts]
 
     def news(hour, crowd):
-        return [message(hour, author_id=f"w{n}", Text=f"whale stranded {pick.choice(chatter)}") for n in range(crowd)]
+        return [message(hour, author_id=f"w{n}", Text=f"whale stranded {pick.choice(CHATTER)}") for n in range(crowd)]
 
     spam = [message(11.9, author_id="bot", Text="buy pearls")] * 100
     tracker = run_with_crashes(
@@ -135,7 +158,7 @@ def test_a_story_breaks_when_a_crowd_takes_it_up_and_grows_later(spark, log, dir
         spam + small_talk([12, 13]) + news(13.5, 3) + [message(13, Text="日本"), message(13, User=None)],
     )
     assert rows(tracker.stories.read(as_of=0), "broke_at", "statuses") == [(at(11.5), 20)]
-    [(*story, terms)] = rows(tracker.stories.read(), "broke_at", "last_seen", "statuses", "centroid.term")
+    [(*story, terms)] = rows(tracker.stories.read(), "broke_at", "last_seen", "statuses", "terms")
     assert story == [at(11.5), at(13.5), 23]
     assert set(terms[:2]) == {"whale", "stranded"}
     assert rows(tracker.usage.read().where("term = 'pearls'"), "authors") == [(1,)]
