@@ -1,4 +1,9 @@
-"""Core numbers: how deep in a graph each vertex lies."""
+"""Core numbers: how deep in a graph each vertex lies.
+
+Every vertex holds an upper bound of its core number and, for each k up to that bound, its ``support``: how many
+neighbours have a bound of k or more. Only a vertex whose bound falls tells its neighbours, and only those
+recompute theirs (Montresor, De Pellegrini and Miorandi, "Distributed k-Core Decomposition", 2013).
+"""
 
 from itertools import count
 
@@ -8,13 +13,16 @@ from pyspark.sql import functions as F
 from statustide.operators.graph.adjacency import Send, message_passing
 from statustide.operators.graph.contraction import connected_components
 from statustide.operators.joins import lookup
-from statustide.operators.stored import Stored, store
+from statustide.operators.stored import Stored, store, temporary_tables
+
+STEPS_PER_STORE = 3
+STORES_BEFORE_SHORTCUTS = 12
 
-STEPS_PER_STORE = 6
-STORES_BEFORE_SHORTCUTS = 6
+_GAINED = "aggregate(changes, 0L, (total, change) -> total + IF(change.level > below, change.count, 0))"
+_NEW_SUPPORT = f"filter(transform(support, (held, below) -> held + {_GAINED}), (held, below) -> held > below)"
 
 
-def _tighten(send: Send, bounds: DataFrame) -> DataFrame:
+def _first_bounds(send: Send, bounds: DataFrame) -> DataFrame:
     """Lower each bound to the greatest k such that k neighbours have a bound of k or more."""
     # A hub's neighbours are tallied by bound before they meet, and a graph has few distinct bounds.
     tallies = send(bounds).groupBy("vertex", "core").count()
@@ -23,8 +31,20 @@ def _tighten(send: Send, bounds: DataFrame) -> DataFrame:
     return reachable.groupBy("vertex").agg(F.max("core").alias("core"))
 
 
-def _collapse_cascades(send: Send, bounds: Stored) -> DataFrame:
-    """Lower at once every bound that would fall in a chain reaction, one vertex per step.
+def _tighten(send: Send, vertices: DataFrame) -> DataFrame:
+    """Let each vertex whose ``core`` is not yet the ``announced`` one move its vote, and update those that hear it."""
+    heard = send(vertices.where("core != announced").select("vertex", "core", "announced"))
+    votes = heard.selectExpr("vertex", "stack(2, core, 1, announced, -1) AS (level, count)").where("level > 0")
+    tallies = votes.groupBy("vertex", "level").agg(F.sum("count").alias("count"))
+    changes = tallies.groupBy("vertex").agg(F.collect_list(F.struct("level", "count")).alias("changes"))
+    support = f"IF(changes IS NULL, support, {_NEW_SUPPORT})"
+    # As the result of a generator, the support is computed once however many later steps refer to it.
+    updated = vertices.join(changes, "vertex", "left").withColumn("support", F.explode(F.array(F.expr(support))))
+    return updated.selectExpr("vertex", "size(support) AS core", "core AS announced", "support")
+
+
+def _doomed_by_cascades(send: Send, bounds: Stored) -> DataFrame:
+    """Each ``vertex`` whose bound would fall in a chain reaction, one vertex per step.
 
     A vertex with no supporter to spare falls when a neighbour of equal bound does. So a connected set of such
     vertices falls entirely if one of them already lacks support.
@@ -38,8 +58,16 @@ def _collapse_cascades(send: Send, bounds: Stored) -> DataFrame:
     level = lookup(level, tight, ["vertex"], "semi").withColumnRenamed("vertex", "target")
     chains = connected_components(lookup(level, tight.select(F.col("vertex").alias("source")), ["source"], "semi"))
     doomed = store(chains.join(tight.rows.where("spare < 0"), "vertex").select("group").distinct())
-    falling = lookup(chains, doomed, ["group"], "semi").select("vertex", F.lit(1).alias("fall"))
-    return bounds.rows.join(falling, "vertex", "left").selectExpr("vertex", "core - zeroifnull(fall) AS core")
+    return lookup(chains, doomed, ["group"], "semi").select("vertex")
+
+
+def _collapse_cascades(send: Send, vertices: Stored) -> Stored:
+    """Lower all doomed bounds at once."""
+    with temporary_tables() as tables:
+        falling = _doomed_by_cascades(send, vertices.select("vertex", "core")).withColumn("fall", F.lit(1))
+        lowered = vertices.rows.join(falling, "vertex", "left").withColumn("core", F.expr("core - zeroifnull(fall)"))
+        lowered = lowered.selectExpr("vertex", "core", "announced", "slice(support, 1, core) AS support")
+        return tables.keep(store(lowered, replacing=vertices))
 
 
 def core_numbers(edges: Stored) -> DataFrame:
@@ -49,13 +77,15 @@ def core_numbers(edges: Stored) -> DataFrame:
     bounds are tightened until none moves, at which point they are exact.
     """
     degrees = edges.rows.groupBy(F.col("source").alias("vertex")).agg(F.count("*").alias("degree"))
-    bounds, saved, previous_total = degrees.withColumnRenamed("degree", "core"), None, None
     with message_passing(edges) as send:
+        bounds = _first_bounds(send, degrees.withColumnRenamed("degree", "core")).selectExpr("vertex", "INT(core) core")
+        saved = store(bounds.selectExpr("*", "0 AS announced", "array_repeat(0L, core) AS support"))
         for stores in count(1):
+            vertices = saved.rows
             for _ in range(STEPS_PER_STORE):
-                bounds = _tighten(send, bounds)
-            saved = store(bounds, replacing=saved, total=F.sum("core"))
-            if saved.metrics["total"] == previous_total:
-                return degrees.join(saved.rows, "vertex")
-            previous_total = saved.metrics["total"]
-            bounds = saved.rows if stores < STORES_BEFORE_SHORTCUTS else _collapse_cascades(send, saved)
+                vertices = _tighten(send, vertices)
+            saved = store(vertices, replacing=saved, moving=F.count_if(F.expr("core != announced")))
+            if not saved.metrics["moving"]:
+                return degrees.join(saved.rows.select("vertex", "core"), "vertex")
+            if stores >= STORES_BEFORE_SHORTCUTS:
+                saved = _collapse_cascades(send, saved)

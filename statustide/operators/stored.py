@@ -70,14 +70,29 @@ def open_stored(spark: SparkSession, path: str) -> Stored:
     return Stored(spark.read.parquet(path), files.usage(spark, path).size)
 
 
+@dataclass(frozen=True)
+class TemporaryTables:
+    """The intermediate tables that a block has stored so far."""
+
+    folders: list[files.OwnFolder]
+    outer: list[files.OwnFolder] | None
+
+    def keep(self, table: Stored) -> Stored:
+        """Let the block's result outlive it."""
+        self.folders.remove(table.scratch)
+        if self.outer is not None:
+            self.outer.append(table.scratch)
+        return table
+
+
 @contextmanager
-def temporary_tables() -> Iterator[None]:
+def temporary_tables() -> Iterator[TemporaryTables]:
     """Free the intermediate tables stored inside the block when it ends, as a long-running job must."""
-    folders: list[files.OwnFolder] = []
-    token = _temporary.set(folders)
+    tables = TemporaryTables([], _temporary.get())
+    token = _temporary.set(tables.folders)
     try:
-        yield
+        yield tables
     finally:
         _temporary.reset(token)
-        for folder in folders:
+        for folder in tables.folders:
             folder.remove()

@@ -64,6 +64,16 @@ def test_core_numbers_of_a_long_path_do_not_take_a_step_per_vertex(spark, monkey
     assert len(steps) < 30
 
 
+def test_only_a_vertex_whose_bound_fell_sends(spark):
+    def send(values):
+        assert rows(values) == [("fallen", 1, 2)]
+        return values.replace("fallen", "neighbour")
+
+    states = [("fallen", 1, 2, [2]), ("neighbour", 2, 2, [2, 2]), ("quiet", 2, 2, [3, 2])]
+    vertices = spark.createDataFrame(states, "vertex string, core int, announced int, support array<long>")
+    assert rows(cores._tighten(send, vertices)) == [("fallen", 1, 1, [2]), ("neighbour", 1, 2, [2]), states[2]]
+
+
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
 def test_core_numbers_of_the_mention_network(spark, request, data):
     data_dir = request.getfixturevalue(data)
