@@ -1,8 +1,8 @@
 """Dense vectors for words and hashtags.
 
-A term is described by its positive pointwise mutual information with the most frequent context words, and
-these rows are reduced to their leading singular directions (Levy and Goldberg, NIPS 2014). Unlike gradient
-training, this takes one pass over the texts, and the number of terms has no limit.
+A term is described by its positive pointwise mutual information with every word around it (Levy and Goldberg,
+NIPS 2014). That sparse table is reduced to its leading singular directions by a randomized range finder (Halko,
+Martinsson and Tropp, SIAM Review 2011), whose products are joins. Neither terms nor context words are limited.
 """
 
 from collections.abc import Iterator
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from statustide.files import work_folder
 from statustide.functions.text import english_stop_words, topical_terms
 from statustide.operators.joins import lookup
-from statustide.operators.neighbours import nearest_vectors
+from statustide.operators.neighbours import nearest_by_features
 from statustide.operators.stored import Stored, store
-from statustide.plans.text.terms import fit_vocabulary
 from statustide.sources.archive import read_unique_statuses
 
-CONTEXT_WORDS = 1024
 CONTEXT_REACH = 5
+# Flattening the context words' frequencies keeps the rarest from dominating (Levy, Goldberg and Dagan, TACL 2015).
+CONTEXT_SMOOTHING = 0.75
+_OWN_WEIGHT = 0.01
 
 
 def _contexts(posts: DataFrame) -> DataFrame:
@@ -34,88 +35,71 @@ def _contexts(posts: DataFrame) -> DataFrame:
     return near_words.unionByName(near_tags).selectExpr("term", "explode(near) AS word")
 
 
-def _count_terms(posts: DataFrame, least: int) -> tuple[Stored, Stored]:
-    """The terms of ``least`` or more ``occurrences``, and the context words with their share ``by_chance``."""
-    uses = posts.selectExpr("explode(concat(words, tags)) AS word")
-    counts = uses.groupBy("word").agg(F.count("*").alias("occurrences")).where(F.col("occurrences") >= least)
-    is_word = ~F.col("word").startswith("#")
-    terms = store(counts, words=F.sum(F.when(is_word, F.col("occurrences"))))
-    by_chance = (F.col("occurrences") / terms.metrics["words"]).alias("by_chance")
-    return terms, fit_vocabulary(terms.rows.where(is_word), CONTEXT_WORDS).select("word", "slot", by_chance)
+def _associations(posts: DataFrame, least: int) -> tuple[Stored, DataFrame]:
+    """The terms of ``least`` or more ``occurrences``, and the ``weight`` of each ``term`` with each ``word``."""
+    pairs = store(_contexts(posts).groupBy("term", "word").count()).rows
+    uses = posts.selectExpr("explode(concat(words, tags)) AS term", "1L AS occurrences", "0L AS contexts")
+    summed = uses.union(pairs.selectExpr("term", "0L", "count")).groupBy("term").sum("occurrences", "contexts")
+    smoothed = F.when(~F.col("term").startswith("#"), F.col("occurrences") ** CONTEXT_SMOOTHING)
+    counts = store(summed.toDF("term", "occurrences", "contexts"), mass=F.sum(smoothed))
 
+    terms = counts.where(F.col("occurrences") >= least)
+    by_chance = (smoothed / counts.metrics["mass"]).alias("by_chance")
+    words = counts.select(F.col("term").alias("word"), F.col("contexts").alias("cells"), by_chance)
+    rated = lookup(lookup(pairs, terms, ["term"], size="contexts"), words, ["word"], size="cells")
+    cells = rated.selectExpr("term", "word", "ln(count / contexts / by_chance) AS weight").where("weight > 0")
+    # A faint tie to itself gives a vector even to a term that always stands alone.
+    return terms, store(cells.union(terms.rows.select("term", "term", F.lit(_OWN_WEIGHT)))).rows
 
-def _association_rows(statuses: DataFrame, least: int) -> DataFrame:
-    """Per ``term`` and its ``occurrences``: its context ``slots`` and their positive PMI ``weights``."""
-    words, tags = topical_terms("text", "hashtags", english_stop_words())
-    posts = store(statuses.select(words.alias("words"), tags.alias("tags"))).rows
-    terms, context_words = _count_terms(posts, least)
-    # A term's list has at most one cell per context word, however frequent the term is.
-    rows = (
-        lookup(_contexts(posts), context_words, ["word"])
-        .groupBy("term", "slot", "by_chance")
-        .count()
-        .groupBy("term")
-        .agg(F.collect_list(F.struct("slot", "count", "by_chance")).alias("cells"), F.sum("count").alias("total"))
-        .withColumn("cells", F.expr("filter(cells, cell -> cell.count / total > cell.by_chance)"))
-        .where("size(cells) > 0")
-    )
-    return rows.join(terms.rows.withColumnRenamed("word", "term"), "term").selectExpr(
-        "term",
-        "occurrences",
-        "cells.slot AS slots",
-        "transform(cells, cell -> ln(cell.count / total / cell.by_chance)) AS weights",
-    )
 
+def _multiply(cells: DataFrame, vectors: Stored, over: str, per: str, dimensions: int) -> Stored:
+    """For each value of ``per``, the weighted sum of the vectors of its cells' values of ``over``."""
+    total = ", ".join(f"sum(weight * vector[{place}])" for place in range(dimensions))
+    products = lookup(cells, vectors, [over], size="cells").groupBy(per)
+    return store(products.agg(F.expr(f"array({total}) AS vector"), F.count("*").alias("cells")), replacing=vectors)
 
-def _reduce(rows: DataFrame, dimensions: int) -> DataFrame:
-    """Project sparse rows onto their leading singular directions, as a unit ``vector`` each."""
 
-    def densify(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = np.zeros((batch.num_rows, CONTEXT_WORDS))
-        row_numbers = np.repeat(np.arange(batch.num_rows), batch["slots"].value_lengths().to_numpy())
-        matrix[row_numbers, batch["slots"].flatten().to_numpy()] = batch["weights"].flatten().to_numpy()
-        return matrix
+def _whitening(vectors: DataFrame, dimensions: int) -> np.ndarray:
+    """The matrix that makes the columns of ``vectors`` orthonormal. Only their inner products leave the cluster."""
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((CONTEXT_WORDS, CONTEXT_WORDS))
-        for matrix in map(densify, batches):
-            products += matrix.T @ matrix
-        cells = np.flatnonzero(np.tril(products))
-        yield pa.record_batch([cells, products.flat[cells]], names=["cell", "product"])
-
-    # Only this matrix, whose size is fixed by CONTEXT_WORDS, leaves the cluster.
-    summed = rows.mapInArrow(sum_products, "cell long, product double").groupBy("cell").sum("product").toArrow()
-    gram = np.zeros((CONTEXT_WORDS, CONTEXT_WORDS))
+        for batch in batches:
+            matrix = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
+            yield pa.record_batch([np.arange(dimensions**2), (matrix.T @ matrix).ravel()], names=["cell", "product"])
+
+    summed = vectors.mapInArrow(sum_products, "cell long, product double").groupBy("cell").sum("product").toArrow()
+    gram = np.zeros((dimensions, dimensions))
     gram.flat[summed[0].to_numpy()] = summed[1].to_numpy()
-    directions = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :dimensions]
+    strengths, directions = np.linalg.eigh(gram)
+    return directions / np.sqrt(np.where(strengths > 1e-14 * strengths.max(), strengths, np.inf))
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = densify(batch) @ directions
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-            lists = pa.array(list(vectors.astype(np.float32)), pa.list_(pa.float32()))
-            yield batch.select(["term", "occurrences"]).append_column("vector", lists)
 
-    return rows.mapInArrow(project, "term string, occurrences long, vector array<float>")
+def embed_terms(statuses: DataFrame, dimensions: int = 64, least: int = 5, seed: int = 1) -> DataFrame:
+    """A unit ``vector`` for each word and lower-cased ``#hashtag`` with ``least`` or more ``occurrences``."""
+    words, tags = topical_terms("text", "hashtags", english_stop_words())
+    terms, cells = _associations(store(statuses.select(words.alias("words"), tags.alias("tags"))).rows, least)
 
+    noise = f"transform(sequence(1, {dimensions:d}), place -> xxhash64(term, place, {seed:d}) / {2**63}D) AS vector"
+    of_terms = store(terms.rows.selectExpr("term", noise, "contexts AS cells"))
+    of_terms = _multiply(cells, _multiply(cells, of_terms, "term", "word", dimensions), "word", "term", dimensions)
+    of_words = _multiply(cells, of_terms, "term", "word", dimensions)
+    whitening = _whitening(of_words.rows.select("vector"), dimensions)
+    of_terms = _multiply(cells, of_words, "word", "term", dimensions)
 
-def embed_terms(statuses: DataFrame, dimensions: int = 64, least: int = 5) -> DataFrame:
-    """A unit ``vector`` for each word and lower-cased ``#hashtag`` with ``least`` or more ``occurrences``.
+    def finish(raw: pa.Array) -> pa.Array:
+        vectors = raw.flatten().to_numpy().reshape(-1, dimensions) @ whitening
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
+        return pa.array(list(vectors.astype(np.float32)), pa.list_(pa.float32()))
 
-    Retweets are left out, since they repeat a context without anyone writing it again.
-    """
-    return _reduce(store(_association_rows(statuses.where("retweet IS NOT TRUE"), least)).rows, dimensions)
+    vector = F.arrow_udf(finish, "array<float>")("vector").alias("vector")
+    return of_terms.rows.join(terms.rows, "term").select("term", "occurrences", vector)
 
 
 def with_related_terms(embeddings: DataFrame, k: int = 5) -> DataFrame:
     """Add each term's ``related`` terms, closest first, and their cosine ``similarities``."""
-    sparse = embeddings.selectExpr(
-        "term AS item",
-        "array_compact(transform(vector, (value, slot) -> IF(value != 0, slot, NULL))) AS features",
-        "CAST(filter(vector, value -> value != 0) AS ARRAY<DOUBLE>) AS weights",
-    ).where("size(features) > 0")
+    entries = embeddings.selectExpr("term AS item", "posexplode(vector) AS (feature, weight)").where("weight != 0")
     closest = (
-        nearest_vectors(sparse, k)
+        nearest_by_features(entries, k)
         .groupBy(F.col("item").alias("term"))
         .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "cosine"))).alias("closest"))
     )

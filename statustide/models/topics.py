@@ -2,125 +2,116 @@
 
 A status is too short to mix topics, and most of its words belong to none. So each status is taken to have one
 topic, and each of its words to come from that topic or from the background of all statuses (Zhao et al., ECIR
-2011). The model is fitted by expectation-maximization: every pass reads all statuses and sums expected counts.
+2011). The model is a table with a row for every word. It is fitted by expectation-maximization, in which a pass
+joins it to the word counts of all statuses; only the topics' totals ever leave the cluster.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection
+from dataclasses import replace
+from math import log
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statustide.files import work_folder
-from statustide.functions.text import content_words
-from statustide.operators.stored import store
-from statustide.plans.text.terms import fit_vocabulary, vectorize
+from statustide.functions.text import content_words, term_frequencies
+from statustide.operators.joins import lookup
+from statustide.operators.ranking import top_k
+from statustide.operators.stored import Stored, store
 from statustide.sources.archive import read_unique_statuses
 from statustide.sources.tables import read_stop_words
 
-# Every pass sends the model to all tasks, so its size is fixed. Rarer words are left to the background.
-VOCABULARY_SIZE = 2**16
 BACKGROUND_SHARE = 0.7
-PASSES = 12
+LEAST_RELATIVE_GAIN = 0.01
 
 
 class Topics(NamedTuple):
-    """Each topic's share of the statuses, its probability of each word, and that of the background."""
-
-    sizes: np.ndarray
-    words: np.ndarray
-    background: np.ndarray
-
-    @property
-    def blended(self) -> np.ndarray:
-        """The probability of each word in a status of each topic."""
-        return (1 - BACKGROUND_SHARE) * self.words + BACKGROUND_SHARE * self.background
-
-
-def _share_out(model: Topics) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """The function by which a task finds how likely each topic (row) is for each of its statuses (column)."""
-    log_sizes, log_words = np.log(model.sizes)[:, None], np.log(model.blended)
-
-    def shares(batch: pa.RecordBatch) -> np.ndarray:
-        statuses = batch["slots"].value_parent_indices().to_numpy()
-        slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "counts"))
-        fits = log_sizes + [np.bincount(statuses, counts * topic[slots], batch.num_rows) for topic in log_words]
-        odds = np.exp(fits - fits.max(axis=0))
-        return odds / odds.sum(axis=0)
-
-    return shares
-
-
-def _improve(model: Topics, vectors: DataFrame) -> Topics:
-    """One pass: share out every status among the topics, and derive the topics anew from what they got."""
-    share_out, (topics, size) = _share_out(model), model.words.shape
-    columns = [f"topic_{number}" for number in range(topics)]
-
-    def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One slot more than the vocabulary has counts the statuses themselves.
-        sums = np.zeros((topics, size + 1))
-        for batch in batches:
-            shares, statuses = share_out(batch), batch["slots"].value_parent_indices().to_numpy()
-            slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "counts"))
-            sums[:, :size] += [np.bincount(slots, counts * topic[statuses], size) for topic in shares]
-            sums[:, size] += shares.sum(axis=1)
-        yield pa.record_batch([np.arange(size + 1), *sums], names=["slot", *columns])
-
-    partial = vectors.mapInArrow(expected_counts, ", ".join(["slot long", *(f"{name} double" for name in columns)]))
-    summed = partial.groupBy("slot").sum(*columns).toArrow().sort_by("slot")
-    sums = np.array([column.to_numpy() for column in summed.columns[1:]])
-    # A topic keeps the part of a count that the background does not explain, plus one word to rule none out.
-    words = sums[:, :size] * (1 - BACKGROUND_SHARE) * model.words / model.blended + model.background
-    sizes = sums[:, size] + 1
-    return Topics(sizes / sizes.sum(), words / words.sum(axis=1, keepdims=True), model.background)
+    """Each topic's number of statuses, and a table of every ``word``.
+
+    The table has the word's ``occurrences``, its ``background`` probability, and its probability ``topic_<n>`` in
+    each topic.
+    """
+
+    sizes: dict[str, float]
+    words: Stored
+
+
+def _blended(topic: str) -> str:
+    """SQL for the probability of a word in a status of this topic."""
+    return f"({1 - BACKGROUND_SHARE}D * {topic} + {BACKGROUND_SHARE}D * background)"
 
 
-def fit_topics(vectors: DataFrame, occurrences: np.ndarray, topics: int, seed: int) -> Topics:
-    """Fit ``topics`` to rows of vocabulary ``slots`` and ``counts``, given each slot's ``occurrences``."""
-    background = occurrences / occurrences.sum()
-    words = background * np.random.default_rng(seed).exponential(size=(topics, len(background)))
-    model = Topics(np.full(topics, 1 / topics), words / words.sum(axis=1, keepdims=True), background)
-    for _ in range(PASSES):
-        model = _improve(model, vectors.select("slots", "counts"))
-    return model
+def _normalised(counts: DataFrame, topics: Collection[str], replacing: Stored | None = None) -> Stored:
+    """Store the words' counts per topic, and read them as probabilities."""
+    stored = store(counts, replacing=replacing, **{topic: F.sum(topic) for topic in topics})
+    return replace(stored, rows=stored.rows.withColumns({name: F.col(name) / stored.metrics[name] for name in topics}))
 
 
-def topic_shares(vectors: DataFrame, model: Topics) -> DataFrame:
-    """Each ``status_id`` with its ``shares`` of the topics, which add up to 1."""
-    share_out = _share_out(model)
+def _share_out(terms: DataFrame, model: Topics) -> DataFrame:
+    """Each status's share ``topic_<n>`` of every topic, and its log ``likelihood``."""
+    topics, statuses = list(model.sizes), sum(model.sizes.values())
+    logs = model.words.select("word", "occurrences", *(F.expr(f"ln{_blended(topic)} AS {topic}") for topic in topics))
+    fits = (F.expr(f"sum(tf * {topic}) + {log(size / statuses)}D AS {topic}") for topic, size in model.sizes.items())
+    return (
+        lookup(terms, logs, ["word"], size="occurrences")
+        .groupBy("status_id")
+        .agg(*fits)
+        .withColumn("best", F.array_max(F.array(*topics)))
+        .selectExpr("status_id", "best", *(f"exp({topic} - best) AS {topic}" for topic in topics))
+        .withColumn("odds", F.expr(" + ".join(topics)))
+        .selectExpr("status_id", "best + ln(odds) AS likelihood", *(f"{topic} / odds AS {topic}" for topic in topics))
+    )
 
-    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["status_id"]).append_column("shares", pa.array(list(share_out(batch).T)))
 
-    return vectors.mapInArrow(attach, "status_id string, shares array<double>")
+def _derive_topics(terms: DataFrame, shares: Stored, model: Topics) -> Topics:
+    """The topics that follow from the statuses' shares."""
+    topics = list(model.sizes)
+    sums = (F.expr(f"sum(tf * {topic}) AS expected_{topic}") for topic in topics)
+    expected = terms.join(shares.rows, "status_id").groupBy("word").agg(*sums).join(model.words.rows, "word")
+    # A topic keeps the part of a count that the background does not explain, plus one word to rule none out.
+    kept = (
+        f"expected_{topic} * {1 - BACKGROUND_SHARE}D * {topic} / {_blended(topic)} + background AS {topic}"
+        for topic in topics
+    )
+    counts = expected.selectExpr("word", "occurrences", "background", *kept)
+    return Topics({topic: shares.metrics[topic] + 1 for topic in topics}, _normalised(counts, topics, model.words))
+
+
+def fit_topics(terms: DataFrame, topics: int, seed: int) -> tuple[Topics, DataFrame]:
+    """Fit ``topics`` to rows of ``status_id``, ``word`` and ``tf``; return them and each status's ``shares``.
+
+    Passes go on until one adds at most ``LEAST_RELATIVE_GAIN`` of what all have added to the likelihood.
+    """
+    names = [f"topic_{number}" for number in range(topics)]
+    counts = terms.groupBy("word").agg(F.sum("tf").alias("occurrences"))
+    words = counts.withColumn("background", F.col("occurrences") / terms.agg(F.sum("tf")).scalar())
+    chances = {name: f"(pmod(xxhash64(word, '{name}', {seed:d}), {2**52}) + 0.5D) / {2**52}" for name in names}
+    tilted = words.selectExpr("*", *(f"-background * ln({chance}) AS {name}" for name, chance in chances.items()))
+    model = Topics(dict.fromkeys(names, 1.0), _normalised(tilted, names))
+
+    totals = {name: F.zeroifnull(F.sum(name)) for name in ("likelihood", *names)}
+    shares, reached = None, []
+    while True:
+        shares = store(_share_out(terms, model), replacing=shares, **totals)
+        reached.append(shares.metrics["likelihood"])
+        if len(reached) > 1 and reached[-1] - reached[-2] <= LEAST_RELATIVE_GAIN * abs(reached[-1] - reached[0]):
+            return model, shares.rows.select("status_id", F.array(*names).alias("shares"))
+        model = _derive_topics(terms, shares, model)
 
 
 def discover_topics(
     statuses: DataFrame, stop_words: Collection[str], directory: str, topics: int = 12, k: int = 10, seed: int = 1
 ) -> DataFrame:
-    """Each topic's ``k`` likeliest words with their ``weight``.
+    """Each topic's ``k`` likeliest words with their ``weight``, for statuses of distinct ids.
 
     The topic ``shares`` of every status that has a content word are written to ``directory/shares``.
     """
-    tokenized = store(statuses.select("status_id", content_words("text", stop_words).alias("words")))
-    documents = tokenized.rows.where(F.size("words") > 0)
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
-    vocabulary = fit_vocabulary(counts, VOCABULARY_SIZE)
-    leading = []
-    if vocabulary.metrics["words"]:
-        vectors = store(vectorize(documents, "status_id", vocabulary), replacing=tokenized).rows
-        listed = vocabulary.rows.toArrow().sort_by("slot")
-        model = fit_topics(vectors, listed["occurrences"].to_numpy(), topics, seed)
-        topic_shares(vectors, model).write.parquet(f"{directory}/shares")
-        leading = [
-            (topic, rank, listed["word"][slot].as_py(), float(weights[slot]))
-            for topic, weights in enumerate(model.words)
-            for rank, slot in enumerate(np.argsort(-weights, kind="stable")[:k], start=1)
-        ]
-    return statuses.sparkSession.createDataFrame(leading, "topic int, rank int, word string, weight double")
+    terms = store(statuses.select("status_id", F.inline(term_frequencies(content_words("text", stop_words))))).rows
+    model, shares = fit_topics(terms, topics, seed)
+    shares.write.parquet(f"{directory}/shares")
+    weights = model.words.rows.select("word", F.posexplode(F.array(*model.sizes)).alias("topic", "weight"))
+    return top_k(weights, ["topic"], [F.desc("weight"), "word"], k).select("topic", "rank", "word", "weight")
 
 
 def status_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,146 +1,124 @@
-"""Approximate nearest neighbours by cosine, at a cost linear in the number of vectors.
+"""Approximate nearest neighbours by cosine, for vectors of any length.
 
 Vectors are sorted by a locality-sensitive signature, so that alike ones lie close together, and each run of
-the sorted order is compared in one matrix product. Several independent orders make up for unlucky cuts, as
-in an LSH forest (Bawa et al., WWW 2005). Runs have a fixed length, so even a mass of equal vectors is spread
-evenly. The functions that run inside tasks are nested, so executors need no copy of this package.
+the sorted order is compared in one matrix product. Independent orders make up for unlucky cuts, as in an LSH
+forest (Bawa et al., WWW 2005), and their number doubles for as long as that finds clearly closer neighbours.
+
+Signatures and cosines rest on all features. Runs are cut by exact rank, so they are the same on any cluster and
+even a mass of equal vectors is spread evenly. The functions that run inside tasks are nested, so executors need
+no copy of this package.
 """
 
-from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statustide.operators.joins import lookup
+from statustide.operators.ordered import sum_before, with_running
 from statustide.operators.ranking import top_k
 from statustide.operators.stored import Stored, store
 
-ORDERS = 6
+FIRST_ORDERS = 6
+LEAST_GAIN = 0.05
 SIGNATURE_LENGTH = 5
 RUN_LENGTH = 256
-FEATURES_PER_ROW = 500
-
-
-def _with_signatures(vectors: DataFrame, orders: int) -> DataFrame:
-    """Add ``draws``: features drawn in proportion to their cubed weight, by random numbers that all vectors share."""
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["weights"].value_lengths().to_numpy()
-            starts = np.cumsum(lengths) - lengths
-            weights = batch["weights"].flatten().to_numpy()
-            features = batch["features"].flatten().dictionary_encode()
-            hashes = hash_array(features.dictionary.to_numpy(zero_copy_only=False))
-            chances, rates = hashes[features.indices.to_numpy()] + (weights > 0), np.abs(weights) ** 3
-            draws = []
-            for _ in range(orders * SIGNATURE_LENGTH):
-                chances = hash_array(chances + np.uint64(1))
-                waits = -np.log((chances + 0.5) / 2.0**64) / rates
-                is_first = waits == np.repeat(np.minimum.reduceat(waits, starts), lengths)
-                draws.append(np.maximum.reduceat(chances * is_first, starts).astype(np.int32))
-            yield batch.append_column("draws", pa.array(list(np.column_stack(draws))))
-
-    return vectors.mapInArrow(draw, vectors.withColumn("draws", F.lit(None).cast("array<int>")).schema)
-
-
-def _best_in_runs(ordered: DataFrame, k: int, run_length: int) -> DataFrame:
-    """Each vector's ``k`` closest among the ``run_length`` that lie around it."""
-
-    def compare(run: pa.RecordBatch) -> pa.RecordBatch:
-        # A run that reaches from one order into the next may hold a vector twice.
-        run = run.take(np.unique(run["item"].dictionary_encode().indices.to_numpy(), return_index=True)[1])
-        rows = np.repeat(np.arange(run.num_rows), run["weights"].value_lengths().to_numpy())
-        weights = run["weights"].flatten().to_numpy()
-        weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-        features = run["features"].flatten().dictionary_encode().indices.to_numpy()
+ENTRIES_PER_SLICE = 2**16
+
+
+def _signatures(entries: DataFrame, orders: range) -> DataFrame:
+    """Per item and order: features drawn in proportion to their cubed weight, by random numbers that all share."""
+
+    def draw(place: int) -> str:
+        chance = f"(shiftrightunsigned(xxhash64(signed, `order`, {place}), 11) + 0.5D) / {2**53}D"
+        return f"min_by(signed, -ln({chance}) / rate)"
+
+    rated = entries.selectExpr("item", "xxhash64(feature, weight > 0) AS signed", "pow(abs(weight), 3) AS rate")
+    signature = F.expr(f"array({', '.join(map(draw, range(SIGNATURE_LENGTH)))})").alias("signature")
+    return rated.withColumn("order", F.explode(F.lit(list(orders)))).groupBy("item", "order").agg(signature)
+
+
+def _seat(entries: DataFrame, items: Stored, orders: range, runs: int) -> Stored:
+    """Each item's ``run`` in each order."""
+    signed = _signatures(entries, orders).join(items.rows, "item")
+    ranked = with_running(signed, ["order"], ["signature", F.xxhash64("item", "order")], rank=sum_before(F.lit(1)))
+    run = F.expr(f"`order` * {runs}L + CAST(rank AS DECIMAL(19)) * {runs} DIV {items.metrics['count']}")
+    return store(ranked.select("item", "length", "norm", run.alias("run")))
+
+
+def _best_in_runs(entries: DataFrame, seats: Stored, k: int) -> DataFrame:
+    """Each item's ``k`` closest in each of its runs. A run of long vectors is multiplied in slices of its features."""
+
+    def multiply(part: pa.Table) -> pa.Table:
+        items, features = (part[name].combine_chunks().dictionary_encode() for name in ("item", "feature"))
+        rows, features = items.indices.to_numpy(), features.indices.to_numpy()
         shared = np.bincount(features)[features] > 1
         distinct, columns = np.unique(features[shared], return_inverse=True)
-        matrix = np.zeros((run.num_rows, len(distinct)))
-        matrix[rows[shared], columns] = weights[shared]
-
-        cosines = np.minimum(matrix @ matrix.T, 1)
+        matrix = np.zeros((len(items.dictionary), len(distinct)))
+        matrix[rows[shared], columns] = part["weight"].to_numpy()[shared]
+        names = pa.ListArray.from_arrays([0, len(matrix)], items.dictionary)
+        return pa.table({"run": part["run"][:1], "items": names, "products": [(matrix @ matrix.T).tobytes()]})
+
+    def choose(parts: pa.Table) -> pa.Table:
+        listed = [np.array(items, object) for items in parts["items"].to_pylist()]
+        names = np.unique(np.concatenate(listed))
+        cosines = np.zeros((len(names), len(names)))
+        for items, products in zip(listed, parts["products"]):
+            places = np.searchsorted(names, items)
+            cosines[np.ix_(places, places)] += np.frombuffer(products.as_py()).reshape(len(places), -1)
+        # Rounding hides the order of summation, which would otherwise decide between equally close neighbours.
+        cosines = np.minimum(cosines.round(14), 1)
         np.fill_diagonal(cosines, 0)
         best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-        items, places = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
-        neighbours = best[items, places]
-        found = [run["item"].take(items), run["item"].take(neighbours), cosines[items, neighbours]]
-        return pa.record_batch(found, names=["item", "neighbour", "cosine"])
-
-    def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, run_length):
-                # The last run reaches back, so that it is as long as the others.
-                yield compare(batch.slice(max(0, min(start, batch.num_rows - run_length)), run_length))
+        own, places = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
+        other, names = best[own, places], pa.array(names, pa.string())
+        found = [parts["run"].take(np.zeros_like(own)), names.take(own), names.take(other), cosines[own, other]]
+        return pa.table(found, names=["run", "item", "neighbour", "cosine"])
 
-    return ordered.mapInArrow(compare_runs, "item string, neighbour string, cosine double")
+    sizes = seats.rows.groupBy("run").agg(F.ceil(F.sum("length") / ENTRIES_PER_SLICE).alias("slices"))
+    seated = lookup(entries, store(seats.rows.join(sizes, "run"), replacing=seats), ["item"], size="length")
+    sliced = seated.selectExpr("run", "pmod(hash(feature), slices) slice", "item", "feature", "weight / norm weight")
+    products = sliced.groupBy("run", "slice").applyInArrow(multiply, "run long, items array<string>, products binary")
+    return products.groupBy("run").applyInArrow(choose, "run long, item string, neighbour string, cosine double")
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
-    return top_k(pairs, ["item"], [F.desc("cosine"), "neighbour"], k)
+    return top_k(pairs.select("item", "neighbour", "cosine"), ["item"], [F.desc("cosine"), "neighbour"], k)
 
 
-def nearest_vectors(vectors: DataFrame, k: int, orders: int = ORDERS, run_length: int = RUN_LENGTH) -> DataFrame:
-    """Up to ``k`` rows of ``item``, ``neighbour``, exact positive ``cosine`` and ``rank`` for each vector.
-
-    A vector is a string ``item`` with one or more distinct ``features`` and their non-zero ``weights``.
-    """
-    signed = store(_with_signatures(vectors.select("item", "features", "weights"), orders), vectors=F.count("*"))
-    copies = signed.rows.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))))
-    signature = F.slice("draws", F.col("order") * SIGNATURE_LENGTH + 1, SIGNATURE_LENGTH)
-    placed = copies.withColumns({"signature": signature, "tie": F.xxhash64("item", "order")})
-    placement = ["order", "signature", "tie"]
-    # A task gets several whole runs, so that few runs are cut short at its edges.
-    runs = signed.metrics["vectors"] * orders // run_length
-    tasks = max(1, min(runs // 8, vectors.sparkSession.sparkContext.defaultParallelism), runs // 2000)
-    ordered = placed.repartitionByRange(tasks, *placement).sortWithinPartitions(*placement)
-    found = _best_in_runs(ordered.select("item", "features", "weights"), k, run_length)
-    return _closest(found.groupBy("item", "neighbour").agg(F.max("cosine").alias("cosine")), k)
-
-
-def _cosines_from_rows(pairs: Stored, rows: DataFrame) -> DataFrame:
-    """The cosines of ``pairs`` by a join of single features, which goes through the ``shorter`` vector of each."""
-    products = lookup(rows.withColumnRenamed("item", "shorter"), pairs, ["shorter"], size="length").join(
-        rows.selectExpr("item AS longer", "feature", "weight AS other_weight"), ["longer", "feature"]
-    )
-    cosine = F.sum(F.col("weight") * F.col("other_weight")) / F.max("norms")
-    return products.groupBy("item", "neighbour").agg(F.least(cosine, F.lit(1.0)).alias("cosine"))
+def _later_orders_gain(found: DataFrame, k: int, first_later_run: int) -> float:
+    """The share of the summed cosines that would be lost without the runs from ``first_later_run`` on."""
+    earlier = _closest(found.where(F.col("run") < first_later_run), k).agg(F.sum("cosine")).scalar()
+    totals = _closest(found, k).agg(F.sum("cosine").alias("total"))
+    return totals.select(1 - F.zeroifnull(earlier) / F.col("total")).first()[0] or 0.0
 
 
 def nearest_by_features(weights: DataFrame, k: int, least_weight: float = 0) -> DataFrame:
-    """Like ``nearest_vectors``, for vectors of any length: rows of ``item``, ``feature`` and positive ``weight``.
+    """Up to ``k`` rows of ``item``, ``neighbour``, exact positive ``cosine`` and ``rank`` for each vector.
 
-    Items whose weights add up to less than ``least_weight`` take no part. A vector too long for one row is
-    searched for by its heaviest features, and its cosines are then computed exactly from all of them.
+    ``weights`` has distinct rows of a string ``item``, a ``feature`` and a non-zero ``weight``. Items whose
+    absolute weights add up to less than ``least_weight`` take no part.
     """
-    rows = store(weights.selectExpr("item", "feature", "DOUBLE(weight) AS weight")).rows
-    sizes = rows.groupBy("item").agg(
-        F.sum("weight").alias("total"), F.count("*").alias("length"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
-    )
-    heaviest = top_k(rows, ["item"], [F.desc("weight"), "feature"], FEATURES_PER_ROW)
-    entries = heaviest.groupBy("item").agg(F.collect_list(F.struct("feature", "weight")).alias("entries"))
-    vectors = store(entries.join(sizes.where(F.col("total") >= least_weight), "item"), longest=F.max("length"))
-    found = nearest_vectors(vectors.rows.selectExpr("item", "entries.feature features", "entries.weight weights"), k)
-    if (vectors.metrics["longest"] or 0) <= FEATURES_PER_ROW:
-        return found
-
-    # An item meets a fixed number of others, so no neighbour can be a hot key in these joins.
-    described = "struct(length, item AS name, norm)"
-    pairs = store(
-        found.join(vectors.rows.selectExpr("item", f"{described} AS own"), "item")
-        .join(vectors.rows.selectExpr("item AS neighbour", f"{described} AS other"), "neighbour")
-        .selectExpr(
-            "item",
-            "neighbour",
-            "cosine",
-            "least(own, other).name AS shorter",
-            "greatest(own, other).name AS longer",
-            "least(own.length, other.length) AS length",
-            "own.norm * other.norm AS norms",
-            f"greatest(own.length, other.length) <= {FEATURES_PER_ROW} AS is_whole",
-        )
+    entries = store(weights.selectExpr("item", "feature", "DOUBLE(weight) AS weight")).rows
+    sizes = entries.groupBy("item").agg(
+        F.expr("sum(abs(weight)) AS total"), F.expr("count(*) AS length"), F.expr("sqrt(sum(weight * weight)) AS norm")
     )
-    whole = pairs.rows.where("is_whole").select("item", "neighbour", "cosine")
-    return _closest(whole.unionByName(_cosines_from_rows(pairs.where(~F.col("is_whole")), rows)), k)
+    items = store(sizes.where(F.col("total") >= least_weight), count=F.greatest(F.count("*"), F.lit(1)))
+    runs = ceil(items.metrics["count"] / RUN_LENGTH)
+    # A single run compares everything, so one order is enough.
+    orders, found = range(FIRST_ORDERS if runs > 1 else 1), None
+    while True:
+        pairs = _best_in_runs(entries, _seat(entries, items, orders, runs), k)
+        pairs = (pairs.unionByName(found.rows) if found else pairs).groupBy("item", "neighbour")
+        found = store(pairs.agg(F.max("cosine").alias("cosine"), F.min("run").alias("run")), replacing=found)
+        if runs == 1 or _later_orders_gain(found.rows, k, orders.stop // 2 * runs) < LEAST_GAIN:
+            return _closest(found.rows, k)
+        orders = range(orders.stop, 2 * orders.stop)
+
+
+def nearest_vectors(vectors: DataFrame, k: int) -> DataFrame:
+    """``nearest_by_features`` for rows of a string ``item`` with its distinct ``features`` and their ``weights``."""
+    entries = vectors.select("item", F.inline(F.arrays_zip("features", "weights"))).toDF("item", "feature", "weight")
+    return nearest_by_features(entries.where("weight != 0"), k)

@@ -1,4 +1,9 @@
-"""An exact Jaccard self-join by prefix filtering (Bayardo et al., WWW 2007; Xiao et al., WWW 2008)."""
+"""An exact Jaccard self-join by prefix, size and position filters (Bayardo et al., WWW 2007; Xiao et al., WWW 2008).
+
+Members are ordered from rare to common. Two sets are paired only at a member that could be the first they share,
+which takes enough members behind it in both. That limit on the partner's size is part of the join key, so the few
+members that nearly every set has bring together only the sets for which they alone would be enough.
+"""
 
 from fractions import Fraction
 
@@ -10,34 +15,42 @@ from statustide.operators.ordered import sum_after, sum_before, with_running
 from statustide.operators.stored import store
 
 SETS_PER_TILE = 2000
+_BAND_RATIO = 1.25
+
 
+def _band(size: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, size))
 
-def _meet_in_tiles(prefixes: DataFrame) -> DataFrame:
-    """Pair a ``small`` and a ``large`` set per common member; a long list of sets is split over tasks."""
+
+def _meetings(placed: DataFrame, least_jaccard: Fraction, least_size: int) -> DataFrame:
+    """A row for each member at which a ``small`` and a ``large`` set meet; a long list of sets is split into tiles."""
+    above, below = least_jaccard.as_integer_ratio()
+    size = F.col("size")
+    # The largest partner with which this member and all behind it would be enough in common.
+    reach = F.expr(f"(after + 1) * {above + below} DIV {above} - size")
     tiles = F.ceil(F.col("degree") / SETS_PER_TILE)
-    own_tile, every_tile = F.pmod(F.xxhash64("set"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    entry = F.struct("size", "set", "after")
-    small = prefixes.select("member", own_tile.alias("row"), every_tile.alias("column"), entry.alias("small"))
-    large = prefixes.select("member", every_tile.alias("row"), own_tile.alias("column"), entry.alias("large"))
-    return small.join(large, ["member", "row", "column"]).where("small < large")
+
+    def offer(role: str, partner: str, smallest: Column, largest: Column) -> DataFrame:
+        return placed.where(smallest <= largest).select(
+            "member",
+            _band(size).alias(f"{role}_band"),
+            F.explode(F.sequence(_band(smallest), _band(largest))).alias(f"{partner}_band"),
+            F.pmod(F.xxhash64("set"), tiles).alias(f"{role}_tile"),
+            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"{partner}_tile"),
+            F.struct("size", "set", reach.alias("reach")).alias(role),
+        )
+
+    least_partner = F.greatest(F.lit(least_size), F.ceil(size * above / below))
+    small, large = offer("small", "large", size, reach), offer("large", "small", least_partner, F.least(size, reach))
+    return small.join(large, ["member", "small_band", "large_band", "small_tile", "large_tile"])
 
 
 def similar_sets(memberships: DataFrame, least_jaccard: Fraction, least_size: int = 1) -> DataFrame:
     """All pairs ``set_a`` < ``set_b`` that reach ``least_jaccard``, with their ``shared`` members and ``jaccard``.
 
     ``memberships`` has distinct rows of ``set`` and ``member``; sets below ``least_size`` take no part.
-
-    Members are ordered from rare to common. Two sets that share enough must meet before either runs out of
-    members, so only these prefixes are joined. A member of nearly every set comes last and pairs nothing.
     """
     above, below = least_jaccard.as_integer_ratio()
-
-    def needed(size: Column, other_size: Column) -> Column:
-        return F.ceil((size + other_size) * above / (above + below))
-
-    def suffix_length(size: Column) -> Column:
-        return needed(size, F.greatest(F.lit(least_size), F.ceil(size * above / below))) - 1
-
     members = store(memberships).rows
     degrees = store(members.groupBy("member").agg(F.count("*").alias("degree")))
     rated = lookup(members, degrees, ["member"], size="degree")
@@ -48,31 +61,19 @@ def similar_sets(memberships: DataFrame, least_jaccard: Fraction, least_size: in
         )
     ).rows
 
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-    met = (
-        _meet_in_tiles(placed.where(F.col("after") >= suffix_length(F.col("size"))))
-        .where(F.col("small.size") * below >= F.col("large.size") * above)
-        .groupBy(
-            "small.set",
-            F.col("large.set").alias("other"),
-            F.col("small.size").alias("small_size"),
-            F.col("large.size").alias("large_size"),
-        )
-        .agg(F.count("*").alias("met"), F.min(F.least("small.after", "large.after")).alias("left"))
+    candidates = store(
+        _meetings(placed, least_jaccard, least_size)
+        .where("small < large AND large.size <= small.reach AND small.size <= large.reach")
+        .selectExpr("small.set", "large.set AS other", "small.size + large.size AS sizes")
+        .distinct()
     )
-    at_most = F.col("met") + F.least("left", suffix_length(large_size))
-    candidates = store(met.where(at_most >= needed(small_size, large_size)).drop("met", "left"))
-
     return (
         lookup(placed.select("set", "member"), candidates, ["set"])
         .join(placed.select(F.col("set").alias("other"), "member"), ["other", "member"])
-        .groupBy("set", "other", "small_size", "large_size")
+        .groupBy("set", "other", "sizes")
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= needed(small_size, large_size))
+        .where(F.col("shared") * (above + below) >= F.col("sizes") * above)
         .selectExpr(
-            "least(set, other) AS set_a",
-            "greatest(set, other) AS set_b",
-            "shared",
-            "shared / (small_size + large_size - shared) AS jaccard",
+            "least(set, other) AS set_a", "greatest(set, other) AS set_b", "shared", "shared / (sizes - shared) jaccard"
         )
     )

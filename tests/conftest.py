@@ -31,14 +31,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -82,7 +88,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(baskets, "ITEMS_PER_LANE", 2)
     monkeypatch.setattr(set_similarity, "SETS_PER_TILE", 3)
-    monkeypatch.setattr(neighbours, "FEATURES_PER_ROW", 4)
+    monkeypatch.setattr(neighbours, "ENTRIES_PER_SLICE", 40)
     monkeypatch.setattr(recommendations, "PLACES_PER_TASK", 4)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

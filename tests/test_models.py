@@ -2,9 +2,10 @@
 
 import json
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, islice, pairwise, product
 from pathlib import Path
 from statistics import mean
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -37,6 +38,10 @@ UNIQUE_CONTENT = """
 """
 
 
+def made_up_words(prefix: str, count: int) -> list[str]:
+    return [prefix + "".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), count)]
+
+
 def saved_report(directory: str) -> dict:
     return json.loads(next(Path(directory).glob("report/*.json")).read_text())
 
@@ -219,6 +224,15 @@ def test_topics_are_varied_and_coherent(spark, large_data):
     assert mean(len(a & b) * len(documents) >= 2 * len(a) * len(b) for a, b in pairs) >= 0.25
 
 
+def test_the_rarest_of_very_many_words_still_tell_topics_apart(spark, make_data, directory):
+    common = made_up_words("c", 66_000)
+    texts = ["ebb", "flow", *(" ".join(2 * common[start : start + 1000]) for start in range(0, 66_000, 1000))]
+    statuses = read_unique_statuses(spark, make_data(archive=[capture(text=text) for text in texts]))
+    discover_topics(statuses, [], directory, topics=3)
+    shares = dict(rows(spark.read.parquet(f"{directory}/shares")))
+    assert shares["0"] != pytest.approx(shares["1"], abs=0.01)
+
+
 def test_topics_of_very_few_words(spark, make_data, directory):
     data = make_data(archive=[capture(text=text) for text in ("ebb flow", "the flow", "the 日本")])
     found = rows(discover_topics(read_unique_statuses(spark, data), ["the"], directory))
@@ -250,12 +264,30 @@ def test_similar_authors_are_nearly_the_best(spark, request, data):
         WHERE author_id IS NOT NULL GROUP BY author_id, word QUALIFY sum(count(*)) OVER (PARTITION BY author_id) >= 20
     """
     position, cosines = brute_force.cosines(duck_rows(data_dir, counts))
-    found = rows(similar_authors(spark, data_dir), "author_id", "neighbour_id", "cosine")
+    ranked = rows(similar_authors(spark, data_dir), "author_id", "rank", "neighbour_id", "cosine")
+    for earlier, later in pairwise(ranked):
+        assert later[1] == 1 if later[0] != earlier[0] else later[1] == earlier[1] + 1 and later[3] <= earlier[3]
+    found = [(author, neighbour, cosine) for author, _, neighbour, cosine in ranked]
     assert [row[2] for row in found] == pytest.approx([cosines[position[a], position[b]] for a, b, _ in found])
     assert max(Counter(row[0] for row in found).values()) == 5
     assert sum(row[2] for row in found) >= 0.85 * np.sort(cosines)[:, -5:].sum()
 
 
+def test_authors_are_found_alike_by_their_many_light_words(spark, make_data):
+    texts = {author: 2 * made_up_words(author, 500) + made_up_words("both", 3000) for author in ("a", "b")}
+    data = make_data(archive=[capture(author_id=author, text=" ".join(words)) for author, words in texts.items()])
+    assert rows(similar_authors(spark, data)) == [("a", "b", 1, pytest.approx(0.6)), ("b", "a", 1, pytest.approx(0.6))]
+
+
+def test_a_niche_theme_gets_vectors_beside_many_commoner_words(spark, make_data):
+    common = made_up_words("c", 1030)
+    posts = [capture(text=" ".join(common[start : start + 10])) for start in range(0, 1030, 10)] * 7
+    niche = [capture(text="whale kelp coral", tags=["sea"], retweet=True), capture(text="alone")] * 6
+    related = dict(rows(word_embeddings(spark, make_data(archive=posts + niche)), "term", "related"))
+    assert len(related) == 1035
+    assert set(related["whale"][:3]) == {"kelp", "coral", "#sea"}
+
+
 def test_related_terms_come_from_the_same_theme(spark, make_data):
     themes = {
         "#sea": "tide reef salt whale kelp coral crab".split(),

@@ -10,13 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statustide.operators import joins
+from statustide.operators import joins, neighbours, set_similarity
 from statustide.operators.baskets import frequent_pairs
 from statustide.operators.joins import SALT, HotKeys, fits_broadcast, lookup
 from statustide.operators.neighbours import nearest_by_features, nearest_vectors
 from statustide.operators.ordered import exact_median, max_before, min_after, sum_after, sum_before, with_running
 from statustide.operators.set_similarity import similar_sets
 from statustide.operators.stored import store
+from statustide.session import session_settings
 from tests import brute_force
 from tests.comparison import rows
 
@@ -93,7 +94,28 @@ def test_similar_sets_miss_no_pair(spark, as_if_large, least, least_size):
     assert rows(similar_sets(memberships, least, least_size)) == expected
 
 
-def test_cosines_are_exact_also_for_vectors_too_long_for_a_row(spark, as_if_large):
+def test_two_members_of_every_set_do_not_pair_all_sets(spark, monkeypatch):
+    met, meetings = [], set_similarity._meetings
+    monkeypatch.setattr(set_similarity, "_meetings", lambda *arguments: met.append(meetings(*arguments)) or met[0])
+    members = "explode(concat(array(-1, -2), sequence(id DIV 2 * 5, id DIV 2 * 5 + 4))) AS member"
+    found = similar_sets(spark.range(2000).selectExpr("id AS set", members), Fraction(1, 5), 5)
+    assert rows(found) == [(number, number + 1, 7, 1.0) for number in range(0, 2000, 2)]
+    assert met[0].where("small < large").count() <= 5 * 1000
+
+
+def test_the_search_goes_on_while_it_gains_and_is_the_same_on_any_cluster(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "RUN_LENGTH", 12)
+    pick = random.Random(7)
+    entries = [(f"i{item}", f"f{n}", pick.randint(1, 3)) for item in range(200) for n in pick.sample(range(60), 8)]
+    table = spark.createDataFrame(entries, "item string, feature string, weight long")
+    found = rows(nearest_by_features(table, 3))
+    assert sum(row[2] for row in found) >= 0.9 * np.sort(brute_force.cosines(entries)[1])[:, -3:].sum()
+    other_cluster = {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    with session_settings(spark, other_cluster):
+        assert rows(nearest_by_features(table.coalesce(1), 3), "item", "neighbour") == [row[:2] for row in found]
+
+
+def test_cosines_are_exact_also_for_vectors_multiplied_in_slices(spark, as_if_large):
     pick = random.Random(6)
     entries = [
         (f"i{item}", f"f{feature}", pick.randint(1, 3) ** 3)
