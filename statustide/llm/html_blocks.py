@@ -5,8 +5,11 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+# A comment, a tag with its slash, name and attributes, or a declaration.
 _MARKUP = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:-->|\Z))|(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|[!?/][^>]*+>?)""",
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
+    r"""|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
+    r"|<[!?/][^>]*+>?",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statustide.functions.columns import let
-from statustide.llm.rows import with_fields
+from statustide.llm.rows import column_named, with_fields
 from statustide.llm.texts import chunks, flat_bytes, map_texts, struct_of
 
 UNDETERMINED = "und"
@@ -130,8 +130,10 @@ def train_language_centroids(
     ``sample_per_language`` of them, and its radius would reject ``rejected_share`` of such texts.
     """
     usable = documents.where(F.isnotnull(label) & F.col(text).rlike(r"\p{L}"))
-    draw = F.xxhash64(text, F.to_json(F.struct(*(documents[f"`{name}`"] for name in documents.columns if name != text))))
-    labelled = usable.select(F.make_valid_utf8(text), F.col(label).cast("string"), draw).toDF("text", "language", "draw")
+    # The other columns only vary the draw, so that the copies of a text are not sampled all or none.
+    draw = F.xxhash64(text, F.to_json(F.struct(*(column_named(name) for name in documents.columns if name != text))))
+    labelled = usable.select(F.make_valid_utf8(text), F.col(label).cast("string"), draw)
+    labelled = labelled.toDF("text", "language", "draw")
     sizes = dict(labelled.groupBy("language").count().take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"{label} holds more than {MOST_LANGUAGES} languages")

@@ -100,10 +100,11 @@ def _blocks(documents: DataFrame, sources: Stored, recipe: Recipe) -> DataFrame:
     copies = due.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(quota - 1) DIV source_size"))))
     draw = F.xxhash64("key", "epoch", F.lit(recipe.seed)).alias("draw")
     shuffled = copies.select("source", "epoch", draw, "row", "size", "quota")
-    laid = with_running(shuffled, ["source"], ["epoch", "draw", "row"], offset=sum_before("size")).where("offset < quota")
+    laid = with_running(shuffled, ["source"], ["epoch", "draw", "row"], offset=sum_before("size"))
 
     size, end = recipe.block_words, "least(offset + size, quota)"
-    cut = laid.withColumn("block", F.explode(F.expr(f"sequence(offset DIV {size}, ({end} - 1) DIV {size})")))
+    touched = F.expr(f"sequence(offset DIV {size}, ({end} - 1) DIV {size})")
+    cut = laid.where("offset < quota").withColumn("block", F.explode(touched))
     first, last = F.expr(f"greatest(offset, block * {size})"), F.expr(f"least({end}, (block + 1) * {size})")
     words = spans.span(first - F.col("offset"), last - F.col("offset"))
     return cut.select("source", "block", (first % size).alias("position"), "row", "epoch", words.alias("words"))
@@ -129,11 +130,12 @@ def plan_mix(
     sized = documents.select(F.monotonically_increasing_id(), document_key(identifier, text), source, size)
     sized = store(sized.toDF("row", "key", "source", "size")).rows
 
-    counted = sized.selectExpr("source", "size", "1 AS documents", "0D AS weight")
+    counted = sized.selectExpr("source", "size AS source_size", "1 AS documents", "0D AS weight")
     both = counted.union(weights.selectExpr("source", "0L", "0", "CAST(weight AS DOUBLE)"))
-    summed = both.groupBy("source").sum("size", "documents", "weight").toDF("source", "source_size", "documents", "weight")
-    targets = _targets(store(summed, words=F.sum("source_size")), recipe).withColumn("quota", F.expr("bigint(round(target))"))
-    due = targets.withColumn("blocks", F.expr(f"(quota + {recipe.block_words - 1}) DIV {recipe.block_words}"))
+    summed = both.groupBy("source").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
+    targets = _targets(store(summed, words=F.sum("source_size")), recipe)
+    quotas = targets.withColumn("quota", F.round("target").cast("long"))
+    due = quotas.withColumn("blocks", F.expr(f"(quota + {recipe.block_words - 1}) DIV {recipe.block_words}"))
     sources = store(due, blocks=F.sum("blocks"), count=F.count("*"))
 
     # As part of a struct, the null source joins like any other.

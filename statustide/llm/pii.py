@@ -61,7 +61,9 @@ def _labelled_candidates(examples: DataFrame) -> DataFrame:
     return texts.mapInArrow(label, "kind string, features array<double>, label boolean, order long")
 
 
-def train_span_model(examples: DataFrame, precision: float = 0.98, most_candidates: int = TRAINING_CANDIDATES) -> SpanModel:
+def train_span_model(
+    examples: DataFrame, precision: float = 0.98, most_candidates: int = TRAINING_CANDIDATES
+) -> SpanModel:
     """Learn from ``examples``, each a ``text`` with the ``spans`` (kind, start, end) of all personal data in it.
 
     At most ``most_candidates`` labelled candidates, picked by hash, reach the fit. A quarter of them is held out to
@@ -89,7 +91,8 @@ def _select(text: str, candidates: list[Candidate], model: SpanModel) -> list[Ca
     for first in range(0, len(doubtful), _CANDIDATES_PER_STEP):
         some = doubtful[first : first + _CANDIDATES_PER_STEP]
         scores = model.probabilities(np.array([describe(text, candidate) for candidate in some]))
-        accepted += [(one.start - one.end, -score, one) for one, score in zip(some, scores) if score > model.thresholds[one.kind]]
+        likely = ((one, score) for one, score in zip(some, scores) if score > model.thresholds[one.kind])
+        accepted += [(one.start - one.end, -score, one) for one, score in likely]
 
     covered = np.zeros(len(text), bool)
     for candidate in chosen:
@@ -122,9 +125,9 @@ def _find(texts: pa.Array, model: SpanModel) -> pa.Array:
 def redact_personal_data(documents: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     """Add the ``spans`` of personal data, and the ``redacted_text`` with a placeholder such as ``[EMAIL]`` for each.
 
-    A span has a ``kind``, a ``start`` and an ``end`` in code points, and they are ordered as ``KINDS`` and then by start.
-    It is ``certain`` if it is a plain email address, a dotted IP address, a card number of 16 to 19 digits that passes the
-    Luhn check, or a phone number of 8 to 15 digits after a plus sign. Those always stay, and the model adds others.
+    A span has a ``kind``, a ``start`` and an ``end`` in code points; spans are ordered as ``KINDS`` and then by start.
+    One is ``certain`` if it is a plain email address, a dotted IP address, a card number of 16 to 19 digits that passes
+    the Luhn check, or a phone number of 8 to 15 digits after a plus sign. Those always stay, and the model adds others.
 
     A text without spans, null and empty ones included, comes back as it is. Rows are judged one by one, and a column
     named like an output is replaced.

@@ -45,6 +45,10 @@ def passes_luhn(value: str) -> bool:
     return (sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])) % 10 == 0
 
 
+def _is_long_card(value: str) -> bool:
+    return 16 <= len(_digits(value)) <= 19 and passes_luhn(value)
+
+
 def iban_remainder(value: str) -> int:
     """The ISO 7064 remainder of an account number, which is 1 for a valid one."""
     compact = value.replace(" ", "")
@@ -71,7 +75,7 @@ _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 _STRICT_NUMBERS = {
     "ip": (re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_address),
-    "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), lambda value: 16 <= len(_digits(value)) <= 19 and passes_luhn(value)),
+    "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_long_card),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _VALID["phone"]),
 }
 
@@ -89,7 +93,7 @@ def _strict_emails(text: str) -> Iterator[Candidate]:
 
 def _strict_numbers(text: str) -> Iterator[Candidate]:
     for kind, (pattern, accepts) in _STRICT_NUMBERS.items():
-        yield from (Candidate(kind, *match.span(), certain=True) for match in pattern.finditer(text) if accepts(match[0]))
+        yield from (Candidate(kind, *hit.span(), certain=True) for hit in pattern.finditer(text) if accepts(hit[0]))
 
 
 def _loose(kind: str, pattern: str) -> Callable[[str], Iterator[Candidate]]:

@@ -23,7 +23,9 @@ _TELLING = {
     "email": ("~.~@~.example", "~é@~.example", "~ [at] ~ [dot] example", "~.~(at)~.example", "~#@~ü.example"),
     "ip": ("1#.%#.1##.%", "2001:db8:^^^^::^^^:^", "fd^^:^^^^:^^:^^^^:^^^:^^^^:^:^^^^"),
     "card": ("4###############", "5### #### #### ####", "37## ###### #####", "4###.####.####.####", "34#############"),
-    "phone": ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (###) %##-####", "+4# %# ########", "0% ## ## ## ##"),
+    "phone": (
+        "(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (###) %##-####", "+4# %# ########", "0% ## ## ## ##",
+    ),
     "iban": ("DE00 #### #### #### #### ##", "ES00####################", "GB00 BANK #### #### #### ##"),
     "national_id": ("1##-%#-%###", "5##-%#-%###"),
     "secret": ("sk_" + 32 * "*", "tok-" + 24 * "*" + "#"),
@@ -38,6 +40,7 @@ _HARMLESS = (
     "3##.%#.#.4##", "978-#-###-#####-#", "~@~", "^^:^^:^^:^^:^^:^^", "~-~-~-~-20##", "19## 19## 20##", "% %# %# %##",
     "^^^^^^^^-^^^^-4^^^-a^^^-^^^^^^^^^^^^", 24 * "#", "~_~_~_~_v#", "~~~~~#",
 )
+_SURROUNDINGS = ((" ", " "), (" ", ", "), (" ", ".\n"), (": ", " "), (" is ", " "), (' = "', '" '))
 
 
 def _word(chance: random.Random) -> str:
@@ -78,7 +81,7 @@ def _draw(chance: random.Random) -> tuple[str, str, str | None]:
 def _example(seed: int) -> dict:
     chance = random.Random(seed)
     cue, value, kind = _draw(chance)
-    opening, closing = chance.choice([(" ", " "), (" ", ", "), (" ", ".\n"), (": ", " "), (" is ", " "), (' = "', '" ')])
+    opening, closing = chance.choice(_SURROUNDINGS)
     before = _fill("~ ~ ~ ", chance) + cue + opening
     spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
     return {"text": before + value + closing + _fill("~ ~.", chance), "spans": spans}

@@ -179,7 +179,8 @@ def _read_file(folder: str, entry: dict) -> Iterator[dict]:
                 continue
             found += 1
             page_id = headers.get(records.PAGE_ID_HEADER)
-            content = {"payload_bytes": len(payload), "payload_digest": records.base32_sha1(payload), "payload": payload}
+            digest = records.base32_sha1(payload)
+            content = {"payload_bytes": len(payload), "payload_digest": digest, "payload": payload}
             yield {
                 "file": entry["file"],
                 "record_type": headers["WARC-Type"],

@@ -48,7 +48,7 @@ def components(fingerprints, radius=3):
         frontier = [] if first in named else [first]
         while frontier:
             here = fingerprints[frontier.pop()]
-            near = [key for key, value in fingerprints.items() if key not in named and (value ^ here).bit_count() <= radius]
+            near = [key for key in fingerprints.keys() - named if (fingerprints[key] ^ here).bit_count() <= radius]
             named.update(dict.fromkeys(near, first))
             frontier += near
     return named
