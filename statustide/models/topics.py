@@ -11,12 +11,12 @@ from dataclasses import replace
 from math import log
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statustide.files import work_folder
 from statustide.functions.text import content_words, term_frequencies
-from statustide.operators.joins import lookup
+from statustide.operators.joins import laid_out, lookup
 from statustide.operators.ranking import top_k
 from statustide.operators.stored import Stored, store
 from statustide.sources.archive import read_unique_statuses
@@ -25,9 +25,12 @@ from statustide.sources.tables import read_stop_words
 BACKGROUND_SHARE = 0.7
 LEAST_RELATIVE_GAIN = 0.01
 
+# No word is empty. Each status is given the empty one once, so that its row sums up the statuses themselves.
+_STATUS_MARK = ""
+
 
 class Topics(NamedTuple):
-    """Each topic's number of statuses, and a table of every ``word``.
+    """Each topic's number of statuses, a table of every ``word``, and the log likelihood that the last pass found.
 
     The table has the word's ``occurrences``, its ``background`` probability, and its probability ``topic_<n>`` in
     each topic.
@@ -35,6 +38,7 @@ class Topics(NamedTuple):
 
     sizes: dict[str, float]
     words: Stored
+    likelihood: float
 
 
 def _blended(topic: str) -> str:
@@ -42,10 +46,19 @@ def _blended(topic: str) -> str:
     return f"({1 - BACKGROUND_SHARE}D * {topic} + {BACKGROUND_SHARE}D * background)"
 
 
-def _normalised(counts: DataFrame, topics: Collection[str], replacing: Stored | None = None) -> Stored:
+def _from_counts(counts: DataFrame, topics: Collection[str], replacing: Stored | None = None) -> Topics:
     """Store the words' counts per topic, and read them as probabilities."""
-    stored = store(counts, replacing=replacing, **{topic: F.sum(topic) for topic in topics})
-    return replace(stored, rows=stored.rows.withColumns({name: F.col(name) / stored.metrics[name] for name in topics}))
+    is_word = f"word != '{_STATUS_MARK}'"
+
+    def totals(condition: str) -> Column:
+        return F.expr(f"array({', '.join(f'zeroifnull(sum(IF({condition}, {topic}, 0)))' for topic in topics)})")
+
+    likelihood = F.expr(f"zeroifnull(sum(IF({is_word}, 0, likelihood)))")
+    stored = store(counts, None, replacing, words=totals(is_word), sizes=totals(f"NOT {is_word}"), fit=likelihood)
+    shares = (f"{topic} / {total}D AS {topic}" for topic, total in zip(topics, stored.metrics["words"]))
+    words = replace(stored, rows=stored.rows.where(is_word).selectExpr("word", "occurrences", "background", *shares))
+    sizes = {topic: size + 1 for topic, size in zip(topics, stored.metrics["sizes"])}
+    return Topics(sizes, words, stored.metrics["fit"])
 
 
 def _share_out(terms: DataFrame, model: Topics) -> DataFrame:
@@ -64,40 +77,42 @@ def _share_out(terms: DataFrame, model: Topics) -> DataFrame:
     )
 
 
-def _derive_topics(terms: DataFrame, shares: Stored, model: Topics) -> Topics:
-    """The topics that follow from the statuses' shares."""
+def _improve(terms: DataFrame, model: Topics) -> Topics:
+    """One pass: share out every status among the topics, and derive the topics anew from what they got."""
     topics = list(model.sizes)
     sums = (F.expr(f"sum(tf * {topic}) AS expected_{topic}") for topic in topics)
-    expected = terms.join(shares.rows, "status_id").groupBy("word").agg(*sums).join(model.words.rows, "word")
+    shared_out = terms.join(_share_out(terms, model), "status_id")
+    expected = shared_out.groupBy("word").agg(F.sum("likelihood").alias("likelihood"), *sums)
     # A topic keeps the part of a count that the background does not explain, plus one word to rule none out.
     kept = (
-        f"expected_{topic} * {1 - BACKGROUND_SHARE}D * {topic} / {_blended(topic)} + background AS {topic}"
+        f"IF(word = '{_STATUS_MARK}', expected_{topic},"
+        f" expected_{topic} * {1 - BACKGROUND_SHARE}D * {topic} / {_blended(topic)} + background) AS {topic}"
         for topic in topics
     )
-    counts = expected.selectExpr("word", "occurrences", "background", *kept)
-    return Topics({topic: shares.metrics[topic] + 1 for topic in topics}, _normalised(counts, topics, model.words))
+    both = expected.join(model.words.rows, "word", "left")
+    return _from_counts(both.selectExpr("word", "occurrences", "background", "likelihood", *kept), topics, model.words)
 
 
-def fit_topics(terms: DataFrame, topics: int, seed: int) -> tuple[Topics, DataFrame]:
-    """Fit ``topics`` to rows of ``status_id``, ``word`` and ``tf``; return them and each status's ``shares``.
+def fit_topics(documents: DataFrame, topics: int, seed: int) -> tuple[Topics, DataFrame]:
+    """Fit ``topics`` to rows of ``status_id`` and ``words``; return them and each status's ``shares``.
 
     Passes go on until one adds at most ``LEAST_RELATIVE_GAIN`` of what all have added to the likelihood.
     """
     names = [f"topic_{number}" for number in range(topics)]
-    counts = terms.groupBy("word").agg(F.sum("tf").alias("occurrences"))
-    words = counts.withColumn("background", F.col("occurrences") / terms.agg(F.sum("tf")).scalar())
+    marked = term_frequencies(F.array_append("words", _STATUS_MARK))
+    is_word = F.col("word") != _STATUS_MARK
+    stored = store(documents.select("status_id", F.inline(marked)), total=F.sum(F.when(is_word, F.col("tf"))))
+    counts = stored.rows.where(is_word).groupBy("word").agg(F.sum("tf").alias("occurrences"))
+    words = counts.withColumns({"background": F.col("occurrences") / stored.metrics["total"], "likelihood": F.lit(0.0)})
     chances = {name: f"(pmod(xxhash64(word, '{name}', {seed:d}), {2**52}) + 0.5D) / {2**52}" for name in names}
     tilted = words.selectExpr("*", *(f"-background * ln({chance}) AS {name}" for name, chance in chances.items()))
-    model = Topics(dict.fromkeys(names, 1.0), _normalised(tilted, names))
 
-    totals = {name: F.zeroifnull(F.sum(name)) for name in ("likelihood", *names)}
-    shares, reached = None, []
-    while True:
-        shares = store(_share_out(terms, model), replacing=shares, **totals)
-        reached.append(shares.metrics["likelihood"])
-        if len(reached) > 1 and reached[-1] - reached[-2] <= LEAST_RELATIVE_GAIN * abs(reached[-1] - reached[0]):
-            return model, shares.rows.select("status_id", F.array(*names).alias("shares"))
-        model = _derive_topics(terms, shares, model)
+    model, reached = _from_counts(tilted, names), []
+    with laid_out(stored, "status_id") as terms:
+        while len(reached) < 2 or reached[-1] - reached[-2] > LEAST_RELATIVE_GAIN * abs(reached[-1] - reached[0]):
+            model = _improve(terms, model)
+            reached.append(model.likelihood)
+    return model, _share_out(stored.rows, model).select("status_id", F.array(*names).alias("shares"))
 
 
 def discover_topics(
@@ -107,8 +122,8 @@ def discover_topics(
 
     The topic ``shares`` of every status that has a content word are written to ``directory/shares``.
     """
-    terms = store(statuses.select("status_id", F.inline(term_frequencies(content_words("text", stop_words))))).rows
-    model, shares = fit_topics(terms, topics, seed)
+    documents = statuses.select("status_id", content_words("text", stop_words).alias("words"))
+    model, shares = fit_topics(documents, topics, seed)
     shares.write.parquet(f"{directory}/shares")
     weights = model.words.rows.select("word", F.posexplode(F.array(*model.sizes)).alias("topic", "weight"))
     return top_k(weights, ["topic"], [F.desc("weight"), "word"], k).select("topic", "rank", "word", "weight")
