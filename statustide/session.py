@@ -5,6 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Loops and micro-batches run the same plans over and over. These let them reuse their compiled code, also across the
+# sessions that streams clone. They can only be set before a session starts.
+_SHARED_CODE = {"spark.sql.codegen.cache.maxEntries": "2000", "spark.sql.artifact.isolation.enabled": "false"}
+
 
 def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` for which neither the cluster nor the caller has chosen a value."""
@@ -16,7 +20,7 @@ def build_session(name: str = "statustide", settings: Mapping[str, str] | None =
 
     Master, memory and ``spark.checkpoint.dir`` come from the cluster. The library runs on any other session too.
     """
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_SHARED_CODE, **(settings or {})}).getOrCreate()
     defaults = {"spark.sql.session.timeZone": "UTC"}
     if spark.sparkContext.master.startswith("local"):
         # A stream opens a state store for every shuffle partition; one machine has no use for 200.
