@@ -116,9 +116,3 @@ def nearest_by_features(weights: DataFrame, k: int, least_weight: float = 0) ->
         if runs == 1 or _later_orders_gain(found.rows, k, orders.stop // 2 * runs) < LEAST_GAIN:
             return _closest(found.rows, k)
         orders = range(orders.stop, 2 * orders.stop)
-
-
-def nearest_vectors(vectors: DataFrame, k: int) -> DataFrame:
-    """``nearest_by_features`` for rows of a string ``item`` with its distinct ``features`` and their ``weights``."""
-    entries = vectors.select("item", F.inline(F.arrays_zip("features", "weights"))).toDF("item", "feature", "weight")
-    return nearest_by_features(entries.where("weight != 0"), k)

@@ -41,20 +41,20 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "suspect",
 }
+_SEAL = secrets.token_hex(8)
 
 
 def _parse(records: DataFrame, text: Column, message: StructType) -> DataFrame:
     # Spark's parser stops at the first closing brace and skips over what it cannot read. So the text is parsed as
     # the middle of a list, between two seals that no message can guess: only exactly one value leaves them in place.
     # The few texts that the parser stumbled on get a syntax check.
-    seal = secrets.token_hex(8)
     frame = StructType().add("values", ArrayType(StructType([*message]).add("seal", TEXT))).add("suspect", TEXT)
-    framed = F.concat(F.lit(f'{{"values":[{{"seal":"{seal}"}},'), text, F.lit(f',{{"seal":"{seal}"}}]}}'))
+    framed = F.concat(F.lit(f'{{"values":[{{"seal":"{_SEAL}"}},'), text, F.lit(f',{{"seal":"{_SEAL}"}}]}}'))
     opening, value, closing = (F.get("_frame.values", place) for place in range(3))
     well_formed = (
         value.isNotNull()
-        & opening["seal"].eqNullSafe(seal)
-        & closing["seal"].eqNullSafe(seal)
+        & opening["seal"].eqNullSafe(_SEAL)
+        & closing["seal"].eqNullSafe(_SEAL)
         & (F.col("_frame.suspect").isNull() | F.json_object_keys("_frame.suspect").isNotNull())
     )
     # Later filters would be pushed below a plain projection and parse again; they cannot pass a generator.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from statustide.operators import joins, neighbours, set_similarity
 from statustide.operators.baskets import frequent_pairs
 from statustide.operators.joins import SALT, HotKeys, fits_broadcast, lookup
-from statustide.operators.neighbours import nearest_by_features, nearest_vectors
+from statustide.operators.neighbours import nearest_by_features
 from statustide.operators.ordered import exact_median, max_before, min_after, sum_after, sum_before, with_running
 from statustide.operators.set_similarity import similar_sets
 from statustide.operators.stored import store
@@ -131,6 +131,6 @@ def test_cosines_are_exact_also_for_vectors_multiplied_in_slices(spark, as_if_la
 
 
 def test_a_mass_of_equal_vectors_all_get_neighbours(spark):
-    vectors = spark.range(3000).selectExpr("STRING(id) AS item", "array(1, 2) AS features", "array(3D, -1D) AS weights")
-    found = nearest_vectors(vectors, 2).where("item != neighbour")
+    vectors = spark.range(3000).selectExpr("STRING(id) AS item", "posexplode(array(3D, -1D)) AS (feature, weight)")
+    found = nearest_by_features(vectors, 2).where("item != neighbour")
     assert rows(found.agg(F.count("*"), F.min("cosine"))) == [(6000, pytest.approx(1))]
