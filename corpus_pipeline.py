@@ -5,6 +5,8 @@ folder. All but the last return those same columns, with ``n_chars`` following a
 columns pass through whatever their names, nulls are allowed in every column, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from statustide.llm.quality import apply_quality_rules
 from statustide.llm.queries import SOURCE_WEIGHTS
 from statustide.llm.simhash import drop_near_duplicates
 from statustide.operators.stored import store
+from statustide.session import build_session
 from statustide.sources.tables import read_table, spread_small_table, table_path
 
 
@@ -76,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = store(stage(spark, docs, sf_dir), replacing=written)
         docs = written.rows
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix as Parquet, in reading order")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).orderBy("slot", "position").write.parquet(options.output)
