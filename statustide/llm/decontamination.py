@@ -146,5 +146,7 @@ def decontaminate(
             saved = store(searched, replacing=saved)
             searched = saved.rows
         windows = documents.sparkSession.sparkContext.broadcast(_windows(block, window))
-        searched = searched.withColumn(findings, F.array_append(findings, _search(text, windows, shard_bytes)))
+        # Every shard is searched for every window, so a large block calls for large shards.
+        found = _search(text, windows, max(shard_bytes, block.nbytes // 2))
+        searched = searched.withColumn(findings, F.array_append(findings, found))
     return with_fields(searched, _merge_findings(F.col(findings), text)).drop(findings)

@@ -74,11 +74,11 @@ def _descend(parent: TagPath, tag: str, markup: str) -> TagPath:
     step = tag, words, attributes.get("class"), hidden
     if step not in parent.children:
         is_page_header = (tag == "header" or "header" in words) and not parent.article
-        is_marked = tag in _FURNITURE_TAGS or (tag != "main" and not words.isdisjoint(_FURNITURE_WORDS))
+        is_marked = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
         parent.children[step] = TagPath(
             tag,
             parent,
-            furniture=parent.furniture or hidden or is_page_header or is_marked,
+            furniture=hidden or (tag != "main" and (parent.furniture or is_page_header or is_marked)),
             form=tag == "form" or (parent.form and tag not in ("article", "main")),
             article=parent.article or tag in _ARTICLE_WORDS or not words.isdisjoint(_ARTICLE_WORDS),
         )

@@ -17,13 +17,16 @@ from statustide.llm.texts import map_texts
 
 THRESHOLD = 0.5
 _PUNCTUATION = re.compile("[.,;:!?…。，、！？؟،।]")
-_NEIGHBOUR_WEIGHTS = {distance: exp(-(distance**2) / 2) for distance in (-2, -1, 1, 2)}
-_FORM_DISCOUNT = 0.1
+_NEIGHBOUR_WEIGHTS = {distance: exp(-(distance**2) / 2) for distance in (1, 2)}
+_ARTICLE_PRIOR, _FORM_PRIOR = 10, 0.1
 _CHUNK_BYTES = 2**20
 
 
 def _fused_ratios(blocks: list[Block]) -> dict[TagPath, float]:
-    """For each path, the geometric mean of its unlinked text and its punctuation, each in total and per block."""
+    """For each path, the geometric mean of its unlinked text and its punctuation, each in total and per block.
+
+    It is weighted up inside what the page calls its article, and down inside a form.
+    """
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
@@ -32,7 +35,7 @@ def _fused_ratios(blocks: list[Block]) -> dict[TagPath, float]:
         length = sum(len(block.text) - block.linked for block in members)
         marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in members)
         ratio = (length * (length / len(members)) * marks * (marks / len(members))) ** 0.25
-        fused[path] = ratio * (_FORM_DISCOUNT if path.form else 1)
+        fused[path] = ratio * (_ARTICLE_PRIOR if path.article else 1) * (_FORM_PRIOR if path.form else 1)
     return fused
 
 
@@ -58,10 +61,10 @@ def _smooth_over_tree(ratios: dict[TagPath, float]) -> dict[TagPath, float]:
 
 def _smooth_along_page(scores: list[float]) -> list[float]:
     """Lift each block to the Gaussian mean of its neighbours, if content stands on both sides of it."""
-    padded, half = [0.0, 0.0, *scores, 0.0, 0.0], sum(_NEIGHBOUR_WEIGHTS.values()) / 2
+    padded, total = [0.0, 0.0, *scores, 0.0, 0.0], sum(_NEIGHBOUR_WEIGHTS.values())
 
     def side(at: int, direction: int) -> float:
-        return sum(_NEIGHBOUR_WEIGHTS[step] * padded[at + 2 + direction * step] for step in (1, 2)) / half
+        return sum(weight * padded[at + 2 + direction * step] for step, weight in _NEIGHBOUR_WEIGHTS.items()) / total
 
     return [max(score, min(side(at, -1), side(at, 1))) for at, score in enumerate(scores)]
 
@@ -69,10 +72,9 @@ def _smooth_along_page(scores: list[float]) -> list[float]:
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks whose smoothed ratio reaches the share ``threshold`` of the page's best, joined by blank lines.
 
-    What the page itself marks as furniture does not compete. If it marks an article, only that does.
+    What the page itself marks as furniture does not compete.
     """
     blocks = [block for block in split_blocks(html) if not block.path.furniture]
-    blocks = [block for block in blocks if block.path.article] or blocks
     ratios = _fused_ratios(blocks)
     smoothed = _smooth_over_tree(ratios)
     scores = _smooth_along_page([smoothed[block.path] for block in blocks])

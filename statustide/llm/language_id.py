@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from statustide.functions.columns import let
@@ -27,6 +27,7 @@ _FEATURE_BITS = 16
 _FEATURES = 2**_FEATURE_BITS
 _LONGEST_GRAM = 3
 _KMEANS_STEPS = 8
+_DRAWS = 2**40
 # A chunk has at most as many texts as bytes, so a text's number and a feature fit 32 bits together.
 _CHUNK_BYTES = 2**16 - 1
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 0x20 for byte in range(256))
@@ -86,10 +87,11 @@ def _inverse_frequencies(texts: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + holders))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
-    """Up to ``most`` rows of each language, by hash. Thinning them first keeps all others out of the shuffle."""
-    rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([1.5 * most / size for size in sizes.values()]))
-    thinned = labelled.where(F.pmod("draw", 2**40) < 2**40 * rates[F.col("language")])
+def _sample(labelled: DataFrame, languages: list[Row], most: int) -> DataFrame:
+    """One to ``most`` rows of each language, by hash. Thinning them first keeps all others out of the shuffle."""
+    limits = [max(row.least_draw, 3 * most * _DRAWS // (2 * row.size)) for row in languages]
+    limit_of = F.map_from_arrays(F.lit([row.language for row in languages]), F.lit(limits))
+    thinned = labelled.where(F.col("draw") <= limit_of[F.col("language")])
     place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
     return thinned.withColumn("place", place).where(F.col("place") <= most)
 
@@ -132,13 +134,14 @@ def train_language_centroids(
     usable = documents.where(F.isnotnull(label) & F.col(text).rlike(r"\p{L}"))
     # The other columns only vary the draw, so that the copies of a text are not sampled all or none.
     draw = F.xxhash64(text, F.to_json(F.struct(*(column_named(name) for name in documents.columns if name != text))))
-    labelled = usable.select(F.make_valid_utf8(text), F.col(label).cast("string"), draw)
+    labelled = usable.select(F.make_valid_utf8(text), F.col(label).cast("string"), F.pmod(draw, _DRAWS))
     labelled = labelled.toDF("text", "language", "draw")
-    sizes = dict(labelled.groupBy("language").count().take(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
+    counted = labelled.groupBy("language").agg(F.count("*").alias("size"), F.min("draw").alias("least_draw"))
+    languages = counted.take(MOST_LANGUAGES + 1)
+    if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"{label} holds more than {MOST_LANGUAGES} languages")
-    idf = _inverse_frequencies(labelled.select("text"), sum(sizes.values()))
-    if not sizes:
+    idf = _inverse_frequencies(labelled.select("text"), sum(row.size for row in languages))
+    if not languages:
         return LanguageCentroids(idf, np.zeros((_FEATURES, 1), np.float32), [UNDETERMINED], np.zeros(1))
 
     def fit(rows: pa.Table) -> pa.Table:
@@ -148,7 +151,7 @@ def train_language_centroids(
         same = {"language": rows["language"][0].as_py(), "radius": radius}
         return pa.Table.from_pylist([same | {"centroid": centroid.tobytes()} for centroid in centroids.T])
 
-    sample = _sample(labelled, sizes, sample_per_language).groupBy("language")
+    sample = _sample(labelled, languages, sample_per_language).groupBy("language")
     fitted = sorted(sample.applyInArrow(fit, "language string, radius double, centroid binary").collect())
     centroids = np.column_stack([np.frombuffer(row.centroid, np.float32) for row in fitted])
     return LanguageCentroids(idf, centroids, [row.language for row in fitted], np.array([row.radius for row in fitted]))

@@ -1,6 +1,6 @@
 """Scoring whole documents with a recurrent language model that is trained on the whole training corpus.
 
-Every partition trains a replica on its own texts, and the replicas are averaged after each round (McDonald, Hall and
+Every partition trains a replica on its own texts, and the replicas are averaged after each phase (McDonald, Hall and
 Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). The network predicts the commonest
 words itself and all others as one *rare* token, whose probability they share in proportion to their exact counts.
 So every word has a probability, and the vocabulary is a table that grows with the corpus.
@@ -8,7 +8,7 @@ So every word has a probability, and the vocabulary is a table that grows with t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log, log10
+from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +29,20 @@ LONGEST_COMMON_TOKEN = 64
 # No word is empty, so the empty string can stand for the end of a text.
 _END_TOKEN = ""
 _CHUNK_BYTES = 8 * 2**20
+_REPLICAS_PER_SUM = 24
 _SCORED = "n_tokens long, n_known long, common_sum double, model_sum double, n_rare long, uncommon array<string>"
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The network's size and schedule. Each training text is read in exactly one of the ``rounds``."""
+    """The network's size and schedule. Each training text is read in exactly one of the ``phases``."""
 
     words: int = 2048
     classes: int = 40
     embedding: int = 16
     hidden: int = 24
     window: int = 16
-    rounds: int = 3
+    phases: int = 3
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -97,7 +98,7 @@ def _commonest(counts: Stored, measure: str, most: int) -> pa.Table:
     return eligible.orderBy(F.desc(measure), "token").limit(most).select("token", "count").toArrow()
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, weights: gru.Weights, class_offsets: np.ndarray, vocabulary: pa.Array, window: int, rate: float
 ) -> gru.Weights:
     """Train a replica on each partition, and average the replicas by the tokens that they saw."""
@@ -115,7 +116,8 @@ def _train_round(
 
     ends = np.cumsum([value.size for value in weights.values()])
     replicas = texts.mapInArrow(train, "weighted binary").rdd.map(lambda row: np.frombuffer(row.weighted))
-    total = replicas.treeAggregate(0.0, np.add, np.add)
+    depth = max(1, ceil(log(1 + replicas.getNumPartitions(), _REPLICAS_PER_SUM)))
+    total = replicas.treeAggregate(0.0, np.add, np.add, depth)
     if not np.any(total):
         return weights
     parts = np.split((total[1:] / total[0]).astype(np.float32), ends[:-1])
@@ -145,10 +147,10 @@ def train_language_model(
 
     class_offsets = gru.frequency_classes(frequencies, design.classes)
     weights = gru.initial_weights(frequencies, class_offsets, design.embedding, design.hidden, design.seed)
-    for number in range(design.rounds):
-        share = texts.where(F.col("training") & (F.pmod(F.xxhash64("text"), design.rounds) == number)).select("text")
-        rate = design.learning_rate * (1 - number / design.rounds)
-        weights = _train_round(share, weights, class_offsets, vocabulary, design.window, rate)
+    for number in range(design.phases):
+        share = texts.where(F.col("training") & (F.pmod(F.xxhash64("text"), design.phases) == number)).select("text")
+        rate = design.learning_rate * (1 - number / design.phases)
+        weights = _train_phase(share, weights, class_offsets, vocabulary, design.window, rate)
     own_counts = pa.array(known.values(), pa.int64())
     return LanguageModel(weights, class_offsets, vocabulary, own_counts, counts, tokens, smoothed_total, rare_total)
 

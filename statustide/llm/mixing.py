@@ -145,20 +145,24 @@ def plan_mix(
     return Mix(sized, sources, pieces.select("slot", "position", "place.source", "row", "epoch", "words"))
 
 
-def mixed_texts(documents: DataFrame, mix: Mix, identifier: str = "doc_id", text: str = "text") -> DataFrame:
+def mixed_texts(
+    documents: DataFrame, mix: Mix, identifier: str = "doc_id", text: str = "text", source: str = "source"
+) -> DataFrame:
     """The mix itself: a row for each piece, with its document's columns and ``text`` cut to the piece.
 
     ``slot`` and ``position`` give the reading order, ``epoch`` the repetition, and ``first_word`` and ``n_words``
     the part of the document. Columns of these names are replaced. Consecutive pieces join to the original text.
     """
     key, pieces, piece = unused_name(), unused_name(), unused_name()
-    listed = mix.pieces.groupBy("row").agg(F.collect_list(F.struct("slot", "position", "epoch", "words")).alias(pieces))
+    placement = F.struct("source", "slot", "position", "epoch", "words")
+    listed = mix.pieces.groupBy("row").agg(F.collect_list(placement).alias(pieces))
     wanted = mix.documents.join(listed, "row").select(F.col("key").alias(key), pieces)
 
     def cut(words: Column) -> Column:
         def spell(part: Column) -> Column:
             return F.struct(
                 spans.joined_slice(words, part["words"]).alias(text),
+                part["source"].alias(source),
                 *(part[name].alias(name) for name in ("slot", "position", "epoch")),
                 part["words"]["start"].alias("first_word"),
                 (part["words"]["end"] - part["words"]["start"]).alias("n_words"),

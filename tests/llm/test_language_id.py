@@ -48,6 +48,11 @@ def test_nothing_to_learn_from_and_no_rows(spark):
     assert rows(identify_languages(documents(spark, []), blank)) == []
 
 
+def test_a_language_of_nothing_but_one_repeated_row_is_learned(spark):
+    copies = documents(spark, ["lami"] * 500, ids=[1] * 500, langs=["soft"] * 500)
+    assert train_language_centroids(copies, sample_per_language=1).languages == ["soft"]
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MOST_LANGUAGES", 1)
     with pytest.raises(ValueError, match="more than 1 languages"):

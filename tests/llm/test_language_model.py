@@ -64,7 +64,7 @@ def test_the_state_crosses_windows_but_not_texts(network, monkeypatch):
 def test_counts_are_exact_and_an_untrained_network_is_the_unigram_model(spark, as_if_large):
     texts = [*ODD_TEXTS, *(prose(seed, 80) for seed in range(20)), *[prose(1, 80)] * 2, prose(99, 30_000)]
     table = documents(spark, texts).withColumns({"score": F.lit("x"), "training": F.lit(None)})
-    model = train_language_model(table, training=F.col("doc_id") % 3 > 0, design=Architecture(words=9, rounds=0))
+    model = train_language_model(table, training=F.col("doc_id") % 3 > 0, design=Architecture(words=9, phases=0))
     found = rows(score_documents(table, model, common_tokens=20))
     expected = brute_force.unigram_scores(texts, [text for number, text in enumerate(texts) if number % 3])
     for (_, tokens, known, base, score), wanted in zip(found, expected, strict=True):
@@ -73,7 +73,7 @@ def test_counts_are_exact_and_an_untrained_network_is_the_unigram_model(spark, a
 
 
 def test_no_training_rows_null_ids_and_no_rows(spark):
-    model = train_language_model(documents(spark, []), design=Architecture(rounds=1))
+    model = train_language_model(documents(spark, []), design=Architecture(phases=1))
     twins = rows(score_documents(documents(spark, ["a b"] * 2, ids=[None, None]), model))
     assert twins[0] == twins[1] and twins[0][:4] == (None, 3, 0, pytest.approx(0)) and twins[0][4] < 0
     assert rows(score_documents(documents(spark, []), model)) == []
