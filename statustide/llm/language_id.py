@@ -96,12 +96,22 @@ def _sample(labelled: DataFrame, languages: list[Row], most: int) -> DataFrame:
     return thinned.withColumn("place", place).where(F.col("place") <= most)
 
 
+def _seed_clusters(vectors: list[Vector], clusters: int) -> np.ndarray:
+    """Assign each vector to the nearest of a few that are drawn to lie far apart, as in k-means++."""
+    chance, seeds = np.random.default_rng(0), np.zeros((_FEATURES, clusters), np.float32)
+    for cluster in range(clusters):
+        odds = (1 - _cosines(vectors, seeds).max(axis=1).astype(np.float64)) ** 2 + 1e-9
+        features, weights = vectors[chance.choice(len(vectors), p=odds / odds.sum())]
+        seeds[features, cluster] = weights
+    return _cosines(vectors, seeds).argmax(axis=1)
+
+
 def _cluster(vectors: list[Vector], clusters: int, rejected_share: float) -> tuple[np.ndarray, float]:
-    """Spherical k-means from an even deal: the centroids that keep members, and the language's radius.
+    """Spherical k-means: the centroids that keep members, and the language's radius.
 
     The radius is a quantile of the members' distances to centroids that they had no part in.
     """
-    assigned = np.arange(len(vectors)) % clusters
+    assigned = _seed_clusters(vectors, clusters)
     for _ in range(_KMEANS_STEPS):
         members = np.unique(assigned, return_inverse=True)[1]
         sums = np.zeros((_FEATURES, members.max() + 1), np.float32)
