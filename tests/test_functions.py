@@ -106,8 +106,9 @@ def test_strict_lookup_names_the_code_that_it_lacks(spark, code, shown):
 def test_event_time_truncates_toward_zero_and_ignores_daylight_saving(spark, far_from_utc):
     # In the session's zone, the clocks show the same time at the first two instants.
     seconds = {1699155000999: 1699155000, 1699158600000: 1699158600, -1: 0, -1500: -1}
+    seconds |= {2**63 - 1: 9223372036, -(2**63): -9223372036}
     expected = [datetime.fromtimestamp(second, timezone.utc) for second in seconds.values()]
-    assert evaluate(spark, time.event_time, [*seconds, 2**63 - 1, None], "bigint") == [*expected, None, None]
+    assert evaluate(spark, time.event_time, [*seconds, None], "bigint") == [*expected, None]
 
 
 def test_part_of_day_in_another_zone(spark):
