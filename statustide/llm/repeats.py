@@ -24,7 +24,7 @@ from statustide.llm.collection_bwt import LONGEST_PREFIX, SortedSuffixes, sort_s
 from statustide.llm.rows import unused_name, with_fields
 from statustide.llm.task_files import make_shared_folder
 from statustide.llm.texts import chunks, expand_ranges, flat_bytes
-from statustide.operators.joins import fits_broadcast, lookup
+from statustide.operators.joins import lookup, salted_join
 from statustide.operators.stored import Stored, store
 from statustide.session import session_settings, shuffle_partitions
 
@@ -87,7 +87,7 @@ def _suspect_fragments(texts: DataFrame, window: int) -> Stored:
 
     every = store(texts.mapInArrow(split, "document long, variant long, start int, windows int, anchor long, uses int"))
     shared = store(every.rows.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1"))
-    suspects = lookup(every.rows.drop("uses"), shared, ["anchor"], "left_semi", size="uses")
+    suspects = salted_join(every.rows.drop("uses"), shared.rows, ["anchor"], "left_semi", size="uses")
     listed = F.array_distinct(F.collect_list(F.col("start").cast("long") * 256 + F.col("windows")))
     by_document = store(suspects.groupBy(*_DOCUMENT).agg(listed.alias("fragments")), replacing=every)
     shared.release()
@@ -95,11 +95,6 @@ def _suspect_fragments(texts: DataFrame, window: int) -> Stored:
     return by_document.select(*_DOCUMENT, unpacked.alias("fragments"))
 
 
-def _by_document(table: Stored) -> DataFrame:
-    """A table with one row per document, ready to be joined to the texts; a small one spares them a shuffle."""
-    return F.broadcast(table.rows) if fits_broadcast(table) else table.rows
-
-
 def _bytes_of(data: Column, start: Column, length: Column) -> Column:
     return F.substring(data, (start + 1).cast("int"), length.cast("int"))
 
@@ -121,7 +116,7 @@ def _distinct_fragments(texts: DataFrame, suspects: Stored, window: int) -> Stor
 
         return F.transform("fragments", spell)
 
-    strings = texts.join(_by_document(suspects), _DOCUMENT).select(*_DOCUMENT, F.inline(let("data", cut)))
+    strings = texts.join(suspects.rows, _DOCUMENT).select(*_DOCUMENT, F.inline(let("data", cut)))
     return store(_earliest(strings).withColumn("anchor", F.arrow_udf(anchor, "long")("string")), count=F.count("*"))
 
 
@@ -213,7 +208,7 @@ def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str =
 
     of_document, of_variant, removed = names = [unused_name() for _ in range(3)]
     matches = (document == F.col(of_document)) & (variant == F.col(of_variant))
-    joined = documents.join(_by_document(found).toDF(*names), matches, "left")
+    joined = documents.join(found.rows.toDF(*names), matches, "left")
 
     def describe(whole: Column) -> Column:
         gaps = spans.gaps(removed, F.length(whole))
