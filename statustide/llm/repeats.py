@@ -5,7 +5,9 @@ substrings, so equal windows have equal anchors (Roberts et al., "Reducing Stora
 Sequence Comparison", 2004). Consecutive windows with one anchor form a *fragment*, and fragments are sharded by
 anchor. That makes the strings short, as a column-wise construction needs, and lets no repeat cross shards.
 
-Hashes only route the fragments and rule out those that share their anchor with none. Bytes decide what is equal.
+Hashes only route the fragments and rule out those that share their anchor with none; bytes decide what is equal.
+Identical fragments are merged into their earliest before they are shuffled, so a mass of copies burdens no shard.
+The suffix array then tells, among the fragments of each anchor, which windows stand there for the first time.
 """
 
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ from statustide.llm import spans
 from statustide.llm.collection_bwt import LONGEST_PREFIX, SortedSuffixes, sort_suffixes
 from statustide.llm.rows import unused_name, with_fields
 from statustide.llm.task_files import make_shared_folder
-from statustide.llm.texts import chunks, expand_ranges, flat_bytes
+from statustide.llm.texts import chunks, expand_ranges, flat_bytes, struct_of
 from statustide.operators.joins import lookup, salted_join
 from statustide.operators.stored import Stored, store
 from statustide.session import session_settings, shuffle_partitions
@@ -106,8 +108,8 @@ def _earliest(strings: DataFrame) -> DataFrame:
 
 def _distinct_fragments(texts: DataFrame, suspects: Stored, window: int) -> Stored:
     def anchor(strings: pa.Array) -> pa.Array:
-        flat = map(flat_bytes, chunks(strings, _CHUNK_BYTES))
-        return pa.array(np.concatenate([_anchors(data, window)[0][starts[:-1]] for data, starts in flat]).view(np.int64))
+        split = (_split(chunk, window)[1] for chunk in chunks(strings, _CHUNK_BYTES))
+        return pa.concat_arrays([struct_of(anchor=columns["anchor"], uses=columns["uses"]) for columns in split])
 
     def cut(data: Column) -> Column:
         def spell(fragment: Column) -> Column:
@@ -117,7 +119,8 @@ def _distinct_fragments(texts: DataFrame, suspects: Stored, window: int) -> Stor
         return F.transform("fragments", spell)
 
     strings = texts.join(suspects.rows, _DOCUMENT).select(*_DOCUMENT, F.inline(let("data", cut)))
-    return store(_earliest(strings).withColumn("anchor", F.arrow_udf(anchor, "long")("string")), count=F.count("*"))
+    anchored = with_fields(_earliest(strings), F.arrow_udf(anchor, "anchor long, uses int")("string"))
+    return store(anchored, count=F.count("*"))
 
 
 def _first_runs(fragments: pa.Table, suffixes: SortedSuffixes, window: int) -> pa.Table:
@@ -138,14 +141,26 @@ def _first_runs(fragments: pa.Table, suffixes: SortedSuffixes, window: int) -> p
     return runs.append_column("end", pa.array(starts[first[np.roll(opens, -1)]] + 1))
 
 
+def _sort_shard(shard: pa.Table, window: int, folder: str) -> pa.Table:
+    """The first runs of a shard. A fragment that is the only use of its anchor has nothing to be sorted against."""
+    anchors = np.unique(shard["anchor"].to_numpy(), return_inverse=True)[1]
+    contested = np.bincount(anchors, shard["uses"].to_numpy())[anchors] > 1
+    alone = shard.filter(~contested)
+    ends = alone["start"].to_numpy() + pc.binary_length(alone["string"]).to_numpy() - window + 1
+    runs = [alone.select([*_DOCUMENT, "start"]).append_column("end", pa.array(ends))]
+
+    numbers = shard["collection"].to_numpy()
+    if collections := [shard.filter(contested & (numbers == number)) for number in np.unique(numbers[contested])]:
+        ordered = sort_suffixes([members["string"].combine_chunks() for members in collections], folder)
+        runs += (_first_runs(*pair, window) for pair in zip(collections, ordered, strict=True))
+    return pa.concat_tables(runs)
+
+
 def _first_windows(fragments: Stored, window: int, folder: str) -> DataFrame:
-    """Runs of window starts, from ``start`` to ``end``, at which a window of the fragments occurs for the first time."""
+    """Runs of window starts, from ``start`` to ``end``, at which a window of the fragments first occurs."""
 
     def sort_shard(shard: pa.Table) -> pa.Table:
-        numbers = shard["collection"].to_numpy()
-        collections = [shard.filter(numbers == number) for number in np.unique(numbers)]
-        ordered = sort_suffixes([members["string"].combine_chunks() for members in collections], folder)
-        return pa.concat_tables(_first_runs(*pair, window) for pair in zip(collections, ordered, strict=True))
+        return _sort_shard(shard, window, folder)
 
     crowds = store(fragments.rows.groupBy("anchor").count().where(F.col("count") > MOST_FRAGMENTS_PER_ANCHOR))
     collections = max(1, ceil(fragments.metrics["count"] / FRAGMENTS_PER_COLLECTION))
@@ -189,7 +204,9 @@ def _removed_spans(texts: DataFrame, window: int) -> Stored:
         scratch.remove()
 
 
-def remove_repeats(documents: DataFrame, identifier: str = "doc_id", text: str = "text", window: int = 100) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, identifier: str = "doc_id", text: str = "text", window: int = 100
+) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``window`` bytes which also starts earlier in the corpus.
 
     Earlier means in a document of a smaller integer id, or further ahead in the same one. Strings are judged on the
