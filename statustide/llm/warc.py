@@ -29,6 +29,7 @@ from statustide.operators.ordered import sum_before, with_running
 from statustide.operators.stored import Stored, store
 
 MOST_SHARDS = 2**17
+_WORTHWHILE_SHARD_BYTES = 2**19
 _HEADER_BYTES = 600
 _MANIFEST = "file string, shard long, records long, bytes long, sha256 string"
 _ROWS_PER_BATCH = 256
@@ -49,10 +50,15 @@ _RECORD = pa.schema(
 
 @dataclass(frozen=True)
 class ArchiveLayout:
-    """A shard covers about ``shard_bytes`` of pages, and starts a new file at ``file_bytes`` of compressed records."""
+    """How an archive is cut into shards, each written by one task, and how a shard is cut into files.
 
-    shard_bytes: int = 32 * 2**20
-    file_bytes: int = 10**9
+    A shard covers about ``shard_bytes`` of pages; fewer if that leaves under ``least_shards`` of a worthwhile size.
+    It starts a new file at ``file_bytes`` of compressed records.
+    """
+
+    shard_bytes: int = 2**30
+    least_shards: int = 64
+    file_bytes: int = 2**27
     prefix: str = "pages"
     date: str = "1970-01-01T00:00:00Z"
     compression_level: int = 3
@@ -71,9 +77,11 @@ def _plan_records(distinct: DataFrame) -> DataFrame:
     return lookup(distinct, shared, ["sha1"], "left", size="sharing").drop("sharing")
 
 
-def _shard_bounds(distinct: Stored, shard_bytes: int) -> np.ndarray:
+def _shard_bounds(distinct: Stored, layout: ArchiveLayout) -> np.ndarray:
     """The first key of each shard. Exact running sums place them, where a sample would differ from run to run."""
-    step = max(shard_bytes, ceil((distinct.metrics["total"] or 0) / MOST_SHARDS))
+    total = distinct.metrics["total"] or 0
+    wanted = min(layout.shard_bytes, max(_WORTHWHILE_SHARD_BYTES, ceil(total / layout.least_shards)))
+    step = max(wanted, ceil(total / MOST_SHARDS))
     placed = with_running(distinct.rows.select("key", "weight"), [], ["key"], offset=sum_before("weight"))
     firsts = placed.groupBy(F.expr(f"offset DIV {step}")).agg(F.min("key").alias("key"))
     return np.sort(np.array([row.key for row in firsts.select("key").collect()], "S"))
@@ -157,7 +165,7 @@ def write_archive(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLa
     weighed = counted.withColumn("weight", F.col("size") + _HEADER_BYTES * F.col("copies"))
     distinct = store(weighed, total=F.sum("weight"))
 
-    bounds = _shard_bounds(distinct, layout.shard_bytes)
+    bounds = _shard_bounds(distinct, layout)
     shards = _sorted_shards(_plan_records(distinct.rows.drop("weight")), keyed.select("key", "payload"), bounds)
     staging = f"{folder}/_manifest.{uuid.uuid4().hex}.open"
     shards.mapInArrow(write, _MANIFEST).repartition(1).sortWithinPartitions("file").write.json(staging)
