@@ -6,7 +6,7 @@ Neural Network Language Model", 2011). Texts run side by side in *lanes*, a wind
 """
 
 import heapq
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
@@ -20,9 +20,12 @@ _LEAST_LANES, _LEAST_UPDATES = 16, 100
 
 
 def frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
-    """Offsets that split words of these counts into classes, so that frequent words get small ones."""
-    mass = np.concatenate([[0], np.cumsum(np.sqrt(counts))])
-    return np.unique(np.searchsorted(mass, np.linspace(0, mass[-1], classes + 1)))
+    """Offsets that split words of these counts into classes, so that frequent words get small ones.
+
+    The last word stands for all rare ones. That makes it the commonest, and it gets a class of its own.
+    """
+    mass = np.concatenate([[0], np.cumsum(np.sqrt(counts[:-1]))])
+    return np.unique([*np.searchsorted(mass, np.linspace(0, mass[-1], classes)), len(counts)])
 
 
 def initial_weights(counts: np.ndarray, class_offsets: np.ndarray, embedding: int, hidden: int, seed: int) -> Weights:
@@ -40,16 +43,21 @@ def initial_weights(counts: np.ndarray, class_offsets: np.ndarray, embedding: in
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
-def _softmax(layer: np.ndarray, states: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log probability of each wanted output, and the loss's gradient by the logits, an output per row."""
-    errors = layer @ states.T
-    errors -= errors.max(axis=0)
+def _softmax(layer: np.ndarray, states: np.ndarray, wanted: np.ndarray, slopes: tuple | None) -> np.ndarray:
+    """The log probability of each wanted output. ``slopes`` accumulate the loss's gradients by layer and states."""
+    logits = layer @ states.T
+    logits -= logits.max(axis=0)
     chosen = wanted * len(wanted) + np.arange(len(wanted))
-    logits = errors.take(chosen)
-    totals = np.exp(errors, out=errors).sum(axis=0)
-    errors *= 1 / totals
-    errors.ravel()[chosen] -= 1
-    return logits - np.log(totals), errors
+    own_logits = logits.take(chosen)
+    odds = np.exp(logits, out=logits)
+    totals = np.ones(len(layer), layer.dtype) @ odds
+    if slopes:
+        by_layer, by_states = slopes
+        errors = np.multiply(odds, 1 / totals, out=odds)
+        errors.ravel()[chosen] -= 1
+        by_layer += errors @ states
+        by_states += errors.T @ layer
+    return own_logits - np.log(totals)
 
 
 class GRU:
@@ -66,69 +74,81 @@ class GRU:
         """The state before any word."""
         return np.zeros((self._hidden, lanes), self.weights["recurrent"].dtype)
 
-    def _unroll(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-        """Read a window of (steps, lanes) tokens: a row of outputs for each, the last state, and each step's gates."""
-        size, layer = self._hidden, self.weights["input"]
-        driven = layer[:, :-1] @ self.weights["embedding"].take(inputs, axis=0).transpose(0, 2, 1)
-        driven += layer[:, -1:]
-        outputs, trace = np.ones((*inputs.shape, size + 1), state.dtype), []
-        for drive, carried, output in zip(driven, (inputs != END).astype(state.dtype), outputs):
-            before = state * carried
-            echo = self.weights["recurrent"] @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * size] + echo[: 2 * size]))
-            proposal = np.tanh(drive[2 * size :] + gates[size:] * echo[2 * size :])
-            state = before + gates[:size] * (proposal - before)
+    def _cell_matrix(self) -> np.ndarray:
+        """From a state, an embedding and a one to both gates and the proposal's shares of state and word."""
+        gates, recurrent, direct = 2 * self._hidden, self.weights["recurrent"], self.weights["input"]
+        of_state, of_word = recurrent[gates:], direct[gates:]
+        return np.block([[recurrent[:gates], direct[:gates]], [of_state, 0 * of_word], [0 * of_state, of_word]])
+
+    def _unroll(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> tuple[np.ndarray, ...]:
+        """Read a window of (steps, lanes) tokens: a row of outputs for each, and the last state."""
+        size, matrix = self._hidden, self._cell_matrix()
+        # The logistic function is computed as a tanh of half its argument.
+        matrix[: 2 * size] *= 0.5
+        outputs = np.ones((*inputs.shape, size + 1), state.dtype)
+        for tokens, carried, output in zip(inputs, (inputs != END).astype(state.dtype), outputs):
+            fed = np.empty((matrix.shape[1], len(tokens)), state.dtype)
+            before = np.multiply(state, carried, out=fed[:size])
+            fed[size:-1], fed[-1] = self.weights["embedding"].take(tokens, axis=0).T, 1
+            update, reset, echo, proposal = units = (matrix @ fed).reshape(4, size, -1)
+            gates = np.tanh(units[:2], out=units[:2])
+            gates += 1
+            gates *= 0.5
+            proposal += reset * echo
+            state = np.tanh(proposal, out=proposal) - before
+            state *= update
+            state += before
             output[:, :size] = state.T
-            trace.append((carried, before, echo[2 * size :], gates, proposal))
-        return outputs.reshape(-1, size + 1), state, trace
+            if trace is not None:
+                trace.append((carried, fed, units))
+        return outputs.reshape(-1, size + 1), state
 
     def _predict(self, outputs: np.ndarray, targets: np.ndarray, gradients: Weights | None = None) -> np.ndarray:
         """The targets' natural log probabilities. ``gradients`` receives those of the two layers and the outputs."""
-        classes = self._class_of[targets]
-        log_probabilities, class_errors = _softmax(self.weights["classes"], outputs, classes.astype(np.int64))
-        by_class = np.argsort(classes, kind="stable")
-        grouped, wanted = outputs.take(by_class, axis=0), targets[by_class]
-        by_word, by_grouped = np.zeros_like(self.weights["words"]), np.zeros_like(grouped)
-        for (first, end), (start, stop) in zip(pairwise(self._class_offsets), pairwise(offsets_of(np.bincount(classes)))):
-            if end - first > 1 and stop > start:
-                layer = self.weights["words"][first:end]
-                within, errors = _softmax(layer, grouped[start:stop], wanted[start:stop] - first)
-                log_probabilities[by_class[start:stop]] += within
-                if gradients is not None:
-                    by_word[first:end], by_grouped[start:stop] = errors @ grouped[start:stop], errors.T @ layer
-        if gradients is not None:
-            by_output = class_errors.T @ self.weights["classes"]
-            by_output[by_class] += by_grouped
-            gradients.update(classes=class_errors @ outputs, words=by_word, outputs=by_output)
-        return log_probabilities
-
-    def backpropagate(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[float, Weights, np.ndarray]:
+        order = np.argsort(self._class_of[targets], kind="stable")
+        outputs, targets, restored = outputs.take(order, axis=0), targets[order], np.empty_like(order)
+        restored[order] = np.arange(len(order))
+        classes = self._class_of[targets].astype(np.int64)
+        by_output = gradients and np.zeros_like(outputs)
+        scores = _softmax(self.weights["classes"], outputs, classes, gradients and (gradients["classes"], by_output))
+        members = starmap(slice, pairwise(offsets_of(np.bincount(classes))))
+        for words, own in zip(starmap(slice, pairwise(self._class_offsets)), members):
+            if words.stop - words.start > 1 and own.stop > own.start:
+                slopes = gradients and (gradients["words"][words], by_output[own])
+                scores[own] += _softmax(self.weights["words"][words], outputs[own], targets[own] - words.start, slopes)
+        if gradients:
+            gradients["outputs"] = by_output.take(restored, axis=0)
+        return scores[restored]
+
+    def backpropagate(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+    ) -> tuple[float, Weights, np.ndarray]:
         """A window's summed loss, its gradients as far back as the window's first step, and the state to carry on."""
-        size, gradients = self._hidden, {"recurrent": np.zeros_like(self.weights["recurrent"])}
-        outputs, state, trace = self._unroll(inputs, state)
+        size, matrix, trace = self._hidden, self._cell_matrix(), []
+        gradients = {name: np.zeros_like(self.weights[name]) for name in ("classes", "words")}
+        outputs, state = self._unroll(inputs, state, trace)
         loss = -self._predict(outputs, targets.ravel(), gradients).sum()
-        by_output = gradients.pop("outputs").reshape(*inputs.shape, -1)[:, :, :size].transpose(0, 2, 1)
+        by_outputs = gradients.pop("outputs").reshape(*inputs.shape, -1)[:, :, :size]
 
-        by_drive = np.empty((len(inputs), 3 * size, inputs.shape[1]), state.dtype)
-        by_state = np.zeros_like(state)
+        by_matrix, by_state = np.zeros_like(matrix), np.zeros_like(state)
+        by_update, by_reset, by_echo, by_proposal = by_units = np.empty((4, *state.shape), state.dtype)
+        by_embedded = np.empty((self.weights["embedding"].shape[1], *inputs.shape))
         for step in reversed(range(len(inputs))):
-            carried, before, echo, gates, proposal = trace[step]
-            drive, by_state = by_drive[step], by_state + by_output[step]
-            admitted = by_state * gates[:size]
-            np.multiply(admitted, 1 - proposal * proposal, out=drive[2 * size :])
-            np.multiply(by_state, proposal - before, out=drive[:size])
-            np.multiply(drive[2 * size :], echo, out=drive[size : 2 * size])
-            drive[: 2 * size] *= gates * (1 - gates)
-            by_echo = drive.copy()
-            by_echo[2 * size :] *= gates[size:]
-            gradients["recurrent"] += by_echo @ before.T
-            by_state = (by_state - admitted + self.weights["recurrent"].T @ by_echo) * carried
-
-        embedded = self.weights["embedding"].take(inputs, axis=0)
-        gradients["input"] = np.column_stack([(by_drive @ embedded).sum(axis=0), by_drive.sum(axis=(0, 2))])
-        by_embedded = (self.weights["input"][:, :-1].T @ by_drive).transpose(1, 0, 2).reshape(-1, inputs.size)
-        words = len(self._class_of)
-        gradients["embedding"] = np.array([np.bincount(inputs.ravel(), row, words) for row in by_embedded], state.dtype).T
+            carried, fed, (update, reset, echo, proposal) = trace[step]
+            by_state += by_outputs[step].T
+            admitted = by_state * update
+            np.multiply(admitted, 1 - proposal * proposal, out=by_proposal)
+            np.multiply(by_proposal, reset, out=by_echo)
+            np.multiply(by_echo * echo, 1 - reset, out=by_reset)
+            np.multiply(admitted * (proposal - fed[:size]), 1 - update, out=by_update)
+            by_matrix += by_units.reshape(4 * size, -1) @ fed.T
+            by_fed = matrix.T @ by_units.reshape(4 * size, -1)
+            by_state, by_embedded[:, step] = (by_state - admitted + by_fed[:size]) * carried, by_fed[size:-1]
+
+        by_word = [np.bincount(inputs.ravel(), part.ravel(), len(self._class_of)) for part in by_embedded]
+        gradients["embedding"] = np.array(by_word, state.dtype).T
+        gradients["recurrent"] = by_matrix[: 3 * size, :size]
+        gradients["input"] = np.vstack([by_matrix[: 2 * size, size:], by_matrix[3 * size :, size:]])
         return float(loss), gradients, state
 
     def train(self, tokens: np.ndarray, window: int, learning_rate: float) -> None:
@@ -136,10 +156,10 @@ class GRU:
         lanes = max(min(len(tokens) // (window * _LEAST_UPDATES), _TOKENS_PER_WINDOW // window), _LEAST_LANES)
         shape = lanes, -(-len(tokens) // lanes)
         # The last lane is filled up from the beginning.
-        inputs, targets = (np.resize(side, shape).T.astype(np.int64, order="C") for side in (np.roll(tokens, 1), tokens))
+        inputs, targets = (np.resize(side, shape).T.copy() for side in (np.roll(tokens, 1), tokens))
         state = self.blank_state(lanes)
-        for start in range(0, len(inputs), window):
-            _, gradients, state = self.backpropagate(inputs[start : start + window], targets[start : start + window], state)
+        for steps in (slice(start, start + window) for start in range(0, len(inputs), window)):
+            _, gradients, state = self.backpropagate(inputs[steps], targets[steps], state)
             for name, gradient in gradients.items():
                 self._squared_gradients[name] += gradient * gradient
                 self.weights[name] -= learning_rate * gradient / np.sqrt(self._squared_gradients[name])
@@ -158,6 +178,6 @@ class GRU:
 
         state, window, scores = self.blank_state(lanes), _TOKENS_PER_WINDOW // lanes, []
         for start in range(0, len(grid) - 1, window):
-            outputs, state, _ = self._unroll(grid[:-1][start : start + window], state)
+            outputs, state = self._unroll(grid[:-1][start : start + window], state)
             scores.append(self._predict(outputs, grid[1:][start : start + window].ravel()))
         return np.bincount(texts, np.concatenate(scores)[cells])
