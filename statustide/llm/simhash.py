@@ -21,7 +21,7 @@ from statustide.llm.bk_tree import BKTree
 from statustide.llm.rows import distinct_documents, document_key, unused_name
 from statustide.llm.texts import expand_ranges, map_texts, offsets_of, split_words
 from statustide.operators.graph.contraction import connected_components
-from statustide.operators.joins import fits_broadcast, lookup
+from statustide.operators.joins import fits_broadcast, lookup, salted_join
 from statustide.operators.stored import Stored, store
 from statustide.session import shuffle_partitions
 
@@ -119,7 +119,7 @@ def _links(trees: Stored, radius: int) -> DataFrame:
 
 def _group(
     documents: DataFrame, identifier: str, text: str, shingle_words: int, radius: int, tree_nodes: int
-) -> tuple[DataFrame, Stored, Stored]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's ``key`` and ``fingerprint``, each fingerprint's ``group``, and each group's ``first`` key."""
     signed = documents.select(document_key(identifier, text), simhash(text, shingle_words)).toDF("key", "fingerprint")
     signed = store(signed).rows
@@ -128,9 +128,9 @@ def _group(
 
     linked = connected_components(_links(_shard_trees(distinct, radius, tree_nodes), radius))
     grouped = distinct.rows.join(linked.selectExpr("vertex AS fingerprint", "group"), "fingerprint", "left")
-    members = store(grouped.withColumn("group", F.coalesce("group", "fingerprint")))
-    groups = members.rows.groupBy("group").agg(F.min("first").alias("first"), F.sum("copies").alias("size"))
-    return signed, members.select("fingerprint", "group", "copies"), store(groups)
+    members = store(grouped.withColumn("group", F.coalesce("group", "fingerprint"))).rows
+    groups = members.groupBy("group").agg(F.min("first").alias("first"), F.sum("copies").alias("size"))
+    return signed, members.drop("first"), store(groups).rows
 
 
 def near_duplicate_groups(
@@ -149,7 +149,8 @@ def near_duplicate_groups(
     are ignored.
     """
     signed, members, groups = _group(documents, identifier, text, shingle_words, radius, tree_nodes)
-    named = lookup(lookup(signed, members, ["fingerprint"], size="copies"), groups, ["group"], size="size")
+    grouped = salted_join(signed, members, ["fingerprint"], size="copies")
+    named = salted_join(grouped, groups, ["group"], size="size")
     columns = named.select("key.id", "fingerprint", "first.id", "size")
     return columns.toDF(identifier, "fingerprint", "component_id", "component_size")
 
@@ -168,5 +169,5 @@ def drop_near_duplicates(
     """
     *_, groups = _group(documents, identifier, text, shingle_words, radius, tree_nodes)
     key = unused_name()
-    staying = groups.rows.select(F.col("first").alias(key))
+    staying = groups.select(F.col("first").alias(key))
     return distinct_documents(documents, identifier, text, key).join(staying, key, "left_semi").drop(key)
