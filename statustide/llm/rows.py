@@ -38,6 +38,8 @@ def distinct_documents(documents: DataFrame, identifier: str, text: str, key: st
     others = F.to_json(F.struct(*(column_named(name) for name in documents.columns if name != text)))
     place = unused_name()
     keyed = documents.withColumn(key, document_key(identifier, text))
+    # With nullable fields, as it has in stored tables, a join on the key can reuse the partitioning made here.
+    keyed = keyed.withColumn(key, F.col(key).cast(keyed.schema[key].dataType.simpleString()))
     # Spark applies a limit on the row number inside each task too, so copies shrink before they are shuffled.
     numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))
     return numbered.where(F.col(place) == 1).drop(place)

@@ -63,6 +63,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     ]
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, as_if_large, capsys):
+    simhash.drop_near_duplicates(documents(spark, ["a", "b"])).explain()
+    # The other exchange moves the keys of the documents that stay.
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_rows(spark):
     assert rows(simhash.near_duplicate_groups(documents(spark, []))) == []
 
