@@ -1,8 +1,9 @@
-"""Splitting HTML, however sloppy, into blocks of text that each know their path of tags from the root."""
+"""Splitting HTML, however sloppy, into a tree of block-level elements and the blocks of text in them."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from enum import Enum, auto
 from html import unescape
 
 # A comment, a tag with its slash, name and attributes, or a declaration.
@@ -45,69 +46,92 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
 
+class Role(Enum):
+    """What the page itself says an element is, by its tag and attributes."""
+
+    PLAIN = auto()
+    ARTICLE = auto()
+    HEADER = auto()
+    FURNITURE = auto()
+    HIDDEN = auto()
+
+
 @dataclass(eq=False, slots=True)
-class TagPath:
-    """A node of the tree of distinct paths. Elements with the same tags and classes from the root share one."""
+class Element:
+    """A block-level element. Its ``name`` holds its classes and the letters of its id and role."""
 
     tag: str
-    parent: "TagPath | None" = None
-    furniture: bool = False
-    form: bool = False
-    article: bool = False
-    children: dict[tuple, "TagPath"] = field(default_factory=dict)
+    name: str = ""
+    role: Role = Role.PLAIN
+    parent: "Element | None" = None
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Block:
-    """The text between two block-level tags, and how many of its characters are inside links."""
+    """The text between two block-level tags, and how many of its characters are outside links."""
 
-    path: TagPath
+    element: Element
     text: str
-    linked: int
+    unlinked: int
+
+
+@dataclass
+class Page:
+    """A page's title, and its elements and non-blank blocks in page order. The first element is the page itself."""
 
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
 
-def _descend(parent: TagPath, tag: str, markup: str) -> TagPath:
+
+def _element(tag: str, markup: str, parent: Element | None = None) -> Element:
     attributes = {name.lower(): "".join(values).lower() for name, *values in _ATTRIBUTE.findall(markup)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    words = frozenset(re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_STATE_PREFIXES))))
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    step = tag, words, attributes.get("class"), hidden
-    if step not in parent.children:
-        is_page_header = (tag == "header" or "header" in words) and not parent.article
-        is_marked = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-        parent.children[step] = TagPath(
-            tag,
-            parent,
-            furniture=hidden or (tag != "main" and (parent.furniture or is_page_header or is_marked)),
-            form=tag == "form" or (parent.form and tag not in ("article", "main")),
-            article=parent.article or tag in _ARTICLE_WORDS or not words.isdisjoint(_ARTICLE_WORDS),
-        )
-    return parent.children[step]
-
-
-class _Page:
-    """The open elements, the text since the last block-level tag, and the blocks before it."""
+    words = set(re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_STATE_PREFIXES))))
+    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+        role = Role.HIDDEN
+    elif tag in _FURNITURE_TAGS or (tag != "main" and words & _FURNITURE_WORDS):
+        role = Role.FURNITURE
+    elif tag == "header" or "header" in words:
+        role = Role.HEADER
+    else:
+        role = Role.ARTICLE if tag in _ARTICLE_WORDS or words & _ARTICLE_WORDS else Role.PLAIN
+    return Element(tag, " ".join(sorted(words.union(attributes.get("class", "").split()))), role, parent)
+
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub(lambda match: "&#0" if match[1] else "�", text))
+
+
+class _Parser:
+    """The page so far, the open elements, and the text since the last block-level tag."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._path, self._open = TagPath(""), Counter()
+        self._current, self._open = Element(""), Counter()
+        self.page = Page("", [self._current], [])
         self._pieces: list[str] = []
-        self._linked, self._in_link = 0, False
+        self._outside_links: list[str] = []
+        self._in_link = False
         self._muting: list[str] = []
 
     def add_text(self, text: str) -> None:
         if text and not self._muting:
-            text = unescape(_OVERLONG_REFERENCE.sub(lambda match: "&#0" if match[1] else "�", text))
-            self._pieces.append(text)
-            self._linked += len(text.strip()) * self._in_link
+            self._pieces.append(_decoded(text))
+            if not self._in_link:
+                self._outside_links.append(self._pieces[-1])
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._path, text, min(self._linked, len(text))))
-        self._pieces, self._linked = [], 0
+            unlinked = len(text)
+            if len(self._outside_links) < len(self._pieces):
+                # The bars and dots between the links of a menu are no text of their own.
+                worded = (piece for piece in self._outside_links if any(map(str.isalnum, piece)))
+                unlinked = len(" ".join("".join(worded).split()))
+            self.page.blocks.append(Block(self._current, text, unlinked))
+        self._pieces, self._outside_links = [], []
 
     def _leave(self) -> str:
-        tag, self._path = self._path.tag, self._path.parent
+        tag, self._current = self._current.tag, self._current.parent
         self._open[tag] -= 1
         return tag
 
@@ -117,15 +141,17 @@ class _Page:
             self.add_text(" ")
         elif tag in _INLINE:
             self._in_link |= tag == "a" and "href" in markup.lower()
-            if not empty and (self._muting[-1:] == [tag] or _descend(TagPath("", article=True), tag, markup).furniture):
+            muted = self._muting[-1:] == [tag] or _element(tag, markup).role in (Role.FURNITURE, Role.HIDDEN)
+            if muted and not empty:
                 self._muting.append(tag)
         elif tag not in _PAGE and self._muting[:1] not in (["svg"], ["select"], ["button"]):
             self.end_block()
             self._muting.clear()
-            while self._path.tag == "p" or self._path.tag in _ENDED_BY.get(tag, ()):
+            while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._leave()
             if not empty:
-                self._path = _descend(self._path, tag, markup)
+                self._current = _element(tag, markup, self._current)
+                self.page.elements.append(self._current)
                 self._open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -141,23 +167,25 @@ class _Page:
                 pass
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The non-blank blocks in page order, with references decoded and white space collapsed.
+def parse_page(html: str) -> Page:
+    """Read a page, with references decoded and white space collapsed.
 
     Comments, scripts and styles yield nothing, and ``<br>`` is white space. Stray end tags are ignored,
     and elements left open end with their parent or with the page.
     """
-    page, done = _Page(), 0
+    parser, done = _Parser(), 0
     while match := _MARKUP.search(html, done):
-        page.add_text(html[done : match.start()])
+        parser.add_text(html[done : match.start()])
         closing, tag, done = match[1], (match[2] or "").lower(), match.end()
         if closing:
-            page.end(tag)
+            parser.end(tag)
         elif tag in _RAW:
             end = re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE).search(html, done)
+            if tag == "title" and end and not parser.page.title:
+                parser.page.title = " ".join(_decoded(html[done : end.start()]).split())
             done = end.end() if end else len(html)
         elif tag:
-            page.start(tag, match[3])
-    page.add_text(html[done:])
-    page.end_block()
-    return page.blocks
+            parser.start(tag, match[3])
+    parser.add_text(html[done:])
+    parser.end_block()
+    return parser.page

@@ -7,56 +7,75 @@ by one where they are read, so nothing is shuffled.
 
 import re
 from collections import defaultdict
-from math import exp
+from itertools import accumulate
+from math import exp, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from statustide.llm.html_blocks import Block, TagPath, split_blocks
+from statustide.llm.html_blocks import parse_page
+from statustide.llm.tag_paths import HEADINGS, Outline, TagPath, outline_page
 from statustide.llm.texts import map_texts
 
 THRESHOLD = 0.5
 _PUNCTUATION = re.compile("[.,;:!?…。，、！？؟،।]")
 _NEIGHBOUR_WEIGHTS = {distance: exp(-(distance**2) / 2) for distance in (1, 2)}
-_ARTICLE_PRIOR, _FORM_PRIOR = 10, 0.1
+_LIKELY, _UNLIKELY = 5, 0.1
+_HALVING_CHARACTERS = 200
 _CHUNK_BYTES = 2**20
 
 
-def _fused_ratios(blocks: list[Block]) -> dict[TagPath, float]:
-    """For each path, the geometric mean of its unlinked text and its punctuation, each in total and per block.
+def _fused_ratio(path: TagPath) -> float:
+    """The geometric mean of the path's unlinked text and its punctuation, each per parent element and per block."""
+    length = sum(block.unlinked for block in path.blocks)
+    marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in path.blocks if block.unlinked)
+    parents = min(path.parent.elements, len(path.blocks)) if path.parent else 1
+    return sqrt(length * marks / (parents * len(path.blocks)))
 
-    It is weighted up inside what the page calls its article, and down inside a form.
+
+def _priors(outline: Outline) -> dict[TagPath, float]:
+    """How likely each path's place makes it that it holds the article.
+
+    An article lies in what the page calls so, outside forms and lists of entries, and starts soon after its headline.
+    """
+    offsets = dict(zip(outline.blocks, accumulate((len(block.text) for block in outline.blocks), initial=0)))
+    headline, priors = outline.headline, {}
+    beside_headline = {outline.blocks[headline].box} if headline else set()
+    for path in outline.paths:
+        if path.parent in beside_headline:
+            beside_headline.add(path)
+        if path.blocks:
+            prior = _LIKELY ** (path.article + (path in beside_headline)) * _UNLIKELY ** (path.form + path.record)
+            if headline and path.blocks[0] is not headline:
+                between = offsets[path.blocks[0]] - offsets[headline] - len(headline.text)
+                prior *= _UNLIKELY if between < 0 else 1 / (1 + between / _HALVING_CHARACTERS)
+            priors[path] = prior * (_UNLIKELY if path.tag in HEADINGS else 1)
+    return priors
+
+
+def _stands_apart(path: TagPath) -> bool:
+    """Whether a path is a part of the page in its own right: a form, a list of entries, or a box on the bare page."""
+    holds_records = path.record or any(child.record for child in path.children.values())
+    return path.tag == "form" or holds_records or (path.box is path and not path.parent.parent)
+
+
+def _smooth_over_tree(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Let each path pass its ratio to all in its box, or in the ``<article>`` around it.
+
+    That lifts the headings, lists and tables among paragraphs.
     """
-    by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.path].append(block)
-    fused = {}
-    for path, members in by_path.items():
-        length = sum(len(block.text) - block.linked for block in members)
-        marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in members)
-        ratio = (length * (length / len(members)) * marks * (marks / len(members))) ** 0.25
-        fused[path] = ratio * (_ARTICLE_PRIOR if path.article else 1) * (_FORM_PRIOR if path.form else 1)
-    return fused
-
-
-def _smooth_over_tree(ratios: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Let each path pass its ratio to all in its container, which lifts headings, lists and tables among paragraphs."""
-    offered = defaultdict(float)
-    for path, ratio in ratios.items():
-        is_container = path.tag in ("article", "main", "section", "div", "td")
-        container = path if is_container or not path.parent else path.parent
-        offered[container] = max(offered[container], ratio)
-    reached: dict[TagPath | None, float] = {None: 0.0}
-    for path in ratios:
-        unknown = []
-        while path not in reached:
-            unknown.append(path)
-            path = path.parent
-        for step in reversed(unknown):
-            # The page as a whole is a container only for what stands directly in it, and a form stands apart.
-            apart = step.tag == "form" or (step.tag == "div" and not step.parent.parent)
-            reached[step] = max(offered[step], 0.0 if apart else reached[step.parent])
-    return {path: reached[path] for path in ratios}
+    offered, articles = defaultdict(float), {None: None}
+    for path in paths:
+        articles[path] = path if path.tag == "article" else articles[path.parent]
+        if path in ratios:
+            # Several boxes of bare text are paragraphs, and their container is the box around them.
+            box = path.parent.box if path.box is path and path.elements > 1 else path.box
+            for container in (box, articles[path] or box):
+                offered[container] = max(offered[container], ratios[path])
+    reached = {paths[0]: offered[paths[0]]}
+    for path in paths[1:]:
+        reached[path] = max(offered[path], ratios.get(path, 0.0), 0.0 if _stands_apart(path) else reached[path.parent])
+    return reached
 
 
 def _smooth_along_page(scores: list[float]) -> list[float]:
@@ -70,22 +89,31 @@ def _smooth_along_page(scores: list[float]) -> list[float]:
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
-    """The blocks whose smoothed ratio reaches the share ``threshold`` of the page's best, joined by blank lines.
+    """The headline, and the blocks whose smoothed ratio reaches the share ``threshold`` of the page's best.
 
-    What the page itself marks as furniture does not compete.
+    They are joined by blank lines. What the page itself marks as furniture does not compete.
     """
-    blocks = [block for block in split_blocks(html) if not block.path.furniture]
-    ratios = _fused_ratios(blocks)
-    smoothed = _smooth_over_tree(ratios)
-    scores = _smooth_along_page([smoothed[block.path] for block in blocks])
-    leader = max(ratios, key=ratios.get, default=None)
-
-    def is_content(block: Block, score: float) -> bool:
-        is_link_list = not ratios[block.path] and block.path.tag in ("li", "div", "td", "")
-        is_form = block.path.form and not (leader.form and leader.tag == "p")
-        return score >= threshold * ratios[leader] and not is_link_list and not is_form
-
-    return "\n\n".join(block.text for block, score in zip(blocks, scores) if is_content(block, score))
+    outline = outline_page(parse_page(html))
+    ratios = {path: prior * _fused_ratio(path) for path, prior in _priors(outline).items()}
+    if not any(ratios.values()):
+        return ""
+    leader = max(ratios, key=ratios.get)
+    least = threshold * ratios[leader]
+    smoothed = _smooth_over_tree(outline.paths, ratios)
+    scores = _smooth_along_page([smoothed[path] for path in outline.blocks.values()])
+
+    def is_insert(path: TagPath) -> bool:
+        """Whether the path is foreign to an article even in the midst of it."""
+        is_link_list = not ratios[path] and path.tag in ("li", "div", "td", "")
+        is_label = path.tag == "div" and path.named and leader.tag == "p" and ratios[path] < least
+        is_form = path.form and not (leader.form and leader.tag == "p")
+        return is_link_list or is_label or is_form
+
+    return "\n\n".join(
+        block.text
+        for (block, path), score in zip(outline.blocks.items(), scores)
+        if block is outline.headline or (score >= least and not is_insert(path))
+    )
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = THRESHOLD) -> DataFrame:
