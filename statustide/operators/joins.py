@@ -35,25 +35,26 @@ class HotKeys:
     """The heaviest keys of a join, by their hashes, and over how many salts each is spread.
 
     A key that misses the list holds at most ``ROWS_PER_SALT`` rows or ``1 / HOT_KEY_LIMIT`` of all rows; it
-    is joined unsalted.
+    is joined unsalted. The salt goes into ``column``.
     """
 
     keys: Sequence[str]
     salts: dict[int, int]
+    column: str = SALT
 
     @classmethod
-    def find(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
+    def find(cls, sizes: DataFrame, keys: Sequence[str], size: str, column: str = SALT) -> "HotKeys":
         """Pick the hot keys from a table that gives each key's number of rows in the column ``size``."""
         heavy = sizes.where(F.col(size) > ROWS_PER_SALT).select(F.xxhash64(*keys), size)
         heaviest = dict(heavy.orderBy(F.desc(size)).take(HOT_KEY_LIMIT))
         most_salts = 4 * shuffle_partitions(sizes.sparkSession)
         rows_per_salt = max(ROWS_PER_SALT, max(heaviest.values(), default=0) / most_salts)
-        return cls(keys, {key: ceil(rows / rows_per_salt) for key, rows in heaviest.items()})
+        return cls(keys, {key: ceil(rows / rows_per_salt) for key, rows in heaviest.items()}, column)
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which a scattered and a replicated side meet."""
-        return [*self.keys, SALT] if self.salts else list(self.keys)
+        return [*self.keys, self.column] if self.salts else list(self.keys)
 
     def _salt_count(self) -> Column:
         # As SQL text, a thousand numbers reach the JVM in one call instead of a thousand.
@@ -65,13 +66,13 @@ class HotKeys:
         """Give each row one salt of its key. It depends on content alone, so a retried task repeats it."""
         if not self.salts:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._salt_count()))
+        return rows.withColumn(self.column, F.pmod(F.hash(*rows.columns), self._salt_count()))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""
         if not self.salts:
             return rows
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        return rows.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
 
 def salted_join(
