@@ -67,15 +67,17 @@ def with_running(
         *(run.over(name, keys, ["_block"]).alias(name) for name, run in carried.items()),
         F.count("*").over(Window.partitionBy(*keys)).alias("_pieces"),
     )
+    # Each block was stored as one file. With a single one, Spark prunes the carries from the plan.
+    block_count = len(blocks.inputFiles())
     # Only a block's first and last group can reach into another block: at most two rows per block.
-    crossing = F.broadcast(carries.where(F.col("_pieces") > 1).drop("_pieces"))
+    crossing = F.broadcast(carries.where(F.lit(block_count > 1) & (F.col("_pieces") > 1)).drop("_pieces"))
 
     merged = {
         name: run.merge(run.over(run.value, piece, order), F.col(f"_carried_{name}"))
         for name, run in columns.items()
     }
-    # Each block was stored as one file. It gets a task of its own, where hashing would pile some up.
-    apart = blocks.repartitionById(max(1, len(blocks.inputFiles())), "_block")
+    # Each block gets a task of its own, where hashing would pile some up.
+    apart = blocks.repartitionById(max(1, block_count), "_block")
     return join_null_safe(apart, crossing, piece, "left").withColumns(merged).drop("_block", *carried)
 
 
