@@ -15,7 +15,7 @@ from statustide.functions.columns import let
 from statustide.llm import spans
 from statustide.llm.rows import distinct_documents, document_key, unused_name, with_fields
 from statustide.llm.texts import WORD
-from statustide.operators.joins import lookup
+from statustide.operators.joins import HotKeys, lookup
 from statustide.operators.ordered import sum_before, with_running
 from statustide.operators.stored import Stored, store
 from statustide.session import shuffle_partitions
@@ -153,9 +153,9 @@ def mixed_texts(
     ``slot`` and ``position`` give the reading order, ``epoch`` the repetition, and ``first_word`` and ``n_words``
     the part of the document. Columns of these names are replaced. Consecutive pieces join to the original text.
     """
-    key, pieces, piece = unused_name(), unused_name(), unused_name()
+    key, pieces, piece, salt = names = [unused_name() for _ in range(4)]
     placement = F.struct("source", "slot", "position", "epoch", "words")
-    listed = mix.pieces.groupBy("row").agg(F.collect_list(placement).alias(pieces))
+    listed = mix.pieces.groupBy("row").agg(F.sort_array(F.collect_list(placement)).alias(pieces))
     wanted = mix.documents.join(listed, "row").select(F.col("key").alias(key), pieces)
 
     def cut(words: Column) -> Column:
@@ -171,5 +171,8 @@ def mixed_texts(
         return F.transform(pieces, spell)
 
     spelled = F.explode(let(F.regexp_extract_all(text, F.lit(_WORD_WITH_SURROUNDINGS), 0), cut))
-    joined = distinct_documents(documents, identifier, text, key).join(wanted, key)
-    return with_fields(joined.withColumn(piece, spelled), F.col(piece)).drop(key, pieces, piece)
+    # All repeats of a row are cut from one copy of its text, so a mass of them is spread over several tasks.
+    hot = HotKeys.find(mix.documents.groupBy(F.col("key").alias(key)).count(), [key], "count", salt)
+    texts = hot.replicate(distinct_documents(documents, identifier, text, key))
+    joined = texts.join(hot.scatter(wanted), hot.join_keys)
+    return with_fields(joined.withColumn(piece, spelled), F.col(piece)).drop(*names)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statustide.llm.mixing import Recipe, cyclic_weights, mixed_texts, plan_mix
 from statustide.llm.queries import source_mix
+from statustide.operators import joins
 from tests.comparison import rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
@@ -64,6 +65,14 @@ def test_pieces_join_to_their_documents_and_reruns_agree(corpus, mix, as_if_larg
     assert rows(mixed_texts(moved, again), *columns) == pieces
 
 
+def test_a_mass_of_repeated_rows_is_cut_in_several_tasks(spark, as_if_large):
+    twins = documents(spark, ["twin row"] * 200, ids=[None] * 200).withColumn(joins.SALT, F.lit("own"))
+    pieces = mixed_texts(twins, plan_mix(twins, cyclic_weights(twins, (1,)), SMALL_BLOCKS))
+    found = Counter(rows(pieces.select("text", joins.SALT, F.spark_partition_id())))
+    assert {row[:2] for row in found} == {("twin row", "own")}
+    assert found.total() == 200 and max(found.values()) < 120
+
+
 def test_the_sample_documents(spark, small_data):
     source_of = {row["doc_id"]: row["source"] for row in stored_rows(small_data, "documents")}
     found, taken = rows(source_mix(spark, small_data)), Counter()
