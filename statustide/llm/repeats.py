@@ -90,8 +90,8 @@ def _suspect_fragments(texts: DataFrame, window: int) -> Stored:
     every = store(texts.mapInArrow(split, "document long, variant long, start int, windows int, anchor long, uses int"))
     shared = store(every.rows.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1"))
     suspects = salted_join(every.rows.drop("uses"), shared.rows, ["anchor"], "left_semi", size="uses")
-    # Repeated rows list their fragments repeatedly. Packed into one number each, those can be dropped in linear time.
-    listed = F.array_distinct(F.collect_list(F.col("start").cast("long") * 256 + F.col("windows")))
+    # Repeated rows list their fragments repeatedly. As a set of numbers, a document's list never outgrows its text.
+    listed = F.collect_set(F.col("start").cast("long") * 256 + F.col("windows"))
     by_document = store(suspects.groupBy(*_DOCUMENT).agg(listed.alias("fragments")), replacing=every)
     shared.release()
     unpacked = F.transform("fragments", lambda at: spans.span(F.shiftright(at, 8), F.shiftright(at, 8) + at % 256))
