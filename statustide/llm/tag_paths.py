@@ -9,7 +9,8 @@ HEADINGS = ("h1", "h2", "h3")
 _BOXES = frozenset({"", "article", "div", "form", "main", "section", "td"})
 _RECORDS = frozenset({"article", "div", "li"})
 _LONGEST_BYLINE = 60
-_BLOCKS_AFTER_HEADLINE = 3
+_LEAST_HEADLINE_WORDS = 3
+_OPENING_BLOCKS, _LEAST_OPENING = 3, 100
 
 
 @dataclass(eq=False, slots=True)
@@ -70,17 +71,19 @@ def _furniture(page: Page) -> set[Element]:
 
 
 def _headline(blocks: list[Block], title: str) -> Block | None:
-    """The longest heading that the page's title repeats, or else the main heading before the most text."""
+    """The longest heading of several words that the page's title repeats, or else the first main heading above text.
 
-    def claim(at: int) -> tuple[int, int]:
-        following = sum(block.unlinked for block in blocks[at + 1 : at + 1 + _BLOCKS_AFTER_HEADLINE])
-        # A site's name above its menu heads no text.
-        return len(blocks[at].text) * (following > 0 and blocks[at].text in title), following
-
-    headings = [at for at, block in enumerate(blocks) if block.element.tag in HEADINGS]
-    claims = {at: claim(at) for at in headings}
-    eligible = [at for at, (titled, text) in claims.items() if titled or (text and blocks[at].element.tag == "h1")]
-    return blocks[max(eligible, key=claims.get)] if eligible else None
+    A site's name is in the title too, but it is brief and stands above a menu.
+    """
+    headings = {at: block for at, block in enumerate(blocks) if block.element.tag in HEADINGS}
+    wordy = (block for block in headings.values() if len(block.text.split()) >= _LEAST_HEADLINE_WORDS)
+    if titled := [block for block in wordy if block.text in title]:
+        return max(titled, key=lambda block: len(block.text))
+    for at, heading in headings.items():
+        opening = sum(block.unlinked for block in blocks[at + 1 : at + 1 + _OPENING_BLOCKS])
+        if heading.element.tag == "h1" and opening >= _LEAST_OPENING:
+            return heading
+    return None
 
 
 def _spine(blocks: list[Block], headline: Block | None) -> set[Element]:

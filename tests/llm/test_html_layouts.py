@@ -70,3 +70,21 @@ def test_a_page_without_a_headline_gives_its_longest_run_of_paragraphs():
     article = [prose(seed, 60) for seed in range(4)]
     page = f"<div><p>{prose(8, 15)}</div><div><p>{'<p>'.join(article)}</div><div><p>{prose(9, 20)}</div>"
     assert main_text(page).split("\n\n") == article
+
+
+def test_the_name_of_the_site_is_not_taken_for_the_headline():
+    article = ["Spring tides", prose(1, 60), prose(2, 60)]
+    page = f"""<title>Tides</title><div class=a><h1>Tides</h1><p>News, daily.</div>
+        <ul>{"<li><a href=/>Page</a>" * 5}</ul><div class=b><h1>{article[0]}</h1><p>{article[1]}<p>{article[2]}</div>
+        <div class=c><h3>Tides</h3><p>{prose(3, 90)}</div>"""
+    assert main_text(page).split("\n\n") == article
+
+
+def test_any_soup_of_tags_gives_trimmed_blocks():
+    chance = random.Random(1)
+    tags = "p div h1 h2 li td a form article main nav header span svg title table section".split()
+    pieces = [f"<{slash}{tag}{more}>" for tag in tags for slash in ("", "/") for more in ("", " class=ad", " id=x")]
+    pieces += [" ", "word", "One two three", prose(1, 30), "&amp;", "<", "<!--", "-->"] * 8
+    for _ in range(3000):
+        text = main_text("".join(chance.choices(pieces, k=chance.randrange(60))))
+        assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
