@@ -150,3 +150,15 @@ def decontaminate(
         found = _search(text, windows, max(shard_bytes, block.nbytes // 2))
         searched = searched.withColumn(findings, F.array_append(findings, found))
     return with_fields(searched, _merge_findings(F.col(findings), text)).drop(findings)
+
+
+def keep_decontaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 10) -> DataFrame:
+    """The rows of ``decontaminate`` whose ``cleaned_text`` is safe to train on.
+
+    A text that was cut is searched once more, and goes if it has no word left or if the words that meet across a cut
+    spell another window. Every text without a match stays, null and empty ones included.
+    """
+    cut = decontaminate(documents, benchmark, text, window)
+    remains = cut.select(F.struct("*").alias("row"), F.when(F.col("n_hit") > 0, F.col("cleaned_text")).alias("text"))
+    searched = decontaminate(remains, benchmark, window=window)
+    return searched.where("text IS NULL OR (n_words > 0 AND n_hit = 0)").select("row.*")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statustide.llm.decontamination import decontaminate
+from statustide.llm.decontamination import decontaminate, keep_decontaminated
 from statustide.llm.fm_index import FMIndex, WaveletTree, suffix_array
 from statustide.llm.queries import benchmark_overlap
 from tests.comparison import rows
@@ -56,6 +56,15 @@ def test_passages_are_cut_out_and_never_span_two_documents(spark):
     assert [row[1:] for row in found] == [(11, "- Before: After."), (11, ""), *((0, text) for text in texts[2:])]
 
 
+def test_no_window_is_left_even_where_one_item_interrupts_another(spark):
+    outer, inner, own = prose("outer", 12).split(), prose("inner", 12), prose(1, 20)
+    benchmark = spark.createDataFrame([(1, " ".join(outer)), (2, inner)], ITEMS)
+    texts = [" ".join([own, *outer[:6], inner, *outer[6:]]), f"- {inner}", f"{inner} {own}", own, "", None]
+    table = documents(spark, texts).withColumn("row", F.lit("own"))
+    kept = rows(keep_decontaminated(table, benchmark), "doc_id", "row", "n_hit", "cleaned_text")
+    assert kept == [(2, "own", 12, own), (3, "own", 0, own), (4, "own", 0, ""), (5, "own", 0, None)]
+
+
 def test_no_items_repeated_rows_and_no_documents(spark):
     nothing = spark.createDataFrame([], ITEMS)
     twins = documents(spark, ["a b"] * 2, ids=[None, None])
