@@ -10,7 +10,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statustide.llm.decontamination import decontaminate
+from statustide.llm.decontamination import keep_decontaminated
 from statustide.llm.mixing import cyclic_weights, mixed_texts, plan_mix
 from statustide.llm.pii import redact_personal_data, train_span_model
 from statustide.llm.pii_examples import made_up_examples
@@ -45,9 +45,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of the ``benchmark`` table, and drop the documents that consisted of nothing else."""
-    found = decontaminate(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
-    return _rewritten(found.where("n_hit = 0 OR n_hit < n_words"), "cleaned_text")
+    """Cut out the passages of the ``benchmark`` table. A document goes if that leaves no word, or forms a passage."""
+    return _rewritten(keep_decontaminated(_set_aside(docs), read_table(spark, sf_dir, "benchmark")), "cleaned_text")
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
