@@ -7,6 +7,7 @@ Neural Network Language Model", 2011). Texts run side by side in *lanes*, a wind
 
 import heapq
 from itertools import pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +17,8 @@ END = 0
 Weights = dict[str, np.ndarray]
 
 _TOKENS_PER_WINDOW = 8192
+# So many tokens go through the class layer at a time, which keeps their logits in the processor's cache.
+_CACHED_TOKENS = 832
 _LEAST_LANES, _LEAST_UPDATES = 16, 100
 
 
@@ -56,10 +59,22 @@ def _softmax(layer: np.ndarray, states: np.ndarray, wanted: np.ndarray, slopes:
         errors = np.multiply(odds, 1 / totals, out=odds)
         errors.ravel()[chosen] -= 1
         by_layer += errors @ states
-        by_states += errors.T @ layer
+        by_states += errors.T @ layer[:, :-1]
     return own_logits - np.log(totals)
 
 
+def _with_ones(rows: np.ndarray) -> np.ndarray:
+    """The rows with the constant input that a bias weighs."""
+    return np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
+
+
+class _Cell(NamedTuple):
+    """For the two gates and the proposal, the matrix for a state and a table of what each word adds."""
+
+    recurrent: np.ndarray
+    drives: np.ndarray
+
+
 class GRU:
     """The model over word numbers. Each text ends with ``END``, and reading that token clears the state."""
 
@@ -71,37 +86,43 @@ class GRU:
         self._squared_gradients = {name: np.ones_like(value) for name, value in weights.items()}
 
     def blank_state(self, lanes: int) -> np.ndarray:
-        """The state before any word."""
-        return np.zeros((self._hidden, lanes), self.weights["recurrent"].dtype)
+        """The state before any word, a row for each lane."""
+        return np.zeros((lanes, self._hidden), self.weights["recurrent"].dtype)
 
-    def _cell_matrix(self) -> np.ndarray:
-        """From a state, an embedding and a one to both gates and the proposal's shares of state and word."""
-        gates, recurrent, direct = 2 * self._hidden, self.weights["recurrent"], self.weights["input"]
-        of_state, of_word = recurrent[gates:], direct[gates:]
-        return np.block([[recurrent[:gates], direct[:gates]], [of_state, 0 * of_word], [0 * of_state, of_word]])
+    def _by_unit(self, name: str) -> np.ndarray:
+        """A layer of the cell as three matrices: for the update gate, the reset gate and the proposal."""
+        return self.weights[name].reshape(3, self._hidden, -1)
 
-    def _unroll(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> tuple[np.ndarray, ...]:
-        """Read a window of (steps, lanes) tokens: a row of outputs for each, and the last state."""
-        size, matrix = self._hidden, self._cell_matrix()
+    def _cell(self) -> _Cell:
         # The logistic function is computed as a tanh of half its argument.
-        matrix[: 2 * size] *= 0.5
-        outputs = np.ones((*inputs.shape, size + 1), state.dtype)
-        for tokens, carried, output in zip(inputs, (inputs != END).astype(state.dtype), outputs):
-            fed = np.empty((matrix.shape[1], len(tokens)), state.dtype)
-            before = np.multiply(state, carried, out=fed[:size])
-            fed[size:-1], fed[-1] = self.weights["embedding"].take(tokens, axis=0).T, 1
-            update, reset, echo, proposal = units = (matrix @ fed).reshape(4, size, -1)
-            gates = np.tanh(units[:2], out=units[:2])
+        scales = np.array([0.5, 0.5, 1], np.float32)[:, None, None]
+        recurrent, direct = ((scales * self._by_unit(name)).mT.copy() for name in ("recurrent", "input"))
+        return _Cell(recurrent, _with_ones(self.weights["embedding"]) @ direct)
+
+    def _unroll(
+        self, cell: _Cell, inputs: np.ndarray, state: np.ndarray, trace: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Read a window of (steps, lanes) tokens: a row of outputs for each, and the last state."""
+        outputs, state = np.ones((*inputs.shape, self._hidden + 1), state.dtype), state.copy()
+        for tokens, cleared, output in zip(inputs, inputs == END, outputs[:, :, :-1]):
+            before = state
+            before[cleared] = 0
+            units, drives = before @ cell.recurrent, cell.drives.take(tokens, axis=1)
+            gates = units[:2]
+            gates += drives[:2]
+            np.tanh(gates, out=gates)
             gates += 1
             gates *= 0.5
-            proposal += reset * echo
+            update, reset, echo = units
+            proposal = reset * echo
+            proposal += drives[2]
             state = np.tanh(proposal, out=proposal) - before
             state *= update
             state += before
-            output[:, :size] = state.T
+            output[:] = state
             if trace is not None:
-                trace.append((carried, fed, units))
-        return outputs.reshape(-1, size + 1), state
+                trace.append((cleared, before, units, proposal))
+        return outputs.reshape(inputs.size, -1), state
 
     def _predict(self, outputs: np.ndarray, targets: np.ndarray, gradients: Weights | None = None) -> np.ndarray:
         """The targets' natural log probabilities. ``gradients`` receives those of the two layers and the outputs."""
@@ -109,8 +130,11 @@ class GRU:
         outputs, targets, restored = outputs.take(order, axis=0), targets[order], np.empty_like(order)
         restored[order] = np.arange(len(order))
         classes = self._class_of[targets].astype(np.int64)
-        by_output = gradients and np.zeros_like(outputs)
-        scores = _softmax(self.weights["classes"], outputs, classes, gradients and (gradients["classes"], by_output))
+        by_output = gradients and np.zeros_like(outputs[:, :-1])
+        scores = np.empty(len(targets), outputs.dtype)
+        for some in (slice(start, start + _CACHED_TOKENS) for start in range(0, len(targets), _CACHED_TOKENS)):
+            slopes = gradients and (gradients["classes"], by_output[some])
+            scores[some] = _softmax(self.weights["classes"], outputs[some], classes[some], slopes)
         members = starmap(slice, pairwise(offsets_of(np.bincount(classes))))
         for words, own in zip(starmap(slice, pairwise(self._class_offsets)), members):
             if words.stop - words.start > 1 and own.stop > own.start:
@@ -124,31 +148,37 @@ class GRU:
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, Weights, np.ndarray]:
         """A window's summed loss, its gradients as far back as the window's first step, and the state to carry on."""
-        size, matrix, trace = self._hidden, self._cell_matrix(), []
-        gradients = {name: np.zeros_like(self.weights[name]) for name in ("classes", "words")}
-        outputs, state = self._unroll(inputs, state, trace)
+        size, trace = self._hidden, []
+        gradients = {name: np.zeros_like(value) for name, value in self.weights.items()}
+        outputs, state = self._unroll(self._cell(), inputs, state, trace)
         loss = -self._predict(outputs, targets.ravel(), gradients).sum()
-        by_outputs = gradients.pop("outputs").reshape(*inputs.shape, -1)[:, :, :size]
+        by_outputs = gradients.pop("outputs").reshape(*inputs.shape, size)
 
-        by_matrix, by_state = np.zeros_like(matrix), np.zeros_like(state)
-        by_update, by_reset, by_echo, by_proposal = by_units = np.empty((4, *state.shape), state.dtype)
-        by_embedded = np.empty((self.weights["embedding"].shape[1], *inputs.shape))
+        recurrent, direct = self._by_unit("recurrent"), self._by_unit("input")[:, :, :-1].copy()
+        by_recurrent, by_direct = (gradients[name].reshape(3, size, -1) for name in ("recurrent", "input"))
+        embedding, by_state = _with_ones(self.weights["embedding"]), np.zeros_like(state)
+        by_update, by_reset, by_proposal = by_units = np.empty((3, *state.shape), state.dtype)
+        by_embedded = np.empty((*inputs.shape, direct.shape[2]), state.dtype)
         for step in reversed(range(len(inputs))):
-            carried, fed, (update, reset, echo, proposal) = trace[step]
-            by_state += by_outputs[step].T
+            cleared, before, (update, reset, echo), proposal = trace[step]
+            by_state += by_outputs[step]
             admitted = by_state * update
+            by_state -= admitted
             np.multiply(admitted, 1 - proposal * proposal, out=by_proposal)
-            np.multiply(by_proposal, reset, out=by_echo)
+            by_echo = by_proposal * reset
             np.multiply(by_echo * echo, 1 - reset, out=by_reset)
-            np.multiply(admitted * (proposal - fed[:size]), 1 - update, out=by_update)
-            by_matrix += by_units.reshape(4 * size, -1) @ fed.T
-            by_fed = matrix.T @ by_units.reshape(4 * size, -1)
-            by_state, by_embedded[:, step] = (by_state - admitted + by_fed[:size]) * carried, by_fed[size:-1]
-
-        by_word = [np.bincount(inputs.ravel(), part.ravel(), len(self._class_of)) for part in by_embedded]
-        gradients["embedding"] = np.array(by_word, state.dtype).T
-        gradients["recurrent"] = by_matrix[: 3 * size, :size]
-        gradients["input"] = np.vstack([by_matrix[: 2 * size, size:], by_matrix[3 * size :, size:]])
+            np.multiply(by_state * update, proposal - before, out=by_update)
+            by_direct += by_units.mT @ embedding.take(inputs[step], axis=0)
+            np.add.reduce(by_units @ direct, out=by_embedded[step])
+            # The state reaches the proposal only through the reset gate.
+            by_units[2] = by_echo
+            by_recurrent += by_units.mT @ before
+            for share in by_units @ recurrent:
+                by_state += share
+            by_state[cleared] = 0
+
+        entries = np.arange(gradients["embedding"].size).reshape(len(embedding), -1).take(inputs, axis=0)
+        np.add.at(gradients["embedding"].ravel(), entries.ravel(), by_embedded.ravel())
         return float(loss), gradients, state
 
     def train(self, tokens: np.ndarray, window: int, learning_rate: float) -> None:
@@ -176,8 +206,8 @@ class GRU:
         grid = np.full((2 + cells.max() // lanes, lanes), END, np.int32)
         grid[1:].ravel()[cells] = tokens
 
-        state, window, scores = self.blank_state(lanes), _TOKENS_PER_WINDOW // lanes, []
+        cell, state, window, scores = self._cell(), self.blank_state(lanes), _TOKENS_PER_WINDOW // lanes, []
         for start in range(0, len(grid) - 1, window):
-            outputs, state = self._unroll(grid[:-1][start : start + window], state)
+            outputs, state = self._unroll(cell, grid[:-1][start : start + window], state)
             scores.append(self._predict(outputs, grid[1:][start : start + window].ravel()))
         return np.bincount(texts, np.concatenate(scores)[cells])

@@ -44,7 +44,7 @@ def step_by_step(weights, text):
 
 def test_gradients_equal_finite_differences(network):
     chance = np.random.default_rng(2)
-    window = chance.integers(0, 7, (6, 3)), chance.integers(0, 7, (6, 3)), chance.normal(size=(4, 3))
+    window = chance.integers(0, 7, (6, 3)), chance.integers(0, 7, (6, 3)), chance.normal(size=(3, 4))
     loss, gradients, _ = network.backpropagate(*window)
     for name, weights in network.weights.items():
         for place in product(*map(range, weights.shape)):
