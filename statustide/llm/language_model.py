@@ -8,7 +8,7 @@ So every word has a probability, and the vocabulary is a table that grows with t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log, log10
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,6 @@ LONGEST_COMMON_TOKEN = 64
 # No word is empty, so the empty string can stand for the end of a text.
 _END_TOKEN = ""
 _CHUNK_BYTES = 8 * 2**20
-_REPLICAS_PER_SUM = 24
 _SCORED = "n_tokens long, n_known long, common_sum double, model_sum double, n_rare long, uncommon array<string>"
 
 
@@ -111,16 +110,15 @@ def _train_phase(
                 replica.train(_word_numbers(distinct, vocabulary)[tokens], window, rate)
                 seen += len(tokens)
         if seen:
-            flat = np.concatenate([[1.0], *(value.ravel() for value in replica.weights.values())])
-            yield pa.record_batch({"weighted": [(seen * flat).tobytes()]})
-
-    ends = np.cumsum([value.size for value in weights.values()])
-    replicas = texts.mapInArrow(train, "weighted binary").rdd.map(lambda row: np.frombuffer(row.weighted))
-    depth = max(1, ceil(log(1 + replicas.getNumPartitions(), _REPLICAS_PER_SUM)))
-    total = replicas.treeAggregate(0.0, np.add, np.add, depth)
-    if not np.any(total):
+            flat = np.concatenate([value.ravel() for value in replica.weights.values()])
+            yield pa.record_batch({"place": np.arange(len(flat)), "weight": flat, "seen": np.full(len(flat), seen)})
+
+    replicas = texts.mapInArrow(train, "place long, weight float, seen long")
+    mean = F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")
+    averaged = replicas.groupBy("place").agg(mean.cast("float").alias("weight")).toArrow().sort_by("place")
+    if not len(averaged):
         return weights
-    parts = np.split((total[1:] / total[0]).astype(np.float32), ends[:-1])
+    parts = np.split(averaged["weight"].to_numpy(), np.cumsum([value.size for value in weights.values()])[:-1])
     return {name: part.reshape(value.shape) for (name, value), part in zip(weights.items(), parts)}
 
 
