@@ -17,7 +17,7 @@ from statustide.functions.columns import let
 from statustide.llm import spans
 from statustide.llm.fm_index import FMIndex
 from statustide.llm.rows import unused_name, with_fields
-from statustide.llm.texts import expand_ranges, lists_by_owner, map_texts, split_words, struct_of
+from statustide.llm.texts import Words, expand_ranges, lists_by_owner, map_texts, offsets_of, split_words, struct_of
 from statustide.operators.ordered import sum_before, with_running
 from statustide.operators.stored import store
 
@@ -29,7 +29,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SEPARATOR_CLASS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD_WITH_SURROUNDINGS = rf"\G[{_SEPARATOR_CLASS}]*+[^{_SEPARATOR_CLASS}]++[{_SEPARATOR_CLASS}]*+"
 _BOUNDARY, _FIRST_WORD = 1, 2
-_FOUND = f"n_words bigint, hits {spans.SPANS}, item_ids array<string>"
+_FOUND = f"n_words bigint, hits {spans.SPANS}, item_ids array<string>, rejoins boolean"
 
 
 def _benchmark_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -61,11 +61,12 @@ def _windows(items: pa.Table, width: int) -> dict:
     }
 
 
-def _search_shard(texts: pa.Array, windows: dict) -> pa.Array:
-    words = split_words(texts, _SEPARATORS)
+def _search_shard(words: Words, windows: dict) -> tuple[pa.Array, pa.Array]:
+    """For each text, the spans of the windows that occur in it, and the ids of their items."""
+    n_texts = len(words.offsets) - 1
     encoded = words.values.dictionary_encode()
     index = FMIndex(np.insert(encoded.indices.to_numpy() + _FIRST_WORD, words.offsets[1:], _BOUNDARY))
-    text_starts = words.offsets[:-1] + np.arange(len(texts))
+    text_starts = words.offsets[:-1] + np.arange(n_texts)
 
     symbols = pc.add(pc.index_in(windows["vocabulary"], encoded.dictionary), _FIRST_WORD).fill_null(-1).to_numpy()
     rows = index.search(symbols[windows["words"]], windows["starts"], windows["lengths"])
@@ -83,15 +84,29 @@ def _search_shard(texts: pa.Array, windows: dict) -> pa.Array:
     holders, held = np.unique(np.vstack([text, phrase]), axis=1)
     holder, speller = expand_ranges(np.searchsorted(spellers[0], held), np.searchsorted(spellers[0], held, "right"))
     holders, items = np.unique(np.vstack([holders[holder], spellers[1, speller]]), axis=1)
-    return struct_of(
-        n_words=np.diff(words.offsets),
-        hits=lists_by_owner(struct_of(start=first_words, end=first_words + phrases[2, phrase]), text, len(texts)),
-        item_ids=lists_by_owner(windows["item_ids"].take(items), holders, len(texts)),
-    )
+    hits = struct_of(start=first_words, end=first_words + phrases[2, phrase])
+    return lists_by_owner(hits, text, n_texts), lists_by_owner(windows["item_ids"].take(items), holders, n_texts)
+
+
+def _remains(words: Words, hits: pa.Array) -> Words:
+    """The words outside the hits, of only the texts that have any."""
+    firsts = words.offsets[hits.value_parent_indices().to_numpy()]
+    starts, ends = (firsts + hits.values.field(bound).to_numpy() for bound in ("start", "end"))
+    staying = np.repeat(hits.value_lengths().to_numpy() > 0, np.diff(words.offsets))
+    staying[expand_ranges(starts, ends)[1]] = False
+    return Words(words.values.filter(staying), offsets_of(staying)[words.offsets])
 
 
 def _search(text: str, windows: Broadcast, shard_bytes: int) -> Column:
-    return map_texts(text, lambda texts: _search_shard(texts, windows.value), _FOUND, shard_bytes)
+    """What one block finds in a text. It ``rejoins`` if cutting out those hits would form another of its windows."""
+
+    def find(texts: pa.Array) -> pa.Array:
+        words = split_words(texts, _SEPARATORS)
+        hits, item_ids = _search_shard(words, windows.value)
+        rejoins = _search_shard(_remains(words, hits), windows.value)[0].value_lengths().to_numpy() > 0
+        return struct_of(n_words=np.diff(words.offsets), hits=hits, item_ids=item_ids, rejoins=rejoins)
+
+    return map_texts(text, find, _FOUND, shard_bytes)
 
 
 def _without(text: str, removed: Column, n_words: Column) -> Column:
@@ -119,6 +134,24 @@ def _merge_findings(findings: Column, text: str) -> Column:
     return let(spans.merged(F.flatten(findings["hits"]), n_words), describe)
 
 
+def _search_blocks(
+    documents: DataFrame, benchmark: DataFrame, text: str, window: int, shard_bytes: int, block_bytes: int
+) -> tuple[DataFrame, str, int]:
+    """The documents with a list of each block's findings, the name of that column, and the number of blocks."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where(F.isnotnull("text"))
+    findings = unused_name()
+    searched, saved = documents.withColumn(findings, F.array().cast(f"array<struct<{_FOUND}>>")), None
+    for number, block in enumerate(_benchmark_blocks(items, block_bytes)):
+        if number:
+            saved = store(searched, replacing=saved)
+            searched = saved.rows
+        windows = documents.sparkSession.sparkContext.broadcast(_windows(block, window))
+        # Every shard is searched for every window, so a large block calls for large shards.
+        found = _search(text, windows, max(shard_bytes, block.nbytes // 2))
+        searched = searched.withColumn(findings, F.array_append(findings, found))
+    return searched, findings, number + 1
+
+
 def decontaminate(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -138,27 +171,28 @@ def decontaminate(
     one item; an item with a null id is cut out but not listed. Each row gets its own result, and a column named like
     an output is replaced. A benchmark beyond ``block_bytes`` costs one pass over the documents for each block.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where(F.isnotnull("text"))
-    findings = unused_name()
-    searched, saved = documents.withColumn(findings, F.array().cast(f"array<struct<{_FOUND}>>")), None
-    for number, block in enumerate(_benchmark_blocks(items, block_bytes)):
-        if number:
-            saved = store(searched, replacing=saved)
-            searched = saved.rows
-        windows = documents.sparkSession.sparkContext.broadcast(_windows(block, window))
-        # Every shard is searched for every window, so a large block calls for large shards.
-        found = _search(text, windows, max(shard_bytes, block.nbytes // 2))
-        searched = searched.withColumn(findings, F.array_append(findings, found))
+    searched, findings, _ = _search_blocks(documents, benchmark, text, window, shard_bytes, block_bytes)
     return with_fields(searched, _merge_findings(F.col(findings), text)).drop(findings)
 
 
-def keep_decontaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 10) -> DataFrame:
+def keep_decontaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    window: int = 10,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+) -> DataFrame:
     """The rows of ``decontaminate`` whose ``cleaned_text`` is safe to train on.
 
     A text that was cut is searched once more, and goes if it has no word left or if the words that meet across a cut
     spell another window. Every text without a match stays, null and empty ones included.
     """
-    cut = decontaminate(documents, benchmark, text, window)
-    remains = cut.select(F.struct("*").alias("row"), F.when(F.col("n_hit") > 0, F.col("cleaned_text")).alias("text"))
-    searched = decontaminate(remains, benchmark, window=window)
-    return searched.where("text IS NULL OR (n_words > 0 AND n_hit = 0)").select("row.*")
+    searched, findings, blocks = _search_blocks(documents, benchmark, text, window, shard_bytes, block_bytes)
+    cut = with_fields(searched, _merge_findings(F.col(findings), text)).where("n_hit = 0 OR n_hit < n_words")
+    if blocks == 1:
+        return cut.where(~F.col(findings)[0]["rejoins"]).drop(findings)
+    # One block's cut may form another block's window, which only a search after all cuts can tell.
+    remains = cut.drop(findings).select(F.struct("*"), F.when(F.col("n_hit") > 0, F.col("cleaned_text")))
+    again = decontaminate(remains.toDF("row", "text"), benchmark, "text", window, shard_bytes, block_bytes)
+    return again.where("n_hit = 0").select("row.*")

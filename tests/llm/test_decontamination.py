@@ -56,12 +56,13 @@ def test_passages_are_cut_out_and_never_span_two_documents(spark):
     assert [row[1:] for row in found] == [(11, "- Before: After."), (11, ""), *((0, text) for text in texts[2:])]
 
 
-def test_no_window_is_left_even_where_one_item_interrupts_another(spark):
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 60}])
+def test_no_window_is_left_even_where_one_item_interrupts_another(spark, sizes):
     outer, inner, own = prose("outer", 12).split(), prose("inner", 12), prose(1, 20)
     benchmark = spark.createDataFrame([(1, " ".join(outer)), (2, inner)], ITEMS)
     texts = [" ".join([own, *outer[:6], inner, *outer[6:]]), f"- {inner}", f"{inner} {own}", own, "", None]
     table = documents(spark, texts).withColumn("row", F.lit("own"))
-    kept = rows(keep_decontaminated(table, benchmark), "doc_id", "row", "n_hit", "cleaned_text")
+    kept = rows(keep_decontaminated(table, benchmark, **sizes), "doc_id", "row", "n_hit", "cleaned_text")
     assert kept == [(2, "own", 12, own), (3, "own", 0, own), (4, "own", 0, ""), (5, "own", 0, None)]
 
 
