@@ -3,6 +3,10 @@
 The cell is that of Cho et al., "Learning Phrase Representations using RNN Encoder-Decoder" (2014). A word's
 probability is that of its frequency class times its own within the class (Mikolov et al., "Extensions of Recurrent
 Neural Network Language Model", 2011). Texts run side by side in *lanes*, a window of steps at a time.
+
+The last class, the *tail*, is split once more into groups, so it can hold many outputs at little cost. Words that share
+an output are told apart by a *mark*, which adds two more rows to their embedding (Svenstrup et al., "Hash Embeddings
+for Efficient Word Representations", 2017). A token is ``output + outputs * mark``, where 0 is no mark.
 """
 
 import heapq
@@ -23,26 +27,42 @@ _LEAST_LANES, _LEAST_UPDATES = 16, 100
 
 
 def frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
-    """Offsets that split words of these counts into classes, so that frequent words get small ones.
-
-    The last word stands for all rare ones. That makes it the commonest, and it gets a class of its own.
+    """Offsets that split words of these counts into classes, so that frequent words get small ones."""
+    mass = np.concatenate([[0], np.cumsum(np.sqrt(counts))])
+    return np.unique(np.searchsorted(mass, np.linspace(0, mass[-1], classes + 1)))
+
+
+def initial_weights(
+    counts: np.ndarray,
+    class_offsets: np.ndarray,
+    embedding: int,
+    hidden: int,
+    seed: int,
+    tail_groups: int = 1,
+    mark_rows: int = 1,
+) -> Weights:
+    """Weights that predict each output by its share of ``counts``. The last column of a layer is its bias.
+
+    The last ``tail_groups`` ranges of ``class_offsets`` form the tail. Marks run up to the square of ``mark_rows``.
     """
-    mass = np.concatenate([[0], np.cumsum(np.sqrt(counts[:-1]))])
-    return np.unique([*np.searchsorted(mass, np.linspace(0, mass[-1], classes)), len(counts)])
 
+    def layer(shares: np.ndarray) -> np.ndarray:
+        return np.pad(np.log(shares)[:, None], [(0, 0), (hidden, 0)])
 
-def initial_weights(counts: np.ndarray, class_offsets: np.ndarray, embedding: int, hidden: int, seed: int) -> Weights:
-    """Weights that predict each word by its share of ``counts``. The last column of a layer is its bias."""
     random = np.random.default_rng(seed)
     class_counts = np.add.reduceat(counts, class_offsets[:-1])
-    within_class = counts / class_counts[owners_of(class_offsets)]
+    head, tail = np.split(class_counts, [-tail_groups])
     weights = {
         "embedding": random.normal(0, 0.5, (len(counts), embedding)),
+        "marks": np.zeros((2 * mark_rows, embedding)),
         "input": np.pad(random.normal(0, embedding**-0.5, (3 * hidden, embedding)), [(0, 0), (0, 1)]),
         "recurrent": random.normal(0, 0.5 * hidden**-0.5, (3 * hidden, hidden)),
-        "classes": np.pad(np.log(class_counts / counts.sum())[:, None], [(0, 0), (hidden, 0)]),
-        "words": np.pad(np.log(within_class)[:, None], [(0, 0), (hidden, 0)]),
+        "classes": layer(np.append(head, tail.sum()) / counts.sum()),
+        "groups": layer(tail / tail.sum()),
+        "words": layer(counts / class_counts[owners_of(class_offsets)]),
     }
+    # A word of the tail is read too seldom to unlearn a random start.
+    weights["embedding"][class_offsets[len(head)] :] = 0
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
@@ -68,15 +88,21 @@ def _with_ones(rows: np.ndarray) -> np.ndarray:
     return np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
 
 
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to its row of ``table``, which may be named repeatedly."""
+    entries = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.ravel(), entries.ravel(), values.ravel())
+
+
 class _Cell(NamedTuple):
-    """For the two gates and the proposal, the matrix for a state and a table of what each word adds."""
+    """For the two gates and the proposal, the matrix for a state and that for an embedded word."""
 
     recurrent: np.ndarray
-    drives: np.ndarray
+    direct: np.ndarray
 
 
 class GRU:
-    """The model over word numbers. Each text ends with ``END``, and reading that token clears the state."""
+    """The model over numbered tokens. Each text ends with ``END``, and reading that token clears the state."""
 
     def __init__(self, weights: Weights, class_offsets: np.ndarray) -> None:
         self.weights = {name: value.copy() for name, value in weights.items()}
@@ -96,18 +122,30 @@ class GRU:
     def _cell(self) -> _Cell:
         # The logistic function is computed as a tanh of half its argument.
         scales = np.array([0.5, 0.5, 1], np.float32)[:, None, None]
-        recurrent, direct = ((scales * self._by_unit(name)).mT.copy() for name in ("recurrent", "input"))
-        return _Cell(recurrent, _with_ones(self.weights["embedding"]) @ direct)
+        return _Cell(*((scales * self._by_unit(name)).mT.copy() for name in ("recurrent", "input")))
+
+    def _rows(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's row of the embedding, the places of the marked tokens, and their two rows of the marks."""
+        marks, rows = np.divmod(tokens.ravel(), len(self._class_of))
+        marked, half = np.flatnonzero(marks), len(self.weights["marks"]) // 2
+        first, second = np.divmod(marks[marked] - 1, half)
+        return rows, marked, np.stack([first, half + second])
+
+    def _embed(self, rows: np.ndarray, marked: np.ndarray, mark_rows: np.ndarray) -> np.ndarray:
+        embedded = self.weights["embedding"].take(rows, axis=0)
+        embedded[marked] += self.weights["marks"].take(mark_rows, axis=0).sum(axis=0)
+        return _with_ones(embedded)
 
     def _unroll(
         self, cell: _Cell, inputs: np.ndarray, state: np.ndarray, trace: list | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """Read a window of (steps, lanes) tokens: a row of outputs for each, and the last state."""
         outputs, state = np.ones((*inputs.shape, self._hidden + 1), state.dtype), state.copy()
-        for tokens, cleared, output in zip(inputs, inputs == END, outputs[:, :, :-1]):
+        words = self._embed(*self._rows(inputs)).reshape(*inputs.shape, -1)
+        for embedded, cleared, output in zip(words, inputs == END, outputs[:, :, :-1]):
             before = state
             before[cleared] = 0
-            units, drives = before @ cell.recurrent, cell.drives.take(tokens, axis=1)
+            units, drives = before @ cell.recurrent, embedded @ cell.direct
             gates = units[:2]
             gates += drives[:2]
             np.tanh(gates, out=gates)
@@ -121,28 +159,35 @@ class GRU:
             state += before
             output[:] = state
             if trace is not None:
-                trace.append((cleared, before, units, proposal))
+                trace.append((embedded, cleared, before, units, proposal))
         return outputs.reshape(inputs.size, -1), state
 
     def _predict(self, outputs: np.ndarray, targets: np.ndarray, gradients: Weights | None = None) -> np.ndarray:
-        """The targets' natural log probabilities. ``gradients`` receives those of the two layers and the outputs."""
+        """The targets' ``log_probabilities``. ``gradients`` receives those of the layers and the outputs."""
+        targets = targets % len(self._class_of)
         order = np.argsort(self._class_of[targets], kind="stable")
         outputs, targets, restored = outputs.take(order, axis=0), targets[order], np.empty_like(order)
         restored[order] = np.arange(len(order))
         classes = self._class_of[targets].astype(np.int64)
         by_output = gradients and np.zeros_like(outputs[:, :-1])
-        scores = np.empty(len(targets), outputs.dtype)
-        for some in (slice(start, start + _CACHED_TOKENS) for start in range(0, len(targets), _CACHED_TOKENS)):
-            slopes = gradients and (gradients["classes"], by_output[some])
-            scores[some] = _softmax(self.weights["classes"], outputs[some], classes[some], slopes)
+        of_class, within_class = scores = np.zeros((2, len(targets)), outputs.dtype)
+        tail = len(self.weights["classes"]) - 1
+        for name, first, wanted, found in (
+            ("classes", 0, np.minimum(classes, tail), of_class),
+            ("groups", np.searchsorted(classes, tail), classes - tail, within_class),
+        ):
+            for some in (slice(start, start + _CACHED_TOKENS) for start in range(first, len(targets), _CACHED_TOKENS)):
+                slopes = gradients and (gradients[name], by_output[some])
+                found[some] = _softmax(self.weights[name], outputs[some], wanted[some], slopes)
         members = starmap(slice, pairwise(offsets_of(np.bincount(classes))))
         for words, own in zip(starmap(slice, pairwise(self._class_offsets)), members):
             if words.stop - words.start > 1 and own.stop > own.start:
                 slopes = gradients and (gradients["words"][words], by_output[own])
-                scores[own] += _softmax(self.weights["words"][words], outputs[own], targets[own] - words.start, slopes)
+                wanted = targets[own] - words.start
+                within_class[own] += _softmax(self.weights["words"][words], outputs[own], wanted, slopes)
         if gradients:
             gradients["outputs"] = by_output.take(restored, axis=0)
-        return scores[restored]
+        return scores.take(restored, axis=1)
 
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
@@ -156,11 +201,11 @@ class GRU:
 
         recurrent, direct = self._by_unit("recurrent"), self._by_unit("input")[:, :, :-1].copy()
         by_recurrent, by_direct = (gradients[name].reshape(3, size, -1) for name in ("recurrent", "input"))
-        embedding, by_state = _with_ones(self.weights["embedding"]), np.zeros_like(state)
+        by_state = np.zeros_like(state)
         by_update, by_reset, by_proposal = by_units = np.empty((3, *state.shape), state.dtype)
         by_embedded = np.empty((*inputs.shape, direct.shape[2]), state.dtype)
         for step in reversed(range(len(inputs))):
-            cleared, before, (update, reset, echo), proposal = trace[step]
+            embedded, cleared, before, (update, reset, echo), proposal = trace[step]
             by_state += by_outputs[step]
             admitted = by_state * update
             by_state -= admitted
@@ -168,7 +213,7 @@ class GRU:
             by_echo = by_proposal * reset
             np.multiply(by_echo * echo, 1 - reset, out=by_reset)
             np.multiply(by_state * update, proposal - before, out=by_update)
-            by_direct += by_units.mT @ embedding.take(inputs[step], axis=0)
+            by_direct += by_units.mT @ embedded
             np.add.reduce(by_units @ direct, out=by_embedded[step])
             # The state reaches the proposal only through the reset gate.
             by_units[2] = by_echo
@@ -177,8 +222,11 @@ class GRU:
                 by_state += share
             by_state[cleared] = 0
 
-        entries = np.arange(gradients["embedding"].size).reshape(len(embedding), -1).take(inputs, axis=0)
-        np.add.at(gradients["embedding"].ravel(), entries.ravel(), by_embedded.ravel())
+        rows, marked, mark_rows = self._rows(inputs)
+        by_embedded = by_embedded.reshape(inputs.size, -1)
+        _add_to_rows(gradients["embedding"], rows, by_embedded)
+        for own_rows in mark_rows:
+            _add_to_rows(gradients["marks"], own_rows, by_embedded.take(marked, axis=0))
         return float(loss), gradients, state
 
     def train(self, tokens: np.ndarray, window: int, learning_rate: float) -> None:
@@ -191,11 +239,21 @@ class GRU:
         for steps in (slice(start, start + window) for start in range(0, len(inputs), window)):
             _, gradients, state = self.backpropagate(inputs[steps], targets[steps], state)
             for name, gradient in gradients.items():
-                self._squared_gradients[name] += gradient * gradient
-                self.weights[name] -= learning_rate * gradient / np.sqrt(self._squared_gradients[name])
+                scale = np.square(gradient)
+                self._squared_gradients[name] += scale
+                gradient /= np.sqrt(self._squared_gradients[name], out=scale)
+                gradient *= learning_rate
+                self.weights[name] -= gradient
 
     def log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each whole text. A text keeps one lane, whose state crosses the windows."""
+        """The natural log probability of each whole text."""
+        return np.bincount(owners_of(offsets), self.log_probabilities(tokens, offsets).sum(axis=0))
+
+    def log_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Two rows of natural log probabilities: of each token's class, and of its output within that class.
+
+        A text keeps one lane, whose state crosses the windows.
+        """
         lengths = np.diff(offsets)
         lanes = min(-(-len(tokens) // int(lengths.max())), _TOKENS_PER_WINDOW // _LEAST_LANES)
         free, firsts = list(range(lanes)), np.empty(len(lengths), np.int64)
@@ -203,11 +261,11 @@ class GRU:
             firsts[text] = heapq.heapreplace(free, free[0] + lanes * int(lengths[text]))
         texts, steps = expand_ranges(np.zeros_like(lengths), lengths)
         cells = firsts[texts] + lanes * steps
-        grid = np.full((2 + cells.max() // lanes, lanes), END, np.int32)
+        grid = np.full((2 + cells.max() // lanes, lanes), END, np.int64)
         grid[1:].ravel()[cells] = tokens
 
         cell, state, window, scores = self._cell(), self.blank_state(lanes), _TOKENS_PER_WINDOW // lanes, []
         for start in range(0, len(grid) - 1, window):
             outputs, state = self._unroll(cell, grid[:-1][start : start + window], state)
             scores.append(self._predict(outputs, grid[1:][start : start + window].ravel()))
-        return np.bincount(texts, np.concatenate(scores)[cells])
+        return np.hstack(scores).take(cells, axis=1)

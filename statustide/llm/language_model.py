@@ -1,18 +1,21 @@
 """Scoring whole documents with a recurrent language model that is trained on the whole training corpus.
 
 Every partition trains a replica on its own texts, and the replicas are averaged after each phase (McDonald, Hall and
-Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). The network predicts the commonest
-words itself and all others as one *rare* token, whose probability they share in proportion to their exact counts.
-So every word has a probability, and the vocabulary is a table that grows with the corpus.
+Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). The network reads and predicts every
+word, in bounded memory. The commonest words have an output each, and all others are hashed to the many outputs of the
+tail. Words that meet in one output share its probability by their exact counts, and still have different embeddings.
+A word that training never met has no output, and gets its smoothed share of the whole tail.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log, log10
+from itertools import repeat
+from math import isqrt, log, log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +32,20 @@ LONGEST_COMMON_TOKEN = 64
 # No word is empty, so the empty string can stand for the end of a text.
 _END_TOKEN = ""
 _CHUNK_BYTES = 8 * 2**20
-_SCORED = "n_tokens long, n_known long, common_sum double, model_sum double, n_rare long, uncommon array<string>"
+# With this seed, tasks hash a word as Spark's xxhash64 does.
+_SPARK_SEED = 42
+_WEIGHTS_PER_ROW = 32
+_UNCOMMON = "array<struct<token string, lift float>>"
+_SCORED = f"n_tokens long, n_known long, common_sum double, model_sum double, uncommon {_UNCOMMON}"
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The network's size and schedule. Each training text is read in exactly one of the ``phases``."""
+    """The network's size and schedule. Each training text is read in exactly one of the ``phases``.
+
+    The commonest ``words`` have weights of their own. Every other word is hashed to one of ``tail_outputs``, and its
+    embedding is the sum of that output's row and a hashed row from each of two tables of ``mark_rows``.
+    """
 
     words: int = 2048
     classes: int = 40
@@ -44,20 +55,43 @@ class Architecture:
     phases: int = 3
     learning_rate: float = 0.1
     seed: int = 0
+    tail_outputs: int = 2**14
+    mark_rows: int = 2**12
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The network's outputs: one for each word of the ``head``, then one for each hash slot that training words use."""
+
+    head: pa.Array
+    slots: np.ndarray
+    design: Architecture
+
+    def encode(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's number in the network, and its output. An unused slot borrows the output of the next."""
+        outputs = pc.index_in(tokens, self.head).fill_null(-1).to_numpy().astype(np.int64)
+        in_tail = outputs < 0
+        spelled = tokens.filter(in_tail).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(_SPARK_SEED)), np.uint64, len(spelled))
+        rest, slots = np.divmod(hashes.view(np.int64), self.design.tail_outputs)
+        places = np.searchsorted(self.slots, np.arange(self.design.tail_outputs)) % len(self.slots)
+        marks = np.zeros_like(outputs)
+        outputs[in_tail], marks[in_tail] = len(self.head) + places[slots], 1 + rest % self.design.mark_rows**2
+        return outputs + (len(self.head) + len(self.slots)) * marks, outputs
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network with its ``vocabulary``, and the ``counts`` of all tokens."""
+    """A trained network with its ``vocabulary``, the ``counts`` of all tokens, and each output's smoothed count."""
 
     weights: gru.Weights
     class_offsets: np.ndarray
-    vocabulary: pa.Array
-    vocabulary_counts: pa.Array
+    vocabulary: Vocabulary
+    head_counts: pa.Array
     counts: Stored
     training_tokens: int
     smoothed_total: float
-    rare_total: float
+    output_totals: np.ndarray
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -69,11 +103,6 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return distinct, tokens, words.offsets + np.arange(len(words.offsets))
 
 
-def _word_numbers(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """Each token's number in the network; the rare token has the last."""
-    return pc.index_in(tokens, vocabulary).fill_null(len(vocabulary)).to_numpy()
-
-
 def _count_tokens(texts: DataFrame) -> Stored:
     """Each ``token`` with its ``count`` in the training texts and its ``uses`` in all."""
 
@@ -97,8 +126,21 @@ def _commonest(counts: Stored, measure: str, most: int) -> pa.Table:
     return eligible.orderBy(F.desc(measure), "token").limit(most).select("token", "count").toArrow()
 
 
+def _tail_slots(counts: Stored, head: pa.Array, tail_outputs: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash slots of the training words outside ``head``, in order, and the smoothed count of each."""
+    own = counts.rows.sparkSession.createDataFrame(pa.table({"token": head}))
+    tail = counts.rows.where("count > 0").join(F.broadcast(own), "token", "anti")
+    slot = F.pmod(F.xxhash64("token"), tail_outputs).alias("slot")
+    totals = tail.groupBy(slot).agg(F.sum(F.col("count") + SMOOTHING).alias("total")).toArrow().sort_by("slot")
+    if not len(totals):
+        return np.zeros(1, np.int64), np.array([SMOOTHING])
+    # Every slot leaves the same fraction of its probability to unseen words.
+    seen = totals["total"].to_numpy()
+    return totals["slot"].to_numpy(), seen * (1 + SMOOTHING / seen.sum())
+
+
 def _train_phase(
-    texts: DataFrame, weights: gru.Weights, class_offsets: np.ndarray, vocabulary: pa.Array, window: int, rate: float
+    texts: DataFrame, weights: gru.Weights, class_offsets: np.ndarray, vocabulary: Vocabulary, window: int, rate: float
 ) -> gru.Weights:
     """Train a replica on each partition, and average the replicas by the tokens that they saw."""
 
@@ -107,18 +149,22 @@ def _train_phase(
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 distinct, tokens, _ = _tokenize(chunk)
-                replica.train(_word_numbers(distinct, vocabulary)[tokens], window, rate)
+                numbers, _ = vocabulary.encode(distinct)
+                replica.train(numbers[tokens], window, rate)
                 seen += len(tokens)
         if seen:
             flat = np.concatenate([value.ravel() for value in replica.weights.values()])
-            yield pa.record_batch({"place": np.arange(len(flat)), "weight": flat, "seen": np.full(len(flat), seen)})
+            places = np.arange(-(-len(flat) // _WEIGHTS_PER_ROW))
+            rows = lists_by_owner(pa.array(flat), np.arange(len(flat)) // _WEIGHTS_PER_ROW, len(places))
+            yield pa.record_batch({"place": places, "weights": rows, "seen": np.full(len(places), seen)})
 
-    replicas = texts.mapInArrow(train, "place long, weight float, seen long")
-    mean = F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")
-    averaged = replicas.groupBy("place").agg(mean.cast("float").alias("weight")).toArrow().sort_by("place")
+    replicas = texts.mapInArrow(train, "place long, weights array<float>, seen long")
+    means = ", ".join(f"FLOAT(sum(DOUBLE(get(weights, {at})) * seen) / sum(seen))" for at in range(_WEIGHTS_PER_ROW))
+    averaged = replicas.groupBy("place").agg(F.expr(f"array({means}) AS weights")).toArrow().sort_by("place")
     if not len(averaged):
         return weights
-    parts = np.split(averaged["weight"].to_numpy(), np.cumsum([value.size for value in weights.values()])[:-1])
+    ends = np.cumsum([value.size for value in weights.values()])
+    *parts, _padding = np.split(pc.list_flatten(averaged["weights"]).to_numpy(), ends)
     return {name: part.reshape(value.shape) for (name, value), part in zip(weights.items(), parts)}
 
 
@@ -140,27 +186,42 @@ def train_language_model(
     ends = counts.rows.where(F.col("token") == _END_TOKEN).first()
     known = {_END_TOKEN: ends["count"] if ends else 0} | dict(zip(leading["token"], leading["count"]))
     smoothed = np.array(list(known.values())) + SMOOTHING
-    rare_total = max(smoothed_total - float(smoothed.sum()), SMOOTHING)
-    frequencies, vocabulary = np.append(smoothed, rare_total), pa.array(known.keys(), pa.string())
-
-    class_offsets = gru.frequency_classes(frequencies, design.classes)
-    weights = gru.initial_weights(frequencies, class_offsets, design.embedding, design.hidden, design.seed)
+    head = pa.array(known.keys(), pa.string())
+    slots, slot_totals = _tail_slots(counts, head, design.tail_outputs)
+    totals, vocabulary = np.append(smoothed, slot_totals), Vocabulary(head, slots, design)
+
+    groups = isqrt(len(slots))
+    group_ends = len(head) + np.arange(1, groups + 1) * len(slots) // groups
+    class_offsets = np.unique([*gru.frequency_classes(smoothed, design.classes - 1), len(head), *group_ends])
+    weights = gru.initial_weights(
+        totals, class_offsets, design.embedding, design.hidden, design.seed, groups, design.mark_rows
+    )
     for number in range(design.phases):
         share = texts.where(F.col("training") & (F.pmod(F.xxhash64("text"), design.phases) == number)).select("text")
         rate = design.learning_rate * (1 - number / design.phases)
         weights = _train_phase(share, weights, class_offsets, vocabulary, design.window, rate)
     own_counts = pa.array(known.values(), pa.int64())
-    return LanguageModel(weights, class_offsets, vocabulary, own_counts, counts, tokens, smoothed_total, rare_total)
+    return LanguageModel(weights, class_offsets, vocabulary, own_counts, counts, tokens, smoothed_total, totals)
 
 
-def _score_chunk(texts: pa.Array, network: gru.GRU, vocabulary: pa.Array, common: pa.Table) -> pa.Array:
+def _score_chunk(
+    texts: pa.Array, network: gru.GRU, vocabulary: Vocabulary, output_totals: np.ndarray, common: pa.Table
+) -> pa.Array:
     """What each text's scores owe to the network and to the common tokens, and the tokens still to be looked up."""
     distinct, tokens, offsets = _tokenize(texts)
-    numbers = _word_numbers(distinct, vocabulary)
+    numbers, outputs = vocabulary.encode(distinct)
     counts = common["count"].take(pc.index_in(distinct, common["token"].combine_chunks())).fill_null(-1).to_numpy()
     log_counts = np.log10(np.where(counts < 0, 1, counts + SMOOTHING))
-    rare = numbers == len(vocabulary)
-    uncommon = np.flatnonzero((counts < 0)[tokens])
+    log_shares = log_counts - np.log10(output_totals)[outputs]
+    scores = network.log_probabilities(numbers[tokens], offsets) / log(10)
+
+    # What the context adds to an output's share of the tail is withheld from a word until it is known from training.
+    head = len(vocabulary.head)
+    unknown = np.flatnonzero(((counts <= 0) & (outputs >= head))[tokens])
+    plain = np.log10(output_totals / output_totals[head:].sum()).astype(scores.dtype)[outputs[tokens[unknown]]]
+    lifts, scores[1, unknown] = scores[1, unknown] - plain, plain
+    pending = counts[tokens[unknown]] < 0
+    uncommon = struct_of(token=distinct.take(tokens[unknown[pending]]), lift=lifts[pending])
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[tokens], offsets[:-1])
@@ -169,9 +230,8 @@ def _score_chunk(texts: pa.Array, network: gru.GRU, vocabulary: pa.Array, common
         n_tokens=np.diff(offsets),
         n_known=per_text((counts > 0).astype(np.int64)),
         common_sum=per_text(log_counts),
-        model_sum=network.log_likelihoods(numbers[tokens], offsets) / log(10) + per_text(log_counts * rare),
-        n_rare=per_text(rare.astype(np.int64)),
-        uncommon=lists_by_owner(distinct.take(tokens[uncommon]), owners_of(offsets)[uncommon], len(texts)),
+        model_sum=np.add.reduceat(scores.sum(axis=0, dtype=float), offsets[:-1]) + per_text(log_shares),
+        uncommon=lists_by_owner(uncommon, owners_of(offsets)[unknown[pending]], len(texts)),
     )
 
 
@@ -189,10 +249,10 @@ def score_documents(
     whatever its id; other columns are ignored. The counts of at most ``common_tokens`` tokens are broadcast, and all
     others are joined, so no frequent word is ever shuffled.
     """
-    predicted = pa.table({"token": model.vocabulary, "count": model.vocabulary_counts})
-    common = pa.concat_tables([predicted, _commonest(model.counts, "uses", common_tokens)])
+    head = pa.table({"token": model.vocabulary.head, "count": model.head_counts})
+    common = pa.concat_tables([head, _commonest(model.counts, "uses", common_tokens)])
     context = documents.sparkSession.sparkContext
-    shared = context.broadcast((model.weights, model.class_offsets, model.vocabulary, common))
+    shared = context.broadcast((model.weights, model.class_offsets, model.vocabulary, model.output_totals, common))
 
     def score(texts: pa.Array) -> pa.Array:
         weights, class_offsets, *tables = shared.value
@@ -202,10 +262,10 @@ def score_documents(
     partial = with_fields(texts, map_texts("text", score, _SCORED, _CHUNK_BYTES)).drop("text")
     partial = store(partial.withColumn("row", F.monotonically_increasing_id())).rows
 
-    uncommon = partial.select("row", F.explode("uncommon").alias("token"))
+    uncommon = partial.select("row", F.inline("uncommon"))
     seen = salted_join(uncommon, model.counts.rows.where("count > 0"), ["token"], size="uses")
     gain = F.sum(F.log10(1 + F.col("count") / SMOOTHING))
-    gains = seen.groupBy("row").agg(F.count("*").alias("found"), gain.alias("gain"))
+    gains = seen.groupBy("row").agg(F.count("*").alias("found"), gain.alias("gain"), F.sum("lift").alias("lift"))
     completed = partial.withColumn("uncommon", F.size("uncommon")).join(gains, "row", "left")
     uncommon_sum = F.col("uncommon") * log10(SMOOTHING) + F.coalesce("gain", F.lit(0.0))
     return completed.select(
@@ -213,5 +273,5 @@ def score_documents(
         "n_tokens",
         (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         (F.col("common_sum") + uncommon_sum - F.col("n_tokens") * log10(model.smoothed_total)).alias("base_score"),
-        (F.col("model_sum") + uncommon_sum - F.col("n_rare") * log10(model.rare_total)).alias("score"),
+        (F.col("model_sum") + uncommon_sum + F.coalesce("lift", F.lit(0.0))).alias("score"),
     )

@@ -53,6 +53,54 @@ def test_gradients_equal_finite_differences(network):
             weights[place] -= 1e-7
 
 
+@pytest.fixture
+def network_with_tail():
+    chance = np.random.default_rng(4)
+    shapes = gru.initial_weights(np.ones(7), CLASSES, embedding=3, hidden=4, seed=0, tail_groups=2, mark_rows=2)
+    return gru.GRU({name: chance.normal(0, 0.7, value.shape) for name, value in shapes.items()}, CLASSES)
+
+
+def test_gradients_of_marks_and_groups_equal_finite_differences(network_with_tail):
+    chance, network = np.random.default_rng(5), network_with_tail
+    window = chance.integers(0, 35, (6, 3)), chance.integers(0, 35, (6, 3)), chance.normal(size=(3, 4))
+    loss, gradients, _ = network.backpropagate(*window)
+    assert gradients["marks"].all() and gradients["groups"].all()
+    for name, weights in network.weights.items():
+        for place in product(*map(range, weights.shape)):
+            weights[place] += 1e-7
+            assert (network.backpropagate(*window)[0] - loss) / 1e-7 == pytest.approx(gradients[name][place], abs=1e-4)
+            weights[place] -= 1e-7
+
+
+def test_the_outputs_after_a_marked_word_add_up_to_one(network_with_tail):
+    texts = [[26], *([26, output] for output in range(7))]
+    found = network_with_tail.log_likelihoods(np.concatenate(texts), offsets_of([len(text) for text in texts]))
+    assert np.exp(found[1:] - found[0]).sum() == pytest.approx(1)
+
+
+def test_the_order_of_words_counts_although_copies_crowd_them_out_of_the_commonest(spark):
+    texts = [*["a b c " * 20] * 200, *["red fox blue jay " * 10] * 200]
+    model = train_language_model(documents(spark, texts).coalesce(1), design=Architecture(words=3))
+    probes = documents(spark, ["red fox blue jay " * 3, "red jay blue fox " * 3])
+    (*_, base, learned), (*_, same_base, exchanged) = rows(score_documents(probes, model))
+    assert base == pytest.approx(same_base) and learned > exchanged + 3
+
+    # Seen words keep their context when their counts are joined, and all unseen words are equally likely.
+    joined = rows(score_documents(probes, model, common_tokens=1))
+    assert [row[-1] for row in joined] == pytest.approx([learned, exchanged], abs=1e-5)
+    model.weights["input"] = np.zeros_like(model.weights["input"])
+    unseen = rows(score_documents(documents(spark, [f"a new{number}" for number in range(9)]), model), "score")
+    assert max(unseen) == pytest.approx(min(unseen))
+
+
+def test_words_that_share_an_output_are_read_as_different_words(spark):
+    texts = ["fox a a jay b b " * 10, "jay b b jay b b fox a a fox a a " * 5] * 200
+    model = train_language_model(documents(spark, texts).coalesce(1), design=Architecture(words=2, tail_outputs=1))
+    probes = documents(spark, ["fox a a jay b b", "jay a a fox b b"])
+    (*_, learned), (*_, exchanged) = rows(score_documents(probes, model))
+    assert learned > exchanged + 1
+
+
 def test_the_state_crosses_windows_but_not_texts(network, monkeypatch):
     monkeypatch.setattr(gru, "_TOKENS_PER_WINDOW", 48)
     chance = np.random.default_rng(3)
