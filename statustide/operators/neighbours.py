@@ -2,7 +2,9 @@
 
 Vectors are sorted by a locality-sensitive signature, so that alike ones lie close together, and each run of
 the sorted order is compared in one matrix product. Independent orders make up for unlucky cuts, as in an LSH
-forest (Bawa et al., WWW 2005), and their number doubles for as long as that finds clearly closer neighbours.
+forest (Bawa et al., WWW 2005), and their number doubles until they find ``LEAST_RECALL`` of the true neighbours of
+``PROBES`` items, which are compared with all others. Once the orders would cost half as much as comparing every
+pair of items, that is done instead, and the result is exact.
 
 Signatures and cosines rest on all features. Runs are cut by exact rank, so they are the same on any cluster and
 even a mass of equal vectors is spread evenly. The functions that run inside tasks are nested, so executors need
@@ -22,7 +24,8 @@ from statustide.operators.ranking import top_k
 from statustide.operators.stored import Stored, store
 
 FIRST_ORDERS = 6
-LEAST_GAIN = 0.05
+LEAST_RECALL = 0.99
+PROBES = 256
 SIGNATURE_LENGTH = 5
 RUN_LENGTH = 256
 ENTRIES_PER_SLICE = 2**16
@@ -48,6 +51,25 @@ def _seat(entries: DataFrame, items: Stored, orders: range, runs: int) -> Stored
     return store(ranked.select("item", "length", "norm", run.alias("run")))
 
 
+def _blocks(items: Stored, blocks: int) -> DataFrame:
+    """Each item with its ``rank`` by hash and its ``block``; the blocks are equally large."""
+    ranked = with_running(items.rows, [], [F.xxhash64("item"), "item"], rank=sum_before(F.lit(1)))
+    return store(ranked.selectExpr("item", "length", "norm", "rank", f"rank % {blocks}L AS block")).rows
+
+
+def _seat_all_pairs(items: DataFrame, blocks: int) -> Stored:
+    """A run for every two blocks, so that each item meets all others."""
+    visits = items.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS other")
+    run = f"least(block, other) * {blocks} + greatest(block, other) AS run"
+    return store(visits.where(f"other != block OR {blocks} = 1").selectExpr("item", "length", "norm", run))
+
+
+def _seat_probes(items: DataFrame, blocks: int) -> Stored:
+    """A run for every block, with the probes in all of them."""
+    runs = f"explode(IF(rank < {PROBES}, sequence(0L, {blocks - 1}L), array(block))) AS run"
+    return store(items.selectExpr("item", "length", "norm", runs))
+
+
 def _best_in_runs(entries: DataFrame, seats: Stored, k: int) -> DataFrame:
     """Each item's ``k`` closest in each of its runs. A run of long vectors is multiplied in slices of its features."""
 
@@ -85,14 +107,23 @@ def _best_in_runs(entries: DataFrame, seats: Stored, k: int) -> DataFrame:
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
-    return top_k(pairs.select("item", "neighbour", "cosine"), ["item"], [F.desc("cosine"), "neighbour"], k)
+    distinct = pairs.groupBy("item", "neighbour").agg(F.max("cosine").alias("cosine"))
+    return top_k(distinct, ["item"], [F.desc("cosine"), "neighbour"], k)
+
+
+def _probe(entries: DataFrame, items: DataFrame, blocks: int, k: int) -> Stored:
+    """For each probe, how many true neighbours are ``wanted`` and the ``least`` cosine among them."""
+    probes = F.broadcast(items.where(F.col("rank") < PROBES).select("item"))
+    true = _closest(_best_in_runs(entries, _seat_probes(items, blocks), k).join(probes, "item", "semi"), k)
+    bounds = true.groupBy("item").agg(F.count("*").alias("wanted"), F.min("cosine").alias("least"))
+    return store(bounds, wanted=F.sum("wanted"))
 
 
-def _later_orders_gain(found: DataFrame, k: int, first_later_run: int) -> float:
-    """The share of the summed cosines that would be lost without the runs from ``first_later_run`` on."""
-    earlier = _closest(found.where(F.col("run") < first_later_run), k).agg(F.sum("cosine")).scalar()
-    totals = _closest(found, k).agg(F.sum("cosine").alias("total"))
-    return totals.select(1 - F.zeroifnull(earlier) / F.col("total")).first()[0] or 0.0
+def _recall(found: DataFrame, probes: Stored) -> float:
+    """The share of the probes' true neighbours that were found. An equally close neighbour is as good."""
+    hits = found.join(F.broadcast(probes.rows), "item").where("cosine >= least - 1e-12").count()
+    # Probes without any neighbour say nothing for the other items.
+    return hits / (probes.metrics["wanted"] or 1)
 
 
 def nearest_by_features(weights: DataFrame, k: int, least_weight: float = 0) -> DataFrame:
@@ -107,12 +138,14 @@ def nearest_by_features(weights: DataFrame, k: int, least_weight: float = 0) ->
     )
     items = store(sizes.where(F.col("total") >= least_weight), count=F.greatest(F.count("*"), F.lit(1)))
     runs = ceil(items.metrics["count"] / RUN_LENGTH)
-    # A single run compares everything, so one order is enough.
-    orders, found = range(FIRST_ORDERS if runs > 1 else 1), None
-    while True:
-        pairs = _best_in_runs(entries, _seat(entries, items, orders, runs), k)
-        pairs = (pairs.unionByName(found.rows) if found else pairs).groupBy("item", "neighbour")
-        found = store(pairs.agg(F.max("cosine").alias("cosine"), F.min("run").alias("run")), replacing=found)
-        if runs == 1 or _later_orders_gain(found.rows, k, orders.stop // 2 * runs) < LEAST_GAIN:
-            return _closest(found.rows, k)
+    blocked = _blocks(items, runs)
+    orders, probes, found = range(FIRST_ORDERS), None, None
+    # An item sits in one run for each order, and in runs - 1 to meet all others. The search may cost half of that.
+    while 2 * orders.stop < runs:
+        probes = probes or _probe(entries, blocked, runs, k)
+        pairs = _best_in_runs(entries, _seat(entries, items, orders, runs), k).drop("run")
+        found = store(_closest(pairs.unionByName(found.rows.drop("rank")) if found else pairs, k), replacing=found)
+        if _recall(found.rows, probes) >= LEAST_RECALL:
+            return found.rows
         orders = range(orders.stop, 2 * orders.stop)
+    return store(_closest(_best_in_runs(entries, _seat_all_pairs(blocked, runs), k), k), replacing=found).rows

@@ -115,6 +115,21 @@ def test_the_search_goes_on_while_it_gains_and_is_the_same_on_any_cluster(spark,
         assert rows(nearest_by_features(table.coalesce(1), 3), "item", "neighbour") == [row[:2] for row in found]
 
 
+@pytest.mark.parametrize(("themes", "compares_all"), [(300, True), (75, False)])
+def test_the_true_neighbours_are_found_although_others_are_nearly_as_close(spark, monkeypatch, themes, compares_all):
+    monkeypatch.setattr(neighbours, "RUN_LENGTH", 20)
+    chance = np.random.default_rng(8)
+    centres = chance.uniform(1, 2, (themes, 12)) if compares_all else chance.normal(size=(themes, 12))
+    vectors = centres[np.arange(300) % themes] + chance.normal(0, 1e-3, (300, 12))
+    entries = [(f"i{item}", f"f{feature}", float(weight)) for (item, feature), weight in np.ndenumerate(vectors)]
+    position, cosines = brute_force.cosines(entries)
+    if not compares_all:
+        monkeypatch.setattr(neighbours, "_seat_all_pairs", None, raising=False)
+    found = rows(nearest_by_features(spark.createDataFrame(entries, "item string, feature string, weight double"), 3))
+    true = np.argsort(-cosines)[:, :3]
+    assert sum(position[other] in true[position[item]] for item, other, *_ in found) >= 0.99 * true.size
+
+
 def test_cosines_are_exact_also_for_vectors_multiplied_in_slices(spark, as_if_large):
     pick = random.Random(6)
     entries = [
