@@ -1,27 +1,28 @@
-"""Approximate nearest neighbours by cosine, for vectors of any length.
+"""Nearest neighbours by cosine, for sparse or dense vectors.
 
-Vectors are sorted by a locality-sensitive signature, so that alike ones lie close together, and each run of
-the sorted order is compared in one matrix product. Independent orders make up for unlucky cuts, as in an LSH
-forest (Bawa et al., WWW 2005), and their number doubles until they find ``LEAST_RECALL`` of the true neighbours of
-``PROBES`` items, which are compared with all others. Once the orders would cost half as much as comparing every
-pair of items, that is done instead, and the result is exact.
+Vectors are sorted by a locality-sensitive signature, so that alike ones lie close together, and are compared within
+each run of the sorted order. Independent orders make up for unlucky cuts, as in an LSH forest (Bawa et al., WWW
+2005), and their number doubles until they find ``LEAST_RECALL`` of the true neighbours of ``PROBES`` items, which are
+compared with all others. If that would cost half as much as comparing every pair of items, this is done instead, and
+the result is exact. The vectors are then stored once in blocks, which tasks read two at a time: the arithmetic grows
+with the square of the items, but no vector is shuffled again for each block that it meets.
 
 Signatures and cosines rest on all features. Runs are cut by exact rank, so they are the same on any cluster and
 even a mass of equal vectors is spread evenly. The functions that run inside tasks are nested, so executors need
 no copy of this package.
 """
 
+from collections.abc import Iterator
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statustide.operators.joins import lookup
+from statustide.operators.cosines import PAIRS, slice_comparer
 from statustide.operators.ordered import sum_before, with_running
 from statustide.operators.ranking import top_k
-from statustide.operators.stored import Stored, store
+from statustide.operators.stored import Stored, store, temporary_tables
 
 FIRST_ORDERS = 6
 LEAST_RECALL = 0.99
@@ -29,92 +30,110 @@ PROBES = 256
 SIGNATURE_LENGTH = 5
 RUN_LENGTH = 256
 ENTRIES_PER_SLICE = 2**16
+ENTRIES_PER_BLOCK = 2**20
+ITEMS_PER_BLOCK = 2**14
+# Taking an item through one order costs roughly as much as comparing it with so many others in stored blocks.
+PAIRS_PER_ORDER = 2**16
+
+_VECTOR = ["item", "features", "weights", "norm"]
+_LEAST_BLOCKS = 4
+
+
+def _vectors(weights: DataFrame, least_weight: float) -> Stored:
+    """A row for each item, with the ``count`` of the items and that of their ``entries``."""
+    entries = weights.selectExpr("item", "feature", "DOUBLE(weight) AS weight")
+    gathered = entries.groupBy("item").agg(
+        F.expr("collect_list(struct(feature, weight)) AS entries"),
+        F.expr("sum(abs(weight)) AS total"),
+        F.expr("sqrt(sum(weight * weight)) AS norm"),
+    )
+    vectors = gathered.where(F.col("total") >= least_weight).select("item", "entries.feature", "entries.weight", "norm")
+    return store(vectors.toDF(*_VECTOR), count=F.greatest(F.count("*"), F.lit(1)), entries=F.sum(F.size("weights")))
 
 
-def _signatures(entries: DataFrame, orders: range) -> DataFrame:
+def _signatures(vectors: DataFrame, orders: range) -> DataFrame:
     """Per item and order: features drawn in proportion to their cubed weight, by random numbers that all share."""
 
     def draw(place: int) -> str:
         chance = f"(shiftrightunsigned(xxhash64(signed, `order`, {place}), 11) + 0.5D) / {2**53}D"
         return f"min_by(signed, -ln({chance}) / rate)"
 
+    entries = vectors.selectExpr("item", "inline(arrays_zip(features, weights)) AS (feature, weight)")
     rated = entries.selectExpr("item", "xxhash64(feature, weight > 0) AS signed", "pow(abs(weight), 3) AS rate")
     signature = F.expr(f"array({', '.join(map(draw, range(SIGNATURE_LENGTH)))})").alias("signature")
-    return rated.withColumn("order", F.explode(F.lit(list(orders)))).groupBy("item", "order").agg(signature)
+    ordered = rated.withColumn("order", F.explode(F.lit(list(orders))))
+    return ordered.groupBy("item", "order").agg(signature, F.count("*").alias("length"))
 
 
-def _seat(entries: DataFrame, items: Stored, orders: range, runs: int) -> Stored:
-    """Each item's ``run`` in each order."""
-    signed = _signatures(entries, orders).join(items.rows, "item")
+def _seat(vectors: Stored, orders: range, runs: int) -> DataFrame:
+    """Each vector in its run of each order. A run of long vectors is cut into slices, with a ``tile`` for every two."""
+    signed = _signatures(vectors.rows, orders)
     ranked = with_running(signed, ["order"], ["signature", F.xxhash64("item", "order")], rank=sum_before(F.lit(1)))
-    run = F.expr(f"`order` * {runs}L + CAST(rank AS DECIMAL(19)) * {runs} DIV {items.metrics['count']}")
-    return store(ranked.select("item", "length", "norm", run.alias("run")))
-
-
-def _blocks(items: Stored, blocks: int) -> DataFrame:
-    """Each item with its ``rank`` by hash and its ``block``; the blocks are equally large."""
-    ranked = with_running(items.rows, [], [F.xxhash64("item"), "item"], rank=sum_before(F.lit(1)))
-    return store(ranked.selectExpr("item", "length", "norm", "rank", f"rank % {blocks}L AS block")).rows
-
-
-def _seat_all_pairs(items: DataFrame, blocks: int) -> Stored:
-    """A run for every two blocks, so that each item meets all others."""
-    visits = items.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS other")
-    run = f"least(block, other) * {blocks} + greatest(block, other) AS run"
-    return store(visits.where(f"other != block OR {blocks} = 1").selectExpr("item", "length", "norm", run))
-
-
-def _seat_probes(items: DataFrame, blocks: int) -> Stored:
-    """A run for every block, with the probes in all of them."""
-    runs = f"explode(IF(rank < {PROBES}, sequence(0L, {blocks - 1}L), array(block))) AS run"
-    return store(items.selectExpr("item", "length", "norm", runs))
-
-
-def _best_in_runs(entries: DataFrame, seats: Stored, k: int) -> DataFrame:
-    """Each item's ``k`` closest in each of its runs. A run of long vectors is multiplied in slices of its features."""
-
-    def multiply(part: pa.Table) -> pa.Table:
-        items, features = (part[name].combine_chunks().dictionary_encode() for name in ("item", "feature"))
-        rows, features = items.indices.to_numpy(), features.indices.to_numpy()
-        shared = np.bincount(features)[features] > 1
-        distinct, columns = np.unique(features[shared], return_inverse=True)
-        matrix = np.zeros((len(items.dictionary), len(distinct)))
-        matrix[rows[shared], columns] = part["weight"].to_numpy()[shared]
-        names = pa.ListArray.from_arrays([0, len(matrix)], items.dictionary)
-        return pa.table({"run": part["run"][:1], "items": names, "products": [(matrix @ matrix.T).tobytes()]})
-
-    def choose(parts: pa.Table) -> pa.Table:
-        listed = [np.array(items, object) for items in parts["items"].to_pylist()]
-        names = np.unique(np.concatenate(listed))
-        cosines = np.zeros((len(names), len(names)))
-        for items, products in zip(listed, parts["products"]):
-            places = np.searchsorted(names, items)
-            cosines[np.ix_(places, places)] += np.frombuffer(products.as_py()).reshape(len(places), -1)
-        # Rounding hides the order of summation, which would otherwise decide between equally close neighbours.
-        cosines = np.minimum(cosines.round(14), 1)
-        np.fill_diagonal(cosines, 0)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-        own, places = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
-        other, names = best[own, places], pa.array(names, pa.string())
-        found = [parts["run"].take(np.zeros_like(own)), names.take(own), names.take(other), cosines[own, other]]
-        return pa.table(found, names=["run", "item", "neighbour", "cosine"])
-
-    sizes = seats.rows.groupBy("run").agg(F.ceil(F.sum("length") / ENTRIES_PER_SLICE).alias("slices"))
-    seated = lookup(entries, store(seats.rows.join(sizes, "run"), replacing=seats), ["item"], size="length")
-    sliced = seated.selectExpr("run", "pmod(hash(feature), slices) slice", "item", "feature", "weight / norm weight")
-    products = sliced.groupBy("run", "slice").applyInArrow(multiply, "run long, items array<string>, products binary")
-    return products.groupBy("run").applyInArrow(choose, "run long, item string, neighbour string, cosine double")
+    run = f"`order` * {runs}L + CAST(rank AS DECIMAL(19)) * {runs} DIV {vectors.metrics['count']} AS run"
+    seats = store(ranked.selectExpr("item", "rank", f"least(length, {ENTRIES_PER_SLICE}) AS length", run)).rows
+    sizes = seats.groupBy("run").agg(F.ceil(F.sum("length") / ENTRIES_PER_SLICE).alias("slices"))
+    visits = seats.join(sizes, "run").selectExpr("*", "rank % slices slice", "explode(sequence(0, slices - 1)) other")
+    tiles = visits.selectExpr("item", "array(run, least(slice, other), greatest(slice, other)) AS tile", "slice")
+    return vectors.rows.join(tiles, "item").withColumn("floor", F.lit(0.0))
+
+
+def _in_blocks(vectors: DataFrame, blocks: int) -> DataFrame:
+    return vectors.withColumn("slice", F.pmod(F.xxhash64("item"), blocks).cast("int"))
+
+
+def _seat_probes(vectors: DataFrame, blocks: int) -> DataFrame:
+    """A ``tile`` for every block, with the probes in all of them. Only the probes want neighbours."""
+    chosen = F.broadcast(vectors.select("item").orderBy(F.xxhash64("item"), "item").limit(PROBES))
+    everywhere = f"explode(sequence(0, {blocks - 1})) AS tile"
+    probes = vectors.join(chosen, "item", "semi").selectExpr("*", "-1 AS slice", everywhere, "0D AS floor")
+    return _in_blocks(vectors, blocks).selectExpr("*", "slice AS tile", "2D AS floor").unionByName(probes)
+
+
+def _seat_all_pairs(vectors: DataFrame, blocks: int) -> DataFrame:
+    """A row for every two blocks, and for each block alone, so that each item meets all others."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(block)
+        return pa.table({"block": block["slice"][:1], "vectors": [sink.getvalue().to_pybytes()]})
+
+    apart = _in_blocks(vectors, blocks).repartitionById(blocks, "slice")
+    packed = store(apart.groupBy("slice").applyInArrow(pack, "block int, vectors binary")).rows
+    pairs = packed.join(packed.toDF("other", "others").hint("shuffle_replicate_nl"), F.expr("block <= other"))
+    return pairs.selectExpr("vectors", "IF(block < other, others, NULL) AS others")
+
+
+def _best_in_tiles(seated: DataFrame, k: int) -> DataFrame:
+    """Each item's ``k`` closest in each of its tiles."""
+    return seated.groupBy("tile").applyInArrow(slice_comparer(k), PAIRS)
+
+
+def _best_of_all(vectors: DataFrame, found: Stored | None, blocks: int, k: int) -> DataFrame:
+    """Each item's ``k`` closest in each block, as far as they are no worse than the ``k`` already ``found``."""
+    compare = slice_comparer(k)
+
+    def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(*batch.columns):
+                unpacked = [pa.ipc.open_stream(block.as_buffer()).read_all() for block in pair if block.is_valid]
+                yield from compare(pa.concat_tables(unpacked)).to_batches()
+
+    if found:
+        floors = found.rows.where(F.col("rank") == k).selectExpr("item", "cosine AS floor")
+        vectors = vectors.join(floors, "item", "left").fillna({"floor": 0})
+    else:
+        vectors = vectors.withColumn("floor", F.lit(0.0))
+    return _seat_all_pairs(vectors, blocks).mapInArrow(compare_blocks, PAIRS)
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
-    distinct = pairs.groupBy("item", "neighbour").agg(F.max("cosine").alias("cosine"))
-    return top_k(distinct, ["item"], [F.desc("cosine"), "neighbour"], k)
+    return top_k(pairs, ["item"], [F.desc("cosine"), "neighbour"], k)
 
 
-def _probe(entries: DataFrame, items: DataFrame, blocks: int, k: int) -> Stored:
+def _probe(vectors: DataFrame, blocks: int, k: int) -> Stored:
     """For each probe, how many true neighbours are ``wanted`` and the ``least`` cosine among them."""
-    probes = F.broadcast(items.where(F.col("rank") < PROBES).select("item"))
-    true = _closest(_best_in_runs(entries, _seat_probes(items, blocks), k).join(probes, "item", "semi"), k)
+    true = _closest(_best_in_tiles(_seat_probes(vectors, blocks), k), k)
     bounds = true.groupBy("item").agg(F.count("*").alias("wanted"), F.min("cosine").alias("least"))
     return store(bounds, wanted=F.sum("wanted"))
 
@@ -126,26 +145,32 @@ def _recall(found: DataFrame, probes: Stored) -> float:
     return hits / (probes.metrics["wanted"] or 1)
 
 
+def _search(vectors: Stored, k: int) -> Stored:
+    count, entries = vectors.metrics["count"], vectors.metrics["entries"] or 0
+    runs, affordable = ceil(count / RUN_LENGTH), count / (2 * PAIRS_PER_ORDER)
+    blocks = max(ceil(entries / ENTRIES_PER_BLOCK), ceil(count / ITEMS_PER_BLOCK), min(runs, _LEAST_BLOCKS))
+    orders, probes, found = range(FIRST_ORDERS), None, None
+    while 2 * orders.stop < runs:
+        probes = probes or _probe(vectors.rows, blocks, k)
+        pairs = _best_in_tiles(_seat(vectors, orders, runs), k)
+        pairs = pairs.unionByName(found.rows.drop("rank")) if found else pairs
+        distinct = pairs.repartition("item").groupBy("item", "neighbour").agg(F.max("cosine").alias("cosine"))
+        found = store(_closest(distinct, k), replacing=found)
+        recall = _recall(found.rows, probes)
+        if recall >= LEAST_RECALL:
+            return found
+        # At best, each further order finds the same share of the neighbours that are still missing.
+        if affordable < 2 * orders.stop or (1 - recall) ** (affordable / orders.stop) > 1 - LEAST_RECALL:
+            break
+        orders = range(orders.stop, 2 * orders.stop)
+    return store(_closest(_best_of_all(vectors.rows, found, blocks, k), k), replacing=found)
+
+
 def nearest_by_features(weights: DataFrame, k: int, least_weight: float = 0) -> DataFrame:
     """Up to ``k`` rows of ``item``, ``neighbour``, exact positive ``cosine`` and ``rank`` for each vector.
 
     ``weights`` has distinct rows of a string ``item``, a ``feature`` and a non-zero ``weight``. Items whose
-    absolute weights add up to less than ``least_weight`` take no part.
+    absolute weights add up to less than ``least_weight`` take no part. A single vector must fit into a task.
     """
-    entries = store(weights.selectExpr("item", "feature", "DOUBLE(weight) AS weight")).rows
-    sizes = entries.groupBy("item").agg(
-        F.expr("sum(abs(weight)) AS total"), F.expr("count(*) AS length"), F.expr("sqrt(sum(weight * weight)) AS norm")
-    )
-    items = store(sizes.where(F.col("total") >= least_weight), count=F.greatest(F.count("*"), F.lit(1)))
-    runs = ceil(items.metrics["count"] / RUN_LENGTH)
-    blocked = _blocks(items, runs)
-    orders, probes, found = range(FIRST_ORDERS), None, None
-    # An item sits in one run for each order, and in runs - 1 to meet all others. The search may cost half of that.
-    while 2 * orders.stop < runs:
-        probes = probes or _probe(entries, blocked, runs, k)
-        pairs = _best_in_runs(entries, _seat(entries, items, orders, runs), k).drop("run")
-        found = store(_closest(pairs.unionByName(found.rows.drop("rank")) if found else pairs, k), replacing=found)
-        if _recall(found.rows, probes) >= LEAST_RECALL:
-            return found.rows
-        orders = range(orders.stop, 2 * orders.stop)
-    return store(_closest(_best_in_runs(entries, _seat_all_pairs(blocked, runs), k), k), replacing=found).rows
+    with temporary_tables() as tables:
+        return tables.keep(_search(_vectors(weights, least_weight), k)).rows

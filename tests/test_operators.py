@@ -20,6 +20,7 @@ from statustide.operators.stored import store
 from statustide.session import session_settings
 from tests import brute_force
 from tests.comparison import rows
+from tests.traffic import shuffled
 
 
 def skewed_keys(count: int) -> list[str | None]:
@@ -149,3 +150,21 @@ def test_a_mass_of_equal_vectors_all_get_neighbours(spark):
     vectors = spark.range(3000).selectExpr("STRING(id) AS item", "posexplode(array(3D, -1D)) AS (feature, weight)")
     found = nearest_by_features(vectors, 2).where("item != neighbour")
     assert rows(found.agg(F.count("*"), F.min("cosine"))) == [(6000, pytest.approx(1))]
+
+
+@pytest.mark.parametrize("least_weight", [1, -2])
+def test_all_pairs_are_compared_without_a_copy_of_each_vector_for_every_run(spark, monkeypatch, least_weight):
+    monkeypatch.setattr(neighbours, "RUN_LENGTH", 10)
+    pick, odds = random.Random(9), [1 / (rank + 20) for rank in range(3000)]
+    features = [set(pick.choices(range(3000), odds, k=40 if item else 9000)) for item in range(1100)]
+    entries = [(f"i{item}", f"f{n}", pick.uniform(least_weight, 2)) for item, own in enumerate(features) for n in own]
+    position, cosines = brute_force.cosines(entries)
+    with shuffled(spark) as moved:
+        table = spark.createDataFrame(entries, "item string, feature string, weight double")
+        found = rows(nearest_by_features(table, 3))
+    true = np.argsort(-cosines)[:, :3]
+    assert len(found) == true.size
+    for item, neighbour, cosine, rank in found:
+        assert position[neighbour] == true[position[item], rank - 1]
+        assert cosine == pytest.approx(cosines[position[item], position[neighbour]], abs=1e-12)
+    assert 0 < moved.rows < 5 * len(entries)
