@@ -2,29 +2,42 @@
 
 A term is described by its positive pointwise mutual information with every word around it (Levy and Goldberg,
 NIPS 2014). That sparse table is reduced to its leading singular directions by a randomized range finder (Halko,
-Martinsson and Tropp, SIAM Review 2011), whose products are joins. Neither terms nor context words are limited.
+Martinsson and Tropp, SIAM Review 2011). For its products the table is cut into tiles, and a vector is sent once to
+each tile that needs it. Neither terms nor context words are limited.
 """
 
 from collections.abc import Iterator
+from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statustide.files import work_folder
 from statustide.functions.text import english_stop_words, topical_terms
 from statustide.operators.joins import lookup
 from statustide.operators.neighbours import nearest_by_features
-from statustide.operators.stored import Stored, store
+from statustide.operators.stored import Stored, store, temporary_tables
 from statustide.sources.archive import read_unique_statuses
 
 CONTEXT_REACH = 5
 # Flattening the context words' frequencies keeps the rarest from dominating (Levy, Goldberg and Dagan, TACL 2015).
 CONTEXT_SMOOTHING = 0.75
+CELLS_PER_TILE = 2**21
+VECTORS_PER_BAND = 2**16
 _OWN_WEIGHT = 0.01
 
 
+class _Tiles(NamedTuple):
+    """The cells as rows of a ``term`` with its ``words`` and ``weights`` in one tile, and each side's ``bands``."""
+
+    cells: Stored
+    bands: dict[str, int]
+
+
 def _contexts(posts: DataFrame) -> DataFrame:
     """Each ``term`` with every ``word`` around it: those within reach of a word, and all of a hashtag's status."""
     before = f"slice(words, greatest(1, at + 1 - {CONTEXT_REACH}), least(at, {CONTEXT_REACH}))"
@@ -35,28 +48,74 @@ def _contexts(posts: DataFrame) -> DataFrame:
     return near_words.unionByName(near_tags).selectExpr("term", "explode(near) AS word")
 
 
-def _associations(posts: DataFrame, least: int) -> tuple[Stored, DataFrame]:
+def _associations(posts: DataFrame, least: int) -> tuple[Stored, _Tiles]:
     """The terms of ``least`` or more ``occurrences``, and the ``weight`` of each ``term`` with each ``word``."""
-    pairs = store(_contexts(posts).groupBy("term", "word").count()).rows
+    pairs = store(_contexts(posts).groupBy("term", "word").count(), count=F.count("*"))
     uses = posts.selectExpr("explode(concat(words, tags)) AS term", "1L AS occurrences", "0L AS contexts")
-    summed = uses.union(pairs.selectExpr("term", "0L", "count")).groupBy("term").sum("occurrences", "contexts")
+    summed = uses.union(pairs.rows.selectExpr("term", "0L", "count")).groupBy("term").sum("occurrences", "contexts")
     smoothed = F.when(~F.col("term").startswith("#"), F.col("occurrences") ** CONTEXT_SMOOTHING)
-    counts = store(summed.toDF("term", "occurrences", "contexts"), mass=F.sum(smoothed))
+    is_term = F.col("occurrences") >= least
+    totals = {"mass": F.sum(smoothed), "terms": F.count_if(is_term), "words": F.count("*")}
+    counts = store(summed.toDF("term", "occurrences", "contexts"), **totals)
 
-    terms = counts.where(F.col("occurrences") >= least)
+    terms = counts.where(is_term)
     by_chance = (smoothed / counts.metrics["mass"]).alias("by_chance")
     words = counts.select(F.col("term").alias("word"), F.col("contexts").alias("cells"), by_chance)
-    rated = lookup(lookup(pairs, terms, ["term"], size="contexts"), words, ["word"], size="cells")
+    rated = lookup(lookup(pairs.rows, terms, ["term"], size="contexts"), words, ["word"], size="cells")
     cells = rated.selectExpr("term", "word", "ln(count / contexts / by_chance) AS weight").where("weight > 0")
     # A faint tie to itself gives a vector even to a term that always stands alone.
-    return terms, store(cells.union(terms.rows.select("term", "term", F.lit(_OWN_WEIGHT)))).rows
+    cells = cells.union(terms.rows.select("term", "term", F.lit(_OWN_WEIGHT)))
+    tiles = _tile(cells, _bands(pairs.metrics["count"], counts.metrics["terms"], counts.metrics["words"]))
+    pairs.release()
+    return terms, tiles
+
+
+def _bands(cells: int, terms: int, words: int) -> dict[str, int]:
+    """Into how many bands to cut each side, so that tiles are bounded and about square."""
+    side = min(VECTORS_PER_BAND, sqrt(max(terms * words, 1) * CELLS_PER_TILE / max(cells, 1)))
+    return {"term": max(ceil(terms / side), 1), "word": max(ceil(words / side), 1)}
+
+
+def _band(side: str, bands: dict[str, int]) -> Column:
+    return F.pmod(F.xxhash64(side), bands[side]).cast("int")
 
 
-def _multiply(cells: DataFrame, vectors: Stored, over: str, per: str, dimensions: int) -> Stored:
+def _tile(cells: DataFrame, bands: dict[str, int]) -> _Tiles:
+    tile = _band("term", bands) * bands["word"] + _band("word", bands)
+    rows = cells.groupBy(tile.alias("tile"), "term").agg(F.collect_list(F.struct("word", "weight")).alias("cells"))
+    return _Tiles(store(rows.selectExpr("tile", "term", "cells.word AS words", "cells.weight AS weights")), bands)
+
+
+def _multiply(tiles: _Tiles, vectors: Stored, over: str, per: str, dimensions: int) -> Stored:
     """For each value of ``per``, the weighted sum of the vectors of its cells' values of ``over``."""
-    total = ", ".join(f"sum(weight * vector[{place}])" for place in range(dimensions))
-    products = lookup(cells, vectors, [over], size="cells").groupBy(per)
-    return store(products.agg(F.expr(f"array({total}) AS vector"), F.count("*").alias("cells")), replacing=vectors)
+
+    def as_matrix(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["vector"]).to_numpy().reshape(-1, dimensions).T.copy()
+
+    def as_rows(keys: pa.Array, sums: list[np.ndarray]) -> pa.Table:
+        offsets = dimensions * np.arange(len(keys) + 1, dtype=np.int32)
+        values = pa.array(np.column_stack(sums).ravel(), pa.float64())
+        return pa.table({per: keys, "vector": pa.ListArray.from_arrays(offsets, values)})
+
+    def multiply(cells: pa.Table, given: pa.Table) -> pa.Table:
+        words = cells["words"].combine_chunks()
+        sides = {"term": cells["term"].combine_chunks().take(pc.list_parent_indices(words)), "word": words.flatten()}
+        sources = pc.index_in(sides[over], given[over].combine_chunks()).to_numpy().astype(np.intp)
+        keys, weights = sides[per].dictionary_encode(), pc.list_flatten(cells["weights"]).to_numpy()
+        targets = keys.indices.to_numpy().astype(np.intp)
+        return as_rows(keys.dictionary, [np.bincount(targets, weights * row.take(sources)) for row in as_matrix(given)])
+
+    def add(parts: pa.Table) -> pa.Table:
+        keys = parts[per].combine_chunks().dictionary_encode()
+        return as_rows(keys.dictionary, [np.bincount(keys.indices.to_numpy(), row) for row in as_matrix(parts)])
+
+    bands, schema = tiles.bands, f"{per} string, vector array<double>"
+    count, place = bands["term"] * bands["word"], {over: _band(over, bands), per: F.col("band")}
+    sent = vectors.rows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands[per] - 1))))
+    sent = sent.select((place["term"] * bands["word"] + place["word"]).alias("tile"), over, "vector")
+    cells, given = (rows.repartitionById(count, "tile").groupBy("tile") for rows in (tiles.cells.rows, sent))
+    parts = cells.cogroup(given).applyInArrow(multiply, schema).withColumn("share", F.pmod(F.hash(per), 4 * count))
+    return store(parts.groupBy("share").applyInArrow(add, schema), replacing=vectors)
 
 
 def _whitening(vectors: DataFrame, dimensions: int) -> np.ndarray:
@@ -80,7 +139,7 @@ def embed_terms(statuses: DataFrame, dimensions: int = 64, least: int = 5, seed:
     terms, cells = _associations(store(statuses.select(words.alias("words"), tags.alias("tags"))).rows, least)
 
     noise = f"transform(sequence(1, {dimensions:d}), place -> xxhash64(term, place, {seed:d}) / {2**63}D) AS vector"
-    of_terms = store(terms.rows.selectExpr("term", noise, "contexts AS cells"))
+    of_terms = store(terms.rows.selectExpr("term", noise))
     of_terms = _multiply(cells, _multiply(cells, of_terms, "term", "word", dimensions), "word", "term", dimensions)
     of_words = _multiply(cells, of_terms, "term", "word", dimensions)
     whitening = _whitening(of_words.rows.select("vector"), dimensions)
@@ -112,5 +171,6 @@ def with_related_terms(embeddings: DataFrame, k: int = 5) -> DataFrame:
 
 def word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store vectors for the archive's words and hashtags, and list related terms worth tracking."""
-    embeddings = store(embed_terms(read_unique_statuses(spark, data_dir)), work_folder(spark, "embeddings"))
+    with temporary_tables():
+        embeddings = store(embed_terms(read_unique_statuses(spark, data_dir)), work_folder(spark, "embeddings"))
     return with_related_terms(embeddings.rows)

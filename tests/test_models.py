@@ -10,7 +10,7 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
-from statustide.models import popularity, sentiment
+from statustide.models import embeddings, popularity, sentiment
 from statustide.models.countries import location_country_classifier
 from statustide.models.embeddings import word_embeddings
 from statustide.models.recommendations import PRIOR_PEERS, author_hashtag_recommendations
@@ -18,6 +18,7 @@ from statustide.models.segments import author_segments, segment_authors
 from statustide.models.suggestions import hashtag_suggestions
 from statustide.models.topics import discover_topics, status_topics
 from statustide.models.volume import volume_forecast
+from statustide.operators.stored import store
 from statustide.plans.authors.similarity import similar_authors
 from statustide.sources.archive import read_unique_statuses
 from statustide.sources.messages import parse_statuses
@@ -27,6 +28,7 @@ from tests import brute_force
 from tests.builders import at, capture
 from tests.comparison import assert_same_table, duck_rows, rows
 from tests.odd_data import make_odd_tables
+from tests.traffic import shuffled
 
 SPLIT_HASHTAGS = """
     SELECT status_id, author_id, tags,
@@ -305,3 +307,24 @@ def test_related_terms_come_from_the_same_theme(spark, make_data):
     for term, vector, related in found:
         assert np.linalg.norm(vector) == pytest.approx(1)
         assert [theme_of[other] for other in related] == [theme_of[term]] * 5
+
+
+def test_tiled_products_are_exact_and_shuffle_no_single_cells(spark):
+    chance, names = np.random.default_rng(1), made_up_words("w", 120)
+    weights, vectors = chance.uniform(size=(120, 120)), chance.normal(size=(120, 4))
+    cells = [(names[term], names[word], float(weight)) for (term, word), weight in np.ndenumerate(weights)]
+    tiles = embeddings._tile(spark.createDataFrame(cells, ["term", "word", "weight"]), {"term": 2, "word": 3})
+    for over, per, expected in (("word", "term", weights @ vectors), ("term", "word", weights.T @ vectors)):
+        given = store(spark.createDataFrame(list(zip(names, vectors.tolist())), [over, "vector"]))
+        with shuffled(spark) as moved:
+            found = dict(rows(embeddings._multiply(tiles, given, over, per, 4).rows))
+        assert np.array([found[name] for name in names]) == pytest.approx(expected)
+        assert 0 < moved.rows < len(cells) / 5
+
+
+def test_related_terms_are_found_without_shuffling_single_coordinates(spark):
+    vector = "transform(sequence(1, 64), place -> FLOAT(hash(id DIV 2, place))) AS vector"
+    with shuffled(spark) as moved:
+        found = rows(embeddings.with_related_terms(spark.range(1000).selectExpr("STRING(id) AS term", vector)))
+    assert {int(term): int(related[0]) for term, _, related, _ in found} == {term: term ^ 1 for term in range(1000)}
+    assert 0 < moved.rows < 1000 * 64
