@@ -1,8 +1,10 @@
 """An exact Jaccard self-join by prefix, size and position filters (Bayardo et al., WWW 2007; Xiao et al., WWW 2008).
 
-Members are ordered from rare to common. Two sets are paired only at a member that could be the first they share,
-which takes enough members behind it in both. That limit on the partner's size is part of the join key, so the few
-members that nearly every set has bring together only the sets for which they alone would be enough.
+Members are ordered from rare to common. A rare member pairs all its sets of compatible sizes, so what two sets share
+of those is simply counted. At a common member, two sets are paired only if it could be the first they share, which
+takes enough members behind it in both. That limit on the partner's size is part of the join key, so the few members
+that nearly every set has bring together only the sets for which they alone would be enough. Common members are
+compared only for the pairs that they could still lift over the threshold.
 """
 
 from fractions import Fraction
@@ -15,6 +17,8 @@ from statustide.operators.ordered import sum_after, sum_before, with_running
 from statustide.operators.stored import store
 
 SETS_PER_TILE = 2000
+# A member of more sets than this is common.
+RARE_DEGREE = 256
 _BAND_RATIO = 1.25
 
 
@@ -29,20 +33,27 @@ def _meetings(placed: DataFrame, least_jaccard: Fraction, least_size: int) -> Da
     # The largest partner with which this member and all behind it would be enough in common.
     reach = F.expr(f"(after + 1) * {above + below} DIV {above} - size")
     tiles = F.ceil(F.col("degree") / SETS_PER_TILE)
+    is_rare = F.col("degree") <= RARE_DEGREE
+
+    def described(role: str, largest: Column) -> Column:
+        return F.struct("size", "set", largest.alias("reach"), "common").alias(role)
 
     def offer(role: str, partner: str, smallest: Column, largest: Column) -> DataFrame:
-        return placed.where(smallest <= largest).select(
+        return placed.where(~is_rare & (smallest <= largest)).select(
             "member",
             _band(size).alias(f"{role}_band"),
             F.explode(F.sequence(_band(smallest), _band(largest))).alias(f"{partner}_band"),
             F.pmod(F.xxhash64("set"), tiles).alias(f"{role}_tile"),
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"{partner}_tile"),
-            F.struct("size", "set", reach.alias("reach")).alias(role),
+            described(role, reach),
         )
 
     least_partner = F.greatest(F.lit(least_size), F.ceil(size * above / below))
     small, large = offer("small", "large", size, reach), offer("large", "small", least_partner, F.least(size, reach))
-    return small.join(large, ["member", "small_band", "large_band", "small_tile", "large_tile"])
+    at_common = small.join(large, ["member", "small_band", "large_band", "small_tile", "large_tile"])
+    rare = placed.where(is_rare).select("member", described("small", F.expr(f"size * {below} DIV {above}")))
+    at_rare = rare.join(rare.toDF("member", "large"), "member").selectExpr("small", "large", "true AS is_rare")
+    return at_rare.union(at_common.selectExpr("small", "large", "false"))
 
 
 def similar_sets(memberships: DataFrame, least_jaccard: Fraction, least_size: int = 1) -> DataFrame:
@@ -54,25 +65,34 @@ def similar_sets(memberships: DataFrame, least_jaccard: Fraction, least_size: in
     members = store(memberships).rows
     degrees = store(members.groupBy("member").agg(F.count("*").alias("degree")))
     rated = lookup(members, degrees, ["member"], size="degree")
-    ordered = with_running(rated, ["set"], ["degree", "member"], before=sum_before(F.lit(1)), after=sum_after(F.lit(1)))
-    placed = store(
-        ordered.selectExpr("set", "member", "degree", "after", "before + 1 + after AS size").where(
-            (F.col("size") >= least_size) & (F.col("degree") > 1)
-        )
-    ).rows
+    is_common = (F.col("degree") > RARE_DEGREE).cast("int")
+    running = {"before": sum_before(F.lit(1)), "after": sum_after(F.lit(1)), "common": sum_after(is_common)}
+    ordered = with_running(rated, ["set"], ["degree", "member"], **running).withColumns(
+        {"size": F.expr("before + 1 + after"), "common": F.col("common") + is_common}
+    )
+    placed = store(ordered.drop("before").where((F.col("size") >= least_size) & (F.col("degree") > 1))).rows
+
+    def is_enough(shared: str) -> Column:
+        return F.expr(shared) * (above + below) >= F.col("sizes") * above
 
     candidates = store(
         _meetings(placed, least_jaccard, least_size)
         .where("small < large AND large.size <= small.reach AND small.size <= large.reach")
-        .selectExpr("small.set", "large.set AS other", "small.size + large.size AS sizes")
-        .distinct()
+        .groupBy("small.set", F.expr("large.set AS other"), F.expr("small.size + large.size AS sizes"))
+        .agg(F.count_if("is_rare").alias("rare"), F.max(F.least("small.common", "large.common")).alias("possible"))
+        .where(is_enough("rare + possible"))
+    )
+    common = placed.where(F.col("degree") > RARE_DEGREE).select("set", "member")
+    in_common = (
+        lookup(common, candidates.where(F.col("possible") > 0).select("set", "other"), ["set"])
+        .join(common.toDF("other", "member"), ["other", "member"])
+        .groupBy("set", "other")
+        .agg(F.count("*").alias("common"))
     )
     return (
-        lookup(placed.select("set", "member"), candidates, ["set"])
-        .join(placed.select(F.col("set").alias("other"), "member"), ["other", "member"])
-        .groupBy("set", "other", "sizes")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") * (above + below) >= F.col("sizes") * above)
+        candidates.rows.join(in_common, ["set", "other"], "left")
+        .withColumn("shared", F.expr("rare + zeroifnull(common)"))
+        .where(is_enough("shared"))
         .selectExpr(
             "least(set, other) AS set_a", "greatest(set, other) AS set_b", "shared", "shared / (sizes - shared) jaccard"
         )

@@ -104,6 +104,21 @@ def test_two_members_of_every_set_do_not_pair_all_sets(spark, monkeypatch):
     assert met[0].where("small < large").count() <= 5 * 1000
 
 
+@pytest.mark.parametrize("rare_degree", [1, 12])
+def test_rare_and_common_members_add_up(spark, as_if_large, monkeypatch, rare_degree):
+    monkeypatch.setattr(set_similarity, "RARE_DEGREE", rare_degree)
+    test_similar_sets_miss_no_pair(spark, as_if_large, Fraction(1, 5), 5)
+
+
+def test_sets_that_share_one_member_are_not_compared_member_by_member(spark):
+    memberships = [(name, member) for member, pair in enumerate(combinations(range(150), 2)) for name in pair]
+    memberships += [(150, member) for name, member in memberships if name == 0]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled(spark) as moved:
+        found = rows(similar_sets(spark.createDataFrame(memberships, "set int, member int"), Fraction(1, 5)))
+    assert found == [(0, 150, 149, 1.0)]
+    assert 0 < moved.rows < 15 * len(memberships)
+
+
 def test_the_search_goes_on_while_it_gains_and_is_the_same_on_any_cluster(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "RUN_LENGTH", 12)
     pick = random.Random(7)
