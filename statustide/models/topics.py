@@ -3,7 +3,8 @@
 A status is too short to mix topics, and most of its words belong to none. So each status is taken to have one
 topic, and each of its words to come from that topic or from the background of all statuses (Zhao et al., ECIR
 2011). The model is a table with a row for every word. It is fitted by expectation-maximization, in which a pass
-joins it to the word counts of all statuses; only the topics' totals ever leave the cluster.
+joins it to the word counts of all statuses. Those stay with their status throughout: the rows of the commonest words
+are broadcast to them, and only the few uses of all other words are shuffled.
 """
 
 from collections.abc import Collection
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from statustide.files import work_folder
 from statustide.functions.text import content_words, term_frequencies
-from statustide.operators.joins import laid_out, lookup
+from statustide.operators.joins import BROADCAST_BYTES, laid_out, lookup
 from statustide.operators.ranking import top_k
 from statustide.operators.stored import Stored, store
 from statustide.sources.archive import read_unique_statuses
@@ -24,6 +25,7 @@ from statustide.sources.tables import read_stop_words
 
 BACKGROUND_SHARE = 0.7
 LEAST_RELATIVE_GAIN = 0.01
+LONGEST_COMMON_WORD = 24
 
 # No word is empty. Each status is given the empty one once, so that its row sums up the statuses themselves.
 _STATUS_MARK = ""
@@ -41,6 +43,13 @@ class Topics(NamedTuple):
     likelihood: float
 
 
+class _RareWords(NamedTuple):
+    """The ``condition`` on the words that no broadcast has room for, and their ``terms``."""
+
+    condition: Column
+    terms: DataFrame
+
+
 def _blended(topic: str) -> str:
     """SQL for the probability of a word in a status of this topic."""
     return f"({1 - BACKGROUND_SHARE}D * {topic} + {BACKGROUND_SHARE}D * background)"
@@ -61,15 +70,43 @@ def _from_counts(counts: DataFrame, topics: Collection[str], replacing: Stored |
     return Topics(sizes, words, stored.metrics["fit"])
 
 
-def _share_out(terms: DataFrame, model: Topics) -> DataFrame:
+def _rare_words(terms: DataFrame, model: Topics) -> _RareWords | None:
+    """Set so many of the rarest words apart that the rest of the model can be broadcast; none if all of it can."""
+    room = BROADCAST_BYTES // (LONGEST_COMMON_WORD + 8 * (len(model.sizes) + 1))
+    if model.words.size <= BROADCAST_BYTES and model.words.rows.count() <= room:
+        return None
+    leading = model.words.rows.select("occurrences").orderBy(F.desc("occurrences")).limit(room + 1)
+    least = leading.agg(F.min("occurrences")).first()[0]
+    is_rare = (F.col("occurrences") <= least) | (F.octet_length("word") > LONGEST_COMMON_WORD)
+    common = replace(model.words.where(~is_rare).select("word", "occurrences"), size=BROADCAST_BYTES)
+    uses = lookup(terms.where(F.col("word") != _STATUS_MARK), common, ["word"], "anti", "occurrences")
+    return _RareWords(is_rare, store(uses).rows)
+
+
+def _fits(terms: DataFrame, rare: _RareWords | None, model: Topics) -> DataFrame:
+    """For each status that has a word, the log probability ``topic_<n>`` of its words under every topic."""
+    topics = list(model.sizes)
+    logs = model.words.select("word", "occurrences", *(F.expr(f"ln{_blended(topic)} AS {topic}") for topic in topics))
+
+    def summed(uses: DataFrame, words: Stored, how: str = "inner", prefix: str = "") -> DataFrame:
+        sums = (F.expr(f"sum(tf * {topic}) AS {prefix}{topic}") for topic in topics)
+        return lookup(uses, words, ["word"], how, "occurrences").groupBy("status_id").agg(*sums)
+
+    if rare is None:
+        return summed(terms, logs)
+    common = replace(logs.where(~rare.condition), size=BROADCAST_BYTES)
+    of_common = summed(terms.where(F.col("word") != _STATUS_MARK), common, "left")
+    both = of_common.join(summed(rare.terms, logs.where(rare.condition), prefix="rare_"), "status_id", "left")
+    return both.selectExpr("status_id", *(f"zeroifnull({name}) + zeroifnull(rare_{name}) AS {name}" for name in topics))
+
+
+def _share_out(terms: DataFrame, rare: _RareWords | None, model: Topics) -> DataFrame:
     """Each status's share ``topic_<n>`` of every topic, and its log ``likelihood``."""
     topics, statuses = list(model.sizes), sum(model.sizes.values())
-    logs = model.words.select("word", "occurrences", *(F.expr(f"ln{_blended(topic)} AS {topic}") for topic in topics))
-    fits = (F.expr(f"sum(tf * {topic}) + {log(size / statuses)}D AS {topic}") for topic, size in model.sizes.items())
+    fits = (f"{topic} + {log(size / statuses)}D AS {topic}" for topic, size in model.sizes.items())
     return (
-        lookup(terms, logs, ["word"], size="occurrences")
-        .groupBy("status_id")
-        .agg(*fits)
+        _fits(terms, rare, model)
+        .selectExpr("status_id", *fits)
         .withColumn("best", F.array_max(F.array(*topics)))
         .selectExpr("status_id", "best", *(f"exp({topic} - best) AS {topic}" for topic in topics))
         .withColumn("odds", F.expr(" + ".join(topics)))
@@ -77,11 +114,11 @@ def _share_out(terms: DataFrame, model: Topics) -> DataFrame:
     )
 
 
-def _improve(terms: DataFrame, model: Topics) -> Topics:
+def _improve(terms: DataFrame, rare: _RareWords | None, model: Topics) -> Topics:
     """One pass: share out every status among the topics, and derive the topics anew from what they got."""
     topics = list(model.sizes)
     sums = (F.expr(f"sum(tf * {topic}) AS expected_{topic}") for topic in topics)
-    shared_out = terms.join(_share_out(terms, model), "status_id")
+    shared_out = terms.join(_share_out(terms, rare, model), "status_id")
     expected = shared_out.groupBy("word").agg(F.sum("likelihood").alias("likelihood"), *sums)
     # A topic keeps the part of a count that the background does not explain, plus one word to rule none out.
     kept = (
@@ -108,11 +145,12 @@ def fit_topics(documents: DataFrame, topics: int, seed: int) -> tuple[Topics, Da
     tilted = words.selectExpr("*", *(f"-background * ln({chance}) AS {name}" for name, chance in chances.items()))
 
     model, reached = _from_counts(tilted, names), []
+    rare = _rare_words(stored.rows, model)
     with laid_out(stored, "status_id") as terms:
         while len(reached) < 2 or reached[-1] - reached[-2] > LEAST_RELATIVE_GAIN * abs(reached[-1] - reached[0]):
-            model = _improve(terms, model)
+            model = _improve(terms, rare, model)
             reached.append(model.likelihood)
-    return model, _share_out(stored.rows, model).select("status_id", F.array(*names).alias("shares"))
+    return model, _share_out(stored.rows, rare, model).select("status_id", F.array(*names).alias("shares"))
 
 
 def discover_topics(

@@ -10,7 +10,7 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
-from statustide.models import embeddings, popularity, sentiment
+from statustide.models import embeddings, popularity, sentiment, topics
 from statustide.models.countries import location_country_classifier
 from statustide.models.embeddings import word_embeddings
 from statustide.models.recommendations import PRIOR_PEERS, author_hashtag_recommendations
@@ -18,8 +18,10 @@ from statustide.models.segments import author_segments, segment_authors
 from statustide.models.suggestions import hashtag_suggestions
 from statustide.models.topics import discover_topics, status_topics
 from statustide.models.volume import volume_forecast
+from statustide.operators import joins
 from statustide.operators.stored import store
 from statustide.plans.authors.similarity import similar_authors
+from statustide.session import session_settings
 from statustide.sources.archive import read_unique_statuses
 from statustide.sources.messages import parse_statuses
 from statustide.sources.tables import read_log
@@ -235,6 +237,25 @@ def test_the_rarest_of_very_many_words_still_tell_topics_apart(spark, make_data,
     assert shares["0"] != pytest.approx(shares["1"], abs=0.01)
 
 
+def test_a_model_too_large_to_broadcast_does_not_shuffle_the_common_words(spark, monkeypatch):
+    themes = [made_up_words(letter, 60) for letter in "abc"]
+    statuses = [(word, [*themes[at % 3], word]) for at, word in enumerate(made_up_words("r", 900))]
+    statuses += [("rare alone", ["z" * 40]), ("empty", [])]
+    documents = spark.createDataFrame(statuses, "status_id string, words array<string>")
+
+    def fit():
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), shuffled(spark) as moved:
+            shares = dict(rows(topics.fit_topics(documents, 3, seed=1)[1]))
+        return shares, moved.rows
+
+    expected, when_broadcast = fit()
+    for module in (joins, topics):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", 12_000, raising=False)
+    found, when_too_large = fit()
+    assert found == {status_id: pytest.approx(shares) for status_id, shares in expected.items()}
+    assert when_broadcast < when_too_large < 2 * when_broadcast
+
+
 def test_topics_of_very_few_words(spark, make_data, directory):
     data = make_data(archive=[capture(text=text) for text in ("ebb flow", "the flow", "the 日本")])
     found = rows(discover_topics(read_unique_statuses(spark, data), ["the"], directory))
