@@ -10,7 +10,8 @@ for Efficient Word Representations", 2017). A token is ``output + outputs * mark
 """
 
 import heapq
-from itertools import pairwise, starmap
+from itertools import pairwise
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,12 @@ END = 0
 Weights = dict[str, np.ndarray]
 
 _TOKENS_PER_WINDOW = 8192
-# So many tokens go through the class layer at a time, which keeps their logits in the processor's cache.
-_CACHED_TOKENS = 832
+# Scoring predicts from so many windows at once, so that even a rare class has many tokens to work on.
+_SCORED_WINDOWS = 4
+# So many logits or weights are worked on at a time, which keeps them in the processor's cache.
+_CACHED_NUMBERS = 2**15
+# Single precision holds odds safely between this number and its inverse.
+_MOST_ODDS = 1e30
 _LEAST_LANES, _LEAST_UPDATES = 16, 100
 
 
@@ -66,21 +71,46 @@ def initial_weights(
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
-def _softmax(layer: np.ndarray, states: np.ndarray, wanted: np.ndarray, slopes: tuple | None) -> np.ndarray:
-    """The log probability of each wanted output. ``slopes`` accumulate the loss's gradients by layer and states."""
-    logits = layer @ states.T
-    logits -= logits.max(axis=0)
-    chosen = wanted * len(wanted) + np.arange(len(wanted))
-    own_logits = logits.take(chosen)
-    odds = np.exp(logits, out=logits)
-    totals = np.ones(len(layer), layer.dtype) @ odds
-    if slopes:
-        by_layer, by_states = slopes
-        errors = np.multiply(odds, 1 / totals, out=odds)
-        errors.ravel()[chosen] -= 1
-        by_layer += errors @ states
-        by_states += errors.T @ layer[:, :-1]
-    return own_logits - np.log(totals)
+def _softmax(
+    layer: np.ndarray, offsets: np.ndarray, states: np.ndarray, wanted: np.ndarray, learn: bool, shift: bool = False
+) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+    """The log probability of each wanted row of ``layer`` within its range of ``offsets``; the ranges come in order.
+
+    If it is to ``learn``, the loss's gradients by the layer and by the states follow. A ``shift`` of the logits
+    costs two more passes over them, so it is made only when the odds turn out too extreme without.
+    """
+    ranges = owners_of(offsets)[wanted]
+    bounds, steps = offsets_of(np.bincount(ranges)), np.maximum(_CACHED_NUMBERS // np.diff(offsets), 1)
+    starts = np.array([at for span in zip(bounds, bounds[1:], steps) for at in range(*span)] + [len(wanted)])
+    pieces, sizes, own_ranges = owners_of(starts), np.diff(starts), ranges[starts[:-1]]
+    chosen = (wanted - offsets[ranges]) * sizes[pieces] + np.arange(len(wanted)) - starts[pieces]
+    # Powers of two are about twice as fast as those of e.
+    scaled, ones = np.multiply(states.T, 1 / log(2), order="C"), np.ones(len(layer), states.dtype)
+    own_odds, totals = np.empty((2, len(wanted)), states.dtype)
+    by_layer, by_states = (np.zeros_like(layer), np.empty_like(states)) if learn else (None, None)
+    spans = map(slice, offsets[own_ranges].tolist(), offsets[own_ranges + 1].tolist())
+    with np.errstate(all="ignore"):
+        for span, (start, stop) in zip(spans, pairwise(starts.tolist())):
+            rows, places = layer[span], chosen[start:stop]
+            odds = rows @ scaled[:, start:stop]
+            if shift:
+                odds -= odds.max(axis=0)
+            total = ones[span].dot(np.exp2(odds, out=odds), out=totals[start:stop])
+            own_odds[start:stop] = own = odds.take(places)
+            if learn:
+                odds.put(places, own - total)
+                odds *= np.reciprocal(total)
+                by_layer[span] += odds.dot(states[start:stop])
+                odds.T.dot(rows, out=by_states[start:stop])
+    if not shift and not (totals.max(initial=1) < _MOST_ODDS and own_odds.min(initial=1) > 1 / _MOST_ODDS):
+        return _softmax(layer.astype(float), offsets, states.astype(float), wanted, learn, shift=True)
+    return np.log(own_odds) - np.log(totals), by_layer, by_states
+
+
+def _divide(numbers: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.divmod``, which lacks the fast path for a single divisor."""
+    quotients = numbers // divisor
+    return quotients, numbers - quotients * divisor
 
 
 def _with_ones(rows: np.ndarray) -> np.ndarray:
@@ -94,6 +124,17 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> Non
     np.add.at(table.ravel(), entries.ravel(), values.ravel())
 
 
+def _descend(weights: np.ndarray, squared: np.ndarray, gradient: np.ndarray, learning_rate: float) -> None:
+    """An AdaGrad step in place, taken for as many rows at a time as stay in the processor's cache."""
+    count = max(_CACHED_NUMBERS // weights.shape[1], 1)
+    for rows in (slice(start, start + count) for start in range(0, len(weights), count)):
+        step, scale = gradient[rows], np.square(gradient[rows])
+        squared[rows] += scale
+        step /= np.sqrt(squared[rows], out=scale)
+        step *= learning_rate
+        weights[rows] -= step
+
+
 class _Cell(NamedTuple):
     """For the two gates and the proposal, the matrix for a state and that for an embedded word."""
 
@@ -126,9 +167,9 @@ class GRU:
 
     def _rows(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's row of the embedding, the places of the marked tokens, and their two rows of the marks."""
-        marks, rows = np.divmod(tokens.ravel(), len(self._class_of))
+        marks, rows = _divide(tokens.ravel(), len(self._class_of))
         marked, half = np.flatnonzero(marks), len(self.weights["marks"]) // 2
-        first, second = np.divmod(marks[marked] - 1, half)
+        first, second = _divide(marks[marked] - 1, half)
         return rows, marked, np.stack([first, half + second])
 
     def _embed(self, rows: np.ndarray, marked: np.ndarray, mark_rows: np.ndarray) -> np.ndarray:
@@ -164,29 +205,26 @@ class GRU:
 
     def _predict(self, outputs: np.ndarray, targets: np.ndarray, gradients: Weights | None = None) -> np.ndarray:
         """The targets' ``log_probabilities``. ``gradients`` receives those of the layers and the outputs."""
-        targets = targets % len(self._class_of)
+        _, targets = _divide(targets, len(self._class_of))
         order = np.argsort(self._class_of[targets], kind="stable")
         outputs, targets, restored = outputs.take(order, axis=0), targets[order], np.empty_like(order)
         restored[order] = np.arange(len(order))
         classes = self._class_of[targets].astype(np.int64)
-        by_output = gradients and np.zeros_like(outputs[:, :-1])
+        by_output = gradients and np.zeros_like(outputs)
         of_class, within_class = scores = np.zeros((2, len(targets)), outputs.dtype)
-        tail = len(self.weights["classes"]) - 1
-        for name, first, wanted, found in (
-            ("classes", 0, np.minimum(classes, tail), of_class),
-            ("groups", np.searchsorted(classes, tail), classes - tail, within_class),
+        tail, groups = len(self.weights["classes"]) - 1, len(self.weights["groups"])
+        for name, offsets, some, wanted, found in (
+            ("classes", np.array([0, tail + 1]), slice(None), np.minimum(classes, tail), of_class),
+            ("groups", np.array([0, groups]), slice(classes.searchsorted(tail), None), classes - tail, within_class),
+            ("words", self._class_offsets, slice(None), targets, within_class),
         ):
-            for some in (slice(start, start + _CACHED_TOKENS) for start in range(first, len(targets), _CACHED_TOKENS)):
-                slopes = gradients and (gradients[name], by_output[some])
-                found[some] = _softmax(self.weights[name], outputs[some], wanted[some], slopes)
-        members = starmap(slice, pairwise(offsets_of(np.bincount(classes))))
-        for words, own in zip(starmap(slice, pairwise(self._class_offsets)), members):
-            if words.stop - words.start > 1 and own.stop > own.start:
-                slopes = gradients and (gradients["words"][words], by_output[own])
-                wanted = targets[own] - words.start
-                within_class[own] += _softmax(self.weights["words"][words], outputs[own], wanted, slopes)
+            logs, *slopes = _softmax(self.weights[name], offsets, outputs[some], wanted[some], bool(gradients))
+            found[some] += logs
+            if gradients:
+                gradients[name], by_states = slopes
+                by_output[some] += by_states
         if gradients:
-            gradients["outputs"] = by_output.take(restored, axis=0)
+            gradients["outputs"] = by_output[:, :-1][restored]
         return scores.take(restored, axis=1)
 
     def backpropagate(
@@ -194,7 +232,7 @@ class GRU:
     ) -> tuple[float, Weights, np.ndarray]:
         """A window's summed loss, its gradients as far back as the window's first step, and the state to carry on."""
         size, trace = self._hidden, []
-        gradients = {name: np.zeros_like(value) for name, value in self.weights.items()}
+        gradients = {name: np.zeros_like(self.weights[name]) for name in ("embedding", "marks", "input", "recurrent")}
         outputs, state = self._unroll(self._cell(), inputs, state, trace)
         loss = -self._predict(outputs, targets.ravel(), gradients).sum()
         by_outputs = gradients.pop("outputs").reshape(*inputs.shape, size)
@@ -239,11 +277,7 @@ class GRU:
         for steps in (slice(start, start + window) for start in range(0, len(inputs), window)):
             _, gradients, state = self.backpropagate(inputs[steps], targets[steps], state)
             for name, gradient in gradients.items():
-                scale = np.square(gradient)
-                self._squared_gradients[name] += scale
-                gradient /= np.sqrt(self._squared_gradients[name], out=scale)
-                gradient *= learning_rate
-                self.weights[name] -= gradient
+                _descend(self.weights[name], self._squared_gradients[name], gradient, learning_rate)
 
     def log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole text."""
@@ -264,7 +298,8 @@ class GRU:
         grid = np.full((2 + cells.max() // lanes, lanes), END, np.int64)
         grid[1:].ravel()[cells] = tokens
 
-        cell, state, window, scores = self._cell(), self.blank_state(lanes), _TOKENS_PER_WINDOW // lanes, []
+        cell, state, scores = self._cell(), self.blank_state(lanes), []
+        window = _SCORED_WINDOWS * _TOKENS_PER_WINDOW // lanes
         for start in range(0, len(grid) - 1, window):
             outputs, state = self._unroll(cell, grid[:-1][start : start + window], state)
             scores.append(self._predict(outputs, grid[1:][start : start + window].ravel()))

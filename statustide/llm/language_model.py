@@ -28,6 +28,9 @@ from statustide.operators.stored import Stored, store
 SMOOTHING = 0.5
 COMMON_TOKENS = 2**18
 LONGEST_COMMON_TOKEN = 64
+# A replica is shuffled whole however little it has read, so beyond a few, small partitions share one.
+FEW_REPLICAS = 8
+LEAST_TOKENS_PER_REPLICA = 2**19
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END_TOKEN = ""
@@ -160,7 +163,9 @@ def _train_phase(
 
     replicas = texts.mapInArrow(train, "place long, weights array<float>, seen long")
     means = ", ".join(f"FLOAT(sum(DOUBLE(get(weights, {at})) * seen) / sum(seen))" for at in range(_WEIGHTS_PER_ROW))
-    averaged = replicas.groupBy("place").agg(F.expr(f"array({means}) AS weights")).toArrow().sort_by("place")
+    # A task has each place once. Summing before the shuffle would only turn its weights into doubles.
+    by_place = replicas.repartition("place").groupBy("place")
+    averaged = by_place.agg(F.expr(f"array({means}) AS weights")).toArrow().sort_by("place")
     if not len(averaged):
         return weights
     ends = np.cumsum([value.size for value in weights.values()])
@@ -196,10 +201,11 @@ def train_language_model(
     weights = gru.initial_weights(
         totals, class_offsets, design.embedding, design.hidden, design.seed, groups, design.mark_rows
     )
+    replicas = max(tokens // (max(design.phases, 1) * LEAST_TOKENS_PER_REPLICA), FEW_REPLICAS)
     for number in range(design.phases):
         share = texts.where(F.col("training") & (F.pmod(F.xxhash64("text"), design.phases) == number)).select("text")
         rate = design.learning_rate * (1 - number / design.phases)
-        weights = _train_phase(share, weights, class_offsets, vocabulary, design.window, rate)
+        weights = _train_phase(share.coalesce(replicas), weights, class_offsets, vocabulary, design.window, rate)
     own_counts = pa.array(known.values(), pa.int64())
     return LanguageModel(weights, class_offsets, vocabulary, own_counts, counts, tokens, smoothed_total, totals)
 

@@ -13,6 +13,7 @@ from statustide.llm.texts import offsets_of
 from tests.comparison import rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.traffic import shuffled
 
 CLASSES = np.array([0, 1, 3, 7])
 
@@ -120,6 +121,24 @@ def test_counts_are_exact_and_an_untrained_network_is_the_unigram_model(spark, a
         assert score == pytest.approx(base, rel=1e-5)
 
 
+def test_many_small_partitions_do_not_each_shuffle_a_replica(spark):
+    table = documents(spark, [f"a b c{number % 9}" for number in range(200)])
+    with shuffled(spark) as together:
+        train_language_model(table.repartition(8), design=Architecture(phases=1))
+    with shuffled(spark) as apart:
+        train_language_model(table.repartition(24), design=Architecture(phases=1))
+    assert 0 < apart.rows < 2 * together.rows
+
+
+@pytest.mark.parametrize("bias", [-200, 200])
+def test_extreme_logits_give_the_same_probabilities(network, bias):
+    weights = {name: value.astype(np.float32) for name, value in network.weights.items()}
+    for name in ("classes", "words"):
+        weights[name][:, -1] += bias
+    text = np.array([3, 1, 6, 2, gru.END]), np.array([0, 5])
+    assert gru.GRU(weights, CLASSES).log_likelihoods(*text) == pytest.approx(network.log_likelihoods(*text), abs=1e-3)
+
+
 def test_no_training_rows_null_ids_and_no_rows(spark):
     model = train_language_model(documents(spark, []), design=Architecture(phases=1))
     twins = rows(score_documents(documents(spark, ["a b"] * 2, ids=[None, None]), model))
